@@ -2,7 +2,8 @@
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -101,3 +102,21 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     for (name, kind), wanted in zip(actual.dtypes, expected.types):
         assert kind.startswith("array") or _DUCKDB_TYPES.get(kind, kind.upper()) == str(wanted), name
     assert_rows(actual, expected.fetchall())
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan that ``explain`` would print."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

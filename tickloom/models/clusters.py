@@ -26,12 +26,13 @@ def daily_profiles(trades: DataFrame, min_trades: int) -> DataFrame:
 
 def _grouped(profiles: DataFrame, groups: int, attempts: int) -> DataFrame:
     """Add a ``group`` by the best of several starts, since one alone can leave a group empty or fit poorly."""
-    if groups == 1 or profiles.isEmpty():
+    groups = len(profiles.select("profile").distinct().take(groups))
+    if groups < 2:
         return profiles.withColumn("group", F.lit(0))
     vectors = profiles.withColumn("features", array_to_vector("profile"))
 
     def fit(seed: int) -> tuple[int, float, int, KMeansModel]:
-        model = KMeans(k=groups, seed=seed, initSteps=groups, maxIter=200, tol=1e-5, predictionCol="group").fit(vectors)
+        model = KMeans(k=groups, seed=seed, initSteps=groups + 1, maxIter=200, tol=1e-5, predictionCol="group").fit(vectors)
         return model.summary.clusterSizes.count(0), model.summary.trainingCost, seed, model
 
     *_, best = min(run_together(profiles.sparkSession, *(partial(fit, seed) for seed in range(attempts))))

@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.columns import ColumnOrName, column
+from tickloom.functions.columns import ColumnOrName, column, once
 from tickloom.plans.slices import Slices
 
 _SLICE = "_slice"
@@ -104,7 +104,7 @@ class Ordering:
         if slices.crowded and merge_copies:
             rows = rows.distinct()
         self._columns = rows.columns
-        self._rows = rows.withColumn(_SLICE, slices.of(key))
+        self._rows = rows.withColumn(_SLICE, once(slices.of(key)))
         self._order, self._by, self._slices = list(order), list(by), slices
 
     def running(self, **measures: Measure) -> DataFrame:
@@ -141,12 +141,18 @@ class Ordering:
     def _remainders(self, measures: Mapping[str, Measure]) -> DataFrame:
         """For each piece of a group that touches a bound: its own aggregates, and those to merge into it."""
         rows = self._rows.where(reduce(or_, (measure.value.isNotNull() for measure in measures.values())))
+        # A piece in which no row has a value still has to be told what came before it, so all are listed.
+        listed = rows.sparkSession.range(self._slices.count, numPartitions=1).select(F.col("id").cast("int").alias(_SLICE))
+        group = listed_group = self._group()
         if self._by:
-            bounds = rows.sparkSession.range(1, numPartitions=1).select(F.inline(self._slices.bounds))
-            on_bound = [F.col(name).eqNullSafe(bounds[field]) for name, field in zip(self._by, bounds.columns)]
-            rows = rows.join(F.broadcast(bounds), on_bound, "left_semi")
-        pieces = rows.groupBy(F.col(_SLICE).alias("_piece"), self._group().alias(_GROUP)).agg(
-            *(measure.aggregate(measure.value).alias(f"_piece_{name}") for name, measure in measures.items())
+            at_bounds = F.array(*(self._slices.bound_start(F.col(_SLICE) - back, self._by) for back in (0, 1)))
+            rows, listed_group = rows.where(F.array_contains(at_bounds, group)), F.explode(at_bounds)
+        values = (measure.value.alias(name) for name, measure in measures.items())
+        pieces = (
+            rows.select(_SLICE, group.alias(_GROUP), *values)
+            .unionByName(listed.select(_SLICE, listed_group.alias(_GROUP)), allowMissingColumns=True)
+            .groupBy(F.col(_SLICE).alias("_piece"), _GROUP)
+            .agg(*(measure.aggregate(F.col(name)).alias(f"_piece_{name}") for name, measure in measures.items()))
         )
         in_order = Window.partitionBy(_GROUP).orderBy("_piece")
 
@@ -170,8 +176,9 @@ class Ordering:
         )
 
         def complete(name: str, measure: Measure) -> Column:
-            merge = F.coalesce if measure.frame == _WHOLE else measure.merge
-            return merge(F.col(f"_outside_{name}"), F.col(f"_own_{name}")).alias(name)
+            outside, own = F.col(f"_outside_{name}"), F.col(f"_own_{name}")
+            # An overall remainder already includes the piece's own rows.
+            return measure.merge(outside, F.when(outside.isNull(), own) if measure.frame == _WHOLE else own).alias(name)
 
         return self._join(local, remainders, "left").select(
             *self._columns, *(complete(name, measure) for name, measure in measures.items())

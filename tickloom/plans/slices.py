@@ -5,23 +5,24 @@ row belongs. Here the bounds are drawn once and become constants. The sample dec
 slices are, never a result.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from math import ceil
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tickloom.functions.columns import ColumnOrName, bisect, column, quotient
+from tickloom.functions.columns import ColumnOrName, bisect, column
 
 ROWS_PER_SLICE = 2_000_000
 MOST_SLICES = 65_536
 SAMPLE_PER_SLICE = 128
 LARGEST_SAMPLE = 1_000_000
 
-_FULL_PRECISION = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-
 
 def _key(columns: Sequence[ColumnOrName]) -> Column:
     return F.struct(*(column(value).alias(f"k{place}") for place, value in enumerate(columns)))
@@ -45,24 +46,19 @@ class Slices:
         cores = rows.sparkSession.sparkContext.defaultParallelism
         wanted = min(max(cores, ceil(row_count / ROWS_PER_SLICE)), MOST_SLICES)
         fraction = min(wanted * SAMPLE_PER_SLICE, LARGEST_SAMPLE, row_count) / max(row_count, 1)
-        keys = rows.select(_key(key).alias("key"))
+        keys = rows.select(_key(key).alias("key")).select("key.*")
+        sample = keys.sample(fraction, seed=0).toArrow()
+        sample = sample.sort_by([(name, "ascending") for name in keys.columns], null_placement="at_start")
 
-        size = F.size("keys").cast("bigint")
-        count = F.least(size, F.lit(wanted))
-        bounds = F.when(
-            count > 1,
-            F.transform(F.sequence(F.lit(1), count - 1), lambda cut: F.get("keys", quotient(cut * size, count))),
-        ).otherwise(F.slice("keys", 1, 0))
-        drawn = (
-            keys.sample(fraction, seed=0)
-            .agg(F.sort_array(F.collect_list("key")).alias("keys"))
-            .select(bounds.alias("bounds"))
-            .select(F.to_json("bounds", _FULL_PRECISION), F.size("bounds"), F.size(F.array_distinct("bounds")))
-        )
-        text, cuts, distinct_cuts = drawn.first()
-        constant = F.from_json(F.lit(text), ArrayType(keys.schema["key"].dataType), _FULL_PRECISION)
-        return cls(constant, cuts + 1, distinct_cuts < cuts)
+        count = max(min(wanted, len(sample)), 1)
+        cuts = sample.take(np.arange(1, count) * len(sample) // count).to_pylist()
+        bounds = F.from_json(F.lit(json.dumps(cuts, default=str)), ArrayType(keys.schema))
+        return cls(F.sort_array(bounds), count, any(left == right for left, right in pairwise(cuts)))
 
     def of(self, key: Sequence[ColumnOrName]) -> Column:
         """The number of the slice, from 0, that holds this value of the key."""
         return bisect(self.bounds, self.count - 1, _key(key))
+
+    def bound_start(self, index: Column, names: Sequence[str]) -> Column:
+        """The leading fields, under ``names``, of the bound at which the slice ``index`` ends."""
+        return F.struct(*(F.get(self.bounds, index)[f"k{place}"].alias(name) for place, name in enumerate(names)))

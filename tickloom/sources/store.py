@@ -19,7 +19,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from tickloom.functions.columns import ColumnOrName
 from tickloom.functions.text import iso_text
@@ -114,7 +114,7 @@ class Table:
         """All rows of the given folders."""
         paths = [f"{self.root.path}/{folder}" for folder in folders]
         if not paths:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema)).limit(0)
+            return self.spark.range(1).select(F.inline(F.array().cast(ArrayType(self.schema)))).where("false")
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def read(self, span: Span = ALL_TIME) -> DataFrame:
