@@ -14,6 +14,7 @@ from tickloom.queries.defaults import CLOCK, UTC_CLOCK
 
 SYMBOLS = ["ETHUSDT", "ETHUSDT ", "ethusdt", "XBTUSD", "", "A,\"B'\\", "霧兎USDT", "ＡUSD", "\U0001d538USD", "É", "É"]
 RARE_SYMBOLS = [f"DATED{number}" for number in range(60)]
+UNREADABLE_VOLUMES = ["1,234.50", "NaN", " 1", "1d", "0x1"]
 
 
 class _Maker(Random):
@@ -40,7 +41,8 @@ class _Maker(Random):
         return self.third(clock - HOUR, moment)
 
     def arrival(self, sent: datetime) -> datetime:
-        return sent + timedelta(seconds=self.third(self.choice([-30, -5, 0, 5, 10, 12, 20, 4000]), self.choice([0.05, 0.1])))
+        delay = self.third(self.choice([-30, -5, 0, 5, 10, 12, 20, 4000]), self.choice([0.05, 0.1]))
+        return sent + timedelta(seconds=delay)
 
     def with_copies(self, rows: list) -> list:
         rows = rows + self.choices(rows, k=len(rows) // 20) + [rows[0]] * (len(rows) // 2)
@@ -64,7 +66,8 @@ class _Maker(Random):
         sent = self.time(UTC_CLOCK)
         bid_size, ask_size = (self.sometimes(self.randrange(1, 9), None, 0, 2**63 - 1) for _ in range(2))
         symbol = self.sometimes(self.symbol(), None)
-        return seq, self.arrival(sent), self.sometimes(sent, None), symbol, bid_size, self.price(), self.price(), ask_size
+        times = self.arrival(sent), self.sometimes(sent, None)
+        return seq, *times, symbol, bid_size, self.price(), self.price(), ask_size
 
     def element(self) -> object:
         stamp = self.time(UTC_CLOCK).isoformat() + self.sometimes("Z", "+02:00", " later")
@@ -90,7 +93,8 @@ class _Maker(Random):
         ]
         kept = dict(field for field in self.sample(fields, len(fields)) if self.random() > 0.03)
         text = json.dumps(kept, ensure_ascii=self.random() < 0.5, indent=self.choice([None, 1]))
-        broken = [None, "", "pong", "null", text[:-1], text[: len(text) // 2], f"[{text}]", f"{text} x", f"{text},{text}"]
+        cut_off = [text[:-1], text[: len(text) // 2]]
+        broken = [None, "", "pong", "null", *cut_off, f"[{text}]", f"{text} x", f"{text},{text}"]
         return self.choice(broken) if self.random() < 0.15 else self.sometimes(text, f" {text}\n")
 
     def csv_line(self) -> str:
@@ -99,11 +103,12 @@ class _Maker(Random):
         fields = [
             self.sometimes(f"t{self.randrange(200)}", ""),
             self.symbol(),
-            self.sometimes(self.choice(["{}", "{:.9E}"]).format(self.volume()), "", "1,234.50", "NaN", " 1", "1d", "0x1"),
+            self.sometimes(self.choice(["{}", "{:.9E}"]).format(self.volume()), "", *UNREADABLE_VOLUMES),
             self.sometimes(stamp, "", "2024-02-30 10:00:00", "2024-10-28", "13/01/2024 10:00:00", f"{stamp}Z"),
         ]
         fields = self.sometimes(fields, fields[:3], [*fields, ""], [*fields, "more"], [" "], [])
-        quoted = ('"{}"'.format(text.replace('"', '""')) if "," in text else self.sometimes(text, f'"{text}"') for text in fields)
+        escaped = (text.replace('"', '""') for text in fields)
+        quoted = (f'"{text}"' if "," in text else self.sometimes(text, f'"{text}"') for text in escaped)
         return ",".join(quoted)
 
     def request(self, request_id: int) -> tuple:

@@ -13,13 +13,14 @@ from tickloom.operators.thinning import newest_spaced_points
 from tickloom.operators.trailing_leaders import trailing_leaders
 from tickloom.sources.schemas import TRADES
 
-START = at("09:58:00")
+START, STEP = at("09:58:00"), 10 * SECOND
 POINTS = "seq bigint, symbol string, quote_time timestamp_ntz, buyprice double, sellprice double"
 
 
 def test_the_gap_is_measured_from_the_last_accepted_point(spark):
     quotes = [(seq, "AAA", START + SECOND * time, time, 1.0) for seq, time in enumerate([0.0, 0.3, 0.6, 0.9, 1.1])]
-    assert_rows(newest_spaced_points(frame(spark, POINTS, quotes), ["seq"], 300).select("buyprice"), [(0.0,), (0.6,), (1.1,)])
+    points = newest_spaced_points(frame(spark, POINTS, quotes), ["seq"], 300)
+    assert_rows(points.select("buyprice"), [(0.0,), (0.6,), (1.1,)])
 
 
 @pytest.mark.parametrize(("keep", "gap"), [(300, SECOND / 2), (1, SECOND / 2), (3, 90 * SECOND)])
@@ -38,7 +39,7 @@ def test_thinning_equals_a_sequential_scan(spark, keep, gap):
     assert_rows(found, [point for points in accepted.values() for point in points[-keep:]])
 
 
-@pytest.mark.parametrize("delays", [[0], range(-25, 40)], ids=["all prompt", "any delay"])
+@pytest.mark.parametrize("delays", [[0], range(-2, 25), range(-25, 40)], ids=["prompt", "some delayed", "any delay"])
 def test_matching_equals_trying_every_pair(spark, delays):
     random = Random(3)
 
@@ -63,7 +64,7 @@ def test_matching_equals_trying_every_pair(spark, delays):
             spark,
             "seq bigint, symbol string, quote_time timestamp_ntz, received_at timestamp_ntz,"
             "bid_price double, ask_price double",
-            quotes + quotes[:99],
+            quotes,
         ),
     )
     assert_rows(found, expected)
@@ -72,10 +73,10 @@ def test_matching_equals_trying_every_pair(spark, delays):
 def test_trailing_leaders_equal_ranking_every_symbol_at_every_clock(spark):
     random = Random(4)
     trades = [
-        (f"t{n}", f"S{random.randrange(40)}", float(random.randrange(-3, 9)), START + 10 * SECOND * random.randrange(900))
+        (f"t{n}", f"S{random.randrange(40)}", float(random.randrange(-3, 9)), START + STEP * random.randrange(900))
         for n in range(4000)
     ]
-    calls = [(n, START + 10 * SECOND * random.randrange(-9, 1300), random.choice([1, 2, 3, 8, 9, 50])) for n in range(300)]
+    calls = [(n, START + STEP * random.randrange(-9, 1300), random.choice([1, 2, 3, 8, 9, 50])) for n in range(300)]
     expected = []
     for request_id, clock, top_n in calls:
         volumes = Counter()

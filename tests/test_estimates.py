@@ -25,7 +25,8 @@ def assert_quantile(values: np.ndarray, estimate: float, level: float) -> None:
 
 
 def test_volume_quantiles(spark, folder):
-    volumes = {symbol: rows.to_numpy() for symbol, rows in table(folder, "historical_trades").groupby("symbol").trade_volume}
+    trades = table(folder, "historical_trades")
+    volumes = {symbol: rows.to_numpy() for symbol, rows in trades.groupby("symbol").trade_volume}
     found = exploration.approx_volume_quantiles(spark, folder).collect()
     assert sorted(row.symbol for row in found) == sorted(volumes)
     for row in found:

@@ -103,7 +103,8 @@ def test_negative_parameters_are_refused_before_anything_is_written(rollups, tra
 def test_reports_are_single_csv_files_with_plain_numbers_in_place_order(spark, rollups, tmp_path):
     with settings(spark, MANY_PARTS):
         reports.export_activity_reports(rollups, str(tmp_path), CLOCK)
-        reports.export_hourly_report(rollups, str(tmp_path), CLOCK, headers=reports.HEADERS | {"symbol": "Paire, cotée"})
+        headers = reports.HEADERS | {"symbol": "Paire, cotée"}
+        reports.export_hourly_report(rollups, str(tmp_path), CLOCK, headers=headers)
     assert {file.name: csv_rows(file) for file in tmp_path.glob("[!.]*")} == {
         "transactions_6h_20240101_123045.csv": [["Symbol", "Transactions"], [ODD, "5"], ["BBB", "3"]],
         "volume_6h_20240101_123045.csv": [["Symbol", "Volume"], ["BBB", "1234.75"], [ODD, "2.0"]],
@@ -127,7 +128,11 @@ def csv_folder(tmp_path) -> Path:
     # The damaged lines are made up for the test.
     files = {
         "first.csv": ["c,AAA ,1.5E+01,01/02/2024 10:00:00", "", "x,AAA,#VALUE!,2024-01-01 10:00:00", " ", ",,,"],
-        "second.csv": ['"a","B,""B","5","2024-01-01T10:00:00.25"', "b,AAA ,80,2024-01-01 10:00:01", "x,AAA,1,2024-02-30 10:00:00"],
+        "second.csv": [
+            '"a","B,""B","5","2024-01-01T10:00:00.25"',
+            "b,AAA ,80,2024-01-01 10:00:01",
+            "x,AAA,1,2024-02-30 10:00:00",
+        ],
     }
     (tmp_path / "csv").mkdir()
     for name, lines in files.items():
@@ -160,7 +165,7 @@ def test_the_study_writes_every_table_and_they_agree_with_its_summary(spark, csv
     assert_rows(summary, [(3, 2, 100.0, 15.0, 80.0, "AAA ", at("10:00"), 43199.875, 100 / 3)])
     tables = {name: rows_in_file_order(tmp_path / "out" / name) for name in [*TRADE_ANALYSES, *GAP_ANALYSES, "summary"]}
     assert all(tables.values())
-    assert [len(tables[name]) for name in ("rolling_mean", "lorenz_curves", "pareto_curve", "largest_trades")] == [3] * 4
+    assert {len(tables[name]) for name in ("rolling_mean", "lorenz_curves", "pareto_curve", "largest_trades")} == {3}
     assert sum(row["trade_count"] for row in tables["volume_histogram"]) == 3
     assert sum(row["gap_count"] for row in tables["gap_histogram"]) == 2
     assert sum(row["volume"] for row in tables["volume_per_minute"]) == 100

@@ -12,7 +12,13 @@ from tickloom.sources import feeds
 from tickloom.sources.schemas import MESSAGES
 from tickloom.streaming.trade_log import judge_messages
 
-TRADE = {"trdMatchID": "a", "symbol": "AAA", "size": 1000, "foreignNotional": 42.5, "timestamp": "2024-01-01T10:00:00.120Z"}
+TRADE = {
+    "trdMatchID": "a",
+    "symbol": "AAA",
+    "size": 1000,
+    "foreignNotional": 42.5,
+    "timestamp": "2024-01-01T10:00:00.120Z",
+}
 
 MALFORMED = [
     None,
@@ -43,7 +49,8 @@ def insert(*elements):
 
 def test_which_actions_each_feed_passes(spark):
     actions = [{"action": action} for action in ("insert", "update", None, "Partial", "partial")]
-    rows = messages(spark, *actions, {}, {"request": {"action": "insert"}}, ' { "\\u0061ction" : "insert" }\n', *MALFORMED)
+    nested, escaped = {"request": {"action": "insert"}}, ' { "\\u0061ction" : "insert" }\n'
+    rows = messages(spark, *actions, {}, nested, escaped, *MALFORMED)
     assert_rows(feed.trade_messages(rows).select("seq"), [(0,), (7,)])
     assert_rows(feed.quote_messages(rows).select("seq"), [(0,), (1,), (2,), (3,), (7,)])
 
@@ -76,15 +83,18 @@ def test_a_reject_names_the_first_field_that_is_lacking(spark):
 
 def test_the_ask_sells_and_the_bid_buys(spark):
     quote = {"symbol": "AAA", "bidPrice": 100, "askPrice": 100.5, "timestamp": "2024-01-01T13:00:00.123999+03:00"}
-    assert_rows(feed.normalize_quotes(messages(spark, insert(quote))), [(0, 0, "AAA", 100.5, 100.0, at("12:00:00.123"))])
+    prices = feed.normalize_quotes(messages(spark, insert(quote)))
+    assert_rows(prices, [(0, 0, "AAA", 100.5, 100.0, at("12:00:00.123"))])
 
 
 def test_filters_do_not_make_a_payload_be_parsed_again(spark):
-    assert physical_plan(feed.normalize_trades(messages(spark, insert(TRADE)))).count("from_json(StructField(frame") == 1
+    plan = physical_plan(feed.normalize_trades(messages(spark, insert(TRADE))))
+    assert plan.count("from_json(StructField(frame") == 1
 
 
 def test_an_address_is_a_topic_or_a_folder():
-    assert feeds.kafka_topic("kafka://a.example:9092,b.example:9092/trades") == ("a.example:9092,b.example:9092", "trades")
+    brokers = "a.example:9092,b.example:9092"
+    assert feeds.kafka_topic(f"kafka://{brokers}/trades") == (brokers, "trades")
     assert feeds.kafka_topic("hdfs:///feeds/trades") is None
     with pytest.raises(ValueError, match="topic"):
         feeds.kafka_topic("kafka://a.example:9092")
@@ -97,4 +107,5 @@ def test_a_relayed_record_keeps_its_seq_and_others_are_numbered_by_offset(spark)
         [(key.encode(), value.encode(), 0, 5, stamp), (None, None, 1, 0, stamp), (b"XBTUSDT", b"x", 0, 1, stamp)],
         "key binary, value binary, partition int, offset bigint, timestamp timestamp",
     )
-    assert_rows(feeds.from_kafka_records(records), [(77, at("10:00"), "é"), (1, at("10:00"), None), (4096, at("10:00"), "x")])
+    expected = [(77, at("10:00"), "é"), (1, at("10:00"), None), (4096, at("10:00"), "x")]
+    assert_rows(feeds.from_kafka_records(records), expected)

@@ -74,14 +74,16 @@ def test_spans_that_touch_do_not_overlap_and_are_joined():
 def test_amounts_read_as_python_formats_them(spark):
     random = Random(1)
     values = [0.0, 0.005, 0.125, 0.375, 2.675, -0.001, 0.995, 999.999, 5e-05, -5e-05, 1e15 + 0.125, 1.234567890123e18]
-    values += [random.randrange(-(10**digits), 10**digits) / 10**scale for digits in (3, 8, 17) for scale in (3, 5) * 300]
-    rows = frame(spark, "value double", zip(values)).select("value", text.amount_text("value"), text.percent_text("value"))
+    for limit in (10**3, 10**8, 10**17):
+        values += [random.randrange(-limit, limit) / 10**scale for scale in (3, 5) * 300]
+    rows = frame(spark, "x double", zip(values)).select("x", text.amount_text("x"), text.percent_text("x"))
     assert [tuple(row) for row in rows.collect()] == [(value, f"{value:,.2f}", f"{value:.4f}%") for value in values]
 
 
 def test_the_spread_is_a_percentage_of_the_bid(spark):
     quotes = frame(spark, "bid double, ask double", [(100.0, 100.5), (0.0, 1.0), (3.0, 2.0), (None, 1.0)])
-    assert [row[0] for row in quotes.select(displayed_spread_percent("bid", "ask")).collect()] == [0.5, None, -33.3333, None]
+    percents = quotes.select(displayed_spread_percent("bid", "ask")).collect()
+    assert [percent for (percent,) in percents] == [0.5, None, -33.3333, None]
 
 
 @pytest.mark.parametrize("size", [0, 1, 7, 64, 200])

@@ -80,7 +80,8 @@ def test_the_forecast_holds_up_against_the_mean_on_the_held_out_day(spark, name,
 def test_the_forecast_never_sees_its_own_day(spark):
     trades = read_table(spark, data_folder("sf0.001"), "historical_trades")
     earlier = trades.where(F.col("currenttimestamp").cast("date") < models.FORECAST_DAY)
-    assert_rows(*(forecast.hourly_volume_forecast(rows, models.FORECAST_DAY).drop("actual") for rows in (trades, earlier)))
+    informed, blind = (forecast.hourly_volume_forecast(rows, models.FORECAST_DAY) for rows in (trades, earlier))
+    assert_rows(informed.drop("actual"), blind.drop("actual"))
 
 
 def test_under_a_day_of_history_is_forecast_by_its_mean(spark):
@@ -94,7 +95,7 @@ def test_clusters_are_stable_and_explain_the_profiles(spark, name):
     trades = table(data_folder(name), "historical_trades")
     counts = pd.crosstab(trades.symbol, trades.currenttimestamp.dt.hour).loc[lambda rows: rows.sum(axis=1) >= 20]
     profiles = counts.div(counts.sum(axis=1), axis=0)
-    found = models.symbol_activity_clusters(spark, data_folder(name)).toArrow().to_pandas().set_index("symbol").sort_index()
+    found = models.symbol_activity_clusters(spark, data_folder(name)).toPandas().set_index("symbol").sort_index()
     assert found.trades.to_dict() == counts.sum(axis=1).to_dict()
     assert list(found.cluster_id.unique()) == [1, 2, 3, 4]
 
@@ -107,7 +108,8 @@ def test_clusters_are_stable_and_explain_the_profiles(spark, name):
 
 @pytest.mark.parametrize(("hours", "groups"), [([0] * 5, [1] * 5), ([3, 0, 3, 0, 0], [1, 2, 1, 2, 2])])
 def test_there_are_no_more_clusters_than_distinct_profiles(spark, hours, groups):
-    trades = frame(spark, TRADES, [(symbol, symbol, 1.0, at("00:00") + hour * HOUR) for symbol, hour in zip("ABCDE", hours)])
+    rows = [(symbol, symbol, 1.0, at("00:00") + hour * HOUR) for symbol, hour in zip("ABCDE", hours)]
+    trades = frame(spark, TRADES, rows)
     found = clusters.symbol_activity_clusters(trades, min_trades=1)
     assert_rows(found, [(symbol, 1, group, 0.0) for symbol, group in zip("ABCDE", groups)])
 
@@ -139,7 +141,12 @@ def test_direction_probabilities_equal_a_local_fit(spark, awkward_folder, name):
 
 @pytest.mark.parametrize(
     "examples",
-    [[], [(0.1, True), (0.2, True)], [(0.1, False), (0.2, False), (0.2, True), (0.3, True)], [(0.5, True), (0.5, False)]],
+    [
+        [],
+        [(0.1, True), (0.2, True)],
+        [(0.1, False), (0.2, False), (0.2, True), (0.3, True)],
+        [(0.5, True), (0.5, False)],
+    ],
     ids=["none", "one label", "separable", "constant"],
 )
 def test_no_probabilities_without_a_unique_finite_fit(spark, examples):
@@ -149,7 +156,12 @@ def test_no_probabilities_without_a_unique_finite_fit(spark, examples):
 
 @pytest.mark.parametrize(
     "query",
-    [models.trade_size_tiers, models.hourly_volume_forecast, models.symbol_activity_clusters, models.price_direction_model],
+    [
+        models.trade_size_tiers,
+        models.hourly_volume_forecast,
+        models.symbol_activity_clusters,
+        models.price_direction_model,
+    ],
 )
 def test_no_data_gives_no_rows(spark, empty_folder, query):
     assert query(spark, empty_folder).collect() == []

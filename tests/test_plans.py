@@ -118,7 +118,7 @@ def test_an_as_of_join_carries_an_event_across_slices_that_hold_none(spark, skew
         name="best",
     )
     expected = [
-        (*probe, max((reading for key, time, reading in events if key == probe.key and time <= probe.rank), default=None))
+        (*probe, max((value for key, time, value in events if key == probe.key and time <= probe.rank), default=None))
         for probe in probes.collect()
     ]
     assert_rows(found, expected)

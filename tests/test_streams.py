@@ -17,7 +17,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from tests.support import arrow_table, assert_matches_sql, assert_rows, at, frame
-from tickloom.functions.times import HOUR, SECOND
+from tickloom.functions.times import HOUR, SECOND, Span
 from tickloom.jobs.system import MarketSystem
 from tickloom.queries.catalog import sql_definitions
 from tickloom.queries.defaults import CLOCK
@@ -30,7 +30,7 @@ from tickloom.streaming.deliveries import DELIVERY_LOG, start_unique_trades
 from tickloom.streaming.leaderboard import LEADERBOARD, start_leaderboard
 from tickloom.streaming.matches import MATCH_TABLE, start_quote_matching
 from tickloom.streaming.prices import AUDIT_TABLE, start_price_updates, start_quote_audit
-from tickloom.streaming.relay import start_quote_relay, start_trade_relay
+from tickloom.streaming.relay import start_quote_capture, start_quote_relay, start_trade_capture, start_trade_relay
 from tickloom.streaming.rollups import start_hourly_rollups
 from tickloom.streaming.trade_log import QUARANTINE, start_trade_ingest
 
@@ -86,9 +86,13 @@ def plain(start: Callable, name: str, layout: Layout, rig: Rig, **options) -> Da
     return rig.stored(layout).read()
 
 
-def relay(start: Callable, name: str, rig: Rig) -> DataFrame:
+def capture(start: Callable, name: str, rig: Rig) -> DataFrame:
     rig.run_with_crash(start, name)
-    return rig.spark.read.parquet(rig.target).drop("received_at")
+    return rig.spark.read.parquet(rig.target)
+
+
+def relay(start: Callable, name: str, rig: Rig) -> DataFrame:
+    return capture(start, name, rig).drop("received_at")
 
 
 def ingest(rig: Rig) -> DataFrame:
@@ -158,6 +162,8 @@ SCENARIOS = {
     "hourly_rollup_stream": partial(plain, start_hourly_rollups, "trade_ticks", ROLLUP_TABLE),
     "unique_trades_stream": partial(plain, start_unique_trades, "trade_ticks", DELIVERY_LOG),
     "quote_batch_audit": partial(plain, start_quote_audit, "quote_feed", AUDIT_TABLE),
+    "trade_capture_stream": partial(capture, start_trade_capture, "trade_feed"),
+    "quote_capture_stream": partial(capture, start_quote_capture, "quote_feed"),
     "trade_feed_relay": partial(relay, start_trade_relay, "trade_feed"),
     "quote_feed_relay": partial(relay, start_quote_relay, "quote_feed"),
 }
@@ -168,7 +174,8 @@ def results(request, spark, awkward_folder, tmp_path_factory) -> Iterator[dict[s
     """Play the selected scenarios several at a time."""
     names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
     pool = ThreadPoolExecutor(6)
-    yield {name: pool.submit(SCENARIOS[name], Rig(spark, tmp_path_factory.mktemp(name), awkward_folder)) for name in names}
+    rigs = {name: Rig(spark, tmp_path_factory.mktemp(name), awkward_folder) for name in names}
+    yield {name: pool.submit(SCENARIOS[name], rig) for name, rig in rigs.items()}
     pool.shutdown(cancel_futures=True)
 
 
@@ -243,6 +250,26 @@ def test_replaying_the_trade_feed_from_scratch_changes_nothing(rig):
     assert Table(rig.spark, f"{rig.target}_quarantine", QUARANTINE).read().count() == 1
 
 
+def test_a_resend_drift_confines_the_id_check_to_nearby_days(rig):
+    logged = [("near", "AAA", 1.0, at("2023-12-31 23:59")), ("far", "AAA", 2.0, at("2023-06-01 00:00"))]
+    log = rig.stored(TRADE_LOG).create(frame(rig.spark, TRADES, logged))
+    for file in Path(rig.target).glob("*/period=2023-06-01/*.parquet"):
+        file.write_text("deliberately unreadable, to show that this day is not opened")
+    rig.deliver(message(1, trade("near", 3.0), trade("new", 4.0)))
+    rig.run(start_trade_ingest, resend_drift=13 * HOUR)
+    assert_rows(log.read(Span(at("2023-12-01"))).select("trade_id", "trade_volume"), [("near", 1.0), ("new", 4.0)])
+
+
+def test_a_capture_feeds_the_tick_streams(rig):
+    payload = json.dumps({"table": "trade", "action": "insert", "data": [trade("a", 1.0), trade("a", 2.0)]})
+    rig.deliver(arrow_table(MESSAGES, [(0, at("10:00"), payload)]))
+    rig.run(start_trade_capture)
+    downstream = Rig(rig.spark, rig.folder / "downstream")
+    downstream.source = rig.target
+    downstream.run(start_unique_trades)
+    assert_rows(downstream.stored(DELIVERY_LOG).read(), [("a", 0, "AAA", 1.0, at("12:00"))])
+
+
 def test_a_table_that_adds_up_batches_refuses_a_second_stream(rig):
     rig.deliver(message(1, quote(1.0)))
     rig.run(start_quote_audit)

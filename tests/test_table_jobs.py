@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import assert_rows, at, frame
 from tickloom.jobs.maintenance import compact, expire_trades, offload_trade_log
-from tickloom.jobs.rollup import backfill_rollups, run_hourly_rollup
+from tickloom.jobs.rollup import backfill_rollups, roll_up_in_database, run_hourly_rollup
 from tickloom.operators.rollups import daily_control_totals, hourly_rollup
 from tickloom.sources.database import Database
 from tickloom.sources.schemas import ROLLUPS, TRADES
@@ -90,8 +90,18 @@ def test_a_database_is_copied_exactly_however_the_read_is_divided(spark, tmp_pat
     Database(address).append(trades.where("trade_id <> ''"), "trades", "VARCHAR(64)")
     # Derby moves a skipped time when it comes in a batch, as Spark sends rows, but stores a single one as it is.
     with closing(spark._jvm.java.sql.DriverManager.getConnection(address)) as connection:
-        connection.createStatement().execute("INSERT INTO trades VALUES ('', 'É ', -0.1, '2024-09-29 03:00:00.000001')")
+        insert = connection.prepareStatement("INSERT INTO trades VALUES ('', 'É ', -0.1, ?)")
+        insert.setString(1, str(odd[0][3]))
+        insert.execute()
     for connections in (1, 16):
         totals = offload_trade_log(spark, Database(address, connections=connections), "trades", str(tmp_path))
         assert_rows(Table(spark, str(tmp_path), TRADE_LOG).read(), trades, tolerance=0)
         assert_rows(totals, daily_control_totals(trades))
+
+
+def test_an_hour_is_rolled_up_from_one_database_table_into_another(spark):
+    database = Database("jdbc:derby:memory:rollup_test;create=true", connections=2)
+    database.append(frame(spark, TRADES, TRADE_ROWS), "historical_trades", "VARCHAR(64)")
+    roll_up_in_database(spark, database, at("11:30"))
+    stored = spark.read.jdbc(database.url, "symbol_stats_last_hour")
+    assert_rows(stored.withColumn("hour_start", stored.hour_start.cast("timestamp_ntz")), ARCHIVED[:1])

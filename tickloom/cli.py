@@ -38,6 +38,8 @@ _OPTIONS = {
 PLAIN_STREAMS = {
     "relay-trades": relay.start_trade_relay,
     "relay-quotes": relay.start_quote_relay,
+    "capture-trades": relay.start_trade_capture,
+    "capture-quotes": relay.start_quote_capture,
     "ingest-trades": trade_log.start_trade_ingest,
     "update-prices": prices.start_price_updates,
     "audit-quotes": prices.start_quote_audit,
@@ -137,8 +139,13 @@ def unlisted(spark, table):
 @command
 def offload(spark, url, table, log, properties_file=None, connections=8):
     """Copy a database's trade table into a log. Credentials come from a JSON file of JDBC properties."""
-    properties = json.loads(Path(properties_file).read_text()) if properties_file else {}
-    return maintenance.offload_trade_log(spark, Database(url, properties, connections), table, log)
+    return maintenance.offload_trade_log(spark, _database(url, properties_file, connections), table, log)
+
+
+@command
+def roll_up_database(spark, url, properties_file=None, connections=8, clock=None):
+    """Roll up the last full hour of a database's historical_trades into its symbol_stats_last_hour."""
+    rollup.roll_up_in_database(spark, _database(url, properties_file, connections), clock)
 
 
 @command
@@ -221,6 +228,10 @@ def query(spark, name, data_dir, output=None):
     return write_parquet(result, output) if output else result
 
 
+def _database(url: str, properties_file: str | None, connections: int) -> Database:
+    return Database(url, json.loads(Path(properties_file).read_text()) if properties_file else {}, connections)
+
+
 def _recent_rollups(spark: SparkSession, path: str, clock: datetime, hours: int) -> DataFrame:
     return rollup.read_rollups(spark, path, last_full(hours, HOUR, clock))
 

@@ -1,5 +1,7 @@
 """Small helpers that the other column expressions share."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +25,11 @@ def sum_or_zero(value: ColumnOrName, where: Column | None = None) -> Column:
     return F.zeroifnull(F.sum(value if where is None else F.when(where, column(value))))
 
 
+def array_sum(values: ColumnOrName) -> Column:
+    """The sum of an array of doubles."""
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+
 def correlation(left: str, right: str) -> Column:
     """Pearson correlation of two non-null series; null below three pairs or when either one is constant."""
     defined = (F.count(left) >= 3) & (F.min(left) < F.max(left)) & (F.min(right) < F.max(right))
@@ -54,3 +61,8 @@ def once(value: Column) -> Column:
     Spark copies a plain expression into every later filter on it, but never moves a filter past a generator.
     """
     return F.explode(F.array(value))
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once, however often ``use`` refers to it. Unlike :func:`once`, this fits in any expression."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]

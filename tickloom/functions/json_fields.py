@@ -3,60 +3,46 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickloom.functions.columns import ColumnOrName, column
+from tickloom.functions.columns import ColumnOrName, column, let
 from tickloom.functions.times import EPOCH, MICROSECOND, moment
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damaged"}
 _ISO_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?"
 
 
-def _framed(payload: ColumnOrName) -> Column:
-    """Put the payload in an array before an end marker.
-
-    Spark's JSON parsers stop after the first value and ignore what follows; the frame makes them read on.
-    The marker is a hash of the payload, which the payload itself cannot imitate.
-    """
-    marker = F.xxhash64(payload).cast("string")
-    return F.concat(F.lit('{"frame":['), column(payload), F.lit(',{"marker":'), marker, F.lit("}]}"))
-
-
-def quick_parse(payload: ColumnOrName, element: str) -> Column:
-    """The single typed parse that serves every undamaged message. Pass its result to :func:`envelope`."""
-    message = f"struct<table string, action variant, data array<struct<{element}>>, marker bigint>"
-    return F.from_json(_framed(payload), f"frame array<{message}>, damaged string", _STRICT)
+def envelope(payload: ColumnOrName, element: str) -> Column:
+    """A struct of ``table``, ``action`` and ``data``; null unless the whole payload is one JSON object.
 
+    ``element`` declares the fields to decode in ``data``. ``action`` is a variant, which tells an absent key from
+    a JSON null.
 
-def envelope(payload: ColumnOrName, parsed: ColumnOrName, element: str) -> Column:
-    """A struct of ``channel``, ``action`` and ``data``; null unless the whole payload is one JSON object.
-
-    ``action`` is a variant, which tells an absent key from a JSON null. A message on which the typed parse
-    stumbled is read again untyped, which separates broken syntax from a value of the wrong type, and its
-    elements are then typed one by one.
+    One typed parse serves every undamaged message. One on which it stumbles is read again untyped, which
+    separates broken syntax from a value of the wrong type, and its elements are then typed one by one.
     """
-    parsed = column(parsed)
+    # Spark's parsers stop after the first value and ignore what follows. Framing the payload in an array before
+    # an end marker makes them read on. The marker is a hash of the payload, which the payload cannot imitate.
     marker = F.xxhash64(payload)
-    typed = F.get(parsed["frame"], 0)
-    from_typed = F.when(
-        typed.isNotNull() & (F.get(parsed["frame"], 1)["marker"] == marker),
-        F.struct(typed["table"].alias("channel"), typed["action"].alias("action"), typed["data"].alias("data")),
-    )
+    framed = F.concat(F.lit('{"frame":['), column(payload), F.lit(',{"marker":'), marker.cast("string"), F.lit("}]}"))
+    fields = f"table string, action variant, data array<struct<{element}>>, marker bigint"
 
     def from_untyped(document: Column) -> Column:
         def get(path: str, kind: str) -> Column:
             return F.try_variant_get(document, f"$.frame{path}", kind)
 
-        data = F.transform(get("[0].data", "array<variant>"), lambda item: F.from_json(F.to_json(item), element, _STRICT))
-        return F.when(
-            get("[0]", "map<string, variant>").isNotNull() & (get("[1].marker", "bigint") == marker),
-            F.struct(
-                get("[0].table", "string").alias("channel"),
-                get("[0].action", "variant").alias("action"),
-                data.alias("data"),
-            ),
+        items = get("[0].data", "array<variant>")
+        message = F.struct(
+            get("[0].table", "string").alias("table"),
+            get("[0].action", "variant").alias("action"),
+            F.transform(items, lambda item: F.from_json(F.to_json(item), element, _STRICT)).alias("data"),
         )
+        return F.when(get("[0]", "map<string, variant>").isNotNull() & (get("[1].marker", "bigint") == marker), message)
+
+    def from_typed(parsed: Column) -> Column:
+        message, end = F.get(parsed["frame"], 0), F.get(parsed["frame"], 1)
+        reread = let(F.try_parse_json(framed), from_untyped)
+        return F.when(parsed["damaged"].isNotNull(), reread).when(end["marker"] == marker, message.dropFields("marker"))
 
-    reread = F.transform(F.array(F.try_parse_json(_framed(payload))), from_untyped)[0]
-    return F.when(parsed["damaged"].isNull(), from_typed).otherwise(reread)
+    return let(F.from_json(framed, f"frame array<struct<{fields}>>, damaged string", _STRICT), from_typed)
 
 
 def iso_time(text: ColumnOrName) -> Column:

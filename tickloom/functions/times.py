@@ -119,8 +119,8 @@ def floor_time(time: ColumnOrName, step: timedelta) -> Column:
 
 def cut_to_millis(time: ColumnOrName) -> Column:
     """Drop the digits below one millisecond."""
-    excess = F.date_part(F.lit("SECOND"), column(time)) % F.expr("0.001")
-    return column(time) - F.make_dt_interval(secs=excess)
+    micros = F.rint(F.date_part(F.lit("SECOND"), column(time)) * 1e6).cast("int")
+    return column(time) - F.lit(MICROSECOND) * (micros % 1000)
 
 
 def exact_seconds(start: ColumnOrName, end: ColumnOrName) -> Column:

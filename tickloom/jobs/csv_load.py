@@ -4,6 +4,7 @@ import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.plans.passes import run_together
 from tickloom.plans.scratch import materialize, temporary_tables
@@ -24,13 +25,14 @@ class CsvLoad(NamedTuple):
 def load_csv_lines(lines: DataFrame, output: str) -> CsvLoad:
     """Write the trades among CSV lines to ``<output>/trades``, in time order, and bad lines to ``<output>/rejects``."""
     with temporary_tables():
-        parsed = materialize(parse_csv_lines(lines))
-        in_time_order = accepted_trades(parsed).orderBy("currenttimestamp", "trade_id")
+        # The row id tells identical lines apart, so that the sort can split a mass of them over tasks.
+        parsed = materialize(parse_csv_lines(lines).withColumn("row_id", F.monotonically_increasing_id()))
+        in_time_order = accepted_trades(parsed.orderBy("currenttimestamp", "trade_id", "row_id"))
         load = CsvLoad(
             *run_together(
                 lines.sparkSession,
                 lambda: write_parquet(in_time_order, f"{output}/trades"),
-                lambda: write_parquet(rejected_lines(parsed), f"{output}/rejects"),
+                lambda: write_parquet(rejected_lines(parsed).drop("row_id"), f"{output}/rejects"),
                 lambda: dict(parsed.groupBy("outcome").count().collect()),
             )
         )

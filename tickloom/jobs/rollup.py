@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.times import ALL_TIME, HOUR, Span, floor_clock, last_full
 from tickloom.operators.rollups import hourly_rollup, latest_runs
+from tickloom.sources.database import Database
 from tickloom.sources.schemas import SCHEMAS
 from tickloom.sources.store import ROLLUP_TABLE, TRADE_LOG, Table, read_stored
 
@@ -44,3 +45,17 @@ def run_hourly_rollup(spark: SparkSession, log: str, rollups: str, clock: dateti
     """Roll up the last full hour before ``clock``."""
     hour = last_full(1, HOUR, clock).start
     return backfill_rollups(spark, log, rollups, hour, hour)
+
+
+def roll_up_in_database(
+    spark: SparkSession,
+    database: Database,
+    clock: datetime,
+    log: str = "historical_trades",
+    history: str = "symbol_stats_last_hour",
+) -> None:
+    """Roll up the last full hour of a database's trade table, and append it to a history of runs there.
+
+    The database gives the rows their ids. Readers take the highest id of an hour, so a repeated run is harmless.
+    """
+    database.append(hourly_rollup(database.read_trades(spark, log, last_full(1, HOUR, clock))), history)

@@ -7,14 +7,18 @@ from pyspark.sql import DataFrame
 
 
 def register_views(trades: DataFrame, rollups: DataFrame, prices: DataFrame) -> None:
-    """Make the tables known to the session as ``historical_trades``, ``symbol_stats_last_hour`` and ``current_price``."""
+    """Make the three tables known to the session under their usual names."""
     trades.createOrReplaceTempView("historical_trades")
     rollups.createOrReplaceTempView("symbol_stats_last_hour")
     prices.select("symbol", "sellprice", "buyprice", "currenttimestamp").createOrReplaceTempView("current_price")
 
 
 def run_sql(
-    statement: str, trades: DataFrame, rollups: DataFrame, prices: DataFrame, parameters: Mapping[str, Any] | None = None
+    statement: str,
+    trades: DataFrame,
+    rollups: DataFrame,
+    prices: DataFrame,
+    parameters: Mapping[str, Any] | None = None,
 ) -> DataFrame:
     """Run a Spark SQL statement over the views. ``parameters`` are bound to ``:name`` markers, never pasted in."""
     register_views(trades, rollups, prices)

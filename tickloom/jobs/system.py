@@ -6,10 +6,10 @@ from datetime import datetime, timedelta
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.times import HOUR, Span, floor_clock, in_any, join_spans, stored_now, trailing
+from tickloom.functions.times import DAY, HOUR, Span, floor_clock, in_any, join_spans, stored_now, trailing
+from tickloom.jobs.maintenance import compact
 from tickloom.operators.feed import QUOTE_BATCH_INTERVAL
 from tickloom.operators.reports import dashboard_figures
 from tickloom.operators.rollups import hourly_rollup
@@ -18,6 +18,9 @@ from tickloom.streaming.batches import CATCH_UP, Interval
 from tickloom.streaming.prices import start_price_updates
 from tickloom.streaming.trade_log import start_trade_ingest
 
+# Late trades may add this many folders to a past day of the log before it is worth rewriting.
+FOLDERS_PER_PAST_DAY = 100
+
 _ROLLED_UP = "rolled_up_folders"
 
 
@@ -58,7 +61,7 @@ class MarketSystem:
         due = join_spans(Span(day.start, min(day.end, full_hours.end)) for day in days)
         trades = self.trades.scan(folder for folder in logged if self.trades.span_of(folder) in days)
         stored = self.rollups.folders(due)
-        untouched = self.rollups.scan(stored).where(~in_any(due, F.col("hour_start")))
+        untouched = self.rollups.scan(stored).where(~in_any(due, "hour_start"))
         complete = [folder for folder in logged if self.trades.span_of(folder).end <= full_hours.end]
         rebuilt = hourly_rollup(trades.where(full_hours.holds("currenttimestamp")))
         self.rollups.commit(untouched.unionByName(rebuilt), stored, {_ROLLED_UP: complete})
@@ -84,12 +87,13 @@ class MarketSystem:
         stop: Event | None = None,
         now: Callable[[], datetime] = stored_now,
     ) -> None:
-        """Keep both streams running and roll up whenever an hour ends, until ``stop`` is set or a stream fails."""
+        """Keep both streams running until ``stop`` is set or one fails. After each hour, tidy the log and roll up."""
         stop, rolled_up = stop or Event(), None
         with self.streams(trade_feed, quote_feed, interval) as queries:
             while not stop.wait(max(interval.total_seconds(), 1)):
                 for error in filter(None, (query.exception() for query in queries)):
                     raise error
                 if (hour := floor_clock(now(), HOUR)) != rolled_up:
+                    compact(self.trades, Span(None, floor_clock(hour, DAY)), FOLDERS_PER_PAST_DAY)
                     self.roll_up(hour)
                     rolled_up = hour

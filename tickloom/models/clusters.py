@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.columns import array_sum
 from tickloom.operators.rhythm import HOURS_PER_DAY
 from tickloom.plans.ordered import first_places
 from tickloom.plans.passes import run_together
@@ -32,7 +33,8 @@ def _grouped(profiles: DataFrame, groups: int, attempts: int) -> DataFrame:
     vectors = profiles.withColumn("features", array_to_vector("profile"))
 
     def fit(seed: int) -> tuple[int, float, int, KMeansModel]:
-        model = KMeans(k=groups, seed=seed, initSteps=groups + 1, maxIter=200, tol=1e-5, predictionCol="group").fit(vectors)
+        kmeans = KMeans(k=groups, seed=seed, initSteps=groups + 1, maxIter=200, tol=1e-5, predictionCol="group")
+        model = kmeans.fit(vectors)
         return model.summary.clusterSizes.count(0), model.summary.trainingCost, seed, model
 
     *_, best = min(run_together(profiles.sparkSession, *(partial(fit, seed) for seed in range(attempts))))
@@ -49,5 +51,5 @@ def symbol_activity_clusters(trades: DataFrame, groups: int = 4, min_trades: int
         "symbol",
         "trades",
         F.col("place").alias("cluster_id"),
-        F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square).alias("squared_distance"),
+        array_sum(squares).alias("squared_distance"),
     )

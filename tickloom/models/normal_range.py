@@ -7,6 +7,7 @@ of which there can only be few, are trimmed by one distributed aggregation per p
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.columns import array_sum, let
 from tickloom.plans.joins import lookup_join
 from tickloom.plans.ordered import row_identity
 from tickloom.plans.scratch import materialize
@@ -15,26 +16,16 @@ from tickloom.plans.scratch import materialize
 LARGEST_PACK = 250_000
 
 
-def _sum(values: Column, finish=None) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value, finish)
-
-
 def _trim(values: Column, deviations: float) -> Column:
-    """The values within ``deviations`` sample deviations of their mean."""
+    """Those of two or more values that lie within ``deviations`` sample deviations of their mean."""
     n = F.size(values)
 
-    def around(whole: Column) -> Column:
-        mean = whole / n
-        return F.aggregate(
-            values,
-            F.lit(0.0),
-            lambda squares, value: squares + (value - mean) ** 2,
-            lambda squares: F.filter(
-                values, lambda value: F.abs(value - mean) <= deviations * F.sqrt(squares / F.greatest(n - 1, F.lit(1)))
-            ),
-        )
+    def around(mean: Column) -> Column:
+        squares = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + (value - mean) * (value - mean))
+        reach = deviations * F.sqrt(squares / (n - 1))
+        return let(reach, lambda limit: F.filter(values, lambda value: F.abs(value - mean) <= limit))
 
-    return _sum(values, around)
+    return let(array_sum(values) / n, around)
 
 
 def _packed_ranges(trades: DataFrame, deviations: float, passes: int) -> DataFrame:
@@ -46,7 +37,7 @@ def _packed_ranges(trades: DataFrame, deviations: float, passes: int) -> DataFra
             return F.when(F.size(kept) < F.size(before["kept"]), state(kept, number)).otherwise(before)
 
         going = (before["trimmed"] == number - 1) & (F.array_min(before["kept"]) < F.array_max(before["kept"]))
-        return F.when(going, F.transform(F.array(_trim(before["kept"], deviations)), outcome)[0]).otherwise(before)
+        return F.when(going, let(_trim(before["kept"], deviations), outcome)).otherwise(before)
 
     final = F.aggregate(F.sequence(F.lit(1), F.lit(passes)), state(F.col("volumes"), F.lit(0)), one_pass)
     return (
@@ -59,7 +50,7 @@ def _packed_ranges(trades: DataFrame, deviations: float, passes: int) -> DataFra
             "trimmed",
             F.size("kept").alias("count"),
             F.array_min("kept").alias("least"),
-            (_sum(F.col("kept")) / F.size("kept")).alias("mean"),
+            (array_sum("kept") / F.size("kept")).alias("mean"),
             F.array_max("kept").alias("most"),
         )
     )
@@ -72,7 +63,8 @@ def _distributed_ranges(trades: DataFrame, deviations: float, passes: int) -> Da
     stays = volume.between(F.col("least"), F.col("most")) & (
         (F.col("least") == F.col("most")) | (F.abs(volume - F.col("mean")) <= deviations * F.col("deviation"))
     )
-    ranges = materialize(trades.groupBy("symbol").agg(F.count("*").alias("trades"), F.lit(0).alias("trimmed"), *aggregates))
+    untrimmed = trades.groupBy("symbol").agg(F.count("*").alias("trades"), F.lit(0).alias("trimmed"), *aggregates)
+    ranges = materialize(untrimmed)
     for number in range(1, passes + 1):
         trimmed = F.when(F.count("*") < F.max("count"), number).otherwise(F.max("trimmed"))
         kept = lookup_join(trades, ranges, ["symbol"], "identity").where(stays)

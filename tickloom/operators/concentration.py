@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import quotient, sum_or_zero
-from tickloom.plans.ordered import Ordering, Piece, row_count, row_identity, total
+from tickloom.plans.ordered import Ordering, Piece, count_where, row_count, row_identity, total
 
 PARETO_SHARE = 0.8
 
@@ -58,12 +58,15 @@ def pareto_cutoff(trades: DataFrame, share: float = PARETO_SHARE) -> DataFrame:
         place=row_count(),
         reached=total(volume),
         whole=total(volume).overall(),
-        losses=total((volume < 0).cast("int")).overall(),
+        losses=count_where(volume < 0).overall(),
     )
     crossing = near.where(F.try_divide("reached", "whole") > share).agg(F.min("place").alias("trades_needed"))
     index = F.col("trades_needed") - 1
     return crossing.withColumn("trades", trades.agg(F.count("*")).scalar()).select(
-        "trades", index.alias("pareto_idx"), (F.try_divide(index, "trades") * 100).alias("pareto_percent"), "trades_needed"
+        "trades",
+        index.alias("pareto_idx"),
+        (F.try_divide(index, "trades") * 100).alias("pareto_percent"),
+        "trades_needed",
     )
 
 

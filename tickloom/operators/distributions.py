@@ -1,11 +1,13 @@
 """Histograms and density curves of a column of numbers. Each takes two passes and shuffles only partial sums."""
 
+import json
 from math import log, pi, sqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import bisect
+from tickloom.sources.schemas import no_rows
 
 # A density below this is reported as 0.
 SMALLEST_DENSITY = 1e-30
@@ -31,12 +33,10 @@ def histogram(rows: DataFrame, value: str, bins: int = 50, count_name: str = "co
     if low == high:
         low, high = low - 0.5, high + 0.5
     width = (high - low) / bins
-    edges = F.concat(
-        F.transform(F.sequence(F.lit(0), F.lit(bins - 1)), lambda index: low + index * width), F.array(F.lit(high))
-    )
+    edges = F.from_json(F.lit(json.dumps([*(low + index * width for index in range(bins)), high])), "array<double>")
     # Comparing with the edges themselves settles values that a division would put on the wrong side of one.
-    inner_edges = F.from_json(F.lit(str([low + index * width for index in range(1, bins)])), "array<double>")
-    binned = values.select(bisect(inner_edges, bins - 1, F.col(value)).alias("index"), F.lit(1).alias("amount"))
+    index = bisect(F.slice(edges, 2, bins - 1), bins - 1, F.col(value))
+    binned = values.select(index.alias("index"), F.lit(1).alias("amount"))
     return _sum_per_index(binned, bins if n else 0).select(
         F.col("index").alias("bin"),
         F.get(edges, "index").alias("lo"),
@@ -57,9 +57,7 @@ def density(rows: DataFrame, value: str, points: int = 200, bins: int = 50) -> D
     values = rows.where(F.col(value).isNotNull())
     n, low, high, deviation = values.agg(F.count("*"), F.min(value), F.max(value), F.stddev_samp(value)).first()
     if low == high or not deviation:
-        return rows.sparkSession.range(0).select(
-            F.col("id").cast("int").alias("grid_index"), *(F.lit(0.0).alias(name) for name in ("x", "density", "scaled"))
-        )
+        return no_rows(rows.sparkSession, "grid_index int, x double, density double, scaled double")
     bandwidth = deviation * n**-0.2
     kernel_peak = 1 / (bandwidth * sqrt(2 * pi))
     reach = bandwidth * sqrt(2 * max(log(kernel_peak) - log(SMALLEST_DENSITY * _DOUBLE_PRECISION), 1))

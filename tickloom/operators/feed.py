@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import once, sum_or_zero
-from tickloom.functions.json_fields import envelope, iso_time, quick_parse
+from tickloom.functions.json_fields import envelope, iso_time
 from tickloom.functions.times import SECOND, cut_to_millis, floor_time, to_stored_time
 
 # The pairs that the feeds are subscribed to.
@@ -20,6 +20,9 @@ SUBSCRIBED_SYMBOLS = ("XBTUSDT", "ETHUSDT", "SOLUSDT", "XRPUSDT", "LINKUSDT")
 
 QUOTE_BATCH_INTERVAL = 10 * SECOND
 
+# The sequence numbers that a capture sets aside for each message. A full snapshot has 1,000 elements.
+TICKS_PER_MESSAGE = 65_536
+
 
 class Field(NamedTuple):
     """One field of an element: its key in the feed, its column here, and its type."""
@@ -72,8 +75,7 @@ LOGGED_FIELDS = (TRADE_ID, SYMBOL, TRADE_VOLUME, TRADE_TIME)
 def parse_messages(messages: DataFrame, fields: Sequence[Field] = (SYMBOL,)) -> DataFrame:
     """Add the parsed envelope as ``message``, null for a malformed payload. Only ``fields`` are decoded."""
     element = ", ".join(field.declaration() for field in fields)
-    parsed = messages.select("*", once(quick_parse("payload", element)).alias("parsed"))
-    return parsed.select(*messages.columns, once(envelope("payload", "parsed", element)).alias("message"))
+    return messages.withColumn("message", once(envelope("payload", element)))
 
 
 def _action() -> Column:
@@ -100,10 +102,10 @@ def quote_messages(messages: DataFrame) -> DataFrame:
     return parse_messages(messages).where(announces_quotes()).drop("message")
 
 
-def elements(parsed: DataFrame, fields: Sequence[Field]) -> DataFrame:
+def elements(parsed: DataFrame, fields: Sequence[Field], *keep: str) -> DataFrame:
     """One row per element of the parsed messages: ``seq``, its ``pos`` in the message, and the typed fields."""
-    items = parsed.select("seq", F.posexplode("message.data").alias("pos", "element"))
-    return items.select("seq", "pos", *(field.read(F.col("element")).alias(field.name) for field in fields))
+    items = parsed.select("seq", *keep, F.posexplode("message.data").alias("pos", "element"))
+    return items.select("seq", *keep, "pos", *(field.read(F.col("element")).alias(field.name) for field in fields))
 
 
 def flatten_trades(messages: DataFrame) -> DataFrame:
@@ -116,10 +118,26 @@ def flatten_quotes(messages: DataFrame) -> DataFrame:
     return elements(parse_messages(messages, QUOTE_FIELDS), QUOTE_FIELDS)
 
 
+def _as_ticks(messages: DataFrame, fields: Sequence[Field], wanted: Column) -> DataFrame:
+    rows = elements(parse_messages(messages, fields).where(wanted), fields, "received_at")
+    numbered = F.when(F.col("pos") < TICKS_PER_MESSAGE, F.col("seq") * TICKS_PER_MESSAGE + F.col("pos"))
+    return rows.withColumn("seq", numbered.otherwise(F.raise_error("too many elements to number"))).drop("pos")
+
+
+def capture_trades(messages: DataFrame) -> DataFrame:
+    """The new trades on the trade channel as ticks: all fields, and a ``seq`` of their own in order of arrival."""
+    return _as_ticks(messages, TRADE_FIELDS, announces_trades() & (F.col("message.table") == "trade"))
+
+
+def capture_quotes(messages: DataFrame) -> DataFrame:
+    """The quotes on the quote channel as ticks: all fields, and a ``seq`` of their own in order of arrival."""
+    return _as_ticks(messages, QUOTE_FIELDS, announces_quotes() & (F.col("message.table") == "quote"))
+
+
 def subscribed_elements(messages: DataFrame, channel: str, symbols: Iterable[str] = SUBSCRIBED_SYMBOLS) -> DataFrame:
     """The elements on one channel that belong to the given symbols. A message may mix symbols."""
     fields = (SYMBOL, Field("timestamp", "event_time", "timestamp_ntz"))
-    on_channel = parse_messages(messages, fields).where(F.col("message.channel") == channel)
+    on_channel = parse_messages(messages, fields).where(F.col("message.table") == channel)
     wanted = elements(on_channel, fields).where(F.col("symbol").isin(list(symbols)))
     return wanted.select(F.lit(channel).alias("channel"), "*")
 

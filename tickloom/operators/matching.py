@@ -3,20 +3,20 @@
 A quote matches if it was made in the ``WINDOW`` up to the trade, and arrived no more than ``PATIENCE`` after the
 trade did. A busy symbol has thousands of quotes per window, so the matches are counted rather than listed.
 
-Nearly every quote arrives promptly, and then the second condition holds for every ordinary trade: two readings
-of a running count give their number, and the latest is the best. Delayed quotes, and trades that arrived before
-their own time stamp, need both conditions checked. There the quotes of a window are a range of consecutive
-numbers, which a few aligned blocks of 1, 2, 4, ... quotes cover. Within a block, a running count in order of
-arrival answers the second condition.
+Nearly every quote arrives so promptly that the second condition holds for every trade. Two running counts, of
+quotes made and of quotes expired, then give their number, and the latest is the best. Only delayed quotes need
+both conditions checked. Those of a window are a range of consecutive numbers, which a few aligned blocks of
+1, 2, 4, ... quotes cover. Within a block, a running count in order of arrival answers the second condition.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.columns import quotient, sum_or_zero
+from tickloom.functions.columns import quotient
 from tickloom.functions.times import SECOND
-from tickloom.plans.joins import lookup_join
-from tickloom.plans.ordered import Ordering, greatest, total
+from tickloom.plans.ordered import Ordering, count_where, greatest
 from tickloom.plans.scratch import materialize
 
 WINDOW = 10 * SECOND
@@ -25,58 +25,45 @@ PATIENCE = 10 * SECOND
 TRADE_COLUMNS = ("trade_id", "symbol", "trade_time", "received_at")
 QUOTE_COLUMNS = ("seq", "symbol", "quote_time", "received_at", "bid_price", "ask_price")
 
-# The order of rows that share an instant on the timeline, which makes both ends of a window inclusive.
-_OPENS, _QUOTE, _CLOSES = range(3)
+# The order of events that share an instant, which makes both ends of a window inclusive.
+_QUOTED, _TRADED, _EXPIRED = range(3)
 
 
 def _timeline(trades: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Each quote, and each trade twice: when its window opens and when it closes."""
-    ends = F.create_map(F.lit(_OPENS), F.col("trade_time") - F.lit(WINDOW), F.lit(_CLOSES), F.col("trade_time"))
-    made = quotes.select(
-        "seq",
+    """Each trade, and each quote twice: when it is made and when it expires."""
+    least_trade_delay = trades.agg(F.min(F.col("received_at") - F.col("trade_time"))).first()[0] or timedelta(0)
+    prompt = F.col("received_at") <= F.col("quote_time") + F.lit(PATIENCE + least_trade_delay)
+    life = F.create_map(F.lit(_QUOTED), F.col("quote_time"), F.lit(_EXPIRED), F.col("quote_time") + F.lit(WINDOW))
+    quote = F.struct("quote_time", "seq", "received_at", "bid_price", "ask_price")
+    events = quotes.select("*", F.explode(life).alias("event", "time")).select(
         "symbol",
-        "received_at",
-        F.lit(_QUOTE).alias("role"),
-        F.col("quote_time").alias("time"),
-        F.struct("quote_time", "seq", "bid_price", "ask_price").alias("quote"),
-        (F.col("received_at") <= F.col("quote_time") + F.lit(PATIENCE / 2)).alias("prompt"),
-    )
-    windows = trades.select(*TRADE_COLUMNS, F.explode(ends).alias("role", "time"))
-    return windows.unionByName(made, allowMissingColumns=True)
-
-
-def _counted_timeline(trades: DataFrame, quotes: DataFrame) -> DataFrame:
-    """The timeline with running counts of each symbol's prompt and delayed quotes, which also number them."""
-    prompt = F.col("prompt")
-    ordering = Ordering(
-        _timeline(trades, quotes.select(*QUOTE_COLUMNS).distinct()),
-        ["time", "role", "seq"],
-        by=["symbol"],
-        spread=["trade_id"],
-        like=_timeline(trades, quotes),
-    )
-    return ordering.running(
-        prompt_count=total(prompt.cast("int")),
-        delayed_count=total((~prompt).cast("int")),
-        latest=greatest(F.when(prompt, F.col("quote"))),
+        "time",
+        "event",
+        "seq",
+        prompt.alias("prompt"),
+        F.when(F.col("event") == _QUOTED, quote).alias("quote"),
     )
+    traded = trades.select(*TRADE_COLUMNS, F.col("trade_time").alias("time"), F.lit(_TRADED).alias("event"))
+    return traded.unionByName(events, allowMissingColumns=True)
 
 
-def _windows(timeline: DataFrame) -> DataFrame:
-    """One row per trade: the ranges of prompt and of delayed quotes in its window, and the latest prompt one."""
+def _sweep(timeline: DataFrame) -> DataFrame:
+    """The trades and the delayed quotes.
 
-    def numbers(count: str, prompt: bool) -> Column:
-        return F.struct(F.lit(prompt).alias("prompt"), F.min(count).alias("start"), F.max(count).alias("stop"))
-
-    return (
-        timeline.where(F.col("role") != _QUOTE)
-        .groupBy(*TRADE_COLUMNS)
-        .agg(
-            numbers("prompt_count", True).alias("prompt_range"),
-            numbers("delayed_count", False).alias("delayed_range"),
-            F.max("latest").alias("latest"),
-        )
-        .withColumn("ordinary", F.col("received_at") >= F.col("trade_time") - F.lit(PATIENCE / 2))
+    A trade gets ``found`` and ``best`` for its prompt matches, and the delayed quotes of its window as the numbers
+    from ``start`` up to ``stop``. A delayed quote's own number is its ``stop - 1``.
+    """
+    event, prompt = F.col("event"), F.col("prompt")
+    counted = Ordering(timeline, ["time", "event", "seq"], by=["symbol"], spread=["trade_id"]).running(
+        made=count_where(prompt & (event == _QUOTED)),
+        expired=count_where(prompt & (event == _EXPIRED)),
+        latest=greatest(F.when(prompt, F.col("quote"))),
+        stop=count_where(~prompt & (event == _QUOTED)),
+        start=count_where(~prompt & (event == _EXPIRED)),
+    )
+    found = F.col("made") - F.col("expired")
+    return counted.where((event == _TRADED) | (~prompt & (event == _QUOTED))).select(
+        *TRADE_COLUMNS, found.alias("found"), F.when(found > 0, F.col("latest")).alias("best"), "start", "stop", "quote"
     )
 
 
@@ -97,42 +84,41 @@ def _covering_blocks(start: Column, stop: Column) -> Column:
     return F.filter(F.flatten(F.transform(levels, blocks_of)), lambda block: block.isNotNull())
 
 
-def _checked_matches(windows: DataFrame, timeline: DataFrame) -> DataFrame:
-    """Partial results for the quotes whose arrival has to be compared with the trade's."""
-    doubtful = F.array("delayed_range", F.when(~F.col("ordinary"), F.col("prompt_range")))
-    block_key = ["symbol", "prompt", "size", "block"]
-    questions = materialize(
-        windows.select(*TRADE_COLUMNS, F.inline(doubtful))
-        .where(F.col("start") < F.col("stop"))
-        .select(*TRADE_COLUMNS, "prompt", F.inline(_covering_blocks(F.col("start"), F.col("stop"))))
-        .withColumn("arrival", F.col("received_at") + F.lit(PATIENCE))
-    )
+def _delayed_matches(trades: DataFrame, delayed: DataFrame) -> DataFrame:
+    """``found`` and ``best`` for each trade and each block of the delayed quotes in its window."""
+    block_key = ["symbol", "size", "block"]
+    deadline = F.col("received_at") + F.lit(PATIENCE)
+    blocks = F.inline(_covering_blocks(F.col("start"), F.col("stop")))
+    questions = materialize(trades.select(*TRADE_COLUMNS, deadline.alias("arrival"), blocks))
     sizes = F.lit(questions.agg(F.collect_set("size")).first()[0]).cast("array<bigint>")
-    number = F.when(F.col("prompt"), F.col("prompt_count")).otherwise(F.col("delayed_count")) - 1
     members = (
-        timeline.where(F.col("role") == _QUOTE)
-        .withColumn("size", F.explode(sizes))
-        .withColumns({"block": quotient(number, F.col("size")), "arrival": F.col("received_at")})
-        .select(*block_key, "seq", "arrival", "quote")
+        delayed.withColumn("size", F.explode(sizes))
+        .withColumn("block", quotient(F.col("stop") - 1, F.col("size")))
+        .select(*block_key, F.col("quote.received_at").alias("arrival"), "quote")
     )
-    asked_about = lookup_join(members, questions.select(*block_key).distinct(), block_key, "seq", "left_semi")
-    rows = materialize(questions.unionByName(asked_about, allowMissingColumns=True))
+    rows = questions.unionByName(members, allowMissingColumns=True)
     # A quote's null trade id sorts it before a question with the same deadline.
-    answered = Ordering(rows, ["arrival", "trade_id"], by=block_key, spread=["seq"]).running(
-        found=total(F.when(F.col("quote").isNotNull(), 1)), best=greatest("quote")
+    answered = Ordering(rows, ["arrival", "trade_id"], by=block_key, spread=["quote.seq"]).running(
+        found=count_where(F.col("quote").isNotNull()), best=greatest("quote")
     )
     return answered.where(F.col("trade_id").isNotNull()).select(*TRADE_COLUMNS, "found", "best")
 
 
 def match_quotes(trades: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Give each trade its ``quote_count`` and the newest matching quote. Trade ids are unique; quotes may repeat."""
-    timeline = materialize(_counted_timeline(trades, quotes))
-    windows = _windows(timeline)
-    found = F.when(F.col("ordinary"), F.col("prompt_range.stop") - F.col("prompt_range.start"))
-    certain = windows.select(*TRADE_COLUMNS, found.alias("found"), F.when(found > 0, F.col("latest")).alias("best"))
-    return (
-        certain.union(_checked_matches(windows, timeline))
+    """Give each trade its ``quote_count`` and the newest matching quote. Neither trades nor quotes may repeat."""
+    swept = materialize(_sweep(_timeline(trades, quotes)))
+    is_trade, has_delayed = F.col("trade_id").isNotNull(), F.col("start") < F.col("stop")
+    settled, unsettled = swept.where(is_trade & ~has_delayed), swept.where(is_trade & has_delayed)
+    result = [*TRADE_COLUMNS, "found", "best"]
+    completed = (
+        _delayed_matches(unsettled, swept.where(~is_trade))
+        .union(unsettled.select(*result))
         .groupBy(*TRADE_COLUMNS)
-        .agg(sum_or_zero("found").alias("quote_count"), F.max("best").alias("best"))
+        .agg(F.sum("found"), F.max("best"))
+    )
+    return (
+        settled.select(*result)
+        .union(completed)
+        .withColumnRenamed("found", "quote_count")
         .select(*TRADE_COLUMNS, "quote_count", "best.quote_time", "best.bid_price", "best.ask_price")
     )

@@ -70,7 +70,8 @@ def volume_by_symbol(trades: DataFrame) -> DataFrame:
     ranked = Ordering(volumes, [-F.col("total_volume"), "symbol"]).running(
         place=row_count(), market=total("total_volume").overall()
     )
-    return ranked.select("symbol", "total_volume", F.try_divide("total_volume", "market").alias("market_share"), "place")
+    share = F.try_divide("total_volume", "market")
+    return ranked.select("symbol", "total_volume", share.alias("market_share"), "place")
 
 
 def distinct_symbols(trades: DataFrame) -> DataFrame:
@@ -83,5 +84,6 @@ def distinct_symbols(trades: DataFrame) -> DataFrame:
 
 def whale_trades(trades: DataFrame, count: int = 10) -> DataFrame:
     """The largest trades, labelled like ``XBTUSDT (09:05:07)``. Of equal ones the earlier comes first."""
-    largest = first_places(having(trades, "trade_volume"), [-F.col("trade_volume"), "currenttimestamp", "trade_id"], count)
-    return largest.withColumn("trade_label", F.concat("symbol", F.lit(" ("), clock_text("currenttimestamp"), F.lit(")")))
+    largest_first = [-F.col("trade_volume"), "currenttimestamp", "trade_id"]
+    label = F.concat("symbol", F.lit(" ("), clock_text("currenttimestamp"), F.lit(")"))
+    return first_places(having(trades, "trade_volume"), largest_first, count).withColumn("trade_label", label)

@@ -78,7 +78,8 @@ def hourly_series(rollups: DataFrame, clock: datetime, hours: int = 12) -> DataF
 
 def flatten_series(series: DataFrame) -> DataFrame:
     """Turn :func:`hourly_series` back into rollup rows."""
-    return series.select("symbol", F.inline("series")).withColumn("hour_start", F.col("hour_start").cast("timestamp_ntz"))
+    entries = series.select("symbol", F.inline("series"))
+    return entries.withColumn("hour_start", F.col("hour_start").cast("timestamp_ntz"))
 
 
 def rolling_totals(rollups: DataFrame, hours: int = 6) -> DataFrame:

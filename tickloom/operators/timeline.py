@@ -32,7 +32,7 @@ def with_interarrival(trades: DataFrame) -> DataFrame:
 
 
 def interarrival_gaps(trades: DataFrame, *keep: str) -> DataFrame:
-    """Only the ``time_diff`` values. Which of two simultaneous trades comes first is then moot, so only times are sorted."""
+    """Only ``time_diff`` and the columns to ``keep``. Simultaneous trades then need no order, so ids are not read."""
     ordering = Ordering(trades, ["currenttimestamp"], spread=[row_identity(trades)])
     paired = ordering.running(previous=greatest("currenttimestamp").before())
     return paired.select(*keep, seconds_between("previous", "currenttimestamp").alias("time_diff"))

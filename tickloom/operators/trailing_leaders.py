@@ -47,7 +47,8 @@ def _brackets(trades: DataFrame) -> DataFrame:
 def _candidates(clocks: DataFrame, brackets: DataFrame, deepest: int) -> DataFrame:
     """Per cell and depth asked for in it, the symbols that may rank that high."""
     rank = F.row_number().over(Window.partitionBy("cell").orderBy(F.desc("least")))
-    floors = brackets.select("cell", rank.alias("depth"), F.col("least").alias("floor")).where(F.col("depth") <= deepest)
+    ranked = brackets.select("cell", rank.alias("depth"), F.col("least").alias("floor"))
+    floors = ranked.where(F.col("depth") <= deepest)
     # Depths are powers of two, so this has at most 32 rows per cell of the calendar.
     asked = clocks.select("cell", "depth").distinct().join(floors, ["cell", "depth"], "left")
     return (

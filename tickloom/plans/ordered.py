@@ -61,6 +61,11 @@ def row_count() -> Measure:
     return total(F.lit(1))
 
 
+def count_where(condition: Column) -> Measure:
+    """A running count of the rows that meet a condition."""
+    return total(F.when(condition, 1))
+
+
 def greatest(value: ColumnOrName) -> Measure:
     """A running maximum. Over a struct that starts with the sort key, this is the latest non-null one."""
     return Measure(column(value), F.max, F.greatest)
@@ -142,7 +147,8 @@ class Ordering:
         """For each piece of a group that touches a bound: its own aggregates, and those to merge into it."""
         rows = self._rows.where(reduce(or_, (measure.value.isNotNull() for measure in measures.values())))
         # A piece in which no row has a value still has to be told what came before it, so all are listed.
-        listed = rows.sparkSession.range(self._slices.count, numPartitions=1).select(F.col("id").cast("int").alias(_SLICE))
+        numbers = rows.sparkSession.range(self._slices.count, numPartitions=1)
+        listed = numbers.select(F.col("id").cast("int").alias(_SLICE))
         group = listed_group = self._group()
         if self._by:
             at_bounds = F.array(*(self._slices.bound_start(F.col(_SLICE) - back, self._by) for back in (0, 1)))

@@ -1,4 +1,4 @@
-"""Running several Spark actions cheaply: side by side, or one plan again and again."""
+"""Keeping the cores busy: actions side by side, narrow inputs widened, and one plan run again and again."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -21,6 +21,12 @@ def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
         return [action.result() for action in running]
 
 
+def at_full_width(rows: DataFrame, key: str) -> DataFrame:
+    """Spread rows that come in few parts, such as one file or topic partition, over all cores before costly work."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+
+
 def with_parameters(rows: DataFrame, **values: float) -> DataFrame:
     """Add constants that change from one pass of a fit to the next.
 

@@ -5,42 +5,47 @@ from pyspark.sql import functions as F
 
 from tickloom.jobs.reports import export_quotes
 from tickloom.operators import feed, health
+from tickloom.plans.passes import at_full_width
 from tickloom.plans.scratch import new_folder
 from tickloom.sources.schemas import read_table
 from tickloom.sources.store import Table
 from tickloom.streaming.trade_log import QUARANTINE, judge_messages, quarantine_rejects
 
 
+def _messages(spark: SparkSession, data_dir: str, channel: str) -> DataFrame:
+    return at_full_width(read_table(spark, data_dir, f"{channel}_feed"), "seq")
+
+
 def flatten_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn trade envelopes into typed rows with all eleven fields."""
-    return feed.flatten_trades(read_table(spark, data_dir, "trade_feed"))
+    return feed.flatten_trades(_messages(spark, data_dir, "trade"))
 
 
 def flatten_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn quote envelopes into typed rows with all six fields."""
-    return feed.flatten_quotes(read_table(spark, data_dir, "quote_feed"))
+    return feed.flatten_quotes(_messages(spark, data_dir, "quote"))
 
 
 def normalize_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every complete delivery of a new trade in the form of the trade log, repeats included."""
-    return feed.normalize_trades(read_table(spark, data_dir, "trade_feed"))
+    return feed.normalize_trades(_messages(spark, data_dir, "trade"))
 
 
 def normalize_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every usable quote of the feed in the form of the price table."""
-    return feed.normalize_quotes(read_table(spark, data_dir, "quote_feed"))
+    return feed.normalize_quotes(_messages(spark, data_dir, "quote"))
 
 
 def subscription_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut both feeds down to their own channel and the subscribed symbols."""
-    trades = feed.subscribed_elements(read_table(spark, data_dir, "trade_feed"), "trade")
-    return trades.union(feed.subscribed_elements(read_table(spark, data_dir, "quote_feed"), "quote"))
+    trades = feed.subscribed_elements(_messages(spark, data_dir, "trade"), "trade")
+    return trades.union(feed.subscribed_elements(_messages(spark, data_dir, "quote"), "quote"))
 
 
 def trade_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the messages and trades that cannot enter the log, and list each with its reason."""
     quarantine = Table(spark, new_folder(spark, "quarantine"), QUARANTINE)
-    quarantine_rejects(quarantine, judge_messages(read_table(spark, data_dir, "trade_feed")))
+    quarantine_rejects(quarantine, judge_messages(_messages(spark, data_dir, "trade")))
     return quarantine.read().select("seq", F.inline("rejects"))
 
 

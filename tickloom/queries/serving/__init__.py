@@ -100,5 +100,6 @@ def trades_for_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adhoc_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run an analyst's SQL over the three stored tables: what each of them knows about every traded symbol."""
-    tables = (read_table(spark, data_dir, name) for name in ("historical_trades", "symbol_stats_last_hour", "current_price"))
+    names = ("historical_trades", "symbol_stats_last_hour", "current_price")
+    tables = (read_table(spark, data_dir, name) for name in names)
     return run_sql(SYMBOL_OVERVIEW, *tables)

@@ -1,5 +1,5 @@
 -- Every element of both feeds, with all trade and quote fields typed.
-SELECT feed, seq, channel, announces_trades, announces_quotes, (place - 1)::INTEGER AS pos,
+SELECT feed, seq, received_at, channel, announces_trades, announces_quotes, (place - 1)::INTEGER AS pos,
        CASE WHEN regexp_full_match(e ->> 'timestamp', '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:?\d\d)?')
             THEN try_cast(e ->> 'timestamp' AS TIMESTAMPTZ) AT TIME ZONE 'UTC' END AS event_time,
        e ->> 'symbol' AS symbol,
@@ -17,7 +17,7 @@ SELECT feed, seq, channel, announces_trades, announces_quotes, (place - 1)::INTE
        try_cast((e -> 'askPrice')::VARCHAR AS DOUBLE) AS ask_price,
        try_cast((e -> 'askSize')::VARCHAR AS BIGINT) AS ask_size
 FROM (
-    SELECT feed, seq, doc ->> '$.table' AS channel, announces_trades, announces_quotes,
+    SELECT feed, seq, received_at, doc ->> '$.table' AS channel, announces_trades, announces_quotes,
            unnest(items) AS e, generate_subscripts(items, 1) AS place
     FROM {{messages}}
 )

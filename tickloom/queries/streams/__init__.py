@@ -9,7 +9,7 @@ from tickloom.functions.times import DAY
 from tickloom.jobs.system import MarketSystem
 from tickloom.plans.scratch import new_folder
 from tickloom.queries.defaults import CLOCK
-from tickloom.sources.schemas import MESSAGES, read_table, table_path
+from tickloom.sources.schemas import MESSAGES, SCHEMAS, read_table, table_path
 from tickloom.sources.store import PRICE_TABLE, ROLLUP_TABLE, TRADE_LOG, Table
 from tickloom.streaming.alerts import ALERT_TABLE, start_whale_alerts
 from tickloom.streaming.batches import CATCH_UP
@@ -18,12 +18,14 @@ from tickloom.streaming.deliveries import DELIVERY_LOG, start_unique_trades
 from tickloom.streaming.leaderboard import LEADERBOARD, start_leaderboard
 from tickloom.streaming.matches import MATCH_TABLE, start_quote_matching
 from tickloom.streaming.prices import AUDIT_TABLE, start_price_updates, start_quote_audit
-from tickloom.streaming.relay import start_quote_relay, start_trade_relay
+from tickloom.streaming.relay import start_quote_capture, start_quote_relay, start_trade_capture, start_trade_relay
 from tickloom.streaming.rollups import start_hourly_rollups
 from tickloom.streaming.trade_log import start_trade_ingest
 
 
-def _catch_up(spark: SparkSession, start: Callable[..., StreamingQuery], source: str, target: str = "", **options) -> str:
+def _catch_up(
+    spark: SparkSession, start: Callable[..., StreamingQuery], source: str, target: str = "", **options
+) -> str:
     """Run a stream to the end of its source, and return its target, a new folder unless one is given."""
     target = target or new_folder(spark, start.__name__.removeprefix("start_"))
     start(spark, source, target, f"{target}_progress", CATCH_UP, **options).awaitTermination()
@@ -42,6 +44,18 @@ def quote_feed_relay(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(MESSAGES).parquet(topic).select("seq", "payload")
 
 
+def trade_capture_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Capture the raw trade feed as typed ticks with all fields."""
+    ticks = _catch_up(spark, start_trade_capture, table_path(data_dir, "trade_feed"))
+    return spark.read.schema(SCHEMAS["trade_ticks"]).parquet(ticks)
+
+
+def quote_capture_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Capture the raw quote feed as typed ticks with all fields."""
+    ticks = _catch_up(spark, start_quote_capture, table_path(data_dir, "quote_feed"))
+    return spark.read.schema(SCHEMAS["quote_ticks"]).parquet(ticks)
+
+
 def trades_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream raw trade messages into a copy of the trade log, validated and each trade once."""
     log = Table(spark, new_folder(spark, "trade_log"), TRADE_LOG)
@@ -76,7 +90,8 @@ def unique_trades_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll up each hour of the trade stream as it closes, and correct it for late trades."""
-    return Table(spark, _catch_up(spark, start_hourly_rollups, table_path(data_dir, "trade_ticks")), ROLLUP_TABLE).read()
+    rollups = _catch_up(spark, start_hourly_rollups, table_path(data_dir, "trade_ticks"))
+    return Table(spark, rollups, ROLLUP_TABLE).read()
 
 
 def whale_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,8 @@ def _volume(text: Column) -> Column:
 
 
 def _time(text: Column) -> Column:
-    iso = F.when(text.rlike(_ISO_TIME), text).when(text.rlike(_US_TIME), F.regexp_replace(text, _US_TIME, "$3-$1-$2 $4"))
+    reordered = F.regexp_replace(text, _US_TIME, "$3-$1-$2 $4")
+    iso = F.when(text.rlike(_ISO_TIME), text).when(text.rlike(_US_TIME), reordered)
     return iso.try_cast("timestamp_ntz")
 
 
@@ -48,7 +49,8 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
     typed = split.withColumns(
         {**text, "trade_volume": _volume(text["trade_volume"]), "currenttimestamp": _time(text["currenttimestamp"])}
     )
-    outcome = F.when(F.col("csv_line").isin("", HEADER), SKIPPED).when(F.col("text.misshapen").isNotNull(), "field_count")
+    outcome = F.when(F.col("csv_line").isin("", HEADER), SKIPPED)
+    outcome = outcome.when(F.col("text.misshapen").isNotNull(), "field_count")
     for name in ("trade_volume", "currenttimestamp"):
         outcome = outcome.when(text[name].isNotNull() & F.col(name).isNull(), name)
     return typed.withColumn("outcome", outcome.otherwise(ACCEPTED)).drop("text")

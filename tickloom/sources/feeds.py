@@ -80,11 +80,16 @@ def message_stream(spark: SparkSession, address: str) -> DataFrame:
     return from_kafka_records(spark.readStream.format("kafka").options(**kafka_read_options(*topic) | options).load())
 
 
+def folder_sink(rows: DataFrame, path: str) -> DataStreamWriter:
+    """Write a stream to a folder of Parquet files, exactly once."""
+    return rows.writeStream.format("parquet").option("path", path)
+
+
 def message_sink(messages: DataFrame, address: str) -> DataStreamWriter:
     """Publish a stream of messages: exactly once to a folder, at least once to a topic."""
     topic = kafka_topic(address)
     if topic is None:
-        return messages.writeStream.format("parquet").option("path", address)
+        return folder_sink(messages, address)
     brokers, name = topic
     options = {"kafka.bootstrap.servers": brokers, "topic": name}
     return to_kafka_records(messages).writeStream.format("kafka").options(**options)

@@ -1,7 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Spark can reach."""
 
-from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import closing
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -44,23 +43,6 @@ class Location:
         with self.open() as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    @contextmanager
-    def create(self) -> Iterator[JavaObject]:
-        """A Java output stream for a new file that appears complete or not at all.
-
-        Raises ``FileExistsError`` rather than replace a file.
-        """
-        if self.exists():
-            raise FileExistsError(self.path)
-        draft = Draft(self.spark, self._path.getParent().toString(), "_draft")
-        try:
-            with closing(self._system.create(draft._path, False)) as stream:
-                yield stream
-            if self.exists() or not self._system.rename(draft._path, self._path):
-                raise FileExistsError(self.path)
-        finally:
-            draft.discard()
-
 
 class Draft(Location):
     """A location under a fresh random name. Only these can be deleted, so nobody else's files ever are."""
@@ -69,6 +51,25 @@ class Draft(Location):
         self.name = f"{prefix}-{uuid4().hex}"
         super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
 
+    @classmethod
+    def beside(cls, file: Location) -> "Draft":
+        """A hidden draft in the same folder as ``file``."""
+        return cls(file.spark, file._system.makeQualified(file._path).getParent().toString(), "_draft")
+
+    def create(self) -> closing[JavaObject]:
+        """A Java output stream that makes this a file, for use in a ``with`` statement."""
+        return closing(self._system.create(self._path, False))
+
+    def publish(self, file: Location) -> None:
+        """Move the finished draft to ``file``, which so appears whole or not at all.
+
+        If ``file`` exists, it is left alone, the draft is deleted and ``FileExistsError`` is raised.
+        """
+        if file.exists() or not self._system.rename(self._path, file._path):
+            self.discard()
+            raise FileExistsError(file.path) if file.exists() else OSError(f"could not create {file.path}")
+        self.path, self._path = file.path, file._path
+
     def discard(self) -> None:
         """Delete what was written here."""
         self._system.delete(self._path, True)

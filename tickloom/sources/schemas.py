@@ -1,6 +1,8 @@
 """The tables of a data folder, and how to read them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 MESSAGES = "seq bigint, received_at timestamp_ntz, payload string"
 TRADES = "trade_id string, symbol string, trade_volume double, currenttimestamp timestamp_ntz"
@@ -40,3 +42,9 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of a data folder. The fixed schema spares a job that would infer it."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, and so drops from any plan."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(1).select(F.inline(F.array().cast(ArrayType(fields)))).where("false")

@@ -17,23 +17,25 @@ from dataclasses import asdict, dataclass, field
 from datetime import datetime, timedelta
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
 from tickloom.functions.columns import ColumnOrName
 from tickloom.functions.text import iso_text
 from tickloom.functions.times import ALL_TIME, DAY, SECOND, Span, floor_time, join_spans, step_index, step_start
+from tickloom.plans.joins import fits_broadcast
 from tickloom.sources import schemas
 from tickloom.sources.files import Draft, Location
 
-# How long a replaced write stays on disk for the sake of queries that are still reading it.
-READER_GRACE_SECONDS = 3600
+# How many seconds replaced rows, and an outdated version file, stay on disk for whoever is still reading them.
+GRACE_SECONDS = {"write": 3600, "_version": 300}
 
-_UNDATED = "undated"
+# What Spark calls the folder of rows without a time.
+_UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
 Notes = Mapping[str, Any]
-Combine = Callable[[DataFrame], DataFrame]
+Transform = Callable[[DataFrame], DataFrame]
 
 
 class ConflictingWrite(RuntimeError):
@@ -76,7 +78,7 @@ class Table:
         self._versions = self.root / "_versions"
         self.period = self.version().period_seconds * SECOND or layout.period
         self._own_writes: dict[str, Draft] = {}
-        self._replaced_at: dict[str, float] = {}
+        self._unused_since: dict[str, float] = {}
 
     def version(self) -> Version:
         """The newest version."""
@@ -114,7 +116,7 @@ class Table:
         """All rows of the given folders."""
         paths = [f"{self.root.path}/{folder}" for folder in folders]
         if not paths:
-            return self.spark.range(1).select(F.inline(F.array().cast(ArrayType(self.schema)))).where("false")
+            return schemas.no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def read(self, span: Span = ALL_TIME) -> DataFrame:
@@ -124,37 +126,40 @@ class Table:
     def create(self, rows: DataFrame | None = None) -> "Table":
         """Create the table, empty or with starting rows, unless it exists."""
         if not self.exists():
-            self.commit(rows)
+            self.load(rows)
         return self
 
+    def load(self, rows: DataFrame | None) -> None:
+        """Make ``rows`` the whole table. They are written as they come, so a bulk copy needs no shuffle."""
+        self._publish(self._write(rows, rebalance=False), self.folders(), {})
+
     def commit(self, rows: DataFrame | None, replacing: Iterable[str] = (), notes: Notes | None = None) -> None:
         """Add ``rows``, drop the folders in ``replacing`` and set ``notes``, all in one step."""
-        added = [] if rows is None else self._write(rows)
-        dropped = set(replacing)
-        while True:
-            old = self.version()
-            if not dropped.issubset(old.folders):
-                raise ConflictingWrite(self.root.path)
-            folders = [folder for folder in old.folders if folder not in dropped] + added
-            new = Version(old.number + 1, self.period // SECOND, folders, {**old.notes, **(notes or {})})
-            try:
-                with (self._versions / f"{new.number:012d}.json").create() as stream:
-                    stream.write(json.dumps(asdict(new)).encode())
-            except FileExistsError:
-                continue
-            return self._discard_own_replaced_writes(folders)
+        self._publish(self._write(rows, rebalance=True), replacing, notes or {})
 
     def replace(self, rows: DataFrame, span: Span = ALL_TIME) -> None:
         """Make ``rows`` the whole content of a span, even if there are none. Other times stay as they are."""
         folders = self.folders([span])
         self.commit(self.scan(folders).where(~span.holds(self.time)).unionByName(rows), folders)
 
-    def merge(self, rows: DataFrame, combine: Combine, notes: Notes | None = None) -> None:
+    def append_missing(self, rows: DataFrame, keys: DataFrame, spans: Iterable[Span] | None = None) -> None:
+        """Append the rows whose key is not stored yet. ``keys`` is their key column, from a source cheap to reread.
+
+        The key is looked for in ``spans``, by default the periods of the rows themselves. Only that column of the
+        table is read, and it is shuffled only if the keys are too many to broadcast.
+        """
+        folders = self.folders() and self.folders(self.periods(rows, self.time) if spans is None else spans)
+        stored = self.scan(folders).select(*keys.columns)
+        if folders and fits_broadcast(keys):
+            stored = stored.join(F.broadcast(keys), keys.columns, "left_semi")
+        self.commit(rows.join(stored, keys.columns, "left_anti"))
+
+    def merge(self, rows: DataFrame, combine: Transform, notes: Notes | None = None) -> None:
         """Rewrite the periods in which ``rows`` fall as ``combine`` of their stored rows together with ``rows``."""
         folders = self.folders() and self.folders(self.periods(rows, self.time))
         self.commit(combine(self.scan(folders).unionByName(rows, allowMissingColumns=True)), folders, notes)
 
-    def upsert(self, rows: DataFrame, key: str, combine: Combine) -> None:
+    def upsert(self, rows: DataFrame, key: str, combine: Transform) -> None:
         """Like :meth:`merge`, for rows that move in time: rewrite the folders that hold any of their keys.
 
         Keys that have long been idle lie in old periods, which are then left alone.
@@ -171,25 +176,51 @@ class Table:
         stored = {f"{write}/{period}" for write in self.root.names() for period in (self.root / write).names()}
         return [f"{self.root.path}/{folder}" for folder in sorted(stored.difference(self.folders()))]
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        placed = rows.to(self.schema).withColumn("period", F.lit(_UNDATED))
-        if self.time is not None:
-            start = floor_time(self.time, self.period)
-            name = F.translate(iso_text(start), ":", "") if self.period % DAY else start.cast("date").cast("string")
-            # Rebalancing gives quiet periods one file each and splits busy ones over many tasks.
-            placed = placed.withColumn("period", F.coalesce(name, "period")).hint("rebalance", "period")
-        draft = Draft(self.spark, self.root.path, "write")
-        self._own_writes[draft.name] = draft
+    def _period_name(self) -> Column:
+        if self.time is None:
+            return F.lit(_UNDATED)
+        if self.period == DAY:
+            return F.col(self.time).cast("date")
+        return F.translate(iso_text(floor_time(self.time, self.period)), ":", "")
+
+    def _write(self, rows: DataFrame | None, rebalance: bool) -> list[str]:
+        if rows is None:
+            return []
+        placed = rows.to(self.schema).withColumn("period", self._period_name())
+        if rebalance and self.time is not None:
+            # This gives quiet periods one file each, and splits busy ones over many tasks.
+            placed = placed.hint("rebalance", "period")
+        draft = self._own(Draft(self.spark, self.root.path, "write"))
         placed.write.partitionBy("period").parquet(draft.path)
         return [f"{draft.name}/{name}" for name in draft.names()]
 
-    def _discard_own_replaced_writes(self, folders: list[str]) -> None:
-        """Keep a long-running stream from filling the disk. Writes of other runs are never deleted."""
+    def _publish(self, added: list[str], replacing: Iterable[str], notes: Notes) -> None:
+        dropped, old = set(replacing), self.version()
+        if not dropped.issubset(old.folders):
+            raise ConflictingWrite(self.root.path)
+        folders = [folder for folder in old.folders if folder not in dropped] + added
+        new = Version(old.number + 1, self.period // SECOND, folders, {**old.notes, **notes})
+        draft = self._own(Draft(self.spark, self._versions.path, "_version"))
+        with draft.create() as stream:
+            stream.write(json.dumps(asdict(new)).encode())
+        try:
+            draft.publish(self._versions / f"{new.number:012d}.json")
+        except FileExistsError:
+            # Another writer took that number, so apply the same change to its version.
+            return self._publish(added, dropped, notes)
+        self._discard_unused(in_use={draft.name, *(folder.partition("/")[0] for folder in folders)})
+
+    def _own(self, draft: Draft) -> Draft:
+        self._own_writes[draft.name] = draft
+        return draft
+
+    def _discard_unused(self, in_use: set[str]) -> None:
+        """Keep a long-running stream from filling the disk. What other runs wrote is never deleted."""
         now = time.monotonic()
-        for name in self._own_writes.keys() - {folder.partition("/")[0] for folder in folders}:
-            if now - self._replaced_at.setdefault(name, now) >= READER_GRACE_SECONDS:
+        for name in self._own_writes.keys() - in_use:
+            if now - self._unused_since.setdefault(name, now) >= GRACE_SECONDS[name.partition("-")[0]]:
                 self._own_writes.pop(name).discard()
-                del self._replaced_at[name]
+                del self._unused_since[name]
 
 
 def read_stored(spark: SparkSession, path: str, layout: Layout, span: Span = ALL_TIME) -> DataFrame:

@@ -18,7 +18,13 @@ _FENCES = Layout("symbol string, fence double")
 
 
 def start_whale_alerts(
-    spark: SparkSession, source: str, target: str, progress: str, interval: Interval = CONTINUOUSLY, *, history: DataFrame
+    spark: SparkSession,
+    source: str,
+    target: str,
+    progress: str,
+    interval: Interval = CONTINUOUSLY,
+    *,
+    history: DataFrame,
 ) -> StreamingQuery:
     """Append an alert for each new trade above its symbol's upper box plot fence in the ``history`` of trades.
 

@@ -2,15 +2,19 @@
 
 import logging
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tickloom.plans.scratch import cached
-from tickloom.sources.store import Combine, Notes, Table
+from tickloom.plans.passes import at_full_width
+from tickloom.plans.scratch import cached, is_local, temporary_tables
+from tickloom.sources.feeds import message_stream
+from tickloom.sources.schemas import no_rows
+from tickloom.sources.store import Notes, Table, Transform
 
 logger = logging.getLogger(__name__)
 
@@ -20,12 +24,15 @@ CATCH_UP = None
 
 Interval = timedelta | None
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
-    _STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_FEWEST_STORES_ON_A_CLUSTER = 200
+_starting = Lock()
 
 
 @dataclass(frozen=True)
@@ -57,23 +64,23 @@ class Batch:
         if self.is_new_to(table):
             table.commit(rows, notes=self.receipt)
 
-    def merge(self, table: Table, rows: DataFrame, combine: Combine) -> None:
+    def merge(self, table: Table, rows: DataFrame, combine: Transform) -> None:
         """Merge rows into the table, once."""
         if self.is_new_to(table):
             table.merge(rows, combine, self.receipt)
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have a query that starts now keep its state in RocksDB rather than on the heap, unless told otherwise."""
-    settings = {name: value for name, value in _STATE_ON_DISK.items() if spark.conf.get(name, None) is None}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Have a query that starts now keep its state in RocksDB, one store per core, unless the session says otherwise."""
+    cores = spark.sparkContext.defaultParallelism
+    stores = cores if is_local(spark) else max(cores, _FEWEST_STORES_ON_A_CLUSTER)
+    with _starting, ExitStack() as restore:
+        for name, value in {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(stores)}.items():
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, value)
+                restore.callback(spark.conf.unset, name)
         yield
-    finally:
-        for name in settings:
-            spark.conf.unset(name)
 
 
 def start(writer: DataStreamWriter, progress: str, interval: Interval) -> StreamingQuery:
@@ -90,7 +97,7 @@ def start_batches(
     store: Callable[[Batch], None],
     progress: str,
     interval: Interval,
-    prepare: Combine | None = None,
+    prepare: Transform | None = None,
 ) -> StreamingQuery:
     """Call ``store`` with each batch that has rows, after ``prepare``. The batch is computed only once.
 
@@ -100,8 +107,10 @@ def start_batches(
 
     def handle(rows: DataFrame, number: int) -> None:
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        # A stateful stream's own session has adaptive execution switched off, so move the rows to the caller's.
+        rows = no_rows(spark, rows.schema).union(rows)
         try:
-            with cached(prepare(rows) if prepare else rows) as prepared:
+            with temporary_tables(), cached(prepare(rows) if prepare else rows) as prepared:
                 row_count = prepared.count()
                 logger.info("batch %d of %s has %d rows", number, progress, row_count)
                 if row_count:
@@ -110,5 +119,18 @@ def start_batches(
             logger.exception("batch %d of %s could not be stored", number, progress)
             raise
 
-    with _state_on_disk(spark):
+    with _state_settings(spark):
         return start(stream.writeStream.foreachBatch(handle), progress, interval)
+
+
+def start_feed_batches(
+    spark: SparkSession,
+    source: str,
+    parse: Transform,
+    store: Callable[[Batch], None],
+    progress: str,
+    interval: Interval,
+) -> StreamingQuery:
+    """:func:`start_batches` for a raw feed. All cores ``parse`` its messages, even if it has a single partition."""
+    stream = message_stream(spark, source)
+    return start_batches(stream, store, progress, interval, lambda messages: parse(at_full_width(messages, "seq")))

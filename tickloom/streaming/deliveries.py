@@ -42,7 +42,8 @@ def new_trades(marked: DataFrame) -> DataFrame:
 
 def as_logged(trades: DataFrame) -> DataFrame:
     """Give captured trades the volume and time columns of the trade log."""
-    return trades.withColumns({"trade_volume": F.col("foreign_notional"), "currenttimestamp": to_stored_time("trade_time")})
+    renamed = trades.withColumnRenamed("foreign_notional", "trade_volume")
+    return renamed.withColumn("currenttimestamp", to_stored_time("trade_time"))
 
 
 def start_unique_trades(

@@ -25,7 +25,8 @@ def _add_slots(volumes: DataFrame) -> DataFrame:
 
 
 def _slot_volumes(trades: DataFrame) -> DataFrame:
-    return _add_slots(trades.withColumns({"slot": floor_time("currenttimestamp", SLIDE), "volume": F.col("trade_volume")}))
+    slot = floor_time("currenttimestamp", SLIDE)
+    return _add_slots(trades.select("symbol", slot.alias("slot"), F.col("trade_volume").alias("volume")))
 
 
 def _leaders(slots: DataFrame, places: int) -> DataFrame:
@@ -66,6 +67,7 @@ def start_leaderboard(
         window_ends = (F.col("slot") + F.lit(SLIDE * ahead) for ahead in range(1, HOUR // SLIDE + 1))
         touched = board.periods(batch.rows.select("slot").distinct(), *window_ends)
         needed = slots.scan(slots.folders(span.reaching_back(HOUR) for span in touched))
-        board.commit(_leaders(needed, places).where(in_any(touched, "window_end")), board.folders(touched), batch.receipt)
+        leaders = _leaders(needed, places).where(in_any(touched, "window_end"))
+        board.commit(leaders, board.folders(touched), batch.receipt)
 
     return start_batches(folder_stream(spark, source, TRADES), store, progress, interval, prepare=_slot_volumes)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.functions.times import MINUTE, in_any
 from tickloom.operators.matching import QUOTE_COLUMNS, TRADE_COLUMNS, WINDOW, match_quotes
 from tickloom.operators.ticks import tradable_quotes
-from tickloom.plans.scratch import cached, temporary_tables
+from tickloom.plans.scratch import cached
 from tickloom.sources.feeds import folder_stream
 from tickloom.sources.schemas import SCHEMAS
 from tickloom.sources.store import Layout, Table
@@ -24,7 +24,8 @@ MATCH_TABLE = Layout(
 )
 
 _QUOTES = Layout(
-    "seq bigint, symbol string, quote_time timestamp_ntz, received_at timestamp_ntz, bid_price double, ask_price double",
+    "seq bigint, symbol string, quote_time timestamp_ntz, received_at timestamp_ntz, "
+    "bid_price double, ask_price double",
     "quote_time",
 )
 
@@ -52,13 +53,14 @@ def start_quote_matching(
     def store(batch: Batch) -> None:
         if not batch.is_new_to(matches):
             return
-        batch.append(quotes, batch.rows.where(is_quote))
+        quoted = batch.rows.where(is_quote).select(*QUOTE_COLUMNS)
+        quotes.append_missing(quoted.distinct(), quoted.select("seq"))
         touched = matches.periods(batch.rows, "trade_time", "quote_time", F.col("quote_time") + F.lit(WINDOW))
         folders = matches.folders(touched)
         reach = [span.reaching_back(WINDOW) for span in touched]
         candidates = quotes.scan(quotes.folders(reach)).where(in_any(reach, "quote_time"))
         marked = batch.rows.where(~is_quote).select("seq", *TRADE_COLUMNS)
-        with temporary_tables(), cached(new_trades(marked).select(*TRADE_COLUMNS)) as arrivals:
+        with cached(new_trades(marked).select(*TRADE_COLUMNS)) as arrivals:
             trades = matches.scan(folders).select(*TRADE_COLUMNS).union(arrivals)
             matches.commit(match_quotes(trades, candidates), folders, batch.receipt)
 

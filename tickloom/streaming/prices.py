@@ -8,9 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.operators.feed import QUOTE_BATCH_INTERVAL, normalize_quotes, quote_batch_counts
 from tickloom.operators.prices import latest_prices
-from tickloom.sources.feeds import message_stream
 from tickloom.sources.store import PRICE_TABLE, Layout, Table
-from tickloom.streaming.batches import Batch, Interval, start_batches
+from tickloom.streaming.batches import Batch, Interval, start_feed_batches
 
 logger = logging.getLogger(__name__)
 
@@ -35,11 +34,12 @@ def start_price_updates(
             logger.info("batch %d, %d quotes, such as %s", batch.number, batch.row_count, batch.rows.take(SAMPLE_ROWS))
         prices.upsert(batch.rows, "symbol", latest_prices)
 
-    return start_batches(normalize_quotes(message_stream(spark, source)), store, progress, interval)
+    return start_feed_batches(spark, source, normalize_quotes, store, progress, interval)
 
 
 def _add_counts(counts: DataFrame) -> DataFrame:
-    totals = counts.groupBy("batch_start").agg(*(F.sum(name).alias(name) for name in ("messages", "forwarded", "row_count")))
+    sums = (F.sum(name).alias(name) for name in ("messages", "forwarded", "row_count"))
+    totals = counts.groupBy("batch_start").agg(*sums)
     return totals.withColumn("written", F.col("row_count") > 0)
 
 
@@ -48,10 +48,8 @@ def start_quote_audit(
 ) -> StreamingQuery:
     """Keep a table of how many messages and quotes arrived in every ten seconds, and whether any were to write."""
     audit = Table(spark, target, AUDIT_TABLE).create()
-    return start_batches(
-        message_stream(spark, source),
-        lambda batch: batch.merge(audit, batch.rows, _add_counts),
-        progress,
-        interval,
-        prepare=quote_batch_counts,
-    )
+
+    def store(batch: Batch) -> None:
+        batch.merge(audit, batch.rows, _add_counts)
+
+    return start_feed_batches(spark, source, quote_batch_counts, store, progress, interval)
