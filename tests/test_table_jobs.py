@@ -50,7 +50,7 @@ def test_overlapping_backfills_store_each_hour_once(spark, log, hours):
         backfill_rollups(spark, log.root.path, hours.root.path, at("11:00"), at("10:00"))
 
 
-@pytest.mark.parametrize("commits_before_the_stop", [1, 2, 3])
+@pytest.mark.parametrize("commits_before_the_stop", [0, 1, 2])
 def test_an_interrupted_expiry_loses_and_doubles_nothing(spark, log, hours, monkeypatch, commits_before_the_stop):
     commit, done = Table.commit, count()
 

@@ -5,13 +5,13 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.times import HOUR, MINUTE, SECOND, Span, last_full, stored_now, trailing
+from tickloom.functions.times import HOUR, MINUTE, Span, last_full, stored_now, trailing
 from tickloom.jobs import csv_load, exploration, maintenance, reports, responses, rollup, sql
 from tickloom.jobs.system import MarketSystem
 from tickloom.queries.catalog import all_queries
@@ -26,11 +26,18 @@ Command = Callable[..., DataFrame | StreamingQuery | None]
 
 COMMANDS: dict[str, Command] = {}
 
+
+def seconds(text: str) -> timedelta:
+    """A length of time from a number of seconds."""
+    return timedelta(seconds=float(text))
+
+
 # How to read the options that are not plain text.
 _OPTIONS = {
     **dict.fromkeys(("clock", "first_hour", "last_hour", "cutoff", "as_of"), {"type": datetime.fromisoformat}),
     **dict.fromkeys(("hours", "minutes", "top_n", "connections"), {"type": int}),
-    "every": {"type": float, "metavar": "SECONDS", "help": "time between batches"},
+    "every": {"type": seconds, "metavar": "SECONDS", "help": "time between batches"},
+    "resend_drift": {"type": seconds, "metavar": "SECONDS", "help": "how far a resent trade's time can be off"},
     "catch_up": {"action": "store_true", "help": "process what the source holds, then stop"},
     "symbols": {"nargs": "+"},
 }
@@ -40,7 +47,6 @@ PLAIN_STREAMS = {
     "relay-quotes": relay.start_quote_relay,
     "capture-trades": relay.start_trade_capture,
     "capture-quotes": relay.start_quote_capture,
-    "ingest-trades": trade_log.start_trade_ingest,
     "update-prices": prices.start_price_updates,
     "audit-quotes": prices.start_quote_audit,
     "unique-trades": deliveries.start_unique_trades,
@@ -60,7 +66,7 @@ def command(run: Command) -> Command:
 def _pace(every: float | None, catch_up: bool) -> dict:
     if catch_up:
         return {"interval": CATCH_UP}
-    return {} if every is None else {"interval": every * SECOND}
+    return {} if every is None else {"interval": every}
 
 
 def _stream_command(start: Callable[..., StreamingQuery]) -> Command:
@@ -74,6 +80,13 @@ def _stream_command(start: Callable[..., StreamingQuery]) -> Command:
 COMMANDS.update({name: _stream_command(start) for name, start in PLAIN_STREAMS.items()})
 
 
+@command
+def ingest_trades(spark, source, target, progress, quarantine=None, resend_drift=None, every=None, catch_up=False):
+    """Stream a trade feed into the trade log, validated and each trade once."""
+    options = {"quarantine": quarantine, "resend_drift": resend_drift, **_pace(every, catch_up)}
+    return trade_log.start_trade_ingest(spark, source, target, progress, **options)
+
+
 @command
 def whale_alerts(spark, source, target, progress, log, every=None, catch_up=False):
     """Alert on incoming trades that are far larger than their symbol's trades in the log."""
@@ -112,6 +125,18 @@ def backfill(spark, log, rollups, last_hour, first_hour=None):
     rollup.backfill_rollups(spark, log, rollups, first_hour, last_hour)
 
 
+@command
+def import_trades(spark, source, log):
+    """Start a trade log from plain Parquet."""
+    Table(spark, log, TRADE_LOG).create(read_stored(spark, source, TRADE_LOG))
+
+
+@command
+def import_prices(spark, source, prices):
+    """Start a price table from plain Parquet."""
+    Table(spark, prices, PRICE_TABLE).create(read_stored(spark, source, PRICE_TABLE))
+
+
 @command
 def import_rollups(spark, history, rollups):
     """Start a rollup table from a Parquet history of earlier runs."""

@@ -16,9 +16,8 @@ logger = logging.getLogger(__name__)
 
 def read_rollups(spark: SparkSession, path: str, span: Span = ALL_TIME) -> DataFrame:
     """One row per symbol and hour, from a rollup table or from a plain Parquet history of runs with an ``id``."""
-    table = Table(spark, path, ROLLUP_TABLE)
-    if table.exists():
-        return table.read(span)
+    if Table.is_at(spark, path):
+        return Table(spark, path, ROLLUP_TABLE).read(span)
     runs = spark.read.schema(SCHEMAS["symbol_stats_last_hour"]).parquet(path)
     return latest_runs(runs.where(span.holds("hour_start")))
 

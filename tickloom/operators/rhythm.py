@@ -67,14 +67,15 @@ def volume_spikes(trades: DataFrame, baseline_hours: int = 24, threshold: float
     )
 
 
-def _join_runs(pieces: DataFrame, by: list[str]) -> DataFrame:
-    """Merge disjoint pieces of runs wherever one starts less than a second after the one before ends."""
-    in_time = Window.partitionBy(*by).orderBy("burst_start")
+def _join_runs(pieces: DataFrame, group: Column) -> DataFrame:
+    """Within each symbol and ``group``, merge pieces of runs that are less than a second apart."""
+    in_time = Window.partitionBy("symbol", "group").orderBy("burst_start")
     breaks = F.col("burst_start") - F.lag("burst_end").over(in_time) >= F.lit(SECOND)
     return (
-        pieces.withColumn("breaks", breaks)
+        pieces.withColumn("group", group)
+        .withColumn("breaks", breaks)
         .withColumn("run", F.count_if("breaks").over(in_time.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(*by, "run")
+        .groupBy("symbol", "group", "run")
         .agg(
             F.min("burst_start").alias("burst_start"),
             F.max("burst_end").alias("burst_end"),
@@ -98,8 +99,10 @@ def trade_bursts(trades: DataFrame) -> DataFrame:
         F.count("*").alias("trade_count"),
         F.sum("trade_volume").alias("total_volume"),
     )
-    within_hours = _join_runs(seconds.withColumn("hour", step_index("burst_start", HOUR)), ["symbol", "hour"])
+    hour = step_index("burst_start", HOUR)
     hour_before = step_index(F.col("burst_start") - F.lit(SECOND), HOUR)
     at_edge = hour_before != step_index(F.col("burst_end") + F.lit(SECOND), HOUR)
-    runs = within_hours.where(~at_edge).union(_join_runs(within_hours.where(at_edge), ["symbol"]))
-    return runs.where(F.col("trade_count") >= 2)
+    is_burst = F.col("trade_count") >= 2
+
+    within_hours = _join_runs(seconds, hour).where(is_burst | at_edge)
+    return _join_runs(within_hours, F.when(~at_edge, hour)).where(is_burst)

@@ -3,7 +3,8 @@
 A plain window puts each group into one task. Here the sort order is cut into even slices, so a large group
 spans many tasks while small groups share one. Each task runs the window over its own rows and adds what
 the same group contributed in earlier slices. Only a group that touches a bound can have such a remainder,
-so the table of remainders has at most two rows per slice and is safe to broadcast. The rows are shuffled once.
+so the table of remainders has at most two rows for each of at most ``MOST_SLICES`` slices, and is safe to sum
+in one task and to broadcast. The rows themselves are shuffled once.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -151,7 +152,7 @@ class Ordering:
         listed = numbers.select(F.col("id").cast("int").alias(_SLICE))
         group = listed_group = self._group()
         if self._by:
-            at_bounds = F.array(*(self._slices.bound_start(F.col(_SLICE) - back, self._by) for back in (0, 1)))
+            at_bounds = F.array(*(self._slices.group_at_end(F.col(_SLICE) - back, self._by) for back in (0, 1)))
             rows, listed_group = rows.where(F.array_contains(at_bounds, group)), F.explode(at_bounds)
         values = (measure.value.alias(name) for name, measure in measures.items())
         pieces = (

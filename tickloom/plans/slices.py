@@ -19,7 +19,8 @@ from pyspark.sql.types import ArrayType
 from tickloom.functions.columns import ColumnOrName, bisect, column
 
 ROWS_PER_SLICE = 2_000_000
-MOST_SLICES = 65_536
+# Every task carries the bounds, so beyond this number the slices grow instead, and their sorts spill to disk.
+MOST_SLICES = 32_768
 SAMPLE_PER_SLICE = 128
 LARGEST_SAMPLE = 1_000_000
 
@@ -59,6 +60,6 @@ class Slices:
         """The number of the slice, from 0, that holds this value of the key."""
         return bisect(self.bounds, self.count - 1, _key(key))
 
-    def bound_start(self, index: Column, names: Sequence[str]) -> Column:
-        """The leading fields, under ``names``, of the bound at which the slice ``index`` ends."""
+    def group_at_end(self, index: Column, names: Sequence[str]) -> Column:
+        """The leading fields, under ``names``, of the bound between the slice ``index`` and the next."""
         return F.struct(*(F.get(self.bounds, index)[f"k{place}"].alias(name) for place, name in enumerate(names)))

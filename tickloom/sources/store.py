@@ -13,8 +13,10 @@ The same file carries notes, such as the last batch of a stream, which therefore
 import json
 import time
 from collections.abc import Callable, Iterable, Mapping
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 from datetime import datetime, timedelta
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,9 +33,12 @@ from tickloom.sources.files import Draft, Location
 # How many seconds replaced rows, and an outdated version file, stay on disk for whoever is still reading them.
 GRACE_SECONDS = {"write": 3600, "_version": 300}
 
+_VERSIONS = "_versions"
 # What Spark calls the folder of rows without a time.
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
+_publishing = Lock()
+
 Notes = Mapping[str, Any]
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -75,11 +80,19 @@ class Table:
         self.time = layout.time
         self.schema = StructType.fromDDL(layout.schema)
         self.root = Location(spark, path)
-        self._versions = self.root / "_versions"
-        self.period = self.version().period_seconds * SECOND or layout.period
+        self._versions = self.root / _VERSIONS
+        version = self.version()
+        if not version.number and not all(name.startswith("write-") for name in self.root.names()):
+            raise ValueError(f"{path} holds other files; load them into a table in a new folder")
+        self.period = version.period_seconds * SECOND or layout.period
         self._own_writes: dict[str, Draft] = {}
         self._unused_since: dict[str, float] = {}
 
+    @staticmethod
+    def is_at(spark: SparkSession, path: str) -> bool:
+        """Whether ``path`` is a table, as opposed to plain files."""
+        return Location(spark, f"{path}/{_VERSIONS}").exists()
+
     def version(self) -> Version:
         """The newest version."""
         names = self._versions.names()
@@ -148,7 +161,7 @@ class Table:
         The key is looked for in ``spans``, by default the periods of the rows themselves. Only that column of the
         table is read, and it is shuffled only if the keys are too many to broadcast.
         """
-        folders = self.folders() and self.folders(self.periods(rows, self.time) if spans is None else spans)
+        folders = self._folders_of(rows) if spans is None else self.folders(spans)
         stored = self.scan(folders).select(*keys.columns)
         if folders and fits_broadcast(keys):
             stored = stored.join(F.broadcast(keys), keys.columns, "left_semi")
@@ -156,7 +169,7 @@ class Table:
 
     def merge(self, rows: DataFrame, combine: Transform, notes: Notes | None = None) -> None:
         """Rewrite the periods in which ``rows`` fall as ``combine`` of their stored rows together with ``rows``."""
-        folders = self.folders() and self.folders(self.periods(rows, self.time))
+        folders = self._folders_of(rows)
         self.commit(combine(self.scan(folders).unionByName(rows, allowMissingColumns=True)), folders, notes)
 
     def upsert(self, rows: DataFrame, key: str, combine: Transform) -> None:
@@ -173,9 +186,14 @@ class Table:
 
     def unlisted(self) -> list[str]:
         """The paths of folders that are no part of the table. Once nothing runs on it, they can be deleted."""
-        stored = {f"{write}/{period}" for write in self.root.names() for period in (self.root / write).names()}
+        writes = (name for name in self.root.names() if name.startswith("write-"))
+        stored = {f"{write}/{period}" for write in writes for period in (self.root / write).names()}
         return [f"{self.root.path}/{folder}" for folder in sorted(stored.difference(self.folders()))]
 
+    def _folders_of(self, rows: DataFrame) -> list[str]:
+        """The live folders of the periods in which ``rows`` fall. An empty table needs no job to tell."""
+        return self.folders(self.periods(rows, self.time)) if self.folders() else []
+
     def _period_name(self) -> Column:
         if self.time is None:
             return F.lit(_UNDATED)
@@ -195,20 +213,22 @@ class Table:
         return [f"{draft.name}/{name}" for name in draft.names()]
 
     def _publish(self, added: list[str], replacing: Iterable[str], notes: Notes) -> None:
-        dropped, old = set(replacing), self.version()
-        if not dropped.issubset(old.folders):
-            raise ConflictingWrite(self.root.path)
-        folders = [folder for folder in old.folders if folder not in dropped] + added
-        new = Version(old.number + 1, self.period // SECOND, folders, {**old.notes, **notes})
+        dropped = set(replacing)
+        # If another writer takes the next number first, the same change is applied to its version.
+        while True:
+            with _publishing, suppress(FileExistsError):
+                old = self.version()
+                if not dropped.issubset(old.folders):
+                    raise ConflictingWrite(self.root.path)
+                folders = [folder for folder in old.folders if folder not in dropped] + added
+                return self._save(Version(old.number + 1, self.period // SECOND, folders, {**old.notes, **notes}))
+
+    def _save(self, version: Version) -> None:
         draft = self._own(Draft(self.spark, self._versions.path, "_version"))
         with draft.create() as stream:
-            stream.write(json.dumps(asdict(new)).encode())
-        try:
-            draft.publish(self._versions / f"{new.number:012d}.json")
-        except FileExistsError:
-            # Another writer took that number, so apply the same change to its version.
-            return self._publish(added, dropped, notes)
-        self._discard_unused(in_use={draft.name, *(folder.partition("/")[0] for folder in folders)})
+            stream.write(json.dumps(asdict(version)).encode())
+        draft.publish(self._versions / f"{version.number:012d}.json")
+        self._discard_unused(in_use={draft.name, *(folder.partition("/")[0] for folder in version.folders)})
 
     def _own(self, draft: Draft) -> Draft:
         self._own_writes[draft.name] = draft
@@ -225,7 +245,6 @@ class Table:
 
 def read_stored(spark: SparkSession, path: str, layout: Layout, span: Span = ALL_TIME) -> DataFrame:
     """Read a span from a :class:`Table`, or from plain Parquet with the same columns."""
-    table = Table(spark, path, layout)
-    if table.exists():
-        return table.read(span)
+    if Table.is_at(spark, path):
+        return Table(spark, path, layout).read(span)
     return spark.read.schema(layout.schema).parquet(path).where(span.holds(layout.time))
