@@ -8,6 +8,7 @@ import pytest
 from tests.support import assert_rows, data_folder, run_duckdb
 from tickloom.cli import COMMANDS, main
 from tickloom.queries.catalog import sql_definitions
+from tickloom.sources.schemas import table_path
 
 CLOCK = "--clock 2024-10-28T14:30:45"
 
@@ -46,6 +47,32 @@ def test_separate_commands_give_what_the_whole_system_does(spark, tmp_path, caps
     assert capsys.readouterr().out.endswith("/period=2024-10-27\n")
 
 
+@pytest.mark.parametrize(
+    "line",
+    [
+        "transaction-counts --rollups {rollups} --output {out} {clock} --hours 2",
+        "hourly-series --rollups {rollups} --output {out} {clock}",
+        "activity-reports --rollups {rollups} --output {out} {clock}",
+        "hourly-report --rollups {rollups} --output {out} {clock}",
+        "top-volumes --log {log} --output {out} {clock} --top-n 1",
+        "trade-counts --log {log} --output {out} --symbols XBTUSDT ETHUSDT",
+        "current-prices --prices {prices} --output {out} --symbols XBTUSDT",
+        "import-trades --source {log} --log {out}",
+        "import-prices --source {prices} --prices {out}",
+        "import-rollups --history {rollups} --rollups {out}",
+        "clear-buffer --target {out} --symbol XBTUSDT --as-of 2024-10-28T12:00",
+        "query --name whale_trades --data-dir {data} --output {out}",
+    ],
+    ids=lambda line: line.split()[0],
+)
+def test_commands_take_plain_parquet_and_write_their_output(spark, tmp_path, line):
+    data, out = data_folder("sf0.001"), tmp_path / "out"
+    tables = {"log": "historical_trades", "rollups": "symbol_stats_last_hour", "prices": "current_price"}
+    paths = {option: table_path(data, name) for option, name in tables.items()}
+    main(line.format(data=data, out=out, clock=CLOCK, **paths).split(), spark)
+    assert out.exists()
+
+
 def test_an_unknown_query_lists_the_known_ones(spark):
     with pytest.raises(SystemExit, match="top_volumes"):
         main(["query", "--name", "nothing", "--data-dir", "anywhere"], spark)

@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import assert_rows, at, frame
 from tickloom.jobs.maintenance import compact, expire_trades, offload_trade_log
-from tickloom.jobs.rollup import backfill_rollups, roll_up_in_database, run_hourly_rollup
+from tickloom.jobs.rollup import backfill_rollups, refresh_rollups, roll_up_in_database, run_hourly_rollup
 from tickloom.operators.rollups import daily_control_totals, hourly_rollup
 from tickloom.sources.database import Database
 from tickloom.sources.schemas import ROLLUPS, TRADES
@@ -75,6 +75,20 @@ def test_a_late_trade_joins_its_archived_hour(spark, log, hours):
     assert_rows(log.read(), TRADE_ROWS[3:])
 
 
+def test_rollups_outlive_the_trades_that_were_expired_or_never_logged(spark, log, hours):
+    imported = [("AAA", at("09:00"), 7, 7.0)]
+    hours.create(frame(spark, ROLLUPS, imported))
+    backfill_rollups(spark, log.root.path, hours.root.path, None, at("2024-01-03 00:00"))
+    expected = imported + hourly_rollup(log.read()).collect()
+
+    expire_trades(spark, log.root.path, f"{hours.root.path}-archive", CUTOFF)
+    log.commit(frame(spark, TRADES, [("late", "AAA", 32.0, at("10:30")), ("new", "CCC", 1.0, at("2024-01-02 12:00"))]))
+    refresh_rollups(log, hours, at("2024-01-04 00:00"))
+    assert_rows(hours.read(), [*expected, ("CCC", at("2024-01-02 12:00"), 1, 1.0)])
+    backfill_rollups(spark, log.root.path, hours.root.path, at("00:00"), at("2024-01-03 00:00"))
+    assert hours.read().count() == len(expected) + 1
+
+
 def test_compaction_leaves_one_folder_per_day_and_the_same_rows(spark, log):
     extra = ("f", "AAA", 32.0, at("12:00"))
     log.commit(frame(spark, TRADES, [extra]))

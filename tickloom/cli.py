@@ -248,7 +248,7 @@ def query(spark, name, data_dir, output=None):
     """Run a ready-made query over a data folder."""
     queries = all_queries()
     if name not in queries:
-        raise SystemExit(f"no query is called {name}; choose from {', '.join(sorted(queries))}")
+        raise ValueError(f"no query is called {name}; choose from {', '.join(sorted(queries))}")
     result = queries[name](spark, data_dir)
     return write_parquet(result, output) if output else result
 
@@ -283,7 +283,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
         logging.getLogger("tickloom").setLevel(logging.INFO)
         spark = build_session()
-    result = COMMANDS[options.pop("command")](spark, **options)
+    try:
+        result = COMMANDS[options.pop("command")](spark, **options)
+    except (ValueError, FileExistsError, FileNotFoundError) as refusal:
+        raise SystemExit(f"tickloom: {type(refusal).__name__}: {refusal}") from refusal
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif result is not None:

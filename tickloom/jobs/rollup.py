@@ -4,8 +4,10 @@ import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.functions.times import ALL_TIME, HOUR, Span, floor_clock, last_full
+from tickloom.jobs.maintenance import first_intact_hour
 from tickloom.operators.rollups import hourly_rollup, latest_runs
 from tickloom.sources.database import Database
 from tickloom.sources.schemas import SCHEMAS
@@ -13,6 +15,8 @@ from tickloom.sources.store import ROLLUP_TABLE, TRADE_LOG, Table, read_stored
 
 logger = logging.getLogger(__name__)
 
+_COVERED = "covered_folders"
+
 
 def read_rollups(spark: SparkSession, path: str, span: Span = ALL_TIME) -> DataFrame:
     """One row per symbol and hour, from a rollup table or from a plain Parquet history of runs with an ``id``."""
@@ -30,13 +34,21 @@ def import_rollups(spark: SparkSession, history: str, rollups: str) -> Table:
 def backfill_rollups(
     spark: SparkSession, log: str, rollups: str, first_hour: datetime | None, last_hour: datetime
 ) -> Table:
-    """Rebuild the hours from ``first_hour``, or else the beginning, up to and including ``last_hour``."""
-    if first_hour and first_hour > last_hour:
+    """Rebuild the hours from ``first_hour``, or else that of the first trade, up to and including ``last_hour``.
+
+    Hours whose trades have been expired from the log keep their stored figures.
+    """
+    if first_hour is None:
+        first_hour = read_stored(spark, log, TRADE_LOG).agg(F.min("currenttimestamp")).first()[0] or datetime.max
+    elif first_hour > last_hour:
         raise ValueError(f"the first hour {first_hour} is after the last hour {last_hour}")
-    span = Span(first_hour and floor_clock(first_hour, HOUR), floor_clock(last_hour, HOUR) + HOUR)
+    if Table.is_at(spark, log):
+        first_hour = max(first_hour, first_intact_hour(Table(spark, log, TRADE_LOG)))
+
+    span = Span(floor_clock(first_hour, HOUR), floor_clock(last_hour, HOUR) + HOUR)
     table = Table(spark, rollups, ROLLUP_TABLE)
     table.replace(hourly_rollup(read_stored(spark, log, TRADE_LOG, span)), span)
-    logger.info("rolled up %s from %s until %s into %s", log, span.start or "its start", span.end, rollups)
+    logger.info("rolled up %s from %s until %s into %s", log, span.start, span.end, rollups)
     return table
 
 
@@ -46,6 +58,23 @@ def run_hourly_rollup(spark: SparkSession, log: str, rollups: str, clock: dateti
     return backfill_rollups(spark, log, rollups, hour, hour)
 
 
+def refresh_rollups(log: Table, rollups: Table, clock: datetime) -> None:
+    """Bring every full hour before ``clock`` up to date with the log, late trades and missed runs included.
+
+    The rollup table notes which folders of the log it has covered in full, so only the other days are read.
+    """
+    hours = Span(first_intact_hour(log), floor_clock(clock, HOUR))
+    logged = {folder: log.span_of(folder) for folder in log.folders([hours])}
+    days = {logged[folder] for folder in logged.keys() - set(rollups.note(_COVERED) or ())}
+    if not days:
+        return
+    trades = log.scan(folder for folder, day in logged.items() if day in days).where(hours.holds(log.time))
+    stored = rollups.folders(days)
+    old, new = rollups.scan(stored).withColumn("id", F.lit(0)), hourly_rollup(trades).withColumn("id", F.lit(1))
+    covered = [folder for folder, day in logged.items() if day.end <= hours.end]
+    rollups.commit(latest_runs(old.unionByName(new)), stored, {_COVERED: covered})
+
+
 def roll_up_in_database(
     spark: SparkSession,
     database: Database,

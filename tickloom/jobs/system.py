@@ -8,11 +8,11 @@ from threading import Event
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.times import DAY, HOUR, Span, floor_clock, in_any, join_spans, stored_now, trailing
+from tickloom.functions.times import DAY, HOUR, Span, floor_clock, stored_now, trailing
 from tickloom.jobs.maintenance import compact
+from tickloom.jobs.rollup import refresh_rollups
 from tickloom.operators.feed import QUOTE_BATCH_INTERVAL
 from tickloom.operators.reports import dashboard_figures
-from tickloom.operators.rollups import hourly_rollup
 from tickloom.sources.store import PRICE_TABLE, ROLLUP_TABLE, TRADE_LOG, Table
 from tickloom.streaming.batches import CATCH_UP, Interval
 from tickloom.streaming.prices import start_price_updates
@@ -21,8 +21,6 @@ from tickloom.streaming.trade_log import start_trade_ingest
 # Late trades may add this many folders to a past day of the log before it is worth rewriting.
 FOLDERS_PER_PAST_DAY = 100
 
-_ROLLED_UP = "rolled_up_folders"
-
 
 class MarketSystem:
     """The trade log, the rollups and the current prices under ``root``. Missing tables are created empty."""
@@ -47,25 +45,6 @@ class MarketSystem:
                 cleanup.callback(queries[-1].stop)
             yield queries
 
-    def roll_up(self, clock: datetime) -> None:
-        """Bring every full hour before ``clock`` up to date, late trades and missed runs included.
-
-        The rollup table notes which folders of the log it has covered in full, so only the other days are read.
-        """
-        full_hours = Span(None, floor_clock(clock, HOUR))
-        logged = self.trades.folders([full_hours])
-        covered = set(self.rollups.note(_ROLLED_UP) or ())
-        days = sorted({self.trades.span_of(folder) for folder in logged if folder not in covered})
-        if not days:
-            return
-        due = join_spans(Span(day.start, min(day.end, full_hours.end)) for day in days)
-        trades = self.trades.scan(folder for folder in logged if self.trades.span_of(folder) in days)
-        stored = self.rollups.folders(due)
-        untouched = self.rollups.scan(stored).where(~in_any(due, "hour_start"))
-        complete = [folder for folder in logged if self.trades.span_of(folder).end <= full_hours.end]
-        rebuilt = hourly_rollup(trades.where(full_hours.holds("currenttimestamp")))
-        self.rollups.commit(untouched.unionByName(rebuilt), stored, {_ROLLED_UP: complete})
-
     def figures(self, clock: datetime) -> DataFrame:
         """Each symbol's dashboard figures at ``clock``, from the stored tables."""
         recent = self.trades.read(trailing(HOUR, clock))
@@ -76,7 +55,7 @@ class MarketSystem:
         with self.streams(trade_feed, quote_feed, CATCH_UP) as queries:
             for query in queries:
                 query.awaitTermination()
-        self.roll_up(clock)
+        refresh_rollups(self.trades, self.rollups, clock)
         return self.figures(clock)
 
     def run(
@@ -95,5 +74,5 @@ class MarketSystem:
                     raise error
                 if (hour := floor_clock(now(), HOUR)) != rolled_up:
                     compact(self.trades, Span(None, floor_clock(hour, DAY)), FOLDERS_PER_PAST_DAY)
-                    self.roll_up(hour)
+                    refresh_rollups(self.trades, self.rollups, hour)
                     rolled_up = hour

@@ -1,6 +1,6 @@
 """A first look at a trade table: its columns, its summary statistics, its symbols and its largest trades."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import sum_or_zero
@@ -30,21 +30,20 @@ def column_profile(rows: DataFrame) -> DataFrame:
 def describe_trades(trades: DataFrame) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of the volumes, and of the times in epoch seconds."""
 
-    def describe(name: str, values: DataFrame, with_deviation: bool) -> DataFrame:
-        deviation = F.stddev_samp(name) if with_deviation else F.lit(None).cast("double")
-        quartiles = exact_quantiles(values, name, QUARTILES).select(F.struct(*QUARTILES)).scalar()
-        summary = values.agg(
+    def describe(name: str, number: Column, deviation: Column) -> DataFrame:
+        quartiles = exact_quantiles(trades, name, QUARTILES, number=number).select(F.struct(*QUARTILES)).scalar()
+        summary = trades.agg(
             F.lit(name).alias("column_name"),
             F.count(name).alias("n"),
-            F.avg(name).alias("mean_value"),
+            F.avg(number).alias("mean_value"),
             deviation.alias("std_value"),
-            F.min(name).alias("min_value"),
-            F.max(name).alias("max_value"),
+            F.min(number).alias("min_value"),
+            F.max(number).alias("max_value"),
         )
         return summary.withColumn("quartiles", quartiles).select(*summary.columns[:-1], "quartiles.*", "max_value")
 
-    seconds = trades.withColumn("currenttimestamp", seconds_between(moment(EPOCH), "currenttimestamp"))
-    return describe("trade_volume", trades, True).union(describe("currenttimestamp", seconds, False))
+    volumes = describe("trade_volume", F.col("trade_volume"), F.stddev_samp("trade_volume"))
+    return volumes.union(describe("currenttimestamp", seconds_between(moment(EPOCH), "currenttimestamp"), F.lit(None)))
 
 
 def symbol_counts(trades: DataFrame) -> DataFrame:

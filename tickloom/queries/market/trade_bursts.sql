@@ -5,6 +5,6 @@ WITH marked AS (
 )
 SELECT symbol, min(currenttimestamp) AS burst_start, max(currenttimestamp) AS burst_end,
        count(*) AS trade_count, sum(trade_volume) AS total_volume
-FROM (SELECT *, count(*) FILTER (breaks) OVER (PARTITION BY symbol ORDER BY currenttimestamp) AS run FROM marked)
+FROM (SELECT *, sum(if(breaks, 1, 0)) OVER (PARTITION BY symbol ORDER BY currenttimestamp) AS run FROM marked)
 GROUP BY symbol, run
 HAVING count(*) >= 2

@@ -34,6 +34,8 @@ from tickloom.sources.files import Draft, Location
 GRACE_SECONDS = {"write": 3600, "_version": 300}
 
 _VERSIONS = "_versions"
+# How many tasks can share the writing of one period before Spark has to split it.
+_LANES = 8
 # What Spark calls the folder of rows without a time.
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
@@ -206,8 +208,9 @@ class Table:
             return []
         placed = rows.to(self.schema).withColumn("period", self._period_name())
         if rebalance and self.time is not None:
-            # This gives quiet periods one file each, and splits busy ones over many tasks.
-            placed = placed.hint("rebalance", "period")
+            # Spark merges the lanes of a small write again, and splits those of a large one further.
+            lane = F.pmod(F.xxhash64(*placed.columns[:2]), _LANES)
+            placed = placed.withColumn("lane", lane).hint("rebalance", "period", "lane").drop("lane")
         draft = self._own(Draft(self.spark, self.root.path, "write"))
         placed.write.partitionBy("period").parquet(draft.path)
         return [f"{draft.name}/{name}" for name in draft.names()]
