@@ -95,9 +95,9 @@ def relay(start: Callable, name: str, rig: Rig) -> DataFrame:
     return capture(start, name, rig).drop("received_at")
 
 
-def ingest(rig: Rig) -> DataFrame:
+def ingest(rig: Rig, **options) -> DataFrame:
     rig.stored(TRADE_LOG).create(read_table(rig.spark, rig.data_dir, "historical_trades"))
-    return plain(start_trade_ingest, "trade_feed", TRADE_LOG, rig)
+    return plain(start_trade_ingest, "trade_feed", TRADE_LOG, rig, **options)
 
 
 def quarantine(rig: Rig) -> DataFrame:
@@ -155,6 +155,7 @@ SCENARIOS = {
     "live_spread_stream": partial(plain, start_live_panel, "quote_ticks", PANEL_TABLE),
     "feeds_to_dashboard": whole_system,
     "trades_ingest_stream": ingest,
+    "trades_ingest_stream-indexed": partial(ingest, index_ids=True),
     "trade_feed_rejects": quarantine,
     "latest_quote_stream": prices_in_reverse,
     "whale_alert_stream": alerts,
@@ -182,7 +183,7 @@ def results(request, spark, awkward_folder, tmp_path_factory) -> Iterator[dict[s
 class TestInterruptedStreams:
     @pytest.mark.parametrize("name", SCENARIOS)
     def test_batches_and_crashes_change_nothing(self, results, awkward_folder, name):
-        assert_matches_sql(results[name].result(), sql_definitions()[name], awkward_folder)
+        assert_matches_sql(results[name].result(), sql_definitions()[name.partition("-")[0]], awkward_folder)
 
 
 @pytest.fixture
@@ -240,24 +241,27 @@ def test_a_failed_write_is_logged_and_stops_the_stream_which_then_outlives_lost_
     assert_rows(rig.stored(PRICE_TABLE).read().select("buyprice"), [(2.0,)])
 
 
-def test_replaying_the_trade_feed_from_scratch_changes_nothing(rig):
+@pytest.mark.parametrize("index_ids", [False, True])
+def test_replaying_the_trade_feed_from_scratch_changes_nothing(rig, index_ids):
     rig.deliver(message(1, trade("a", 1.0), trade("a", 2.0), {}))
-    rig.run(start_trade_ingest)
+    rig.run(start_trade_ingest, index_ids=index_ids)
     rig.progress += "-new"
     rig.deliver(message(2, trade("a", 3.0, day="2024-06-01"), trade("b", 4.0)))
-    rig.run(start_trade_ingest)
+    rig.run(start_trade_ingest, index_ids=index_ids)
     assert_rows(rig.stored(TRADE_LOG).read().select("trade_id", "trade_volume"), [("a", 1.0), ("b", 4.0)])
     assert Table(rig.spark, f"{rig.target}_quarantine", QUARANTINE).read().count() == 1
 
 
-def test_a_resend_drift_confines_the_id_check_to_nearby_days(rig):
-    logged = [("near", "AAA", 1.0, at("2023-12-31 23:59")), ("far", "AAA", 2.0, at("2023-06-01 00:00"))]
+def test_with_indexed_ids_only_the_first_batch_reads_the_log(rig):
+    logged = [(trade_id, "AAA", 1.0, at("2023-06-01 00:00")) for trade_id in ("a", "b")]
     log = rig.stored(TRADE_LOG).create(frame(rig.spark, TRADES, logged))
+    rig.deliver(message(1, trade("a", 2.0), trade("c", 3.0)))
+    rig.run(start_trade_ingest, index_ids=True)
     for file in Path(rig.target).glob("*/period=2023-06-01/*.parquet"):
-        file.write_text("deliberately unreadable, to show that this day is not opened")
-    rig.deliver(message(1, trade("near", 3.0), trade("new", 4.0)))
-    rig.run(start_trade_ingest, resend_drift=13 * HOUR)
-    assert_rows(log.read(Span(at("2023-12-01"))).select("trade_id", "trade_volume"), [("near", 1.0), ("new", 4.0)])
+        file.write_text("deliberately unreadable, to show that it is not opened again")
+    rig.deliver(message(2, trade("b", 4.0), trade("c", 5.0), trade("d", 6.0), trade("d", 7.0)))
+    rig.run(start_trade_ingest, index_ids=True)
+    assert_rows(log.read(Span(at("00:00"))).select("trade_id", "trade_volume"), [("c", 3.0), ("d", 6.0)])
 
 
 def test_a_capture_feeds_the_tick_streams(rig):

@@ -37,7 +37,7 @@ _OPTIONS = {
     **dict.fromkeys(("clock", "first_hour", "last_hour", "cutoff", "as_of"), {"type": datetime.fromisoformat}),
     **dict.fromkeys(("hours", "minutes", "top_n", "connections"), {"type": int}),
     "every": {"type": seconds, "metavar": "SECONDS", "help": "time between batches"},
-    "resend_drift": {"type": seconds, "metavar": "SECONDS", "help": "how far a resent trade's time can be off"},
+    "index_ids": {"action": "store_true", "help": "keep trade ids in stream state rather than reread the log"},
     "catch_up": {"action": "store_true", "help": "process what the source holds, then stop"},
     "symbols": {"nargs": "+"},
 }
@@ -81,9 +81,9 @@ COMMANDS.update({name: _stream_command(start) for name, start in PLAIN_STREAMS.i
 
 
 @command
-def ingest_trades(spark, source, target, progress, quarantine=None, resend_drift=None, every=None, catch_up=False):
+def ingest_trades(spark, source, target, progress, quarantine=None, index_ids=False, every=None, catch_up=False):
     """Stream a trade feed into the trade log, validated and each trade once."""
-    options = {"quarantine": quarantine, "resend_drift": resend_drift, **_pace(every, catch_up)}
+    options = {"quarantine": quarantine, "index_ids": index_ids, **_pace(every, catch_up)}
     return trade_log.start_trade_ingest(spark, source, target, progress, **options)
 
 
@@ -107,9 +107,9 @@ def clear_buffer(spark, target, symbol, as_of):
 
 
 @command
-def run_system(spark, trade_feed, quote_feed, root, catch_up=False, clock=None):
+def run_system(spark, trade_feed, quote_feed, root, index_ids=False, catch_up=False, clock=None):
     """Run both streams and the hourly rollup, with all tables under one folder."""
-    system = MarketSystem(spark, root)
+    system = MarketSystem(spark, root, index_ids)
     return system.catch_up(trade_feed, quote_feed, clock) if catch_up else system.run(trade_feed, quote_feed)
 
 

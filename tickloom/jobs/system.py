@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from datetime import datetime, timedelta
+from functools import partial
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,10 +24,13 @@ FOLDERS_PER_PAST_DAY = 100
 
 
 class MarketSystem:
-    """The trade log, the rollups and the current prices under ``root``. Missing tables are created empty."""
+    """The trade log, the rollups and the current prices under ``root``. Missing tables are created empty.
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
+    ``index_ids`` is passed on to the trade ingest, and has to be the same at every start.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, index_ids: bool = False):
+        self.spark, self.root, self.index_ids = spark, root, index_ids
         self.trades = Table(spark, f"{root}/historical_trades", TRADE_LOG).create()
         self.rollups = Table(spark, f"{root}/symbol_stats_last_hour", ROLLUP_TABLE).create()
         self.prices = Table(spark, f"{root}/current_price", PRICE_TABLE).create()
@@ -35,7 +39,7 @@ class MarketSystem:
     def streams(self, trade_feed: str, quote_feed: str, interval: Interval) -> Iterator[list[StreamingQuery]]:
         """Run both feeds into their tables for the length of a ``with`` block, resuming where they last stopped."""
         feeds = {
-            "trades": (start_trade_ingest, trade_feed, self.trades),
+            "trades": (partial(start_trade_ingest, index_ids=self.index_ids), trade_feed, self.trades),
             "quotes": (start_price_updates, quote_feed, self.prices),
         }
         with ExitStack() as cleanup:

@@ -18,6 +18,7 @@ from tickloom.functions.times import (
     seconds_between,
     to_utc,
 )
+from tickloom.plans.sliding import into_windows
 
 FIGURES = ("transaction_count", "total_trade_volume")
 
@@ -86,11 +87,8 @@ def rolling_totals(rollups: DataFrame, hours: int = 6) -> DataFrame:
     """What :func:`recent_totals` would have answered at every whole hour that has something to show."""
     if hours < 1:
         raise ValueError(f"a rolling window needs at least one hour, got {hours}")
-    ahead = F.explode(F.sequence(F.lit(1), F.lit(hours)))
-    # A symbol has one row per hour at most, so gathering them first is safe and keeps the copies out of the shuffle.
     return (
-        rollups.repartition("symbol")
-        .withColumn("ahead", ahead)
+        into_windows(rollups, "symbol", 1, hours)
         .groupBy("symbol", (F.col("hour_start") + F.lit(HOUR) * F.col("ahead")).alias("as_of_hour"))
         .agg(
             F.count("*").cast("int").alias("hours_present"),

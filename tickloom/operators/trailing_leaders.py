@@ -14,6 +14,7 @@ from tickloom.functions.columns import sum_or_zero
 from tickloom.functions.times import EPOCH, HOUR, MICROSECOND, MINUTE, Span, step_index
 from tickloom.plans.joins import lookup_join, salted_join
 from tickloom.plans.scratch import materialize
+from tickloom.plans.sliding import into_windows
 
 CELL = 5 * MINUTE
 
@@ -28,14 +29,12 @@ def _brackets(trades: DataFrame) -> DataFrame:
     slots = trades.groupBy("symbol", step_index("currenttimestamp", CELL).alias("slot")).agg(
         sum_or_zero(volume, volume > 0).alias("gain"), sum_or_zero(volume, volume < 0).alias("loss")
     )
-    whole = F.col("age").between(1, _CELLS_PER_HOUR - 1)
+    whole = F.col("ahead").between(1, _CELLS_PER_HOUR - 1)
     core = F.sum(F.when(whole, F.col("gain") + F.col("loss")))
     slack = _SLACK * F.sum(F.col("gain") - F.col("loss"))
-    # A symbol has one row per slot at most, so gathering them first is safe and keeps the copies out of the shuffle.
     return (
-        slots.repartition("symbol")
-        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(_CELLS_PER_HOUR))))
-        .groupBy("symbol", (F.col("slot") + F.col("age")).alias("cell"))
+        into_windows(slots, "symbol", 0, _CELLS_PER_HOUR)
+        .groupBy("symbol", (F.col("slot") + F.col("ahead")).alias("cell"))
         .agg(
             core.alias("core"),
             (core + sum_or_zero("loss", ~whole) - slack).alias("least"),

@@ -12,7 +12,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom.plans.passes import at_full_width
 from tickloom.plans.scratch import cached, is_local, temporary_tables
-from tickloom.sources.feeds import message_stream
 from tickloom.sources.schemas import no_rows
 from tickloom.sources.store import Notes, Table, Transform
 
@@ -52,8 +51,12 @@ class Batch:
         """The note to commit together with this batch's rows."""
         return {"stream": {"id": self.stream_id, "batch": self.number}}
 
+    def was_last_in(self, table: Table) -> bool:
+        """Whether this very batch is the last that the table took."""
+        return table.note("stream") == self.receipt["stream"]
+
     def is_new_to(self, table: Table) -> bool:
-        """Whether the table has yet to take this batch."""
+        """Whether a table that belongs to this stream alone has yet to take the batch."""
         last = table.note("stream")
         if last and last["id"] != self.stream_id:
             raise RuntimeError(f"{table.root.path} was filled from another progress folder and would count rows twice")
@@ -124,13 +127,7 @@ def start_batches(
 
 
 def start_feed_batches(
-    spark: SparkSession,
-    source: str,
-    parse: Transform,
-    store: Callable[[Batch], None],
-    progress: str,
-    interval: Interval,
+    messages: DataFrame, parse: Transform, store: Callable[[Batch], None], progress: str, interval: Interval
 ) -> StreamingQuery:
     """:func:`start_batches` for a raw feed. All cores ``parse`` its messages, even if it has a single partition."""
-    stream = message_stream(spark, source)
-    return start_batches(stream, store, progress, interval, lambda messages: parse(at_full_width(messages, "seq")))
+    return start_batches(messages, store, progress, interval, lambda rows: parse(at_full_width(rows, "seq")))

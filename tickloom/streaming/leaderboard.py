@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.times import HOUR, MINUTE, floor_time, in_any
+from tickloom.plans.sliding import into_windows
 from tickloom.sources.feeds import folder_stream
 from tickloom.sources.schemas import TRADES
 from tickloom.sources.store import Layout, Table
@@ -32,10 +33,8 @@ def _slot_volumes(trades: DataFrame) -> DataFrame:
 def _leaders(slots: DataFrame, places: int) -> DataFrame:
     """The top symbols of every window that holds one of the slots."""
     place = F.row_number().over(Window.partitionBy("window_end").orderBy(F.desc("total_volume"), "symbol"))
-    # A symbol has one row per slot at most, so gathering them first is safe and keeps the copies out of the shuffle.
     return (
-        slots.repartition("symbol")
-        .withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(HOUR // SLIDE))))
+        into_windows(slots, "symbol", 1, HOUR // SLIDE)
         .groupBy("symbol", (F.col("slot") + F.lit(SLIDE) * F.col("ahead")).alias("window_end"))
         .agg(F.sum("volume").alias("total_volume"))
         .withColumn("place", place)

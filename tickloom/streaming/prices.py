@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.operators.feed import QUOTE_BATCH_INTERVAL, normalize_quotes, quote_batch_counts
 from tickloom.operators.prices import latest_prices
+from tickloom.sources.feeds import message_stream
 from tickloom.sources.store import PRICE_TABLE, Layout, Table
 from tickloom.streaming.batches import Batch, Interval, start_feed_batches
 
@@ -34,7 +35,7 @@ def start_price_updates(
             logger.info("batch %d, %d quotes, such as %s", batch.number, batch.row_count, batch.rows.take(SAMPLE_ROWS))
         prices.upsert(batch.rows, "symbol", latest_prices)
 
-    return start_feed_batches(spark, source, normalize_quotes, store, progress, interval)
+    return start_feed_batches(message_stream(spark, source), normalize_quotes, store, progress, interval)
 
 
 def _add_counts(counts: DataFrame) -> DataFrame:
@@ -52,4 +53,4 @@ def start_quote_audit(
     def store(batch: Batch) -> None:
         batch.merge(audit, batch.rows, _add_counts)
 
-    return start_feed_batches(spark, source, quote_batch_counts, store, progress, interval)
+    return start_feed_batches(message_stream(spark, source), quote_batch_counts, store, progress, interval)
