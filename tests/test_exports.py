@@ -13,7 +13,7 @@ from tickloom.jobs.csv_load import load_csv_folder
 from tickloom.jobs.exploration import GAP_ANALYSES, TRADE_ANALYSES, explore_csv_folder
 from tickloom.jobs.sql import run_sql
 from tickloom.operators.timeline import trades_by_time
-from tickloom.sources.csv_trades import HEADER
+from tickloom.sources.csv_trades import HEADER, parse_csv_lines
 from tickloom.sources.exports import write_parquet
 from tickloom.sources.schemas import PRICES, ROLLUPS, TRADES, read_table
 
@@ -160,6 +160,12 @@ def test_every_csv_line_is_loaded_quarantined_or_skipped(spark, csv_folder, tmp_
     assert load.lines == {"accepted": 4, "skipped": 3, "field_count": 1, "trade_volume": 1, "currenttimestamp": 1}
 
 
+def test_no_line_can_fail_the_load(spark):
+    lines = [("," * 30000,), (f'a,"{"," * 30000}",1,',), ('a,"b,1,',), ("a,b,1e999,",), ("a,b,1,0000-01-01 00:00:00",)]
+    outcomes = [row.outcome for row in parse_csv_lines(frame(spark, "csv_line string", lines)).collect()]
+    assert outcomes == ["field_count", "accepted", "field_count", "trade_volume", "currenttimestamp"]
+
+
 def test_the_study_writes_every_table_and_they_agree_with_its_summary(spark, csv_folder, tmp_path):
     summary = explore_csv_folder(spark, str(csv_folder), str(tmp_path / "out"))
     assert_rows(summary, [(3, 2, 100.0, 15.0, 80.0, "AAA ", at("10:00"), 43199.875, 100 / 3)])

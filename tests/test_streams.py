@@ -293,6 +293,29 @@ def test_an_hour_is_written_when_it_closes_and_corrected_for_late_trades(rig):
     assert_rows(after((4, "a", "23:00", 8.0), (5, "d", "10:00", 16.0)), [("AAA", at("12:00"), 2, 17.0)])
 
 
+def test_a_batch_survives_the_loss_of_all_its_shuffles_and_cached_rows(rig, monkeypatch):
+    commit, environment = Table.commit, rig.spark._jvm.org.apache.spark.SparkEnv.get()
+
+    def lose_everything_then_commit(*arguments, **options):
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached_id in rig.spark._jsc.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(cached_id, True)
+        commit(*arguments, **options)
+
+    monkeypatch.setattr(Table, "commit", lose_everything_then_commit)
+    rig.deliver(trade_ticks((1, "a", "10:00", 1.0), (2, "a", "10:00", 2.0)))
+    rig.deliver(trade_ticks((3, "a", "10:00", 3.0), (4, "b", "10:00", 4.0)))
+    rig.run(start_unique_trades)
+    assert_rows(rig.stored(DELIVERY_LOG).read().select("trade_id", "trade_volume"), [("a", 1.0), ("b", 4.0)])
+
+
+def test_a_time_beyond_the_calendar_does_not_stop_the_system(rig):
+    quotes = Rig(rig.spark, rig.folder / "quotes")
+    rig.deliver(message(1, trade("a", 1.0), trade("b", 2.0) | {"timestamp": "9999-12-31T23:59:59Z"}))
+    figures = MarketSystem(rig.spark, rig.target).catch_up(rig.source, quotes.source, at("14:00"))
+    assert_rows(figures, [("AAA", 1, 1.0, 2.0, None, None)])
+
+
 def test_fences_stay_as_they_were_at_the_first_start(rig):
     for seq, usual in enumerate([10.0, 1000.0]):
         rig.deliver(trade_ticks((seq, str(seq), "10:00", 50.0)))

@@ -67,7 +67,7 @@ def join_spans(spans: Iterable[Span]) -> list[Span]:
     """Join ascending spans wherever one starts just as the one before ends."""
     joined: list[Span] = []
     for span in spans:
-        continues = joined and joined[-1].end == span.start
+        continues = joined and span.start and joined[-1].end == span.start
         joined.append(Span(joined.pop().start, span.end) if continues else span)
     return joined
 

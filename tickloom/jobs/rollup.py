@@ -71,7 +71,7 @@ def refresh_rollups(log: Table, rollups: Table, clock: datetime) -> None:
     trades = log.scan(folder for folder, day in logged.items() if day in days).where(hours.holds(log.time))
     stored = rollups.folders(days)
     old, new = rollups.scan(stored).withColumn("id", F.lit(0)), hourly_rollup(trades).withColumn("id", F.lit(1))
-    covered = [folder for folder, day in logged.items() if day.end <= hours.end]
+    covered = [folder for folder, day in logged.items() if day.end and day.end <= hours.end]
     rollups.commit(latest_runs(old.unionByName(new)), stored, {_COVERED: covered})
 
 

@@ -13,9 +13,11 @@ ACCEPTED, SKIPPED = "accepted", "skipped"
 _TEXT_SCHEMA = ", ".join(f"{name} string" for name in (*FIELDS, "misshapen"))
 _DIALECT = {"escape": '"', "columnNameOfCorruptRecord": "misshapen"}
 
+_FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,]*+'
+_FOUR_FIELDS = rf"\A{_FIELD},{_FIELD},{_FIELD},{_FIELD}\z"
 _NUMBER = r"\A[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\z"
-_ISO_TIME = r"\A\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?\z"
-_US_TIME = r"\A(\d\d)/(\d\d)/(\d{4}) (\d\d:\d\d:\d\d)\z"
+_ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?\z"
+_US_TIME = r"\A(\d\d)/(\d\d)/(?!0000)(\d{4}) (\d\d:\d\d:\d\d)\z"
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -44,13 +46,15 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
     The outcome is ``accepted``, ``skipped`` for a header or an empty line, or why the line is rejected:
     ``field_count``, ``trade_volume`` or ``currenttimestamp``. An empty field is null and no reason to reject.
     """
-    split = lines.select("*", once(F.from_csv("csv_line", _TEXT_SCHEMA, _DIALECT)).alias("text"))
+    # A line of many thousand fields would make the parser fail the whole job, so fields are counted first.
+    fields = F.when(F.col("csv_line").rlike(_FOUR_FIELDS), F.from_csv("csv_line", _TEXT_SCHEMA, _DIALECT))
+    split = lines.withColumn("text", once(fields))
     text = {name: F.nullif(F.col("text")[name], F.lit("")) for name in FIELDS}
     typed = split.withColumns(
         {**text, "trade_volume": _volume(text["trade_volume"]), "currenttimestamp": _time(text["currenttimestamp"])}
     )
     outcome = F.when(F.col("csv_line").isin("", HEADER), SKIPPED)
-    outcome = outcome.when(F.col("text.misshapen").isNotNull(), "field_count")
+    outcome = outcome.when(F.col("text").isNull() | F.col("text.misshapen").isNotNull(), "field_count")
     for name in ("trade_volume", "currenttimestamp"):
         outcome = outcome.when(text[name].isNotNull() & F.col(name).isNull(), name)
     return typed.withColumn("outcome", outcome.otherwise(ACCEPTED)).drop("text")

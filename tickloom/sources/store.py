@@ -36,8 +36,6 @@ GRACE_SECONDS = {"write": 3600, "_version": 300}
 _VERSIONS = "_versions"
 # How many tasks can share the writing of one period before Spark has to split it.
 _LANES = 8
-# What Spark calls the folder of rows without a time.
-_UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
 _publishing = Lock()
 
@@ -109,12 +107,12 @@ class Table:
         return self.version().notes.get(name)
 
     def span_of(self, folder: str) -> Span:
-        """The times that a folder can hold."""
-        period = folder.rpartition("=")[2]
-        if period == _UNDATED:
+        """The times that a folder can hold. That is any, for rows without a time or with one beyond the calendar."""
+        try:
+            start = datetime.fromisoformat(folder.rpartition("=")[2])
+            return Span(start, start + self.period)
+        except (ValueError, OverflowError):
             return ALL_TIME
-        start = datetime.fromisoformat(period)
-        return Span(start, start + self.period if datetime.max - start >= self.period else None)
 
     def folders(self, spans: Iterable[Span] = (ALL_TIME,)) -> list[str]:
         """The live folders that can hold rows of any of the spans."""
@@ -198,7 +196,7 @@ class Table:
 
     def _period_name(self) -> Column:
         if self.time is None:
-            return F.lit(_UNDATED)
+            return F.lit("all")
         if self.period == DAY:
             return F.col(self.time).cast("date")
         return F.translate(iso_text(floor_time(self.time, self.period)), ":", "")
