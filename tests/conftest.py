@@ -9,9 +9,9 @@ from tests.awkward_data import awkward_tables
 from tests.support import write_data_folder
 from tickloom.session import build_session
 
-# Short-lived code gains nothing from the optimising compiler, and Derby would leave a log in the working folder.
+# Memory settings that suit many small jobs, and a place for Derby's log other than the working folder.
 _JAVA_OPTIONS = (
-    "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m "
+    "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=400m "
     "-Dderby.stream.error.method=java.io.OutputStream.nullOutputStream"
 )
 
