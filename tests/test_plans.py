@@ -1,5 +1,6 @@
 """The distributed recipes give what the plain, single-task forms give, and really do spread the work."""
 
+import re
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
@@ -95,7 +96,8 @@ def test_facts_too_large_to_broadcast_are_joined_with_salt(spark, skewed, how):
     facts = frame(spark, "key string, fact int", [("hot", 1), ("hot", 2), ("", 3), (None, 4), ("absent", 5)])
     with settings(spark, NO_BROADCASTS):
         joined = lookup_join(skewed, facts, ["key"], "id", how)
-        assert "Broadcast" not in physical_plan(joined)
+        assert not re.search(r"Broadcast|hashpartitioning\(.*_salt", physical_plan(joined))
+        assert how != "left" or largest_task_share(joined) < 0.18
         assert_rows(joined, skewed.join(facts, "key", how))
 
 

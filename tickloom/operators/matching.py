@@ -67,29 +67,26 @@ def _sweep(timeline: DataFrame) -> DataFrame:
     )
 
 
-def _covering_blocks(start: Column, stop: Column) -> Column:
-    """The fewest aligned blocks, as ``size`` and ``block``, that exactly cover a range: at most two per size."""
-
-    def blocks_of(level: Column) -> Column:
-        size = F.pow(2, level).cast("bigint")
-        first, end = quotient(start + size - 1, size), quotient(stop, size)
-        return F.array(
-            *(
-                F.when((first < end) & (edge % 2 == 1), F.struct(size.alias("size"), block.alias("block")))
-                for edge, block in ((first, first), (end, end - 1))
-            )
-        )
-
-    levels = F.sequence(F.lit(0), F.length(F.bin(stop - start)) - 1)
-    return F.filter(F.flatten(F.transform(levels, blocks_of)), lambda block: block.isNotNull())
+def _covering_blocks(ranges: DataFrame) -> DataFrame:
+    """Split each row's range into the fewest aligned blocks, at most two per ``size``, numbered by ``block``."""
+    start, stop, size = F.col("start"), F.col("stop"), F.col("size")
+    first, end = quotient(start + size - 1, size), quotient(stop, size)
+    # A block is needed if its partner, with which it would form one of twice the size, lies outside the range.
+    unpaired = F.array(F.when(first % 2 == 1, first), F.when(end % 2 == 1, end - 1))
+    return (
+        ranges.withColumn("level", F.explode(F.sequence(F.lit(0), F.length(F.bin(stop - start)) - 1)))
+        .withColumn("size", F.expr("shiftleft(1L, level)"))
+        .where(first < end)
+        .withColumn("block", F.explode(unpaired))
+        .where(F.col("block").isNotNull())
+    )
 
 
 def _delayed_matches(trades: DataFrame, delayed: DataFrame) -> DataFrame:
     """``found`` and ``best`` for each trade and each block of the delayed quotes in its window."""
     block_key = ["symbol", "size", "block"]
     deadline = F.col("received_at") + F.lit(PATIENCE)
-    blocks = F.inline(_covering_blocks(F.col("start"), F.col("stop")))
-    questions = materialize(trades.select(*TRADE_COLUMNS, deadline.alias("arrival"), blocks))
+    questions = materialize(_covering_blocks(trades).select(*TRADE_COLUMNS, deadline.alias("arrival"), "size", "block"))
     sizes = F.lit(questions.agg(F.collect_set("size")).first()[0]).cast("array<bigint>")
     members = (
         delayed.withColumn("size", F.explode(sizes))

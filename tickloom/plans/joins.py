@@ -33,14 +33,16 @@ def salted_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], spread:
     ``spread`` tells a key's rows apart. A fact is copied to each slice that its key reaches, which for all but
     the hot keys is one. ``how`` is ``inner`` or one of the left joins.
     """
+    if how in ("left_semi", "left_anti"):
+        # Spark would move these two below the repartitioning, and so shuffle twice.
+        marked = salted_join(rows, facts.select(*keys, F.lit(True).alias("_found")).distinct(), keys, spread, "left")
+        return marked.where(F.col("_found").isNull() == (how == "left_anti")).drop("_found")
     key = [*keys, F.xxhash64(spread)]
     slices = Slices.over(rows, key, rows.count())
     reach = F.sequence(slices.of([*keys, F.lit(-(2**63))]), slices.of([*keys, F.lit(2**63 - 1)]))
-    return (
-        rows.withColumn("_salt", slices.of(key))
-        .join(facts.withColumn("_salt", F.explode(reach)), [*keys, "_salt"], how)
-        .drop("_salt")
-    )
+    left = rows.withColumn("_salt", slices.of(key)).repartitionById(slices.count, "_salt")
+    right = facts.withColumn("_salt", F.explode(reach)).repartitionById(slices.count, "_salt")
+    return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 
 def lookup_join(

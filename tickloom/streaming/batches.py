@@ -123,7 +123,7 @@ def start_batches(
             raise
 
     with _state_settings(spark):
-        return start(stream.writeStream.foreachBatch(handle), progress, interval)
+        return start(stream.writeStream.outputMode("update").foreachBatch(handle), progress, interval)
 
 
 def start_feed_batches(

@@ -1,10 +1,12 @@
 """Recognise the first delivery of each trade in a stream of captured ticks.
 
-Spark's state store remembers the ids, so a batch costs the same however long the stream has run. Dropping
-duplicates directly would keep an arbitrary one of the deliveries that share a batch. Instead the state only
-marks which ids are new, and the batch then picks the delivery with the lowest ``seq``.
+Spark's state store counts the deliveries of every id, so a batch costs the same however long the stream has run.
+An id is new if all its deliveries so far are in the batch at hand, which then picks the first of them.
+``dropDuplicates`` would instead keep an arbitrary one, and send every copy of a hot id to the same task.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,18 +25,19 @@ DELIVERY_LOG = Layout(
 
 
 def marked_deliveries(spark: SparkSession, source: str, *names: str) -> DataFrame:
-    """Stream the named columns of complete deliveries, plus one row with only the id when an id is first seen."""
+    """Stream the named columns of complete deliveries, plus a marker per id and batch: how often it was ``seen``."""
     ticks = complete_deliveries(folder_stream(spark, source, SCHEMAS["trade_ticks"]))
-    markers = ticks.select("trade_id").dropDuplicates()
+    markers = ticks.groupBy("trade_id").agg(F.count("*").alias("seen"))
     return ticks.select("trade_id", "seq", *names).unionByName(markers, allowMissingColumns=True)
 
 
-def new_trades(marked: DataFrame) -> DataFrame:
-    """The first deliveries in one batch of :func:`marked_deliveries`."""
-    delivery = F.struct(*(name for name in marked.columns if name != "trade_id"))
+def new_trades(marked: DataFrame, arrival: Sequence[str] = ("seq",)) -> DataFrame:
+    """The first deliveries in one batch of deliveries and markers."""
+    delivery = F.struct(*(name for name in marked.columns if name not in ("trade_id", "seen")))
+    order = F.when(F.col("seen").isNull(), F.struct(*arrival))
     return (
         marked.groupBy("trade_id")
-        .agg(F.bool_or(F.col("seq").isNull()).alias("is_new"), F.min_by(delivery, "seq").alias("first"))
+        .agg((F.max("seen") == F.count(order)).alias("is_new"), F.min_by(delivery, order).alias("first"))
         .where("is_new")
         .select("trade_id", "first.*")
     )

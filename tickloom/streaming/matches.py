@@ -59,7 +59,7 @@ def start_quote_matching(
         folders = matches.folders(touched)
         reach = [span.reaching_back(WINDOW) for span in touched]
         candidates = quotes.scan(quotes.folders(reach)).where(in_any(reach, "quote_time"))
-        marked = batch.rows.where(~is_quote).select("seq", *TRADE_COLUMNS)
+        marked = batch.rows.where(~is_quote).select("seq", "seen", *TRADE_COLUMNS)
         with cached(new_trades(marked).select(*TRADE_COLUMNS)) as arrivals:
             trades = matches.scan(folders).select(*TRADE_COLUMNS).union(arrivals)
             matches.commit(match_quotes(trades, candidates), folders, batch.receipt)
