@@ -10,7 +10,7 @@ from tests.support import assert_rows, at, frame, physical_plan
 from tickloom.operators import feed
 from tickloom.sources import feeds
 from tickloom.sources.schemas import MESSAGES
-from tickloom.streaming.trade_log import judge_messages
+from tickloom.streaming.trade_log import screen_messages
 
 TRADE = {
     "trdMatchID": "a",
@@ -56,7 +56,7 @@ def test_which_actions_each_feed_passes(spark):
 
 
 def test_anything_but_one_whole_json_object_is_malformed(spark):
-    rejects = judge_messages(messages(spark, *MALFORMED)).select("seq", "payload", F.inline("rejects"))
+    rejects = screen_messages(messages(spark, *MALFORMED)).select("seq", "payload", F.inline("rejects"))
     assert_rows(rejects, [(seq, payload, -1, "malformed") for seq, payload in enumerate(MALFORMED)])
 
 
@@ -76,7 +76,7 @@ def test_a_reject_names_the_first_field_that_is_lacking(spark):
     elements = [None, TRADE, {"trdMatchID": "b"}, TRADE | {"foreignNotional": "1"}, TRADE | {"timestamp": "2024-01-01"}]
     rows = messages(spark, insert(*elements), insert(None) | {"action": "partial"})
     assert_rows(
-        judge_messages(rows).select(F.inline("rejects")),
+        screen_messages(rows).select(F.inline("rejects")),
         [(0, "trdMatchID"), (2, "symbol"), (3, "foreignNotional"), (4, "timestamp")],
     )
 

@@ -46,8 +46,9 @@ def symbol_activity_clusters(trades: DataFrame, groups: int = 4, min_trades: int
     members = _grouped(materialize(daily_profiles(trades, min_trades)), groups, attempts)
     means = ", ".join(f"avg(profile[{hour}])" for hour in range(HOURS_PER_DAY))
     centres = members.groupBy("group").agg(F.min("symbol").alias("first"), F.expr(f"array({means})").alias("centre"))
+    one_per_group = first_places(centres, ["first"], groups)
     squares = F.zip_with("profile", "centre", lambda share, mean: (share - mean) ** 2)
-    return members.join(F.broadcast(first_places(centres, ["first"], groups)), "group").select(
+    return members.join(F.broadcast(one_per_group), "group").select(
         "symbol",
         "trades",
         F.col("place").alias("cluster_id"),

@@ -188,12 +188,12 @@ def rejects() -> Column:
     ``malformed`` for the message as a whole.
     """
 
-    def judge(element: Column, pos: Column) -> Column:
+    def first_lack(element: Column, pos: Column) -> Column:
         lacking = [F.when(field.read(element).isNull(), field.key) for field in LOGGED_FIELDS]
         return F.struct(pos.alias("pos"), F.coalesce(*lacking).alias("reason"))
 
     malformed = F.array(F.struct(F.lit(-1).alias("pos"), F.lit("malformed").alias("reason")))
-    incomplete = F.filter(F.transform("message.data", judge), lambda verdict: verdict["reason"].isNotNull())
+    incomplete = F.filter(F.transform("message.data", first_lack), lambda lack: lack["reason"].isNotNull())
     return once(F.when(F.col("message").isNull(), malformed).when(announces_trades(), incomplete))
 
 

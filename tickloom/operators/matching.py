@@ -11,7 +11,7 @@ both conditions checked. Those of a window are a range of consecutive numbers, w
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import quotient
@@ -30,7 +30,10 @@ _QUOTED, _TRADED, _EXPIRED = range(3)
 
 
 def _timeline(trades: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Each trade, and each quote twice: when it is made and when it expires."""
+    """Each trade, and each quote twice: when it is made and when it expires.
+
+    A quote is ``prompt`` if it would be in time even for the quickest trade, made at the same instant.
+    """
     least_trade_delay = trades.agg(F.min(F.col("received_at") - F.col("trade_time"))).first()[0] or timedelta(0)
     prompt = F.col("received_at") <= F.col("quote_time") + F.lit(PATIENCE + least_trade_delay)
     life = F.create_map(F.lit(_QUOTED), F.col("quote_time"), F.lit(_EXPIRED), F.col("quote_time") + F.lit(WINDOW))
@@ -86,8 +89,9 @@ def _delayed_matches(trades: DataFrame, delayed: DataFrame) -> DataFrame:
     """``found`` and ``best`` for each trade and each block of the delayed quotes in its window."""
     block_key = ["symbol", "size", "block"]
     deadline = F.col("received_at") + F.lit(PATIENCE)
-    questions = materialize(_covering_blocks(trades).select(*TRADE_COLUMNS, deadline.alias("arrival"), "size", "block"))
-    sizes = F.lit(questions.agg(F.collect_set("size")).first()[0]).cast("array<bigint>")
+    questions = _covering_blocks(trades).select(*TRADE_COLUMNS, deadline.alias("arrival"), "size", "block")
+    longest = trades.agg(F.max(F.col("stop") - F.col("start"))).first()[0] or 0
+    sizes = F.lit([1 << level for level in range(longest.bit_length())]).cast("array<bigint>")
     members = (
         delayed.withColumn("size", F.explode(sizes))
         .withColumn("block", quotient(F.col("stop") - 1, F.col("size")))

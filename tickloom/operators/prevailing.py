@@ -51,12 +51,12 @@ def whale_price_impact(trade_ticks: DataFrame, quote_ticks: DataFrame, horizon:
     looks = F.posexplode(F.array("trade_time", F.col("trade_time") + F.lit(horizon))).alias("look", "time")
     whale = F.col("foreign_notional") > F.col("fence_hi")
     probes = with_fences(trades, "foreign_notional").select("seq", "symbol", whale.alias("is_whale"), looks)
-    unjudged = trades.select("seq", "symbol", F.lit(False).alias("is_whale"), looks)
+    unlabelled = trades.select("seq", "symbol", F.lit(False).alias("is_whale"), looks)
 
     mid = mid_price("quote.bid_price", "quote.ask_price")
     before, after = (F.max(F.when(F.col("look") == look, mid)) for look in (0, 1))
     return (
-        _with_quote(probes, "time", quote_ticks, like=unjudged)
+        _with_quote(probes, "time", quote_ticks, like=unlabelled)
         .groupBy("seq", "symbol", "is_whale")
         .agg((F.abs(after - before) / before * 100).alias("move"))
         .where(F.col("move").isNotNull())

@@ -7,5 +7,7 @@ WITH extremes AS (
     SELECT bin, a + bin * ((b - a) / 50) AS lo, if(bin = 49, b, a + (bin + 1) * ((b - a) / 50)) AS hi
     FROM (SELECT *, unnest(range(50))::INTEGER AS bin FROM extremes)
 )
-SELECT *, (SELECT count(*) FROM historical_trades WHERE trade_volume >= lo AND (trade_volume < hi OR bin = 49)) AS trade_count
+SELECT *, (SELECT count(*)
+           FROM historical_trades
+           WHERE trade_volume >= lo AND (trade_volume < hi OR bin = 49)) AS trade_count
 FROM bins

@@ -9,7 +9,7 @@ from tickloom.plans.passes import at_full_width
 from tickloom.plans.scratch import new_folder
 from tickloom.sources.schemas import read_table
 from tickloom.sources.store import Table
-from tickloom.streaming.trade_log import QUARANTINE, judge_messages, quarantine_rejects
+from tickloom.streaming.trade_log import QUARANTINE, screen_messages, quarantine_rejects
 
 
 def _messages(spark: SparkSession, data_dir: str, channel: str) -> DataFrame:
@@ -45,7 +45,7 @@ def subscription_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 def trade_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the messages and trades that cannot enter the log, and list each with its reason."""
     quarantine = Table(spark, new_folder(spark, "quarantine"), QUARANTINE)
-    quarantine_rejects(quarantine, judge_messages(_messages(spark, data_dir, "trade")))
+    quarantine_rejects(quarantine, screen_messages(_messages(spark, data_dir, "trade")))
     return quarantine.read().select("seq", F.inline("rejects"))
 
 

@@ -3,7 +3,8 @@ WITH volumes AS (
     FROM {{captured_trades}}
     GROUP BY ALL
 ), spreads AS (
-    SELECT symbol, date_trunc('hour', quote_time) AS hour_start, avg((ask_price - bid_price) / bid_price * 100) AS spread
+    SELECT symbol, date_trunc('hour', quote_time) AS hour_start,
+           avg((ask_price - bid_price) / bid_price * 100) AS spread
     FROM {{tradable_quotes}}
     GROUP BY ALL
 ), hours AS (

@@ -5,7 +5,8 @@ WITH split AS (
     FROM trade_csv_lines
 ), typed AS (
     SELECT f,
-           CASE WHEN regexp_full_match(f[3], '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') THEN f[3]::DOUBLE END AS trade_volume,
+           CASE WHEN regexp_full_match(f[3], '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+                THEN f[3]::DOUBLE END AS trade_volume,
            CASE WHEN regexp_full_match(f[4], '\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):\d\d:[0-5]\d(\.\d{1,6})?')
                 THEN try_cast(f[4] AS TIMESTAMP)
                 WHEN regexp_full_match(f[4], '\d\d/\d\d/\d{4} \d\d:\d\d:\d\d')

@@ -37,8 +37,8 @@ def start_whale_alerts(
 
     def store(batch: Batch) -> None:
         trades = batch.rows.withColumnRenamed("foreign_notional", "trade_volume")
-        judged = lookup_join(trades, fences.read(), ["symbol"], "trade_id")
-        batch.append(alerts, judged.where(F.col("trade_volume") > F.col("fence")))
+        fenced = lookup_join(trades, fences.read(), ["symbol"], "trade_id")
+        batch.append(alerts, fenced.where(F.col("trade_volume") > F.col("fence")))
 
     stream = marked_deliveries(spark, source, "symbol", "trade_time", "foreign_notional")
     return start_batches(stream, store, progress, interval, prepare=new_trades)
