@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from tests.awkward_data import awkward_tables
 from tests.support import write_data_folder
+from tickloom.plans.scratch import CHECKPOINT_SETTING
 from tickloom.session import build_session
 
 # Memory settings that suit many small jobs, and a place for Derby's log other than the working folder.
@@ -25,12 +26,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": _ZONE,
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": f"{_JAVA_OPTIONS} -Duser.timezone={_ZONE}",
     }
     session = build_session("local[8]", settings)
     session.sparkContext.setLogLevel("OFF")
+    if not session.conf.get(CHECKPOINT_SETTING, None):
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     yield session
     session.stop()
 

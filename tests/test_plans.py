@@ -4,6 +4,7 @@ import re
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import Window
@@ -135,16 +136,17 @@ def test_time_filters_and_column_choices_reach_the_scan(spark):
 
 
 def test_temporary_tables_lie_in_the_shared_folder_and_go_away(spark):
-    root = Path(spark.conf.get("spark.checkpoint.dir"))
-    before = set(root.iterdir())
     with temporary_tables():
-        assert materialize(spark.range(3)).count() == 3
-        assert len(set(root.iterdir()) - before) == 1
-    assert set(root.iterdir()) == before
+        rows = materialize(spark.range(3))
+        table = Path(urlsplit(rows.inputFiles()[0]).path).parent
+        assert rows.count() == 3 and table.parent == Path(urlsplit(shared_root(spark)).path)
+    assert not table.exists() and table.parent.exists()
 
 
-def test_a_cluster_never_falls_back_on_a_local_folder():
+def test_a_cluster_uses_its_setting_and_never_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    configured = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///scratch/"}, sparkContext=context)
+    assert shared_root(configured) == "hdfs:///scratch"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(conf={}, sparkContext=context))
 

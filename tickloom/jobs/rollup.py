@@ -28,7 +28,10 @@ def read_rollups(spark: SparkSession, path: str, span: Span = ALL_TIME) -> DataF
 
 def import_rollups(spark: SparkSession, history: str, rollups: str) -> Table:
     """Start the rollup table from a history of runs, unless the table exists."""
-    return Table(spark, rollups, ROLLUP_TABLE).create(read_rollups(spark, history))
+    table = Table(spark, rollups, ROLLUP_TABLE)
+    if not table.exists():
+        table.commit(read_rollups(spark, history))
+    return table
 
 
 def backfill_rollups(

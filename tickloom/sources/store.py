@@ -143,7 +143,7 @@ class Table:
         return self
 
     def load(self, rows: DataFrame | None) -> None:
-        """Make ``rows`` the whole table. They are written as they come, so a bulk copy needs no shuffle."""
+        """Make ``rows`` the whole table. They are written unshuffled, which suits a copy in time order."""
         self._publish(self._write(rows, rebalance=False), self.folders(), {})
 
     def commit(self, rows: DataFrame | None, replacing: Iterable[str] = (), notes: Notes | None = None) -> None:
