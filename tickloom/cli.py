@@ -37,6 +37,7 @@ _OPTIONS = {
     **dict.fromkeys(("clock", "first_hour", "last_hour", "cutoff", "as_of"), {"type": datetime.fromisoformat}),
     **dict.fromkeys(("hours", "minutes", "top_n", "connections"), {"type": int}),
     "every": {"type": seconds, "metavar": "SECONDS", "help": "time between batches"},
+    "period": {"type": seconds, "metavar": "SECONDS", "help": "time that one folder of a new table covers"},
     "index_ids": {"action": "store_true", "help": "keep trade ids in stream state rather than reread the log"},
     "catch_up": {"action": "store_true", "help": "process what the source holds, then stop"},
     "symbols": {"nargs": "+"},
@@ -95,9 +96,10 @@ def whale_alerts(spark, source, target, progress, log, every=None, catch_up=Fals
 
 
 @command
-def match_quotes(spark, trades, quotes, target, progress, every=None, catch_up=False):
+def match_quotes(spark, trades, quotes, target, progress, period=matches.LIVE_PERIOD, every=None, catch_up=False):
     """Give each incoming trade the freshest quote of the last ten seconds."""
-    return matches.start_quote_matching(spark, trades, target, progress, quote_source=quotes, **_pace(every, catch_up))
+    options = {"quote_source": quotes, "period": period, **_pace(every, catch_up)}
+    return matches.start_quote_matching(spark, trades, target, progress, **options)
 
 
 @command

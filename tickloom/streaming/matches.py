@@ -17,6 +17,9 @@ from tickloom.sources.store import Layout, Table
 from tickloom.streaming.batches import CONTINUOUSLY, Batch, Interval, start_batches
 from tickloom.streaming.deliveries import marked_deliveries, new_trades
 
+# Short folders keep a live batch cheap. A long backlog is better caught up with longer ones.
+LIVE_PERIOD = 5 * MINUTE
+
 MATCH_TABLE = Layout(
     "trade_id string, symbol string, trade_time timestamp_ntz, received_at timestamp_ntz, "
     "quote_count bigint, quote_time timestamp_ntz, bid_price double, ask_price double",
@@ -38,7 +41,7 @@ def start_quote_matching(
     interval: Interval = CONTINUOUSLY,
     *,
     quote_source: str,
-    period: timedelta = 5 * MINUTE,
+    period: timedelta = LIVE_PERIOD,
 ) -> StreamingQuery:
     """Keep at ``target`` each trade of the tick stream ``source`` with its matches among those of ``quote_source``.
 
