@@ -5,9 +5,10 @@ from datetime import timedelta
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_rows, at, frame
-from tickloom.functions.times import HOUR, SECOND
+from tickloom.functions.times import HOUR, MICROSECOND, SECOND, moment
 from tickloom.operators.matching import PATIENCE, WINDOW, match_quotes
 from tickloom.operators.thinning import newest_spaced_points
 from tickloom.operators.trailing_leaders import trailing_leaders
@@ -39,6 +40,13 @@ def test_thinning_equals_a_sequential_scan(spark, keep, gap):
     assert_rows(found, [point for points in accepted.values() for point in points[-keep:]])
 
 
+def test_a_minute_of_a_hundred_thousand_quotes_is_thinned(spark):
+    time = moment(START) + F.lit(600 * MICROSECOND) * F.col("id")
+    quotes = spark.range(100_000).select("id", F.lit("AAA"), time, F.col("id") * 1.0, F.lit(0.0))
+    points = newest_spaced_points(quotes.toDF("seq", "symbol", "quote_time", "buyprice", "sellprice"), ["seq"], 300)
+    assert_rows(points.select("buyprice"), [(float(seq),) for seq in range(0, 100_000, 834)])
+
+
 @pytest.mark.parametrize("delays", [[0], range(-2, 25), range(-25, 40)], ids=["prompt", "some delayed", "any delay"])
 def test_matching_equals_trying_every_pair(spark, delays):
     random = Random(3)
