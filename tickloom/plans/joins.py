@@ -19,12 +19,25 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(amount) * 1024 ** ["", "k", "m", "g", "t"].index(unit)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure a table of flat columns against the session's broadcast threshold."""
-    text_bytes = [F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
-    row_bytes = sum(text_bytes, F.lit(_BYTES_PER_FIELD * len(rows.columns)))
-    limit = _broadcast_limit(rows.sparkSession)
-    return limit > 0 and (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+def _field_bytes(name: str, kind: str) -> Column:
+    if kind in ("string", "binary"):
+        return _BYTES_PER_FIELD + F.zeroifnull(F.octet_length(name))
+    return _BYTES_PER_FIELD * (1 + F.zeroifnull(F.array_size(name)) if kind.startswith("array") else F.lit(1))
+
+
+def fits_broadcast(rows: DataFrame, most_bytes: int | None = None) -> bool:
+    """Whether a table weighs at most ``most_bytes``, by default the session's broadcast threshold.
+
+    Its columns must be flat or arrays of numbers. It is measured only if the plan's own estimate leaves a doubt.
+    """
+    threshold = _broadcast_limit(rows.sparkSession)
+    limit = threshold if most_bytes is None else most_bytes
+    if limit <= 0:
+        return False
+    if int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= min(limit, threshold):
+        return True
+    row_bytes = sum((_field_bytes(name, kind) for name, kind in rows.dtypes), F.lit(0).cast("long"))
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
 def salted_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], spread: ColumnOrName, how: str) -> DataFrame:
@@ -46,13 +59,18 @@ def salted_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], spread:
 
 
 def lookup_join(
-    rows: DataFrame, facts: DataFrame, keys: Sequence[str], spread: ColumnOrName, how: str = "inner"
+    rows: DataFrame,
+    facts: DataFrame,
+    keys: Sequence[str],
+    spread: ColumnOrName,
+    how: str = "inner",
+    most_bytes: int | None = None,
 ) -> DataFrame:
-    """Join ``facts`` to ``rows``: by broadcast if they measure small enough, else by :func:`salted_join`.
+    """Join ``facts`` to ``rows``: by broadcast if they pass :func:`fits_broadcast`, else by :func:`salted_join`.
 
     ``facts`` is read twice, so it should be stored or cached.
     """
-    if fits_broadcast(facts):
+    if fits_broadcast(facts, most_bytes):
         return rows.join(F.broadcast(facts), list(keys), how)
     return salted_join(rows, facts, keys, spread, how)
 

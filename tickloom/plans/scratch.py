@@ -2,7 +2,7 @@
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.sources.files import Draft
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope: ContextVar[list[Draft] | None] = ContextVar("temporary_tables", default=None)
 
@@ -47,11 +48,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     table = Draft(spark, shared_root(spark), "step")
     rows.write.parquet(table.path)
+    _discard_later(table)
+    return spark.read.schema(rows.schema).parquet(table.path)
+
+
+def _discard_later(table: Draft) -> None:
     if (scope := _scope.get()) is None:
         table.discard_on_exit()
     else:
         scope.append(table)
-    return spark.read.schema(rows.schema).parquet(table.path)
 
 
 @contextmanager
@@ -67,6 +72,23 @@ def temporary_tables() -> Iterator[None]:
             table.discard()
 
 
+def outcome_of(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``steps`` returns, and leave nothing else on disk.
+
+    Each action in ``steps`` frees its shuffle files as it ends, and the tables materialized on the way go at the end.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        with temporary_tables():
+            outcome = materialize(steps())
+            table = _scope.get().pop()
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+    _discard_later(table)
+    return outcome
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a ``with`` block. Lineage stays, so lost blocks are recomputed."""
