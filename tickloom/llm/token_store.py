@@ -25,24 +25,26 @@ from pyspark.sql import functions as F
 from tickloom.llm.arrays import bounds_of
 from tickloom.llm.bits import BitVector
 from tickloom.llm.tables import attach, ids_and_texts
-from tickloom.llm.texts import as_bytes, in_chunks
+from tickloom.llm.texts import in_chunks
 from tickloom.llm.tokenizing import Encoder
 from tickloom.llm.wavelet import WaveletMatrix
 from tickloom.plans.ordered import Ordering, total
 
 SHARD_BYTES = 8 << 20
 _TASK_BYTES = 256 << 20
-_SHARDS = "shard long, n_tokens long, doc_ids array<long>, bounds array<long>, alphabet array<long>, planes array<binary>"
+_SHARDS = (
+    "shard long, n_tokens long, doc_ids array<long>, bounds array<long>, alphabet array<long>, planes array<binary>"
+)
 
 
 def _build_shards(
     batches: Iterator[pa.RecordBatch], definition: Broadcast, end_id: int, shard_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    encoder, end = Encoder(definition.value), end_id.to_bytes(4, "little")
+    encoder = Encoder(definition.value)
     for number, docs in enumerate(in_chunks(batches, shard_bytes)):
-        encoded = [encoder.encode(text) + end for text in as_bytes(docs["text"])]
-        bounds = bounds_of(np.array([len(ids) // 4 for ids in encoded]))
-        matrix = WaveletMatrix.of(np.frombuffer(b"".join(encoded), "<u4"))
+        ids, bounds = encoder.encode(docs["text"])
+        matrix = WaveletMatrix.of(np.insert(ids, bounds[1:], end_id))
+        bounds += np.arange(len(bounds))
         yield pa.record_batch(
             {
                 "shard": [TaskContext.get().partitionId() << 32 | number],

@@ -1,63 +1,94 @@
 """Encoding texts with a given tokenizer, faster where it is known to treat each word alone."""
 
-import re
-from itertools import batched, filterfalse, pairwise
+import struct
+from collections.abc import Sequence
+from string import ascii_letters, punctuation
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-_MOST_WORDS = 1_300_000
-_LONGEST_WORD = 64
-_WORDS_AT_ONCE = 512
+from tickloom.llm.arrays import bounds_of
+from tickloom.llm.texts import WHITE_SPACE, as_bytes
 
-_STEM_AND_MARKS = re.compile(rb"(.*[A-Za-z])([.,;:!?]+)", re.DOTALL)
-_PROBE = "It's 12  3\n\nnew york,\tof the  (end).  a. b, c; d: e! f? e ́!! "
+MEMORY_BYTES = 200 << 20
 
+_BYTES_PER_ENTRY = 130
+_SPACE, _LETTER, _MARK, _OTHER = range(4)
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
+_PROBE = "It's 12  3\n\nnew York,\tof the  (end).  a \u0301!! " + " ".join(f"a{mark}b" for mark in punctuation)
 
-def _pieces(word: bytes) -> tuple[bytes, ...]:
-    """A word and, apart from it, the punctuation after its last letter."""
-    parted = _STEM_AND_MARKS.fullmatch(word)
-    return parted.groups() if parted else (word,)
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class Encoder:
-    """Gives the ids of UTF-8 texts, without added special tokens, as little-endian unsigned 32-bit numbers.
+    """Gives the ids of texts, without added special tokens.
 
-    A tokenizer that drops white space and never merges across it, or across the end of a word, gives each word the same
-    ids wherever it stands. For such a one, each distinct word is encoded once and remembered, in a bounded memory.
+    A tokenizer that drops white space, and never joins a letter to the punctuation after it, gives each piece between
+    such places the same ids wherever it stands. Each distinct piece is then encoded once, and remembered within
+    ``MEMORY_BYTES``. A piece of Latin letters alone goes straight to the tokenizer's model, spelt as its normaliser and
+    pre-tokenizer spell each letter. A probe text shows whether all this holds; if not, texts are encoded whole.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        self._wordwise = self._by_word(_PROBE.encode()) == self._whole(_PROBE.encode())
-
-    def encode(self, text: bytes) -> bytes:
-        """The ids of one whole text."""
-        return self._by_word(text) if self._wordwise else self._whole(text)
-
-    def _whole(self, text: bytes) -> bytes:
-        return np.array(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids, "<u4").tobytes()
-
-    def _by_word(self, text: bytes) -> bytes:
-        known, words = self._known, text.split()
-        if len(known) > _MOST_WORDS:
-            known.clear()
-        new = {word: _pieces(word) for word in filterfalse(known.__contains__, words)}
-        unknown = {piece for pieces in new.values() for piece in pieces if piece not in known}
-        for some in batched(unknown, _WORDS_AT_ONCE):
-            self._learn(some)
-        known.update((word, known[pieces[0]] + known[pieces[1]]) for word, pieces in new.items() if len(pieces) > 1)
-        ids = b"".join(map(known.__getitem__, words))
-        for word in unknown.union(new):
-            if len(word) > _LONGEST_WORD:
-                del known[word]
+        self._tokenize = self._tokenizer.model.tokenize
+        self._known: dict[str, bytes] = {}
+        self._known_bytes = 0
+
+        in_added_tokens = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        kinds = dict.fromkeys(WHITE_SPACE, _SPACE) | dict.fromkeys(ascii_letters, _LETTER)
+        kinds |= {mark: _MARK for mark in punctuation if mark not in in_added_tokens}
+        self._kinds = bytes(kinds.get(chr(byte), _OTHER) for byte in range(256))
+        spellings = {letter: parts[0] for letter in _LATIN_LETTERS if len(parts := self._spell(letter)) == 1}
+        self._letters, self._spellings = frozenset(spellings), str.maketrans(spellings)
+
+        probe = [f"{_PROBE} {''.join(spellings)}".encode()]
+        self._piecewise = np.array_equal(self._by_piece(probe)[0], self._whole(probe)[0])
+
+    def encode(self, texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of non-null texts end to end, and the bounds of each text's share."""
+        return (self._by_piece if self._piecewise else self._whole)(as_bytes(texts))
+
+    def _spell(self, letter: str) -> list[str]:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        normal = normalizer.normalize_str(letter) if normalizer else letter
+        return [part for part, _ in splitter.pre_tokenize_str(normal)] if splitter else [normal]
+
+    def _ids(self, text: str) -> bytes:
+        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _whole(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        encoded = [self._ids(text.decode()) for text in texts]
+        return np.frombuffer(b"".join(encoded), "<u4"), bounds_of(np.array([len(ids) // 4 for ids in encoded]))
+
+    def _learn(self, piece: str) -> bytes:
+        if self._letters.issuperset(piece):
+            ids = _packed([token.id for token in self._tokenize(piece.translate(self._spellings))])
+        else:
+            ids = self._ids(piece)
+        if self._known_bytes > MEMORY_BYTES:
+            self._known, self._known_bytes = {}, 0
+        self._known[piece] = ids
+        self._known_bytes += _BYTES_PER_ENTRY + len(piece) + len(ids)
         return ids
 
-    def _learn(self, words: tuple[bytes, ...]) -> None:
-        found = self._tokenizer.encode([word.decode() for word in words], is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(found.ids, "<u4").tobytes()
-        bounds = (4 * np.searchsorted(found.word_ids, range(len(words) + 1))).tolist()
-        self._known.update(zip(words, (ids[start:end] for start, end in pairwise(bounds))))
+    def _by_piece(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        kinds = np.frombuffer(b"\n".join([b"", *texts]).translate(self._kinds), np.uint8)
+        before, own = kinds[:-1], kinds[1:]
+        starts = np.flatnonzero(((before == _SPACE) | (before == _LETTER) & (own == _MARK))[own != _SPACE])
+        bare = [text.translate(None, WHITE_SPACE.encode()) for text in texts]
+        text_bounds = bounds_of(np.array([len(text) for text in bare]))
+        buffers = pa.py_buffer(np.append(starts, text_bounds[-1])), pa.py_buffer(b"".join(bare))
+        pieces = pa.LargeStringArray.from_buffers(len(starts), *buffers).dictionary_encode()
+
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
+        encoded = pa.array([self._known.get(piece) or self._learn(piece) for piece in distinct], pa.large_binary())
+        ids = encoded.take(pieces.indices)
+        bounds = bounds_of(pc.binary_length(ids).to_numpy())[np.searchsorted(starts, text_bounds)] // 4
+        return np.frombuffer(ids.buffers()[2] or b"", "<u4", bounds[-1]), bounds
