@@ -13,8 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.tables import attach_counted, ids_and_texts
-from tickloom.llm.texts import WHITE_SPACE
+from tickloom.llm.tables import WHITE_SPACE, attach_counted, ids_and_texts
 from tickloom.plans.scratch import materialize
 
 # Runs are ordered by the short digest. Entries are merged only once length and SHA-256 have verified it.

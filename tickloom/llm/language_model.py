@@ -22,17 +22,8 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import chain, group_keys
 from tickloom.llm.blocks import BLOCK_BYTES, Blocks, read_totals
-from tickloom.llm.tables import ids_and_texts
-from tickloom.llm.texts import (
-    WHITE_SPACE,
-    as_bytes,
-    end_to_end,
-    find_tokens,
-    hash_ranges,
-    in_chunks,
-    previous,
-    sum_by_text,
-)
+from tickloom.llm.tables import WHITE_SPACE, ids_and_texts
+from tickloom.llm.texts import as_bytes, end_to_end, find_tokens, hash_ranges, in_chunks, previous, sum_by_text
 from tickloom.plans.scratch import outcome_of, temporary_tables
 
 _RETAINED, _DELETED, _UNSEEN = range(3)

@@ -20,25 +20,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import chain
-from tickloom.llm.tables import attach, doc_identity, ids_and_texts, text_or_empty
-from tickloom.llm.texts import (
-    WHITE_SPACE,
-    as_bytes,
-    end_to_end,
-    find_tokens,
-    hash_ranges,
-    in_chunks,
-    previous,
-    sum_by_text,
-)
+from tickloom.llm.tables import WHITE_SPACE, attach, doc_identity, ids_and_texts, text_or_empty
+from tickloom.llm.texts import as_bytes, end_to_end, find_tokens, hash_ranges, in_chunks, previous, sum_by_text
 from tickloom.plans.ordered import Ordering
 from tickloom.plans.scratch import materialize
 
-BUCKETS = 1 << 14
+BUCKETS = 1 << 18
 PASSAGE_TOKENS = 128
 
 # So many neutral tokens are added to every text, so that a few words cannot earn an extreme weight.
 _NEUTRAL_TOKENS = 8
+# Added to every bucket of both models, so that a rare n-gram speaks neither for nor against a text.
+_PSEUDO_COUNT = 16
+# In choosing k, losing a good document is so many times worse than keeping a bad one.
+_COST_OF_LOSS = 3
 _START, _ECHO = 1, 2
 _WORDS_AND_MARKS = bytes(
     0 if chr(byte) in WHITE_SPACE else 1 if byte > 127 or chr(byte).isalnum() else 2 for byte in range(256)
@@ -77,10 +72,12 @@ def _bucket_counts(docs: DataFrame, buckets: int) -> np.ndarray:
 def fit_log_ratios(target: DataFrame, raw: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
     """For each bucket, the log of its probability in all ``target`` texts over that in all ``raw`` ones.
 
-    The target model is smoothed towards the raw one, so without target text every ratio is 1.
+    The raw counts are scaled to the size of the target, and both are smoothed alike. Without target text, every ratio
+    is therefore 1.
     """
-    raw_counts, target_counts = _bucket_counts(raw, buckets) + 1, _bucket_counts(target, buckets)
-    return np.log((target_counts * raw_counts.sum() / raw_counts + buckets) / (target_counts.sum() + buckets))
+    raw_counts, target_counts = _bucket_counts(raw, buckets), _bucket_counts(target, buckets)
+    expected = raw_counts * target_counts.sum() / max(raw_counts.sum(), 1)
+    return np.log((target_counts + _PSEUDO_COUNT) / (expected + _PSEUDO_COUNT))
 
 
 def log_weight(log_ratios: np.ndarray) -> Column:
@@ -127,9 +124,8 @@ class Resampling:
 
 
 def _weigh(docs: DataFrame, log_ratios: np.ndarray, seed: int) -> DataFrame:
-    rows = ids_and_texts(docs).select("doc_id", log_weight(log_ratios).alias("log_weight"), _gumbel_noise(seed))
-    rows = rows.toDF("doc_id", "log_weight", "noise")
-    return materialize(rows.withColumn("gumbel_key", F.col("log_weight") + F.col("noise")).drop("noise"))
+    weighed = ids_and_texts(docs).withColumn("log_weight", log_weight(log_ratios))
+    return materialize(weighed.withColumn("gumbel_key", F.col("log_weight") + _gumbel_noise(seed)).drop("text"))
 
 
 def _top_k(docs: DataFrame, weighed: DataFrame, log_ratios: np.ndarray, k: int, seed: int) -> Resampling:
@@ -154,7 +150,7 @@ def _number_worth_keeping(weighed: DataFrame, verdicts: DataFrame) -> int:
     everything, good, bad = (np.bincount(place, bins[name].to_numpy()) for name in ("all", "good", "bad"))
     if not good.any() or not bad.any():
         return int(everything.sum())
-    errors = np.cumulative_sum(good - bad, include_initial=True)
+    errors = np.cumulative_sum(_COST_OF_LOSS * good - bad, include_initial=True)
     best = np.flatnonzero(errors == errors.min())
     return int(everything[best[len(best) // 2] :].sum())
 
@@ -162,9 +158,9 @@ def _number_worth_keeping(weighed: DataFrame, verdicts: DataFrame) -> int:
 def resample_by_labels(docs: DataFrame, labels: DataFrame, *, buckets: int = BUCKETS, seed: int = 0) -> Resampling:
     """Resample towards all documents that ``labels`` (``doc_id``, ``quality``) rates 1, and let the labels choose k.
 
-    k is the number of documents above the weight that makes the fewest errors on the labelled ones. Unless both good
-    and bad ones are labelled, there is no such weight, and k is all. Labels with a null are ignored, and of several for
-    one id the worst counts.
+    k is the number of documents above the weight that best parts the labelled ones. Unless both good and bad ones are
+    labelled, there is no such weight, and k is all. Labels with a null are ignored, and of several for one id the worst
+    counts.
     """
     rated = labels.select(F.col("doc_id").cast("long"), "quality").dropna()
     verdicts = materialize(rated.groupBy("doc_id").agg(F.every(F.col("quality") == 1).alias("good")))

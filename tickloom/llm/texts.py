@@ -9,7 +9,6 @@ import pyarrow.compute as pc
 
 from tickloom.llm.arrays import GOLDEN, bounds_of, mix, places_within, run_bounds
 
-WHITE_SPACE = " \t\n\x0b\x0c\r"
 CHUNK_BYTES = 1 << 19
 
 _BYTES_PER_ROW = 32

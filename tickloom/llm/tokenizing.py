@@ -10,7 +10,8 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tickloom.llm.arrays import bounds_of
-from tickloom.llm.texts import WHITE_SPACE, as_bytes
+from tickloom.llm.tables import WHITE_SPACE
+from tickloom.llm.texts import as_bytes
 
 MEMORY_BYTES = 200 << 20
 
