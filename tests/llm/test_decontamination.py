@@ -13,6 +13,7 @@ QUESTION = (
     "If {5} buys half of them from {6}, how many apples are left at the stall?"
 )
 ITEM = QUESTION.format("Alice", 3, "miles", "Bob", 12, "Alice", "Bob")
+REWRITE = QUESTION.format("Mary Ann", "1,250.5", "km", "Émile", "forty-two", "Mary Ann", "Émile")
 
 
 def benchmark(spark, rows):
@@ -25,7 +26,7 @@ def test_copies_and_consistent_rewrites_are_caught_and_lookalikes_are_not(spark)
         "shouted": (ITEM.upper().replace(" ", "!! "), [1], False),
         "typeset": ("“" + ITEM.lower().replace(" ", "\u00a0") + "”", [1], False),
         "quoted in part": (" ".join(ITEM.split()[:14]), [1], False),
-        "rewritten": (QUESTION.format("Mary Ann", "1,250.5", "km", "Émile", "forty-two", "Mary Ann", "Émile"), [1], True),
+        "rewritten": (REWRITE, [1], True),
         "inconsistent": (QUESTION.format("Carol", 3, "miles", "Dave", 12, "Erin", "Frank"), [], False),
         "a common phrase": ("how many apples are left at the stall", [], False),
         "a short item": ("so name the largest moon now", [2], False),

@@ -2,7 +2,7 @@
 
 from collections import Counter, defaultdict
 from dataclasses import replace
-from itertools import count, groupby
+from itertools import count, cycle, groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -45,7 +45,8 @@ def test_a_shortage_goes_to_siblings_before_ancestors(spark, changes, expected):
 
 def test_each_leaf_gives_the_prefix_of_its_epochs_nearest_to_its_quota(spark, monkeypatch):
     monkeypatch.setattr(tables, "MOST_BROADCAST_KEYS", 3)
-    rows = [(*row, ["en", None][place % 2], ["forum", "novels", None][place % 3]) for place, row in enumerate(odd_documents())]
+    leaves = zip(cycle(["en", None]), cycle(["forum", "novels", None]))
+    rows = [(*row, *leaf) for row, leaf in zip(odd_documents(), leaves)]
     rows += [(1000 + number, "word " * (1 + number % 50), "en", "crawl") for number in range(900)] + rows[:2]
     docs, recipe = with_clashing_columns(frame(spark, SCHEMA, rows)), replace(TREE, budget_tokens=90_001, max_epochs=3)
     mixture = plan_mixture(docs, recipe)

@@ -36,7 +36,8 @@ def test_odd_rows_keep_their_columns_and_junk_goes(spark):
     junk = [(500 + number, prose(number, 300).replace(" ", "### ")) for number in range(10)]
     junk += [(600 + number, f"{prose(number, 1)} " * 300) for number in range(10)]
     clean = odd_documents() + [(700 + number, prose(700 + number, 300)) for number in range(150)]
-    labels = [(doc_id, 0) for doc_id, _ in junk[::2]] + [(doc_id, 1) for doc_id, _ in clean[::2]] + [(1, None), (500, 1)]
+    labels = [(doc_id, 0) for doc_id, _ in junk[::2]] + [(doc_id, 1) for doc_id, _ in clean[::2]]
+    labels += [(1, None), (None, 1), (500, 1)]
     docs = documents(spark, clean + junk)
     draw = resample_by_labels(docs, frame(spark, LABELS, labels))
     assert_rows(draw.documents(), documents(spark, [row for row in clean if (row[1] or "").strip()]))

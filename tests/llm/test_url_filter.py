@@ -58,7 +58,8 @@ def test_viterbi_finds_the_best_of_all_splits(name):
 
 def test_unlisted_hosts_are_judged_by_the_words_in_their_names(spark):
     blocked, allowed = ["luckycasino.test", "casinobonus.test"], ["citylibrary.test", "librarynews.test"]
-    rules = [(host, "", "block") for host in blocked] + [(host, "", "allow") for host in allowed] + [(None, "", "block")]
+    rules = [(host, "", "block") for host in blocked] + [(host, "", "allow") for host in allowed]
+    rules.append((None, "", "block"))
     urls = [f"http://{host}" for host in (*blocked, *allowed, "bonuscasinoxq.test", "citynews.test")]
     *_, casino, news = judge(spark, urls, rules, "lucky casino bonus city library news test")
     assert casino.tokens == ["host:bonus", "host:casino", "host:xq", "host:test"]
@@ -68,9 +69,11 @@ def test_unlisted_hosts_are_judged_by_the_words_in_their_names(spark):
 
 def test_the_lexicon_counts_only_visible_words(spark):
     html = '<p class="x">Big cats&amp;big <b>dogs</b></p><script>var a="</p>";</script><STYLE>p{}</STYLE>'
-    assert_rows(page_lexicon(frame(spark, PAGES, [(1, "", html), (2, "", None)])), [("big", 2), ("cats", 1), ("dogs", 1)])
+    lexicon = page_lexicon(frame(spark, PAGES, [(1, "", html), (2, "", None)]))
+    assert_rows(lexicon, [("big", 2), ("cats", 1), ("dogs", 1)])
 
 
 def test_empty_tables(spark):
     assert judge(spark, [], URL_RULES, "word") == []
-    assert [(row.verdict, row.block_probability) for row in judge(spark, ["http://a.test/b"], [], "")] == [("allow", 0.5)]
+    (unruled,) = judge(spark, ["http://a.test/b"], [], "")
+    assert (unruled.verdict, unruled.block_probability) == ("allow", 0.5)

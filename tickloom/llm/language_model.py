@@ -31,6 +31,9 @@ _START, _END = 1, 2
 _OCTAVES = 64
 _BYTES_PER_TOKEN = 6
 _WORD_BYTES = bytes(chr(byte) not in WHITE_SPACE for byte in range(256))
+_SCORES = (
+    "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+)
 
 
 class _Sizes(NamedTuple):
@@ -220,9 +223,5 @@ def score_documents(
         )
         weights = _fit_weights(outcome_of(docs.sparkSession, lambda: events), order, most_rounds, tolerance)
 
-    scores = blocks.visit(
-        answers,
-        partial(_score, weights=weights, training=training),
-        "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
-    )
+    scores = blocks.visit(answers, partial(_score, weights=weights, training=training), _SCORES)
     return Scoring(scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens"))), weights)

@@ -5,7 +5,7 @@ from the whole raw corpus. A document's importance weight is its probability und
 Adding Gumbel noise to the log weights and taking the top k draws k documents in proportion to their weights, without
 replacement.
 
-The method compares passages of equal length. Here a whole text is weighed as its average passage, since otherwise length
+The method compares passages of equal length. Here a whole text is weighed as its average passage, or else length
 would outweigh quality. Texts are never shuffled: the k-th key becomes a threshold, which each row meets or not.
 """
 

@@ -32,7 +32,7 @@ def page_lexicon(pages: DataFrame) -> DataFrame:
 
 
 def best_split(name: str, log_probability: dict[str, float], log_unseen: float) -> list[str]:
-    """The most probable way to cut ``name`` into words. Of equally good ways, the one with the longer last word wins."""
+    """The most probable way to cut ``name`` into words. A tie goes to the longer last word."""
     best, cut = [0.0] + [-inf] * len(name), [0] * (len(name) + 1)
     for end in range(1, len(name) + 1):
         for start in range(end):
@@ -96,7 +96,8 @@ def _log_odds(urls: DataFrame, tokens: DataFrame) -> DataFrame:
     blocked, allowed = (size or 1 for size in counts.agg(F.sum(F.col("block") + 1), F.sum(F.col("allow") + 1)).first())
     evidence = F.log((F.col("block") + 1) / blocked) - F.log((F.col("allow") + 1) / allowed)
     weighed = attach(tokens, counts.select("token", evidence.alias("evidence")), "token", "row", "left")
-    listed = weighed.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("place", "token", "evidence"))).alias("all"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "token", "evidence")))
+    listed = weighed.groupBy("row").agg(in_order.alias("all"))
     examples = urls.agg(*by_class).first()
     prior = F.lit(log((examples.block + 1) / (examples.allow + 1)))
     log_odds = F.aggregate("all.evidence", prior, lambda so_far, more: so_far + F.zeroifnull(more))
@@ -111,8 +112,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, lexicon: DataFrame, *, block_
     """Allow or block each of the ``pages`` (``page_id``, ``url``).
 
     The host runs from the first ``://`` to the next ``/``, ``?`` or ``#``, with A-Z in lower case, and the path from
-    there to the next ``?`` or ``#``. Both are empty for a null URL or one without ``://``. Each row is judged by itself,
-    so ids may be null and rows may repeat. No rows give no rows, and other columns are ignored.
+    there to the next ``?`` or ``#``. Both are empty for a null URL or one without ``://``. Each row is judged by
+    itself, so ids may be null and rows may repeat. No rows give no rows, and other columns are ignored.
 
     Args:
         rules: ``host``, ``path`` and ``verdict`` (``allow`` or ``block``); those with a null are ignored. A rule fits
