@@ -7,11 +7,11 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, frame
+from tests.support import at, frame, physical_plan
 from tickloom.functions import text, times
-from tickloom.functions.columns import bisect
 from tickloom.functions.prices import displayed_spread_percent
 from tickloom.functions.times import DAY, HOUR, MINUTE, SECOND, Span
+from tickloom.plans.slices import bisect
 
 # The test session's clocks skip this time, so a detour through its zone would move it by an hour.
 SKIPPED_TIME = at("2024-09-29 02:59:58.123456")
@@ -86,8 +86,9 @@ def test_the_spread_is_a_percentage_of_the_bid(spark):
     assert [percent for (percent,) in percents] == [0.5, None, -33.3333, None]
 
 
-@pytest.mark.parametrize("size", [0, 1, 7, 64, 200])
+@pytest.mark.parametrize("size", [0, 1, 7, 64, 1023])
 def test_bisect_counts_the_bounds_at_or_below_a_value(spark, size):
     bounds = sorted(Random(size).choices(range(1, 99), k=size))
-    found = spark.range(100).select(bisect(F.from_json(F.lit(str(bounds)), "array<bigint>"), size, F.col("id")))
-    assert [row[0] for row in found.collect()] == [bisect_right(bounds, value) for value in range(100)]
+    found = bisect(spark.range(100), "passed", F.from_json(F.lit(str(bounds)), "array<bigint>"), size, F.col("id"))
+    assert [row.passed for row in found.collect()] == [bisect_right(bounds, value) for value in range(100)]
+    assert all(line.lstrip(" +-").startswith("*") for line in physical_plan(found).splitlines())

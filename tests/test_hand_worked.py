@@ -89,8 +89,7 @@ def test_gaps_run_across_symbols(trades):
     assert in_id_order(timeline.with_interarrival(trades), "time_diff") == gaps
 
 
-def test_the_rolling_mean_runs_across_blocks(trades, monkeypatch):
-    monkeypatch.setattr(timeline, "ROLLING_BLOCK", 1)
+def test_the_rolling_mean_runs_across_slices_shorter_than_its_window(trades):
     means = in_id_order(timeline.with_rolling_mean(trades, 3), "rolling_mean")
     assert means == [None, None, *(volume / 3 for volume in (150, 70, 90, 100, 85, 70, 45, 745))]
 

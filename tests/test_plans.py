@@ -15,7 +15,7 @@ from tickloom.plans import slices
 from tickloom.plans.joins import as_of_join, fits_broadcast, lookup_join
 from tickloom.plans.ordered import Ordering, first_places, greatest, row_count, total
 from tickloom.plans.passes import run_together
-from tickloom.plans.scratch import materialize, shared_root, temporary_tables
+from tickloom.plans.scratch import materialize, outcome_of, shared_root, temporary_tables
 from tickloom.queries import exploration, rollups
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -85,6 +85,15 @@ def test_rows_are_found_by_place_without_sorting_the_rest(skewed, monkeypatch):
     assert ordering.search(lambda place: place.outside == 0, place=row_count()).count() < 300
 
 
+@pytest.mark.parametrize("length", [1, 4, 300])
+def test_a_trailing_aggregate_equals_a_plain_window_though_slices_are_shorter(spark, length):
+    rows = spark.range(1000).select("id", (F.col("id") % 7 > 4).alias("key"), (F.col("id") * 37 % 101).alias("rank"))
+    recent = Window.partitionBy("key").orderBy("rank", "id").rowsBetween(1 - length, 0)
+    found = Ordering(rows, ["rank", "id"], ["key"]).trailing(length, total=F.sum("id"))
+    assert physical_plan(found).count("Exchange") == 1
+    assert_rows(found, rows.withColumn("total", F.sum("id").over(recent)))
+
+
 def test_first_places(skewed):
     assert_rows(first_places(skewed.select("id"), [-F.col("id")], 2), [(1, 2999), (2, 2998)])
     assert first_places(skewed, ["id"], 0).isEmpty()
@@ -145,6 +154,17 @@ def test_temporary_tables_lie_in_the_shared_folder_and_go_away(spark):
     assert not table.exists() and table.parent.exists()
 
 
+def test_only_the_outcome_of_several_steps_stays_on_disk(spark):
+    steps = []
+
+    def doubled():
+        steps.append(materialize(spark.range(3)))
+        return steps[0].select((2 * F.col("id")).alias("id"))
+
+    assert_rows(outcome_of(spark, doubled), [(0,), (2,), (4,)])
+    assert not any(Path(urlsplit(file).path).exists() for file in steps[0].inputFiles())
+
+
 def test_a_cluster_uses_its_setting_and_never_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     configured = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///scratch/"}, sparkContext=context)

@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
-_MOST_BRANCHES = 64
-
 
 def column(value: ColumnOrName) -> Column:
     """Accept a column by name or as an expression."""
@@ -37,24 +35,6 @@ def correlation(left: str, right: str) -> Column:
     return F.when(defined, F.try_divide(F.covar_pop(left, right), F.stddev_pop(left) * F.stddev_pop(right)))
 
 
-def bisect(bounds: Column, size: int, value: Column) -> Column:
-    """How many of the ``size`` ascending values in the constant array ``bounds`` are at or below ``value``."""
-
-    def branch(low: int, high: int) -> Column:
-        if low == high:
-            return F.lit(low)
-        middle = (low + high) // 2
-        return F.when(bounds[middle] <= value, branch(middle + 1, high)).otherwise(branch(low, middle))
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(bounds, passed + stride - 1) <= value, passed + stride).otherwise(passed)
-
-    # Nested branches compile to the fastest code, but only a loop keeps its size as the bounds grow.
-    if size < _MOST_BRANCHES:
-        return branch(0, size)
-    return F.aggregate(F.lit([1 << bit for bit in reversed(range(size.bit_length()))]), F.lit(0), advance)
-
-
 def once(value: Column) -> Column:
     """Mark a costly expression in a ``select`` so that it runs once per row.
 

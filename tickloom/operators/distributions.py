@@ -6,7 +6,7 @@ from math import log, pi, sqrt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.columns import bisect
+from tickloom.plans.slices import bisect
 from tickloom.sources.schemas import no_rows
 
 # A density below this is reported as 0.
@@ -35,8 +35,8 @@ def histogram(rows: DataFrame, value: str, bins: int = 50, count_name: str = "co
     width = (high - low) / bins
     edges = F.from_json(F.lit(json.dumps([*(low + index * width for index in range(bins)), high])), "array<double>")
     # Comparing with the edges themselves settles values that a division would put on the wrong side of one.
-    index = bisect(F.slice(edges, 2, bins - 1), bins - 1, F.col(value))
-    binned = values.select(index.alias("index"), F.lit(1).alias("amount"))
+    indexed = bisect(values.select(value), "_bin", F.slice(edges, 2, bins - 1), bins - 1, F.col(value))
+    binned = indexed.select(F.col("_bin").alias("index"), F.lit(1).alias("amount"))
     return _sum_per_index(binned, bins if n else 0).select(
         F.col("index").alias("bin"),
         F.get(edges, "index").alias("lo"),

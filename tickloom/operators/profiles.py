@@ -1,6 +1,6 @@
 """A first look at a trade table: its columns, its summary statistics, its symbols and its largest trades."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import sum_or_zero
@@ -29,21 +29,24 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
 def describe_trades(trades: DataFrame) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of the volumes, and of the times in epoch seconds."""
-
-    def describe(name: str, number: Column, deviation: Column) -> DataFrame:
-        quartiles = exact_quantiles(trades, name, QUARTILES, number=number).select(F.struct(*QUARTILES)).scalar()
-        summary = trades.agg(
+    seconds = trades.withColumn("currenttimestamp", seconds_between(moment(EPOCH), "currenttimestamp"))
+    deviations = {"trade_volume": F.stddev_samp("trade_volume"), "currenttimestamp": F.lit(None)}
+    figures = [
+        F.struct(
             F.lit(name).alias("column_name"),
             F.count(name).alias("n"),
-            F.avg(number).alias("mean_value"),
+            F.avg(name).alias("mean_value"),
             deviation.alias("std_value"),
-            F.min(number).alias("min_value"),
-            F.max(number).alias("max_value"),
+            F.min(name).alias("min_value"),
+            F.max(name).alias("max_value"),
         )
-        return summary.withColumn("quartiles", quartiles).select(*summary.columns[:-1], "quartiles.*", "max_value")
-
-    volumes = describe("trade_volume", F.col("trade_volume"), F.stddev_samp("trade_volume"))
-    return volumes.union(describe("currenttimestamp", seconds_between(moment(EPOCH), "currenttimestamp"), F.lit(None)))
+        for name, deviation in deviations.items()
+    ]
+    summary = materialize(seconds.agg(F.array(*figures).alias("figures")).select(F.inline("figures")))
+    values = seconds.unpivot("trade_id", list(deviations), "column_name", "value")
+    quartiles = exact_quantiles(values, "value", QUARTILES, ["column_name"], sum(row.n for row in summary.collect()))
+    described = summary.join(F.broadcast(quartiles), "column_name", "left")
+    return described.select(*summary.columns[:-1], *QUARTILES, "max_value")
 
 
 def symbol_counts(trades: DataFrame) -> DataFrame:

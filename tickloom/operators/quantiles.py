@@ -19,15 +19,13 @@ SKETCH_ACCURACY = 5000
 
 
 def exact_quantiles(
-    rows: DataFrame, value: str, levels: Mapping[str, float], by: Sequence[str] = (), number: Column | None = None
+    rows: DataFrame, value: str, levels: Mapping[str, float], by: Sequence[str] = (), size: int | None = None
 ) -> DataFrame:
     """Exact, linearly interpolated quantiles of the non-null values, one column per entry of ``levels``.
 
     Spark's ``percentile`` keeps all distinct values of a group in one task's memory. This looks up the two
-    neighbours of each level in a distributed sort instead. For a column that is not numeric, ``number`` turns the
-    few values found into numbers.
+    neighbours of each level in a distributed sort instead. ``size`` is about the number of rows, if that is known.
     """
-    number = F.col(value) if number is None else number
 
     def position(level: float, n: Column) -> Column:
         return (n - 1) * level
@@ -37,10 +35,10 @@ def exact_quantiles(
 
     def interpolated(level: float) -> Column:
         exact = position(level, F.col("n"))
-        low, high = (F.max(F.when(F.col("place") == side(exact) + 1, number)) for side in (F.floor, F.ceil))
+        low, high = (F.max(F.when(F.col("place") == side(exact) + 1, F.col(value))) for side in (F.floor, F.ceil))
         return low + (high - low) * F.max(exact - F.floor(exact))
 
-    ordering = Ordering(rows.where(F.col(value).isNotNull()), [value], by, spread=[row_identity(rows)])
+    ordering = Ordering(rows.where(F.col(value).isNotNull()), [value], by, spread=[row_identity(rows)], size=size)
     return ordering.at_places(neighbours).groupBy(*by).agg(*(interpolated(p).alias(name) for name, p in levels.items()))
 
 

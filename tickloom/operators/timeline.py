@@ -2,16 +2,12 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.columns import quotient
 from tickloom.functions.times import MINUTE, seconds_between, step_index, step_start
 from tickloom.plans.ordered import Ordering, greatest, row_count, row_identity
 
-# How many consecutive trades one window of the rolling mean takes on.
-ROLLING_BLOCK = 10_000
-
 _TIME_ORDER = ("currenttimestamp", "trade_id")
 
 
@@ -39,23 +35,12 @@ def interarrival_gaps(trades: DataFrame, *keep: str) -> DataFrame:
 
 
 def with_rolling_mean(trades: DataFrame, length: int = 50) -> DataFrame:
-    """Add ``rolling_mean``, the mean volume of the last ``length`` trades; null until there are that many.
-
-    The numbered trades are cut into blocks, and the last few of each block are lent to the next.
-    """
+    """Add ``rolling_mean``, the mean volume of the last ``length`` trades; null until there are that many."""
     if length < 1:
         raise ValueError(f"a rolling mean needs at least one trade, got {length}")
-    size = max(ROLLING_BLOCK, length)
-    own_block = quotient(F.col("place"), size)
-    blocks = F.sequence(own_block, quotient(F.col("place") + (length - 1), size))
-    recent = Window.partitionBy("block").orderBy("place").rowsBetween(1 - length, 0)
-    return (
-        trades_by_time(trades)
-        .withColumn("block", F.explode(blocks))
-        .withColumn("rolling_mean", F.when(F.col("place") >= length, F.sum("trade_volume").over(recent) / length))
-        .where(F.col("block") == own_block)
-        .select(*trades.columns, "rolling_mean")
-    )
+    recent = _in_time_order(trades).trailing(length, _trades=F.count("*"), _volume=F.sum("trade_volume"))
+    mean = F.when(F.col("_trades") == length, F.col("_volume") / length)
+    return recent.select(*trades.columns, mean.alias("rolling_mean"))
 
 
 def resample_volume(trades: DataFrame, step: timedelta = MINUTE, start_name: str = "minute_start") -> DataFrame:

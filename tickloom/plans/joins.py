@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from math import inf
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,16 +26,25 @@ def _field_bytes(name: str, kind: str) -> Column:
     return _BYTES_PER_FIELD * (1 + F.zeroifnull(F.array_size(name)) if kind.startswith("array") else F.lit(1))
 
 
+def _file_bytes(rows: DataFrame) -> float:
+    """The size of the files behind rows that come from a single scan, or the plan's estimate if that is larger."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    sources = plan.collectLeaves()
+    if sources.size() != 1 or sources.head().nodeName() != "LogicalRelation":
+        return inf
+    return max(int(node.stats().sizeInBytes()) for node in (plan, sources.head()))
+
+
 def fits_broadcast(rows: DataFrame, most_bytes: int | None = None) -> bool:
     """Whether a table weighs at most ``most_bytes``, by default the session's broadcast threshold.
 
-    Its columns must be flat or arrays of numbers. It is measured only if the plan's own estimate leaves a doubt.
+    Its columns must be flat or arrays of numbers. It need not be measured if all its files are that small together.
     """
     threshold = _broadcast_limit(rows.sparkSession)
     limit = threshold if most_bytes is None else most_bytes
     if limit <= 0:
         return False
-    if int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= min(limit, threshold):
+    if _file_bytes(rows) <= min(limit, threshold):
         return True
     row_bytes = sum((_field_bytes(name, kind) for name, kind in rows.dtypes), F.lit(0).cast("long"))
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
@@ -52,9 +62,11 @@ def salted_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], spread:
         return marked.where(F.col("_found").isNull() == (how == "left_anti")).drop("_found")
     key = [*keys, F.xxhash64(spread)]
     slices = Slices.over(rows, key, rows.count())
-    reach = F.sequence(slices.of([*keys, F.lit(-(2**63))]), slices.of([*keys, F.lit(2**63 - 1)]))
-    left = rows.withColumn("_salt", slices.of(key)).repartitionById(slices.count, "_salt")
-    right = facts.withColumn("_salt", F.explode(reach)).repartitionById(slices.count, "_salt")
+    left = slices.assign(rows, "_salt", key).repartitionById(slices.count, "_salt")
+    reaching = slices.assign(facts, "_first", [*keys, F.lit(-(2**63))])
+    reaching = slices.assign(reaching, "_last", [*keys, F.lit(2**63 - 1)])
+    copies = reaching.withColumn("_salt", F.explode(F.sequence("_first", "_last"))).drop("_first", "_last")
+    right = copies.repartitionById(slices.count, "_salt")
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 

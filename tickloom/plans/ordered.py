@@ -7,20 +7,24 @@ so the table of remainders has at most two rows for each of at most ``MOST_SLICE
 in one task and to broadcast. The rows themselves are shuffled once.
 """
 
+from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import accumulate
 from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.columns import ColumnOrName, column, once
+from tickloom.functions.columns import ColumnOrName, column
+from tickloom.plans.scratch import materialize
 from tickloom.plans.slices import Slices
 
 _SLICE = "_slice"
 _GROUP = "_group"
+_SHORT_LIST = 10_000
 
 _THROUGH = (Window.unboundedPreceding, Window.currentRow)
 _BEFORE = (Window.unboundedPreceding, -1)
@@ -88,6 +92,7 @@ class Ordering:
         spread: Tells apart rows that tie in ``order``, so that a mass of ties can be split over tasks.
         merge_copies: Allows identical rows to be merged into one when there are too many to share a task.
         like: A cheaper table to sample in place of ``rows``, such as the same rows before de-duplication.
+        size: About how many rows there are, if that is known. It spares counting them.
     """
 
     def __init__(
@@ -99,9 +104,10 @@ class Ordering:
         spread: Sequence[ColumnOrName] = (),
         merge_copies: bool = False,
         like: DataFrame | None = None,
+        size: int | None = None,
     ):
         sampled = rows if like is None else like
-        size = sampled.count()
+        size = sampled.count() if size is None else size
         # The short key usually does, and then the tie-breaking columns need not be read to place a row.
         key, long_key = [*by, order[0]], [*by, *order, *spread]
         slices = Slices.over(sampled, key, size)
@@ -110,7 +116,7 @@ class Ordering:
         if slices.crowded and merge_copies:
             rows = rows.distinct()
         self._columns = rows.columns
-        self._rows = rows.withColumn(_SLICE, once(slices.of(key)))
+        self._rows = slices.assign(rows, _SLICE, key)
         self._order, self._by, self._slices = list(order), list(by), slices
 
     def running(self, **measures: Measure) -> DataFrame:
@@ -120,6 +126,25 @@ class Ordering:
         """
         return self._scan(self._rows, measures, self._remainders(measures))
 
+    def trailing(self, length: int, **aggregates: Column) -> DataFrame:
+        """The rows with each aggregate taken over the last ``length`` rows of their group, up to the current one.
+
+        The rows that end each slice are lent to the slices that look back on them. No other row is shuffled twice.
+        """
+        backwards = Window.partitionBy(_SLICE).orderBy(*(column(key).desc() for key in (*self._by, *self._order)))
+        ends = self._rows.withColumn("_back", F.row_number().over(backwards)).where(F.col("_back") < length)
+        ends, count = materialize(ends.drop("_back")), self._slices.count
+        sizes = dict(ends.groupBy(_SLICE).count().collect())
+        through = list(accumulate(sizes.get(number, 0) for number in range(count)))
+        # A slice with too few rows of its own passes on those that it was lent.
+        reach = [min(bisect_left(through, lent + length - 1), count - 1) for lent in through]
+        borrowers = F.sequence(F.col(_SLICE) + 1, F.from_json(F.lit(str(reach)), "array<int>")[F.col(_SLICE)])
+        loans = ends.where(F.col(_SLICE) < count - 1).withColumn(_SLICE, F.explode(borrowers))
+        rows = self._rows.unionByName(loans.withColumn("_lent", F.lit(True)), allowMissingColumns=True)
+        frame = Window.partitionBy(_SLICE, *self._by).orderBy(*self._order).rowsBetween(1 - length, 0)
+        windowed = {name: aggregate.over(frame) for name, aggregate in aggregates.items()}
+        return rows.repartitionById(count, _SLICE).withColumns(windowed).where("_lent IS NULL").drop(_SLICE, "_lent")
+
     def search(self, worth_sorting: Callable[..., Column], **measures: Measure) -> DataFrame:
         """Like :meth:`running`, for when only a few rows are sought. Most others are never shuffled or sorted.
 
@@ -198,13 +223,16 @@ def numbered(rows: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str] =
 
 
 def first_places(rows: DataFrame, order: Sequence[ColumnOrName], count: int) -> DataFrame:
-    """The first ``count`` rows in ascending ``order``, each after its ``place``. No task holds more than that."""
+    """The first ``count`` rows in ascending ``order``, each after its ``place``. Only a short list meets in a task."""
     if count < 0:
         raise ValueError(f"the number of places cannot be negative, got {count}")
+    if count > _SHORT_LIST:
+        placed = numbered(materialize(rows), order).where(F.col("place") <= count)
+        return placed.select(F.col("place").cast("int"), *rows.columns)
     entry = F.struct(F.struct(*order).alias("key"), F.struct(*rows.columns).alias("row"))
     return (
         rows.orderBy(*order)
-        .limit(min(count, 2**31 - 1))
+        .limit(count)
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
         .select(F.posexplode("entries.row").alias("index", "row"))
         .select((F.col("index") + 1).alias("place"), "row.*")

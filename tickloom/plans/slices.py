@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tickloom.functions.columns import ColumnOrName, bisect, column
+from tickloom.functions.columns import ColumnOrName, column, once
 
 ROWS_PER_SLICE = 2_000_000
 # Every task carries the bounds, so beyond this number the slices grow instead, and their sorts spill to disk.
@@ -29,6 +29,20 @@ def _key(columns: Sequence[ColumnOrName]) -> Column:
     return F.struct(*(column(value).alias(f"k{place}") for place, value in enumerate(columns)))
 
 
+def bisect(rows: DataFrame, name: str, bounds: Column, size: int, value: Column) -> DataFrame:
+    """Add as ``name`` how many of the ``size`` ascending values in the constant ``bounds`` are at most ``value``.
+
+    Each step of the search is a projection of its own. A loop would leave generated code, and a single expression
+    would grow with the number of bounds.
+    """
+    searching = rows.withColumns({"_sought": value, name: F.lit(0)})
+    for stride in (1 << bit for bit in reversed(range(max(size, 1).bit_length()))):
+        clears = F.get(bounds, F.col(name) + (stride - 1)) <= F.col("_sought")
+        passed = F.col(name) + F.when(clears, stride).otherwise(0)
+        searching = searching.withColumn(name, passed if stride > 1 else once(passed))
+    return searching.drop("_sought")
+
+
 @dataclass(frozen=True)
 class Slices:
     """``count`` consecutive ranges of a sort key, given by the constant array of the bounds between them.
@@ -56,9 +70,9 @@ class Slices:
         bounds = F.from_json(F.lit(json.dumps(cuts, default=str)), ArrayType(keys.schema))
         return cls(F.sort_array(bounds), count, any(left == right for left, right in pairwise(cuts)))
 
-    def of(self, key: Sequence[ColumnOrName]) -> Column:
-        """The number of the slice, from 0, that holds this value of the key."""
-        return bisect(self.bounds, self.count - 1, _key(key))
+    def assign(self, rows: DataFrame, name: str, key: Sequence[ColumnOrName]) -> DataFrame:
+        """Add as ``name`` the number of the slice, from 0, that holds each row's value of the key."""
+        return bisect(rows, name, self.bounds, self.count - 1, _key(key))
 
     def group_at_end(self, index: Column, names: Sequence[str]) -> Column:
         """The leading fields, under ``names``, of the bound between the slice ``index`` and the next."""
