@@ -7,11 +7,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_rows, at, data_folder, frame
+from tests.support import assert_rows, at, data_folder, frame
 from tickloom.functions.times import HOUR
 from tickloom.models import clusters, direction, forecast, normal_range, size_tiers
 from tickloom.queries import models
-from tickloom.queries.catalog import sql_definitions
 from tickloom.sources.schemas import TRADES, read_table, table_path
 
 
@@ -52,11 +51,18 @@ def test_a_tier_without_members_keeps_its_place(spark):
     assert_rows(size_tiers.trade_size_tiers(trades), fit_tiers_locally(np.full(3, 1e-250)))
 
 
-@pytest.mark.parametrize("largest_pack", [0, 100])
-def test_busy_symbols_get_the_same_normal_range_as_packed_ones(spark, awkward_folder, monkeypatch, largest_pack):
-    monkeypatch.setattr(normal_range, "LARGEST_PACK", largest_pack)
-    found = models.normal_volume_range(spark, awkward_folder)
-    assert_matches_sql(found, sql_definitions()["normal_volume_range"], awkward_folder)
+@pytest.mark.parametrize("size", [19, 250_003])
+@pytest.mark.parametrize(("mean", "reach"), [(250, 6), (0.7, 0.3)])
+def test_volumes_exactly_three_deviations_out_stay_at_any_size(spark, size, mean, reach):
+    volume = F.when(F.col("id") < size // 9, mean + reach * (F.col("id") % 2 * 2 - 1)).otherwise(mean)
+    trades = spark.range(size).select("id", F.lit("AAA").alias("symbol"), volume.cast("double").alias("trade_volume"))
+    assert_rows(normal_range.normal_volume_range(trades), [("AAA", 0, size, 0, mean - reach, mean, mean + reach)])
+
+
+def test_each_round_judges_by_what_the_last_one_left(spark):
+    volumes = [1.0] * 20 + [100.0, 10_000.0]
+    trades = frame(spark, TRADES, [(str(number), "AAA", volume, at("10:00")) for number, volume in enumerate(volumes)])
+    assert_rows(normal_range.normal_volume_range(trades), [("AAA", 2, 20, 2, 1.0, 1.0, 1.0)])
 
 
 @pytest.mark.parametrize(("name", "allowed_error"), [("sf0.001", 1.1), ("sf0.1", 0.97)])

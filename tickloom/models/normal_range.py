@@ -1,94 +1,51 @@
 """Each symbol's normal range of trade volume, found by removing outliers again and again.
 
-A symbol with few trades is packed into one array and goes through all passes in a single task. The others,
-of which there can only be few, are trimmed by one distributed aggregation per pass.
+What is left of a symbol is always an interval, so a round needs only that interval's figures, not a list of values.
+Each round aggregates twice over the trades of the symbols that are still changing, however many a symbol has.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.columns import array_sum, let
 from tickloom.plans.joins import lookup_join
 from tickloom.plans.ordered import row_identity
 from tickloom.plans.scratch import materialize
 
-# The most volumes that are ever packed into one array.
-LARGEST_PACK = 250_000
-
-
-def _trim(values: Column, deviations: float) -> Column:
-    """Those of two or more values that lie within ``deviations`` sample deviations of their mean."""
-    n = F.size(values)
-
-    def around(mean: Column) -> Column:
-        squares = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + (value - mean) * (value - mean))
-        reach = deviations * F.sqrt(squares / (n - 1))
-        return let(reach, lambda limit: F.filter(values, lambda value: F.abs(value - mean) <= limit))
-
-    return let(array_sum(values) / n, around)
-
-
-def _packed_ranges(trades: DataFrame, deviations: float, passes: int) -> DataFrame:
-    def state(kept: Column, trimmed: Column) -> Column:
-        return F.struct(kept.alias("kept"), trimmed.alias("trimmed"))
-
-    def one_pass(before: Column, number: Column) -> Column:
-        def outcome(kept: Column) -> Column:
-            return F.when(F.size(kept) < F.size(before["kept"]), state(kept, number)).otherwise(before)
-
-        going = (before["trimmed"] == number - 1) & (F.array_min(before["kept"]) < F.array_max(before["kept"]))
-        return F.when(going, let(_trim(before["kept"], deviations), outcome)).otherwise(before)
-
-    final = F.aggregate(F.sequence(F.lit(1), F.lit(passes)), state(F.col("volumes"), F.lit(0)), one_pass)
-    return (
-        trades.groupBy("symbol")
-        .agg(F.collect_list("trade_volume").alias("volumes"))
-        .select("symbol", F.size("volumes").alias("trades"), F.inline(F.array(final)))
-        .select(
-            "symbol",
-            "trades",
-            "trimmed",
-            F.size("kept").alias("count"),
-            F.array_min("kept").alias("least"),
-            (array_sum("kept") / F.size("kept")).alias("mean"),
-            F.array_max("kept").alias("most"),
-        )
-    )
-
-
-def _distributed_ranges(trades: DataFrame, deviations: float, passes: int) -> DataFrame:
-    volume = F.col("trade_volume")
-    summary = {"count": F.count, "least": F.min, "mean": F.avg, "most": F.max, "deviation": F.stddev_samp}
-    aggregates = [aggregate(volume).alias(name) for name, aggregate in summary.items()]
-    stays = volume.between(F.col("least"), F.col("most")) & (
-        (F.col("least") == F.col("most")) | (F.abs(volume - F.col("mean")) <= deviations * F.col("deviation"))
-    )
-    untrimmed = trades.groupBy("symbol").agg(F.count("*").alias("trades"), F.lit(0).alias("trimmed"), *aggregates)
-    ranges = materialize(untrimmed)
-    for number in range(1, passes + 1):
-        trimmed = F.when(F.count("*") < F.max("count"), number).otherwise(F.max("trimmed"))
-        kept = lookup_join(trades, ranges, ["symbol"], "identity").where(stays)
-        ranges = materialize(kept.groupBy("symbol", "trades").agg(trimmed.alias("trimmed"), *aggregates))
-        if ranges.where(F.col("trimmed") == number).isEmpty():
-            break
-    return ranges.drop("deviation")
+# A value on the limit stays. This much relative room keeps the order of a floating-point sum from deciding that.
+_ROUNDING = 1e-12
 
 
 def normal_volume_range(trades: DataFrame, deviations: float = 3.0, passes: int = 10) -> DataFrame:
     """Per symbol, drop the volumes over ``deviations`` from the mean of those left, up to ``passes`` times."""
     if deviations < 1 or passes < 1:
         raise ValueError(f"expected at least one deviation and one pass, got {deviations} and {passes}")
-    volumes = trades.select("symbol", "trade_volume", row_identity(trades).alias("identity"))
-    busy = materialize(trades.groupBy("symbol").count().where(F.col("count") > LARGEST_PACK).select("symbol"))
-    ranges = _packed_ranges(lookup_join(volumes, busy, ["symbol"], "identity", "left_anti"), deviations, passes)
-    if not busy.isEmpty():
-        busy_volumes = materialize(lookup_join(volumes, busy, ["symbol"], "identity", "left_semi"))
-        ranges = ranges.unionByName(_distributed_ranges(busy_volumes, deviations, passes))
-    return ranges.select(
+    volume = F.col("trade_volume")
+    volumes = trades.select("symbol", volume, row_identity(trades).alias("identity"))
+    summary = {"count": F.count, "least": F.min, "mean": F.avg, "most": F.max}
+    figures = [aggregate(volume).alias(name) for name, aggregate in summary.items()]
+    square = (volume - F.col("mean")) * (volume - F.col("mean"))
+    stays = square * (F.col("count") - 1) <= deviations**2 * (1 + _ROUNDING) * F.col("squares")
+
+    def within(ranges: DataFrame) -> DataFrame:
+        return lookup_join(volumes, ranges, ["symbol"], "identity").where(volume.between(F.col("least"), F.col("most")))
+
+    changing = materialize(trades.groupBy("symbol").agg(F.count("*").alias("trades"), *figures))
+    settled = []
+    for number in range(1, passes + 1):
+        spreads = materialize(within(changing).groupBy(*changing.columns).agg(F.sum(square).alias("squares")))
+        rounds = F.when(F.count("*") < F.max("count"), number).otherwise(number - 1).alias("rounds")
+        ranges = materialize(within(spreads).where(stays).groupBy("symbol", "trades").agg(rounds, *figures))
+        settled.append(ranges.where(F.col("rounds") < number))
+        changing = ranges.where(F.col("rounds") == number)
+        if changing.isEmpty():
+            break
+    return reduce(DataFrame.union, settled, changing).select(
         "symbol",
-        F.col("trimmed").alias("rounds"),
-        F.col("count").cast("bigint").alias("kept_trades"),
-        (F.col("trades") - F.col("count")).cast("bigint").alias("removed_trades"),
+        "rounds",
+        F.col("count").alias("kept_trades"),
+        (F.col("trades") - F.col("count")).alias("removed_trades"),
         F.col("least").alias("normal_min"),
         F.greatest("least", F.least("mean", "most")).alias("normal_mean"),
         F.col("most").alias("normal_max"),
