@@ -2,6 +2,7 @@
 
 import csv
 import json
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,7 +11,7 @@ import pytest
 from tests.support import assert_rows, at, frame, settings
 from tickloom.jobs import reports, responses
 from tickloom.jobs.csv_load import load_csv_folder
-from tickloom.jobs.exploration import GAP_ANALYSES, TRADE_ANALYSES, explore_csv_folder
+from tickloom.jobs.exploration import GAP_ANALYSES, TRADE_ANALYSES, explore_csv_folder, explore_csv_lines
 from tickloom.jobs.sql import run_sql
 from tickloom.operators.timeline import trades_by_time
 from tickloom.sources.csv_trades import HEADER, parse_csv_lines
@@ -166,6 +167,18 @@ def test_no_line_can_fail_the_load(spark):
     assert outcomes == ["field_count", "accepted", "field_count", "trade_volume", "currenttimestamp"]
 
 
+def test_a_million_digits_before_a_letter_are_rejected_at_once(spark):
+    lines, started = frame(spark, "csv_line string", [(f"a,b,{'1' * 1_000_000}x,",)]), time.monotonic()
+    assert parse_csv_lines(lines).first().outcome == "trade_volume"
+    assert time.monotonic() - started < 20
+
+
+def test_the_study_keeps_a_time_that_is_too_fine_for_the_load(spark, tmp_path):
+    lines = frame(spark, "csv_line string", [("a,AAA,1,2024-01-01 09:58:36.123456789",)])
+    assert parse_csv_lines(lines).first().outcome == "currenttimestamp"
+    assert_rows(explore_csv_lines(lines, str(tmp_path)).select("trades", "peak_minute"), [(1, at("09:58"))])
+
+
 def test_the_study_writes_every_table_and_they_agree_with_its_summary(spark, csv_folder, tmp_path):
     summary = explore_csv_folder(spark, str(csv_folder), str(tmp_path / "out"))
     assert_rows(summary, [(3, 2, 100.0, 15.0, 80.0, "AAA ", at("10:00"), 43199.875, 100 / 3)])

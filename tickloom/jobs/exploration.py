@@ -99,7 +99,7 @@ def explore_trades(trades: DataFrame, output: str) -> DataFrame:
 
 def explore_csv_lines(lines: DataFrame, output: str) -> DataFrame:
     """:func:`explore_trades` for the readable trades among CSV lines."""
-    return explore_trades(accepted_trades(parse_csv_lines(lines)), output)
+    return explore_trades(accepted_trades(parse_csv_lines(lines, exact_times=False)), output)
 
 
 def explore_csv_folder(spark: SparkSession, source: str, output: str) -> DataFrame:

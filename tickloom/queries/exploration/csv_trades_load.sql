@@ -1 +1 @@
-SELECT * FROM {{csv_trades}}
+SELECT * EXCLUDE (time_was_cut) FROM {{csv_trades}} WHERE NOT time_was_cut

@@ -15,8 +15,9 @@ _DIALECT = {"escape": '"', "columnNameOfCorruptRecord": "misshapen"}
 
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,]*+'
 _FOUR_FIELDS = rf"\A{_FIELD},{_FIELD},{_FIELD},{_FIELD}\z"
-_NUMBER = r"\A[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\z"
-_ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?\z"
+_NUMBER = r"\A[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?\z"
+_ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d++)?\z"
+_BELOW_MICROSECONDS = r"\.\d{7}"
 _US_TIME = r"\A(\d\d)/(\d\d)/(?!0000)(\d{4}) (\d\d:\d\d:\d\d)\z"
 
 
@@ -34,25 +35,26 @@ def _volume(text: Column) -> Column:
     return F.when(text.rlike(_NUMBER) & (F.abs(number) < float("inf")), number)
 
 
-def _time(text: Column) -> Column:
+def _time(text: Column, exact: bool) -> Column:
     reordered = F.regexp_replace(text, _US_TIME, "$3-$1-$2 $4")
     iso = F.when(text.rlike(_ISO_TIME), text).when(text.rlike(_US_TIME), reordered)
-    return iso.try_cast("timestamp_ntz")
+    time = iso.try_cast("timestamp_ntz")
+    return F.when(~text.rlike(_BELOW_MICROSECONDS), time) if exact else time
 
 
-def parse_csv_lines(lines: DataFrame) -> DataFrame:
+def parse_csv_lines(lines: DataFrame, exact_times: bool = True) -> DataFrame:
     """Add the four typed fields and an ``outcome`` to each line.
 
     The outcome is ``accepted``, ``skipped`` for a header or an empty line, or why the line is rejected:
     ``field_count``, ``trade_volume`` or ``currenttimestamp``. An empty field is null and no reason to reject.
+    A time with more than six fraction digits is rejected if ``exact_times`` is set, and otherwise cut to microseconds.
     """
     # A line of many thousand fields would make the parser fail the whole job, so fields are counted first.
     fields = F.when(F.col("csv_line").rlike(_FOUR_FIELDS), F.from_csv("csv_line", _TEXT_SCHEMA, _DIALECT))
     split = lines.withColumn("text", once(fields))
     text = {name: F.nullif(F.col("text")[name], F.lit("")) for name in FIELDS}
-    typed = split.withColumns(
-        {**text, "trade_volume": _volume(text["trade_volume"]), "currenttimestamp": _time(text["currenttimestamp"])}
-    )
+    time = _time(text["currenttimestamp"], exact_times)
+    typed = split.withColumns({**text, "trade_volume": _volume(text["trade_volume"]), "currenttimestamp": time})
     outcome = F.when(F.col("csv_line").isin("", HEADER), SKIPPED)
     outcome = outcome.when(F.col("text").isNull() | F.col("text.misshapen").isNotNull(), "field_count")
     for name in ("trade_volume", "currenttimestamp"):
