@@ -31,9 +31,23 @@ class Location:
         """The sorted names in this folder, without hidden ones; none if the folder does not exist."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._system.listStatus(self._path))
+        # Joined in the JVM, since a call for each entry would take seconds in a large folder.
+        jvm, entries = self.spark._jvm, self._system.listStatus(self._path)
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        names = (path.rpartition("/")[2] for path in listing.splitlines())
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def modified_ms(self) -> int:
+        """When this file was last changed, in epoch milliseconds."""
+        return self._system.getFileStatus(self._path).getModificationTime()
+
+    def move(self, file: "Location", modified_ms: int) -> None:
+        """Give this file a time of change and then the place ``file``, which must be free."""
+        self._system.setTimes(self._path, modified_ms, -1)
+        if file.exists() or not self._system.rename(self._path, file._path):
+            raise OSError(f"could not move {self.path} to {file.path}")
+
     def open(self) -> closing[JavaObject]:
         """A Java input stream on this file, for use in a ``with`` statement."""
         return closing(self._system.open(self._path))

@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterable, Mapping
 from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 from datetime import datetime, timedelta
+from math import inf
 from threading import Lock
 from typing import Any
 
@@ -72,6 +73,11 @@ class Version:
     notes: Notes = field(default_factory=dict)
 
 
+def source_folder() -> Column:
+    """For a row straight from :meth:`Table.scan`, the folder that it lies in."""
+    return F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 2)
+
+
 class Table:
     """A table at ``path``. Until the first write it reads as empty; after that its period is fixed."""
 
@@ -81,6 +87,7 @@ class Table:
         self.schema = StructType.fromDDL(layout.schema)
         self.root = Location(spark, path)
         self._versions = self.root / _VERSIONS
+        self._last_seen = Version(), -inf
         version = self.version()
         if not version.number and not all(name.startswith("write-") for name in self.root.names()):
             raise ValueError(f"{path} holds other files; load them into a table in a new folder")
@@ -94,9 +101,23 @@ class Table:
         return Location(spark, f"{path}/{_VERSIONS}").exists()
 
     def version(self) -> Version:
-        """The newest version."""
-        names = self._versions.names()
-        return Version(**json.loads((self._versions / names[-1]).read_text())) if names else Version()
+        """The newest version, found by probing onward from the last one seen.
+
+        After a pause so long that its successors may have been deleted, all versions are listed instead.
+        """
+        (seen, seen_at), now = self._last_seen, time.monotonic()
+        number = seen.number
+        if now - seen_at >= GRACE_SECONDS["_version"] / 2:
+            number = int(max(self._versions.names(), default="0").removesuffix(".json"))
+        while self._version_file(number + 1).exists():
+            number += 1
+        if number != seen.number:
+            seen = Version(**json.loads(self._version_file(number).read_text()))
+        self._last_seen = seen, now
+        return seen
+
+    def _version_file(self, number: int) -> Location:
+        return self._versions / f"{number:012d}.json"
 
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -179,8 +200,8 @@ class Table:
         """
         folders = self.folders()
         if folders:
-            stored = self.scan(folders).select(key, F.substring_index("_metadata.file_path", "/", -3).alias("file"))
-            hit = stored.join(rows.select(key).distinct(), key, "left_semi").select(F.substring_index("file", "/", 2))
+            stored = self.scan(folders).select(key, source_folder().alias("folder"))
+            hit = stored.join(rows.select(key).distinct(), key, "left_semi").select("folder")
             folders = [folder for (folder,) in hit.distinct().collect()]
         self.commit(combine(self.scan(folders).unionByName(rows, allowMissingColumns=True)), folders)
 
@@ -228,7 +249,7 @@ class Table:
         draft = self._own(Draft(self.spark, self._versions.path, "_version"))
         with draft.create() as stream:
             stream.write(json.dumps(asdict(version)).encode())
-        draft.publish(self._versions / f"{version.number:012d}.json")
+        draft.publish(self._version_file(version.number))
         self._discard_unused(in_use={draft.name, *(folder.partition("/")[0] for folder in version.folders)})
 
     def _own(self, draft: Draft) -> Draft:
