@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, at, frame
 from tickloom.functions.times import HOUR, MICROSECOND, SECOND, moment
-from tickloom.operators.matching import PATIENCE, WINDOW, match_quotes
+from tickloom.operators.matching import PATIENCE, WINDOW, match_quotes, with_news
 from tickloom.operators.thinning import newest_spaced_points
 from tickloom.operators.trailing_leaders import trailing_leaders
 from tickloom.sources.schemas import TRADES
@@ -47,6 +47,30 @@ def test_a_minute_of_a_hundred_thousand_quotes_is_thinned(spark):
     assert_rows(points.select("buyprice"), [(float(seq),) for seq in range(0, 100_000, 834)])
 
 
+def test_several_dense_hours_of_one_symbol_equal_a_sequential_scan(spark):
+    count, step = 150_000, 73_001
+    time = moment(START) + F.lit(MICROSECOND) * (F.col("id") * step + F.col("id") * F.col("id") % 70_000)
+    quotes = spark.range(count).select("id", F.lit("AAA"), time, F.col("id") * 1.0, F.lit(0.0))
+    accepted, earliest = [], 0
+    for seq in range(count):
+        if (micros := seq * step + seq * seq % 70_000) >= earliest:
+            accepted.append((float(seq),))
+            earliest = micros + 500_000
+    points = newest_spaced_points(quotes.toDF("seq", "symbol", "quote_time", "buyprice", "sellprice"), ["seq"], count)
+    assert_rows(points.select("buyprice"), accepted)
+
+
+def test_new_quotes_concern_only_the_trades_just_after_them(spark):
+    cases = {"before": -0.1, "with": 0, "last": 10, "after": 10.1}
+    trades = [(name, "AAA", START + SECOND * after, START + SECOND * after) for name, after in cases.items()]
+    trades += [("other symbol", "BBB", START, START), ("out of patience", "AAA", START, START - 11 * SECOND)]
+    marked = with_news(
+        frame(spark, "trade_id string, symbol string, trade_time timestamp_ntz, received_at timestamp_ntz", trades),
+        frame(spark, "symbol string, quote_time timestamp_ntz, received_at timestamp_ntz", [("AAA", START, START)]),
+    )
+    assert_rows(marked.where("has_news").select("trade_id"), [("with",), ("last",)])
+
+
 @pytest.mark.parametrize("delays", [[0], range(-2, 25), range(-25, 40)], ids=["prompt", "some delayed", "any delay"])
 def test_matching_equals_trying_every_pair(spark, delays):
     random = Random(3)
@@ -78,13 +102,15 @@ def test_matching_equals_trying_every_pair(spark, delays):
     assert_rows(found, expected)
 
 
-def test_trailing_leaders_equal_ranking_every_symbol_at_every_clock(spark):
+@pytest.mark.parametrize(("symbols", "deepest"), [(40, 50), (300, 100)])
+def test_trailing_leaders_equal_ranking_every_symbol_at_every_clock(spark, symbols, deepest):
     random = Random(4)
     trades = [
-        (f"t{n}", f"S{random.randrange(40)}", float(random.randrange(-3, 9)), START + STEP * random.randrange(900))
+        (f"t{n}", f"S{random.randrange(symbols)}", float(random.randrange(-3, 9)), START + STEP * random.randrange(900))
         for n in range(4000)
     ]
-    calls = [(n, START + STEP * random.randrange(-9, 1300), random.choice([1, 2, 3, 8, 9, 50])) for n in range(300)]
+    depths = [1, 2, 3, 8, 9, deepest]
+    calls = [(n, START + STEP * random.randrange(-9, 1300), random.choice(depths)) for n in range(300)]
     expected = []
     for request_id, clock, top_n in calls:
         volumes = Counter()

@@ -9,13 +9,12 @@ both conditions checked. Those of a window are a range of consecutive numbers, w
 1, 2, 4, ... quotes cover. Within a block, a running count in order of arrival answers the second condition.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import quotient
-from tickloom.functions.times import SECOND
+from tickloom.functions.times import MINUTE, SECOND, step_index
+from tickloom.plans.joins import lookup_join
 from tickloom.plans.ordered import Ordering, count_where, greatest
 from tickloom.plans.scratch import materialize
 
@@ -32,10 +31,16 @@ _QUOTED, _TRADED, _EXPIRED = range(3)
 def _timeline(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     """Each trade, and each quote twice: when it is made and when it expires.
 
-    A quote is ``prompt`` if it would be in time even for the quickest trade, made at the same instant.
+    A quote is ``prompt`` if it would be in time even for the quickest of its symbol's trades that look back on its
+    minute, were that made at the same instant. A quote that no trade looks back on is left out.
     """
-    least_trade_delay = trades.agg(F.min(F.col("received_at") - F.col("trade_time"))).first()[0] or timedelta(0)
-    prompt = F.col("received_at") <= F.col("quote_time") + F.lit(PATIENCE + least_trade_delay)
+    time = F.col("trade_time")
+    minutes = F.explode(F.sequence(step_index(time - F.lit(WINDOW), MINUTE), step_index(time, MINUTE)))
+    looking = trades.withColumn("minute", minutes).groupBy("symbol", "minute")
+    delays = materialize(looking.agg(F.min(F.col("received_at") - time).alias("least_delay")))
+    placed = quotes.withColumn("minute", step_index("quote_time", MINUTE))
+    quotes = lookup_join(placed, delays, ["symbol", "minute"], "seq")
+    prompt = F.col("received_at") <= F.col("quote_time") + F.lit(PATIENCE) + F.col("least_delay")
     life = F.create_map(F.lit(_QUOTED), F.col("quote_time"), F.lit(_EXPIRED), F.col("quote_time") + F.lit(WINDOW))
     quote = F.struct("quote_time", "seq", "received_at", "bid_price", "ask_price")
     events = quotes.select("*", F.explode(life).alias("event", "time")).select(
@@ -105,6 +110,20 @@ def _delayed_matches(trades: DataFrame, delayed: DataFrame) -> DataFrame:
     return answered.where(F.col("trade_id").isNotNull()).select(*TRADE_COLUMNS, "found", "best")
 
 
+def with_news(trades: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Add ``has_news``, which is false for the trades whose matches these new quotes cannot change."""
+    cell = step_index("quote_time", WINDOW)
+    reaching = quotes.withColumn("cell", F.explode(F.array(cell, cell + 1))).groupBy("symbol", "cell")
+    extents = reaching.agg(
+        F.min("quote_time").alias("first"), F.max("quote_time").alias("last"), F.min("received_at").alias("soonest")
+    )
+    placed = trades.withColumn("cell", step_index("trade_time", WINDOW))
+    joined = lookup_join(placed, materialize(extents), ["symbol", "cell"], "trade_id", "left")
+    in_reach = F.col("trade_time").between(F.col("first"), F.col("last") + F.lit(WINDOW))
+    in_time = F.col("soonest") <= F.col("received_at") + F.lit(PATIENCE)
+    return joined.select(*trades.columns, F.coalesce(in_reach & in_time, F.lit(False)).alias("has_news"))
+
+
 def match_quotes(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     """Give each trade its ``quote_count`` and the newest matching quote. Neither trades nor quotes may repeat."""
     swept = materialize(_sweep(_timeline(trades, quotes)))

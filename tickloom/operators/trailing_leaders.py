@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import sum_or_zero
-from tickloom.functions.times import EPOCH, HOUR, MICROSECOND, MINUTE, Span, step_index
+from tickloom.functions.times import EPOCH, HOUR, MICROSECOND, MINUTE, Span, moment, step_index
 from tickloom.plans.joins import lookup_join, salted_join
+from tickloom.plans.ordered import Ordering, count_where, numbered, total
 from tickloom.plans.scratch import materialize
 from tickloom.plans.sliding import into_windows
 
@@ -21,6 +22,8 @@ CELL = 5 * MINUTE
 _CELLS_PER_HOUR = HOUR // CELL
 # Widens each bracket by this share of the volumes in it, to cover rounding in their sums.
 _SLACK = 1e-9
+# Down to this depth, each task thins a cell's ranking before the shuffle. A cell that is asked for more is sliced.
+_SHALLOW = 64
 
 
 def _brackets(trades: DataFrame) -> DataFrame:
@@ -45,52 +48,60 @@ def _brackets(trades: DataFrame) -> DataFrame:
 
 def _candidates(clocks: DataFrame, brackets: DataFrame, deepest: int) -> DataFrame:
     """Per cell and depth asked for in it, the symbols that may rank that high."""
+    asked = clocks.select("cell", "depth").distinct()
     rank = F.row_number().over(Window.partitionBy("cell").orderBy(F.desc("least")))
     ranked = brackets.select("cell", rank.alias("depth"), F.col("least").alias("floor"))
-    floors = ranked.where(F.col("depth") <= deepest)
-    # Depths are powers of two, so this has at most 32 rows per cell of the calendar.
-    asked = clocks.select("cell", "depth").distinct().join(floors, ["cell", "depth"], "left")
+    floors = ranked.where(F.col("depth") <= min(deepest, _SHALLOW))
+    if deepest > _SHALLOW:
+        deep_cells = materialize(asked.where(F.col("depth") > _SHALLOW).select("cell"))
+        deep = lookup_join(brackets.where("least IS NOT NULL"), deep_cells, ["cell"], "symbol", "left_semi")
+        placed = numbered(deep, [-F.col("least"), "symbol"], ["cell"]).where(F.col("place") > _SHALLOW)
+        floors = floors.union(placed.select("cell", "place", "least"))
     return (
-        brackets.join(F.broadcast(asked), "cell")
+        lookup_join(brackets, materialize(asked.join(floors, ["cell", "depth"], "left")), ["cell"], "symbol")
         .where(F.col("floor").isNull() | (F.col("most") >= F.col("floor")))
         .select("cell", "depth", "symbol", "core")
     )
 
 
-def _edge_volumes(trades: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Per candidate and instant: the volume that ``enters`` the trailing hour then, and that ``leaves`` just after."""
+def _edges(entering: Column, leaving: Column) -> Column:
+    """Two rows, for the two edges of a trailing hour. Each has a ``time``, and a ``distance`` to sum in the order of.
 
-    def event(time: Column, enters: Column, leaves: Column) -> Column:
-        return F.struct(time.alias("time"), enters.alias("enters"), leaves.alias("leaves"))
-
-    traded_at, volume, nothing = F.col("currenttimestamp"), F.col("trade_volume"), F.lit(None)
-    events = trades.select(
-        "trade_id",
-        "symbol",
-        F.inline(F.array(event(traded_at, volume, nothing), event(traded_at + F.lit(HOUR), nothing, volume))),
-    ).withColumn("cell", step_index("time", CELL))
-    return (
-        lookup_join(events, candidates.select("symbol", "cell"), ["symbol", "cell"], "trade_id", "left_semi")
-        .groupBy("symbol", "cell", "time")
-        .agg(F.sum("enters").alias("enters"), F.sum("leaves").alias("leaves"))
+    Trades that have entered by a clock's time lie before it in its cell, and those yet to leave lie after it.
+    """
+    origin = moment(EPOCH)
+    return F.inline(
+        F.array(
+            F.struct(F.lit("entered").alias("edge"), entering.alias("time"), (entering - origin).alias("distance")),
+            F.struct(F.lit("staying").alias("edge"), leaving.alias("time"), (origin - leaving).alias("distance")),
+        )
     )
 
 
 def _exact_volumes(clocks: DataFrame, candidates: DataFrame, trades: DataFrame) -> DataFrame:
     """Each candidate's volume at each clock of its cell, unless it has no trade in that clock's hour.
 
-    Volumes are only ever added, never subtracted again, so a small one survives a large neighbour. A window
-    holds distinct instants of one cell, which the resolution of the clock bounds.
+    Volumes are only ever added, never subtracted again, so a small one survives a large neighbour.
     """
+    traded_at = F.col("currenttimestamp")
+    events = trades.select("trade_id", "symbol", "trade_volume", _edges(traded_at, traded_at + F.lit(HOUR)))
+    events = events.withColumn("cell", step_index("time", CELL))
+    events = lookup_join(events, candidates.select("symbol", "cell"), ["symbol", "cell"], "trade_id", "left_semi")
+    instants = events.groupBy("symbol", "cell", "edge", "distance").agg(F.sum("trade_volume").alias("volume"))
     probes = clocks.join(candidates, ["cell", "depth"])
-    timeline = probes.unionByName(_edge_volumes(trades, candidates), allowMissingColumns=True)
-    in_cell = Window.partitionBy("symbol", "cell")
-    parts = ["staying", "core", "entered"]
+    probes = probes.select("symbol", "cell", "depth", "core", _edges(F.col("time"), F.col("time")))
+    timeline = probes.unionByName(instants, allowMissingColumns=True)
+    timeline = materialize(timeline.withColumn("distance", F.col("distance").cast("decimal(18,6)")))
+    # An instant's null depth sorts it before a clock at the same time.
+    summed = Ordering(timeline, ["distance", "depth"], by=["symbol", "cell", "edge"]).running(
+        passed=total("volume"), instants=count_where(F.isnotnull("volume"))
+    )
+    traded = (F.max("instants") > 0) | F.max("core").isNotNull()
     return (
-        timeline.withColumn("entered", F.sum("enters").over(in_cell.orderBy("time")))
-        .withColumn("staying", F.sum("leaves").over(in_cell.orderBy(F.desc("time"))))
-        .where(F.col("depth").isNotNull() & F.coalesce(*parts).isNotNull())
-        .select("time", "depth", "symbol", sum(map(F.zeroifnull, parts), F.lit(0.0)).alias("total_volume"))
+        summed.where(F.isnotnull("depth"))
+        .groupBy("time", "depth", "symbol")
+        .agg(F.when(traded, F.sum("passed") + F.zeroifnull(F.max("core"))).alias("total_volume"))
+        .where(F.isnotnull("total_volume"))
     )
 
 
@@ -103,7 +114,7 @@ def trailing_leaders(calls: DataFrame, trades: DataFrame) -> DataFrame:
     trades = trades.where(seen.holds("currenttimestamp"))
 
     clocks = calls.select("time", "depth", step_index("time", CELL).alias("cell"))
-    candidates = materialize(_candidates(clocks, _brackets(trades), deepest or 1))
+    candidates = materialize(_candidates(clocks, materialize(_brackets(trades)), deepest or 1))
     place = F.row_number().over(Window.partitionBy("time", "depth").orderBy(F.desc("total_volume"), "symbol"))
     ranked = _exact_volumes(clocks.distinct(), candidates, trades).withColumn("place", place)
     return (

@@ -3,23 +3,27 @@
 from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.times import MINUTE, in_any
-from tickloom.operators.matching import QUOTE_COLUMNS, TRADE_COLUMNS, WINDOW, match_quotes
+from tickloom.jobs.maintenance import compact
+from tickloom.operators.matching import QUOTE_COLUMNS, TRADE_COLUMNS, WINDOW, match_quotes, with_news
 from tickloom.operators.ticks import tradable_quotes
 from tickloom.plans.scratch import cached
 from tickloom.sources.feeds import folder_stream
 from tickloom.sources.schemas import SCHEMAS
-from tickloom.sources.store import Layout, Table
+from tickloom.sources.store import Layout, Table, source_folder
 from tickloom.streaming.batches import CONTINUOUSLY, Batch, Interval, start_batches
 from tickloom.streaming.deliveries import marked_deliveries, new_trades
 
 # Short folders keep a live batch cheap. A long backlog is better caught up with longer ones.
 LIVE_PERIOD = 5 * MINUTE
 
+# Each batch adds a folder. A period that has gathered more is merged.
+_FOLDERS_PER_PERIOD = 32
+
 MATCH_TABLE = Layout(
     "trade_id string, symbol string, trade_time timestamp_ntz, received_at timestamp_ntz, "
     "quote_count bigint, quote_time timestamp_ntz, bid_price double, ask_price double",
@@ -33,6 +37,17 @@ _QUOTES = Layout(
 )
 
 
+def _revisions(matches: Table, quoted: DataFrame) -> tuple[list[str], DataFrame]:
+    """The folders with a trade that new quotes may concern, and all their rows, marked by ``has_news``."""
+    reach = matches.periods(quoted, "quote_time", F.col("quote_time") + F.lit(WINDOW)) if matches.folders() else []
+    near = matches.folders(reach)
+    if not near:
+        return [], matches.scan([]).withColumn("has_news", F.lit(False))
+    marked = with_news(matches.scan(near).withColumn("folder", source_folder()), quoted)
+    folders = [row.folder for row in marked.where("has_news").select("folder").distinct().collect()]
+    return folders, marked.where(F.col("folder").isin(folders)).drop("folder")
+
+
 def start_quote_matching(
     spark: SparkSession,
     source: str,
@@ -47,7 +62,7 @@ def start_quote_matching(
 
     A trade is written at once, with the quotes known by then, and is revised if a quote for it comes later. So
     nothing waits for a watermark, and nothing is lost to one. Quotes are kept with the progress. A batch matches
-    anew only the folders that its trades and quotes touch; ``period`` is how much time such a folder covers.
+    only its own trades and the stored ones just after its quotes; ``period`` is how much time a folder covers.
     """
     matches = Table(spark, target, replace(MATCH_TABLE, period=period)).create()
     quotes = Table(spark, f"{progress}/quotes", replace(_QUOTES, period=period))
@@ -58,14 +73,14 @@ def start_quote_matching(
             return
         quoted = batch.rows.where(is_quote).select(*QUOTE_COLUMNS)
         quotes.append_missing(quoted.distinct(), quoted.select("seq"))
-        touched = matches.periods(batch.rows, "trade_time", "quote_time", F.col("quote_time") + F.lit(WINDOW))
-        folders = matches.folders(touched)
-        reach = [span.reaching_back(WINDOW) for span in touched]
-        candidates = quotes.scan(quotes.folders(reach)).where(in_any(reach, "quote_time"))
-        marked = batch.rows.where(~is_quote).select("seq", "seen", *TRADE_COLUMNS)
-        with cached(new_trades(marked).select(*TRADE_COLUMNS)) as arrivals:
-            trades = matches.scan(folders).select(*TRADE_COLUMNS).union(arrivals)
-            matches.commit(match_quotes(trades, candidates), folders, batch.receipt)
+        folders, stored = _revisions(matches, quoted)
+        arrivals = new_trades(batch.rows.where(~is_quote).select("seq", "seen", *TRADE_COLUMNS))
+        with cached(arrivals.select(*TRADE_COLUMNS).union(stored.where("has_news").select(*TRADE_COLUMNS))) as trades:
+            reach = [span.reaching_back(WINDOW) for span in matches.periods(trades, "trade_time")]
+            matched = match_quotes(trades, quotes.scan(quotes.folders(reach)).where(in_any(reach, "quote_time")))
+            matches.commit(matched.unionByName(stored.where("NOT has_news").drop("has_news")), folders, batch.receipt)
+        for table in (matches, quotes):
+            compact(table, tolerated=_FOLDERS_PER_PERIOD)
 
     trade_stream = marked_deliveries(spark, source, "symbol", "trade_time", "received_at")
     quote_stream = tradable_quotes(folder_stream(spark, quote_source, SCHEMAS["quote_ticks"])).select(*QUOTE_COLUMNS)
