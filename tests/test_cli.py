@@ -55,6 +55,7 @@ def test_separate_commands_give_what_the_whole_system_does(spark, tmp_path, caps
         "activity-reports --rollups {rollups} --output {out} {clock}",
         "hourly-report --rollups {rollups} --output {out} {clock}",
         "top-volumes --log {log} --output {out} {clock} --top-n 1",
+        "local-activity --log {log} --output {out} --as-of 2024-10-27T04:30 --zone Asia/Kolkata",
         "trade-counts --log {log} --output {out} --symbols XBTUSDT ETHUSDT",
         "current-prices --prices {prices} --output {out} --symbols XBTUSDT",
         "import-trades --source {log} --log {out}",

@@ -4,6 +4,7 @@ import json
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, at, frame, physical_plan
@@ -72,6 +73,28 @@ def test_a_damaged_field_harms_no_other_field_or_element(spark):
     )
 
 
+@pytest.mark.parametrize("damage", [{"size": "unknown"}, {"foreignNotional": "unknown"}, {"price": {"a": [1]}}])
+def test_a_repeated_key_beside_a_damaged_field_loses_no_element(spark, damage):
+    payload = json.dumps(insert(TRADE, TRADE | {"trdMatchID": "b"} | damage)).replace("{", '{"x":1,"x":2,')
+    rows, unloggable = messages(spark, payload), "foreignNotional" in damage
+    assert_rows(feed.flatten_trades(rows).select("trade_id"), [("a",), ("b",)])
+    assert_rows(feed.normalize_trades(rows).select("trade_id"), [("a",)] if unloggable else [("a",), ("b",)])
+    assert_rows(screen_messages(rows).select(F.inline("rejects")), [(1, "foreignNotional")] * unloggable)
+
+
+def test_a_damaged_message_keeps_its_null_action_and_a_quoted_object_is_no_element(spark):
+    rows = messages(spark, {"action": None, "data": [json.dumps(TRADE), TRADE]}, {"data": 5, "marker": "mine"})
+    assert_rows(feed.quote_messages(rows).select("seq"), [(0,)])
+    assert_rows(feed.flatten_trades(rows).select("pos", "trade_id"), [(0, None), (1, "a")])
+    assert screen_messages(rows).select(F.inline("rejects")).isEmpty()
+
+
+def test_a_volume_beyond_a_double_is_quarantined(spark):
+    rows = messages(spark, json.dumps(insert(TRADE)).replace("42.5", "1e999"))
+    assert_rows(screen_messages(rows).select(F.inline("rejects")), [(0, "foreignNotional")])
+    assert feed.normalize_trades(rows).isEmpty()
+
+
 def test_a_reject_names_the_first_field_that_is_lacking(spark):
     elements = [None, TRADE, {"trdMatchID": "b"}, TRADE | {"foreignNotional": "1"}, TRADE | {"timestamp": "2024-01-01"}]
     rows = messages(spark, insert(*elements), insert(None) | {"action": "partial"})
@@ -89,7 +112,7 @@ def test_the_ask_sells_and_the_bid_buys(spark):
 
 def test_filters_do_not_make_a_payload_be_parsed_again(spark):
     plan = physical_plan(feed.normalize_trades(messages(spark, insert(TRADE))))
-    assert plan.count("from_json(StructField(frame") == 1
+    assert plan.count("StructField(action,VariantType") == 1
 
 
 def test_an_address_is_a_topic_or_a_folder():
@@ -100,12 +123,16 @@ def test_an_address_is_a_topic_or_a_folder():
         feeds.kafka_topic("kafka://a.example:9092")
 
 
-def test_a_relayed_record_keeps_its_seq_and_others_are_numbered_by_offset(spark):
-    key, value = feeds.to_kafka_records(frame(spark, MESSAGES, [(77, at("09:00"), "é")])).first()
+def test_a_relayed_record_keeps_its_seq_and_others_are_numbered_by_offset_whatever_their_key(spark):
+    key, value, headers = feeds.to_kafka_records(frame(spark, MESSAGES, [(77, at("09:00"), "é")])).first()
     stamp = datetime(2024, 1, 1, 10, tzinfo=UTC)
+    relayed = (key.encode(), value.encode(), 0, 5, stamp, headers)
     records = spark.createDataFrame(
-        [(key.encode(), value.encode(), 0, 5, stamp), (None, None, 1, 0, stamp), (b"XBTUSDT", b"x", 0, 1, stamp)],
-        "key binary, value binary, partition int, offset bigint, timestamp timestamp",
+        [relayed, (b"7", None, 1, 0, stamp, None), (b"7", b"x", 0, 1, stamp, [("seq", b"7")])],
+        "key binary, value binary, partition int, offset bigint, timestamp timestamp, "
+        "headers array<struct<key string, value binary>>",
     )
     expected = [(77, at("10:00"), "é"), (1, at("10:00"), None), (4096, at("10:00"), "x")]
     assert_rows(feeds.from_kafka_records(records), expected)
+    with pytest.raises(SparkRuntimeException, match="partitions"):
+        feeds.from_kafka_records(records, partitions=1).collect()

@@ -21,16 +21,18 @@ from tickloom.functions.times import HOUR, SECOND, Span
 from tickloom.jobs.system import MarketSystem
 from tickloom.queries.catalog import sql_definitions
 from tickloom.queries.defaults import CLOCK
+from tickloom.sources.files import Location
 from tickloom.sources.schemas import MESSAGES, SCHEMAS, TRADES, read_table, table_path
 from tickloom.sources.store import PRICE_TABLE, ROLLUP_TABLE, TRADE_LOG, Layout, Table
 from tickloom.streaming.alerts import ALERT_TABLE, start_whale_alerts
 from tickloom.streaming.batches import CATCH_UP
 from tickloom.streaming.buffers import PANEL_TABLE, PriceBuffers, start_live_panel, start_price_buffers
+from tickloom.streaming.capture import start_quote_capture, start_trade_capture
 from tickloom.streaming.deliveries import DELIVERY_LOG, start_unique_trades
 from tickloom.streaming.leaderboard import LEADERBOARD, start_leaderboard
 from tickloom.streaming.matches import MATCH_TABLE, start_quote_matching
 from tickloom.streaming.prices import AUDIT_TABLE, start_price_updates, start_quote_audit
-from tickloom.streaming.relay import start_quote_capture, start_quote_relay, start_trade_capture, start_trade_relay
+from tickloom.streaming.relay import start_quote_relay, start_trade_relay
 from tickloom.streaming.rollups import start_hourly_rollups
 from tickloom.streaming.trade_log import QUARANTINE, start_trade_ingest
 
@@ -155,7 +157,7 @@ SCENARIOS = {
     "live_spread_stream": partial(plain, start_live_panel, "quote_ticks", PANEL_TABLE),
     "feeds_to_dashboard": whole_system,
     "trades_ingest_stream": ingest,
-    "trades_ingest_stream-indexed": partial(ingest, index_ids=True),
+    "trades_ingest_stream-unindexed": partial(ingest, index_ids=False),
     "trade_feed_rejects": quarantine,
     "latest_quote_stream": prices_in_reverse,
     "whale_alert_stream": alerts,
@@ -252,26 +254,69 @@ def test_replaying_the_trade_feed_from_scratch_changes_nothing(rig, index_ids):
     assert Table(rig.spark, f"{rig.target}_quarantine", QUARANTINE).read().count() == 1
 
 
-def test_with_indexed_ids_only_the_first_batch_reads_the_log(rig):
+def test_only_the_first_batch_reads_the_log(rig):
     logged = [(trade_id, "AAA", 1.0, at("2023-06-01 00:00")) for trade_id in ("a", "b")]
     log = rig.stored(TRADE_LOG).create(frame(rig.spark, TRADES, logged))
     rig.deliver(message(1, trade("a", 2.0), trade("c", 3.0)))
-    rig.run(start_trade_ingest, index_ids=True)
+    rig.run(start_trade_ingest)
     for file in Path(rig.target).glob("*/period=2023-06-01/*.parquet"):
         file.write_text("deliberately unreadable, to show that it is not opened again")
     rig.deliver(message(2, trade("b", 4.0), trade("c", 5.0), trade("d", 6.0), trade("d", 7.0)))
-    rig.run(start_trade_ingest, index_ids=True)
+    rig.run(start_trade_ingest)
     assert_rows(log.read(Span(at("00:00"))).select("trade_id", "trade_volume"), [("c", 3.0), ("d", 6.0)])
 
 
-def test_a_capture_feeds_the_tick_streams(rig):
-    payload = json.dumps({"table": "trade", "action": "insert", "data": [trade("a", 1.0), trade("a", 2.0)]})
-    rig.deliver(arrow_table(MESSAGES, [(0, at("10:00"), payload)]))
+def test_the_ingest_parses_each_payload_once(rig):
+    rig.deliver(message(1, trade("a")))
+    query = start_trade_ingest(rig.spark, rig.source, rig.target, rig.progress, CATCH_UP)
+    query.awaitTermination()
+    assert query._jsq.explainInternal(False).count("StructField(action,VariantType") == 1
+
+
+def on_trade_channel(seq: int, *elements: dict) -> pa.Table:
+    payload = json.dumps({"table": "trade", "action": "insert", "data": elements})
+    return arrow_table(MESSAGES, [(seq, at("10:00"), payload)])
+
+
+def test_a_capture_that_was_interrupted_feeds_the_tick_streams_file_by_file_in_order(rig, monkeypatch):
+    move = Location.move
+
+    def move_only_one(*arguments):
+        move(*arguments)
+        raise OSError("power cut")
+
+    rig.deliver(pa.concat_tables(on_trade_channel(seq, trade("a", float(seq))) for seq in (40, 10, 30, 20)))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(Location, "move", move_only_one)
+        rig.run(start_trade_capture)
     rig.run(start_trade_capture)
+    files = sorted(Path(rig.target).glob("ticks-*"), key=lambda file: file.stat().st_mtime_ns)
+    assert [seq for file in files for seq in pq.read_table(file)["seq"].to_pylist()] == [0, 1, 2, 3] and len(files) > 1
+
     downstream = Rig(rig.spark, rig.folder / "downstream")
     downstream.source = rig.target
     downstream.run(start_unique_trades)
-    assert_rows(downstream.stored(DELIVERY_LOG).read(), [("a", 0, "AAA", 1.0, at("12:00"))])
+    assert_rows(downstream.stored(DELIVERY_LOG).read(), [("a", 0, "AAA", 10.0, at("12:00"))])
+
+
+def test_a_capture_takes_any_number_of_elements_under_any_seq(rig):
+    rig.deliver(on_trade_channel(1_730_000_000_000_000, *({"size": pos} for pos in range(65_537))))
+    rig.run(start_trade_capture)
+    assert rig.spark.read.parquet(rig.target).where("seq = trade_size").count() == 65_537
+
+
+def test_the_dashboard_ranks_quotes_by_their_uncut_time(rig):
+    quotes = Rig(rig.spark, rig.folder / "quotes")
+    later, earlier = (quote(bid) | {"timestamp": f"2024-01-01T10:00:00.000{bid:.0f}Z"} for bid in (900.0, 100.0))
+    quotes.deliver(message(1, later, earlier))
+    figures = MarketSystem(rig.spark, rig.target).catch_up(rig.source, quotes.source, at("14:00"))
+    assert_rows(figures.select("buyprice"), [(900.0,)])
+
+
+def test_a_time_beyond_the_calendar_closes_the_earlier_hours(rig):
+    rig.deliver(trade_ticks((1, "a", "10:30", 1.0), (2, "b", "9999-12-31 23:59:59", 2.0)))
+    rig.run(start_hourly_rollups)
+    assert_rows(rig.stored(ROLLUP_TABLE).read(), [("AAA", at("12:00"), 1, 1.0)])
 
 
 def test_a_table_that_adds_up_batches_refuses_a_second_stream(rig):

@@ -1,15 +1,13 @@
 """The jobs that change stored tables can be split, repeated and interrupted."""
 
-from contextlib import closing
 from itertools import count
 
 import pytest
 
 from tests.support import assert_rows, at, frame
-from tickloom.jobs.maintenance import compact, expire_trades, offload_trade_log
-from tickloom.jobs.rollup import backfill_rollups, refresh_rollups, roll_up_in_database, run_hourly_rollup
-from tickloom.operators.rollups import daily_control_totals, hourly_rollup
-from tickloom.sources.database import Database
+from tickloom.jobs.maintenance import compact, compact_trade_log, expire_trades
+from tickloom.jobs.rollup import backfill_rollups, refresh_rollups, run_hourly_rollup
+from tickloom.operators.rollups import hourly_rollup
 from tickloom.sources.schemas import ROLLUPS, TRADES
 from tickloom.sources.store import ROLLUP_TABLE, TRADE_LOG, Table
 
@@ -96,26 +94,15 @@ def test_compaction_leaves_one_folder_per_day_and_the_same_rows(spark, log):
     assert_rows(log.read(), [*TRADE_ROWS, extra])
 
 
-def test_a_database_is_copied_exactly_however_the_read_is_divided(spark, tmp_path):
-    # The machine's clocks skip the first of these times and pass the second twice.
-    odd = [("", "É ", -0.1, at("2024-09-29 03:00:00.000001")), ("~8000", "", 1e300, at("2024-04-07 03:00"))]
-    trades = frame(spark, TRADES, [*TRADE_ROWS, *odd, ("8000", "aaa", 0.0, at("10:00"))])
-    address = "jdbc:derby:memory:offload_test;create=true"
-    Database(address).append(trades.where("trade_id <> ''"), "trades", "VARCHAR(64)")
-    # Derby moves a skipped time when it comes in a batch, as Spark sends rows, but stores a single one as it is.
-    with closing(spark._jvm.java.sql.DriverManager.getConnection(address)) as connection:
-        insert = connection.prepareStatement("INSERT INTO trades VALUES ('', 'É ', -0.1, ?)")
-        insert.setString(1, str(odd[0][3]))
-        insert.execute()
-    for connections in (1, 16):
-        totals = offload_trade_log(spark, Database(address, connections=connections), "trades", str(tmp_path))
-        assert_rows(Table(spark, str(tmp_path), TRADE_LOG).read(), trades, tolerance=0)
-        assert_rows(totals, daily_control_totals(trades))
-
-
-def test_an_hour_is_rolled_up_from_one_database_table_into_another(spark):
-    database = Database("jdbc:derby:memory:rollup_test;create=true", connections=2)
-    database.append(frame(spark, TRADES, TRADE_ROWS), "historical_trades", "VARCHAR(64)")
-    roll_up_in_database(spark, database, at("11:30"))
-    stored = spark.read.jdbc(database.url, "symbol_stats_last_hour")
-    assert_rows(stored.withColumn("hour_start", stored.hour_start.cast("timestamp_ntz")), ARCHIVED[:1])
+def test_a_trade_appended_during_a_compaction_stays(spark, log, monkeypatch):
+    extra, meanwhile, publish = ("f", "AAA", 32.0, at("12:00")), ("g", "AAA", 64.0, at("13:00")), Table._publish
+    log.commit(frame(spark, TRADES, [extra]))
+
+    def append_first(*arguments):
+        monkeypatch.setattr(Table, "_publish", publish)
+        log.commit(frame(spark, TRADES, [meanwhile]))
+        publish(*arguments)
+
+    monkeypatch.setattr(Table, "_publish", append_first)
+    assert_rows(compact_trade_log(spark, log.root.path).select(log.read().columns), [*TRADE_ROWS, extra, meanwhile])
+    assert len(log.unlisted()) == 2

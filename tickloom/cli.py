@@ -11,15 +11,27 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.times import HOUR, MINUTE, Span, last_full, stored_now, trailing
-from tickloom.jobs import csv_load, exploration, maintenance, reports, responses, rollup, sql
+from tickloom.functions.times import HOUR, LOCAL_ZONE, MINUTE, Span, last_full, stored_now, trailing
+from tickloom.jobs import csv_load, database_rollups, exploration, maintenance, reports, responses, rollup, sql
 from tickloom.jobs.system import MarketSystem
+from tickloom.operators import activity
 from tickloom.queries.catalog import all_queries
 from tickloom.session import build_session
-from tickloom.sources.database import Database
+from tickloom.sources.database import TRADE_TABLE, Database
 from tickloom.sources.exports import write_parquet
 from tickloom.sources.store import PRICE_TABLE, TRADE_LOG, Table, read_stored
-from tickloom.streaming import alerts, buffers, deliveries, leaderboard, matches, prices, relay, rollups, trade_log
+from tickloom.streaming import (
+    alerts,
+    buffers,
+    capture,
+    deliveries,
+    leaderboard,
+    matches,
+    prices,
+    relay,
+    rollups,
+    trade_log,
+)
 from tickloom.streaming.batches import CATCH_UP
 
 Command = Callable[..., DataFrame | StreamingQuery | None]
@@ -34,11 +46,11 @@ def seconds(text: str) -> timedelta:
 
 # How to read the options that are not plain text.
 _OPTIONS = {
-    **dict.fromkeys(("clock", "first_hour", "last_hour", "cutoff", "as_of"), {"type": datetime.fromisoformat}),
+    **dict.fromkeys(("clock", "first_hour", "last_hour", "cutoff", "as_of", "until"), {"type": datetime.fromisoformat}),
     **dict.fromkeys(("hours", "minutes", "top_n", "connections"), {"type": int}),
     "every": {"type": seconds, "metavar": "SECONDS", "help": "time between batches"},
     "period": {"type": seconds, "metavar": "SECONDS", "help": "time that one folder of a new table covers"},
-    "index_ids": {"action": "store_true", "help": "keep trade ids in stream state rather than reread the log"},
+    "index_ids": {"action": argparse.BooleanOptionalAction, "help": "keep ids in stream state, or reread the log"},
     "catch_up": {"action": "store_true", "help": "process what the source holds, then stop"},
     "symbols": {"nargs": "+"},
 }
@@ -46,8 +58,8 @@ _OPTIONS = {
 PLAIN_STREAMS = {
     "relay-trades": relay.start_trade_relay,
     "relay-quotes": relay.start_quote_relay,
-    "capture-trades": relay.start_trade_capture,
-    "capture-quotes": relay.start_quote_capture,
+    "capture-trades": capture.start_trade_capture,
+    "capture-quotes": capture.start_quote_capture,
     "update-prices": prices.start_price_updates,
     "audit-quotes": prices.start_quote_audit,
     "unique-trades": deliveries.start_unique_trades,
@@ -82,12 +94,19 @@ COMMANDS.update({name: _stream_command(start) for name, start in PLAIN_STREAMS.i
 
 
 @command
-def ingest_trades(spark, source, target, progress, quarantine=None, index_ids=False, every=None, catch_up=False):
+def ingest_trades(spark, source, target, progress, quarantine=None, index_ids=True, every=None, catch_up=False):
     """Stream a trade feed into the trade log, validated and each trade once."""
     options = {"quarantine": quarantine, "index_ids": index_ids, **_pace(every, catch_up)}
     return trade_log.start_trade_ingest(spark, source, target, progress, **options)
 
 
+@command
+def ingest_database(spark, source, url, progress, table=TRADE_TABLE, properties_file=None, every=None, catch_up=False):
+    """Stream a trade feed into a database's trade table, validated and each trade once."""
+    database = _database(url, properties_file)
+    return trade_log.start_database_ingest(spark, source, database, table, progress, **_pace(every, catch_up))
+
+
 @command
 def whale_alerts(spark, source, target, progress, log, every=None, catch_up=False):
     """Alert on incoming trades that are far larger than their symbol's trades in the log."""
@@ -109,7 +128,7 @@ def clear_buffer(spark, target, symbol, as_of):
 
 
 @command
-def run_system(spark, trade_feed, quote_feed, root, index_ids=False, catch_up=False, clock=None):
+def run_system(spark, trade_feed, quote_feed, root, index_ids=True, catch_up=False, clock=None):
     """Run both streams and the hourly rollup, with all tables under one folder."""
     system = MarketSystem(spark, root, index_ids)
     return system.catch_up(trade_feed, quote_feed, clock) if catch_up else system.run(trade_feed, quote_feed)
@@ -172,7 +191,13 @@ def offload(spark, url, table, log, properties_file=None, connections=8):
 @command
 def roll_up_database(spark, url, properties_file=None, connections=8, clock=None):
     """Roll up the last full hour of a database's historical_trades into its symbol_stats_last_hour."""
-    rollup.roll_up_in_database(spark, _database(url, properties_file, connections), clock)
+    database_rollups.roll_up_in_database(spark, _database(url, properties_file, connections), clock)
+
+
+@command
+def serve_database(spark, url, output, properties_file=None, clock=None, hours=12):
+    """Write the hourly series and both six-hour totals from a database's rollups, as three JSON files."""
+    return database_rollups.serve_from_database(spark, _database(url, properties_file), output, clock, hours)
 
 
 @command
@@ -201,10 +226,18 @@ def trade_counts(spark, log, output, symbols, clock=None, minutes=5):
 
 
 @command
-def top_volumes(spark, log, output, clock=None, top_n=3):
+def top_volumes(spark, log, output, clock=None, top_n=3, until=None):
     """Write the symbols with most volume in the trailing hour as a JSON file."""
-    trades = read_stored(spark, log, TRADE_LOG, trailing(HOUR, clock))
-    return responses.deliver_top_volumes(trades, output, clock, top_n)
+    trades = read_stored(spark, log, TRADE_LOG, trailing(HOUR, clock, until))
+    return responses.deliver_top_volumes(trades, output, clock, top_n, until)
+
+
+@command
+def local_activity(spark, log, as_of, zone=LOCAL_ZONE, until=None, output=None):
+    """Show six-hour totals and the trailing hour's ranking, with all times local to a zone."""
+    six_hours, _ = activity.local_windows(as_of, zone, until)
+    result = activity.local_activity(read_stored(spark, log, TRADE_LOG, Span(six_hours.start)), {as_of: until}, zone)
+    return write_parquet(result, output) if output else result
 
 
 @command
@@ -255,7 +288,7 @@ def query(spark, name, data_dir, output=None):
     return write_parquet(result, output) if output else result
 
 
-def _database(url: str, properties_file: str | None, connections: int) -> Database:
+def _database(url: str, properties_file: str | None, connections: int = 8) -> Database:
     return Database(url, json.loads(Path(properties_file).read_text()) if properties_file else {}, connections)
 
 

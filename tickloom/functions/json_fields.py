@@ -16,33 +16,42 @@ def envelope(payload: ColumnOrName, element: str) -> Column:
     ``element`` declares the fields to decode in ``data``. ``action`` is a variant, which tells an absent key from
     a JSON null.
 
-    One typed parse serves every undamaged message. One on which it stumbles is read again untyped, which
-    separates broken syntax from a value of the wrong type, and its elements are then typed one by one.
+    One typed parse serves every undamaged message. One on which it stumbles is read again as text, which accepts
+    any value and so fails only for broken syntax, and its elements are then typed one by one. Of a repeated key, the
+    last value counts.
     """
     # Spark's parsers stop after the first value and ignore what follows. Framing the payload in an array before
     # an end marker makes them read on. The marker is a hash of the payload, which the payload cannot imitate.
-    marker = F.xxhash64(payload)
-    framed = F.concat(F.lit('{"frame":['), column(payload), F.lit(',{"marker":'), marker.cast("string"), F.lit("}]}"))
-    fields = f"table string, action variant, data array<struct<{element}>>, marker bigint"
-
-    def from_untyped(document: Column) -> Column:
-        def get(path: str, kind: str) -> Column:
-            return F.try_variant_get(document, f"$.frame{path}", kind)
-
-        items = get("[0].data", "array<variant>")
-        message = F.struct(
-            get("[0].table", "string").alias("table"),
-            get("[0].action", "variant").alias("action"),
-            F.transform(items, lambda item: F.from_json(F.to_json(item), element, _STRICT)).alias("data"),
+    marker = F.xxhash64(payload).cast("string")
+    framed = F.concat(F.lit('{"frame":['), column(payload), F.lit(',{"marker":'), marker, F.lit("}]}"))
+
+    def parse(fields: str) -> Column:
+        schema = f"frame array<struct<table string, {fields}, marker string>>, damaged string"
+        return F.from_json(framed, schema, _STRICT)
+
+    def from_untyped(parsed: Column) -> Column:
+        message, end = F.get(parsed["frame"], 0), F.get(parsed["frame"], 1)
+        null_action = F.when(F.array_contains(F.json_object_keys(payload), "action"), F.parse_json(F.lit("null")))
+        items = F.from_json(payload, "data array<string>", _STRICT)["data"]
+        # As text, a string that quotes an object looks like one. A variant tells them apart, unless keys repeat.
+        objects = F.try_variant_get(F.try_parse_json(payload), "$.data", "array<map<string, variant>>")
+
+        def typed(item: Column, as_object: Column) -> Column:
+            return F.when(as_object.isNotNull(), F.from_json(item, element, _STRICT))
+
+        reread = F.struct(
+            message["table"].alias("table"),
+            F.coalesce(message["action"].cast("variant"), null_action).alias("action"),
+            F.zip_with(items, F.coalesce(objects, F.array_repeat(F.create_map(), F.size(items))), typed).alias("data"),
         )
-        return F.when(get("[0]", "map<string, variant>").isNotNull() & (get("[1].marker", "bigint") == marker), message)
+        return F.when(parsed["damaged"].isNull() & message.isNotNull() & (end["marker"] == marker), reread)
 
     def from_typed(parsed: Column) -> Column:
         message, end = F.get(parsed["frame"], 0), F.get(parsed["frame"], 1)
-        reread = let(F.try_parse_json(framed), from_untyped)
+        reread = let(parse("action string"), from_untyped)
         return F.when(parsed["damaged"].isNotNull(), reread).when(end["marker"] == marker, message.dropFields("marker"))
 
-    return let(F.from_json(framed, f"frame array<struct<{fields}>>, damaged string", _STRICT), from_typed)
+    return let(parse(f"action variant, data array<struct<{element}>>"), from_typed)
 
 
 def iso_time(text: ColumnOrName) -> Column:

@@ -9,6 +9,7 @@ daylight-saving gap. The expressions here use intervals only, so no result depen
 from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
 from typing import NamedTuple
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -95,9 +96,14 @@ def last_full(count: int, step: timedelta, clock: datetime) -> Span:
     return Span(end - step * min(count, (end - datetime.min) // step), end)
 
 
-def trailing(length: timedelta, clock: datetime) -> Span:
-    """Everything from ``length`` before ``clock`` onwards, including rows stamped after the clock."""
-    return Span(clock - length, None)
+def trailing(length: timedelta, clock: datetime, until: datetime | None = None) -> Span:
+    """From ``length`` before ``clock`` up to and including ``until``. Without it, rows after the clock count too."""
+    return Span(clock - length, until and until + MICROSECOND)
+
+
+def stored_clock(local: datetime, zone: str) -> datetime:
+    """The stored time at which the clocks of ``zone`` show ``local``. Its ``fold`` settles a repeated hour."""
+    return local - ZoneInfo(zone).utcoffset(local) + STORED_OFFSET
 
 
 def step_index(time: ColumnOrName, step: timedelta) -> Column:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tickloom.functions.times import ALL_TIME, HOUR, Span, floor_clock, last_full
 from tickloom.jobs.maintenance import first_intact_hour
 from tickloom.operators.rollups import hourly_rollup, latest_runs
-from tickloom.sources.database import Database
 from tickloom.sources.schemas import SCHEMAS
 from tickloom.sources.store import ROLLUP_TABLE, TRADE_LOG, Table, read_stored
 
@@ -76,17 +75,3 @@ def refresh_rollups(log: Table, rollups: Table, clock: datetime) -> None:
     old, new = rollups.scan(stored).withColumn("id", F.lit(0)), hourly_rollup(trades).withColumn("id", F.lit(1))
     covered = [folder for folder, day in logged.items() if day.end and day.end <= hours.end]
     rollups.commit(latest_runs(old.unionByName(new)), stored, {_COVERED: covered})
-
-
-def roll_up_in_database(
-    spark: SparkSession,
-    database: Database,
-    clock: datetime,
-    log: str = "historical_trades",
-    history: str = "symbol_stats_last_hour",
-) -> None:
-    """Roll up the last full hour of a database's trade table, and append it to a history of runs there.
-
-    The database gives the rows their ids. Readers take the highest id of an hour, so a repeated run is harmless.
-    """
-    database.append(hourly_rollup(database.read_trades(spark, log, last_full(1, HOUR, clock))), history)

@@ -9,7 +9,7 @@ from threading import Event
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.times import DAY, HOUR, Span, floor_clock, stored_now, trailing
+from tickloom.functions.times import HOUR, floor_clock, stored_now, trailing
 from tickloom.jobs.maintenance import compact
 from tickloom.jobs.rollup import refresh_rollups
 from tickloom.operators.feed import QUOTE_BATCH_INTERVAL
@@ -19,8 +19,8 @@ from tickloom.streaming.batches import CATCH_UP, Interval
 from tickloom.streaming.prices import start_price_updates
 from tickloom.streaming.trade_log import start_trade_ingest
 
-# Late trades may add this many folders to a past day of the log before it is worth rewriting.
-FOLDERS_PER_PAST_DAY = 100
+# Every batch adds a folder to the log. A day that has gathered more than this is rewritten at the next full hour.
+FOLDERS_PER_DAY = 100
 
 
 class MarketSystem:
@@ -29,7 +29,7 @@ class MarketSystem:
     ``index_ids`` is passed on to the trade ingest, and has to be the same at every start.
     """
 
-    def __init__(self, spark: SparkSession, root: str, index_ids: bool = False):
+    def __init__(self, spark: SparkSession, root: str, index_ids: bool = True):
         self.spark, self.root, self.index_ids = spark, root, index_ids
         self.trades = Table(spark, f"{root}/historical_trades", TRADE_LOG).create()
         self.rollups = Table(spark, f"{root}/symbol_stats_last_hour", ROLLUP_TABLE).create()
@@ -40,7 +40,7 @@ class MarketSystem:
         """Run both feeds into their tables for the length of a ``with`` block, resuming where they last stopped."""
         feeds = {
             "trades": (partial(start_trade_ingest, index_ids=self.index_ids), trade_feed, self.trades),
-            "quotes": (start_price_updates, quote_feed, self.prices),
+            "quotes": (partial(start_price_updates, whole_millis=False), quote_feed, self.prices),
         }
         with ExitStack() as cleanup:
             queries = []
@@ -77,6 +77,6 @@ class MarketSystem:
                 for error in filter(None, (query.exception() for query in queries)):
                     raise error
                 if (hour := floor_clock(now(), HOUR)) != rolled_up:
-                    compact(self.trades, Span(None, floor_clock(hour, DAY)), FOLDERS_PER_PAST_DAY)
+                    compact(self.trades, tolerated=FOLDERS_PER_DAY)
                     refresh_rollups(self.trades, self.rollups, hour)
                     rolled_up = hour

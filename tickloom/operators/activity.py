@@ -1,13 +1,26 @@
 """Questions about recent activity, answered from the raw trade log."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import HOUR, MINUTE, last_full, moment, trailing
-from tickloom.plans.ordered import first_places
+from tickloom.functions.columns import sum_or_zero
+from tickloom.functions.times import (
+    HOUR,
+    MINUTE,
+    Span,
+    floor_clock,
+    last_full,
+    local_time,
+    moment,
+    stored_clock,
+    to_utc,
+    trailing,
+)
+from tickloom.plans.ordered import first_places, numbered
+from tickloom.plans.scratch import materialize
 
 # The symbols to offer when nothing has traded lately.
 FALLBACK_SYMBOLS = ("XBTUSD", "ETHUSD", "ADAUSD", "SOLUSD", "DOGEUSD", "XRPUSD", "LINKUSD")
@@ -22,15 +35,45 @@ def trades_last_minutes(trades: DataFrame, symbols: Sequence[str], clock: dateti
     return found.union(asked).groupBy("symbol").agg(F.sum("trades").alias("number_of_trades"))
 
 
-def trailing_hour_volumes(trades: DataFrame, clock: datetime) -> DataFrame:
-    """Each symbol's volume from an hour before ``clock`` on, including trades stamped after the clock."""
-    recent = trades.where(trailing(HOUR, clock).holds("currenttimestamp"))
+def trailing_hour_volumes(trades: DataFrame, clock: datetime, until: datetime | None = None) -> DataFrame:
+    """Each symbol's volume from an hour before ``clock`` on: up to and including ``until``, or else without end."""
+    recent = trades.where(trailing(HOUR, clock, until).holds("currenttimestamp"))
     return recent.groupBy("symbol").agg(F.sum("trade_volume").alias("total_volume"))
 
 
-def top_volumes(trades: DataFrame, clock: datetime, top_n: int = 3) -> DataFrame:
+def top_volumes(trades: DataFrame, clock: datetime, top_n: int = 3, until: datetime | None = None) -> DataFrame:
     """The ``top_n`` symbols by volume in the trailing hour."""
-    return first_places(trailing_hour_volumes(trades, clock), [-F.col("total_volume"), "symbol"], top_n)
+    return first_places(trailing_hour_volumes(trades, clock, until), [-F.col("total_volume"), "symbol"], top_n)
+
+
+def local_windows(clock: datetime, zone: str, until: datetime | None) -> tuple[Span, Span]:
+    """In stored time, the six full hours and the trailing hour of a local ``clock``. Both measure elapsed time."""
+    hour = stored_clock(floor_clock(clock, HOUR).replace(fold=clock.fold), zone)
+    return Span(hour - 6 * HOUR, hour), trailing(HOUR, stored_clock(clock, zone), until and stored_clock(until, zone))
+
+
+def local_activity(trades: DataFrame, clocks: Mapping[datetime, datetime | None], zone: str) -> DataFrame:
+    """Six-hour totals, and the trailing hour's ranking with its log scale, as of each of some clocks, in one pass.
+
+    ``clocks`` gives each clock the upper bound of its ranked hour, if any. All times, given and returned, are local to
+    ``zone``. A symbol without trades in the ranked hour has no ``volume_1h``, ``place`` or ``log_volume``.
+    """
+    windows = {clock: local_windows(clock, zone, until) for clock, until in clocks.items()}
+    views = (
+        F.struct(moment(clock), *(span.holds("currenttimestamp") for span in spans)) for clock, spans in windows.items()
+    )
+    recent = trades.where(Span(min(long.start for long, _ in windows.values())).holds("currenttimestamp"))
+    seen = recent.select("*", F.inline(F.array(*views)).alias("as_of", "in_six_hours", "in_hour"))
+    totals = seen.where("in_six_hours OR in_hour").groupBy("as_of", "symbol")
+    totals = totals.agg(
+        local_time(to_utc(F.max("currenttimestamp")), zone).alias("last_trade"),
+        F.count_if("in_six_hours").alias("transactions_6h"),
+        sum_or_zero("trade_volume", F.col("in_six_hours")).alias("volume_6h"),
+        F.sum(F.when(F.col("in_hour"), F.col("trade_volume"))).alias("volume_1h"),
+    )
+    ranked = numbered(materialize(totals), [F.isnull("volume_1h"), -F.col("volume_1h"), "symbol"], ["as_of"])
+    place = F.when(F.isnotnull("volume_1h"), F.col("place"))
+    return ranked.withColumns({"place": place, "log_volume": F.log1p("volume_1h")})
 
 
 def active_symbols(

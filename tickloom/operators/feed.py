@@ -20,9 +20,6 @@ SUBSCRIBED_SYMBOLS = ("XBTUSDT", "ETHUSDT", "SOLUSDT", "XRPUSDT", "LINKUSDT")
 
 QUOTE_BATCH_INTERVAL = 10 * SECOND
 
-# The sequence numbers that a capture sets aside for each message. A full snapshot has 1,000 elements.
-TICKS_PER_MESSAGE = 65_536
-
 
 class Field(NamedTuple):
     """One field of an element: its key in the feed, its column here, and its type."""
@@ -36,8 +33,10 @@ class Field(NamedTuple):
         return f"{self.key} {'string' if self.kind == 'timestamp_ntz' else self.kind}"
 
     def read(self, element: Column) -> Column:
-        """The typed value; null if it is absent or unreadable."""
+        """The typed value; null if it is absent or unreadable, or a number too large for a double."""
         value = element[self.key]
+        if self.kind == "double":
+            return F.when(F.abs(value) < float("inf"), value)
         return iso_time(value) if self.kind == "timestamp_ntz" else value
 
 
@@ -119,18 +118,16 @@ def flatten_quotes(messages: DataFrame) -> DataFrame:
 
 
 def _as_ticks(messages: DataFrame, fields: Sequence[Field], wanted: Column) -> DataFrame:
-    rows = elements(parse_messages(messages, fields).where(wanted), fields, "received_at")
-    numbered = F.when(F.col("pos") < TICKS_PER_MESSAGE, F.col("seq") * TICKS_PER_MESSAGE + F.col("pos"))
-    return rows.withColumn("seq", numbered.otherwise(F.raise_error("too many elements to number"))).drop("pos")
+    return elements(parse_messages(messages, fields).where(wanted), fields, "received_at")
 
 
 def capture_trades(messages: DataFrame) -> DataFrame:
-    """The new trades on the trade channel as ticks: all fields, and a ``seq`` of their own in order of arrival."""
+    """The new trades on the trade channel, with all their fields."""
     return _as_ticks(messages, TRADE_FIELDS, announces_trades() & (F.col("message.table") == "trade"))
 
 
 def capture_quotes(messages: DataFrame) -> DataFrame:
-    """The quotes on the quote channel as ticks: all fields, and a ``seq`` of their own in order of arrival."""
+    """The quotes on the quote channel, with all their fields."""
     return _as_ticks(messages, QUOTE_FIELDS, announces_quotes() & (F.col("message.table") == "quote"))
 
 
@@ -163,22 +160,23 @@ def normalize_trades(messages: DataFrame) -> DataFrame:
     return loggable_trades(parse_messages(messages, LOGGED_FIELDS))
 
 
-def as_prices(quotes: DataFrame, *keep: str) -> DataFrame:
+def as_prices(quotes: DataFrame, *keep: str, whole_millis: bool = True) -> DataFrame:
     """Typed quotes in the form of the price table: the ask sells, the bid buys, and time is stored time."""
+    time = to_stored_time("quote_time")
     return quotes.select(
         *keep,
         "symbol",
         F.col("ask_price").alias("sellprice"),
         F.col("bid_price").alias("buyprice"),
-        cut_to_millis(to_stored_time("quote_time")).alias("currenttimestamp"),
+        (cut_to_millis(time) if whole_millis else time).alias("currenttimestamp"),
     )
 
 
-def normalize_quotes(messages: DataFrame) -> DataFrame:
+def normalize_quotes(messages: DataFrame, whole_millis: bool = True) -> DataFrame:
     """The reported quotes that have a symbol and a time, in the form of the price table."""
     fields = [field for field in QUOTE_FIELDS if not field.name.endswith("_size")]
     quotes = elements(parse_messages(messages, fields).where(announces_quotes()), fields)
-    return as_prices(quotes.dropna(subset=["symbol", "quote_time"]), "seq", "pos")
+    return as_prices(quotes.dropna(subset=["symbol", "quote_time"]), "seq", "pos", whole_millis=whole_millis)
 
 
 def rejects() -> Column:

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from datetime import timedelta
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from tickloom.functions.times import DAY, HOUR, MINUTE, exact_seconds, floor_time, seconds_between, step_index
 from tickloom.operators.quantiles import SKETCH_ACCURACY
 from tickloom.operators.ticks import complete_deliveries, first_deliveries, having, without_copies
+from tickloom.plans.joins import lookup_join
+from tickloom.plans.scratch import materialize
 
 # The delay, in milliseconds, under which each feed is meant to deliver.
 LATENCY_TARGETS = {"trade": 100, "quote": 50}
@@ -111,3 +114,32 @@ def distinct_trade_estimates(trade_ticks: DataFrame) -> DataFrame:
         )
         .drop("period")
     )
+
+
+def replayed_deliveries(deliveries: DataFrame, log: DataFrame) -> DataFrame:
+    """The deliveries that the log's key turns away, and whether each disagrees with the version that is kept.
+
+    That version is the log's row, or else the first delivery. Only the ids that are in question are joined back.
+    """
+    deliveries = materialize(deliveries)
+    arrival, content = ["seq", "pos"], ["symbol", "trade_volume", "currenttimestamp"]
+    logged = lookup_join(log, deliveries.select("trade_id"), ["trade_id"], "currenttimestamp", "left_semi")
+    versions = deliveries.unionByName(logged, allowMissingColumns=True).groupBy("trade_id")
+    # A logged row's null arrival sorts it first.
+    first = F.min(F.struct(*(F.col(name).alias(f"kept_{name}") for name in arrival + content)))
+    contested = versions.agg(first.alias("first"), F.count("*").alias("versions")).where("versions > 1")
+    kept = materialize(contested.select("trade_id", "first.*"))
+    paired = lookup_join(deliveries, kept, ["trade_id"], F.struct(arrival))
+
+    def differs(names: list[str]) -> Column:
+        return reduce(or_, (F.col(name) != F.col(f"kept_{name}") for name in names))
+
+    return paired.where(F.isnull("kept_seq") | differs(arrival)).select(
+        "seq",
+        "pos",
+        "trade_id",
+        "kept_seq",
+        F.col("kept_trade_volume").alias("kept_volume"),
+        F.col("trade_volume").alias("replay_volume"),
+        differs(content).alias("is_conflict"),
+    )

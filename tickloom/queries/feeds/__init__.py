@@ -9,7 +9,7 @@ from tickloom.plans.passes import at_full_width
 from tickloom.plans.scratch import new_folder
 from tickloom.sources.schemas import read_table
 from tickloom.sources.store import Table
-from tickloom.streaming.trade_log import QUARANTINE, screen_messages, quarantine_rejects
+from tickloom.streaming.trade_log import QUARANTINE, quarantine_rejects, screen_messages
 
 
 def _messages(spark: SparkSession, data_dir: str, channel: str) -> DataFrame:
@@ -72,3 +72,9 @@ def approx_feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate distinct trades and symbols per hour, per day and overall."""
     return health.distinct_trade_estimates(read_table(spark, data_dir, "trade_ticks"))
+
+
+def trade_replay_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the repeated deliveries that the log's key turns away, and flag those that disagree with the one kept."""
+    deliveries = feed.normalize_trades(_messages(spark, data_dir, "trade"))
+    return health.replayed_deliveries(deliveries, read_table(spark, data_dir, "historical_trades"))

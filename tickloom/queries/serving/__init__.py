@@ -1,7 +1,10 @@
 """The questions that the query service answers, one call at a time and for a whole log of calls."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.functions.times import LOCAL_ZONE
 from tickloom.jobs import responses
 from tickloom.jobs.sql import run_sql
 from tickloom.operators import activity, requests
@@ -11,6 +14,9 @@ from tickloom.plans.scratch import new_folder
 from tickloom.queries.defaults import CLOCK
 from tickloom.sources.schemas import read_table
 
+# Before, across and after the end of daylight saving time.
+LOCAL_CLOCKS = (datetime(2024, 10, 26, 14, 30, 45), datetime(2024, 10, 27, 4, 30, 45), CLOCK)
+
 SYMBOL_OVERVIEW = """
 WITH logged AS (
     SELECT symbol, count(*) AS logged_trades, max(currenttimestamp) AS last_trade_time
@@ -63,6 +69,12 @@ def top_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.deliver_top_volumes(trades, _response_file(spark, "top_symbols"), CLOCK)
 
 
+def local_clock_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show six-hour totals and the log-scaled volume ranking as they stood at three past local times."""
+    trades = read_table(spark, data_dir, "historical_trades")
+    return activity.local_activity(trades, {clock: clock for clock in LOCAL_CLOCKS}, LOCAL_ZONE)
+
+
 def subscribed_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer what the current prices of the subscribed symbols are."""
     prices = read_table(spark, data_dir, "current_price")

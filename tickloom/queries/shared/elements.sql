@@ -5,16 +5,16 @@ SELECT feed, seq, received_at, channel, announces_trades, announces_quotes, (pla
        e ->> 'symbol' AS symbol,
        e ->> 'side' AS side,
        try_cast((e -> 'size')::VARCHAR AS BIGINT) AS trade_size,
-       try_cast((e -> 'price')::VARCHAR AS DOUBLE) AS price,
+       [x FOR x IN [try_cast((e -> 'price')::VARCHAR AS DOUBLE)] IF isfinite(x)][1] AS price,
        e ->> 'tickDirection' AS tick_direction,
        e ->> 'trdMatchID' AS trade_id,
        try_cast((e -> 'grossValue')::VARCHAR AS BIGINT) AS gross_value,
-       try_cast((e -> 'homeNotional')::VARCHAR AS DOUBLE) AS home_notional,
-       try_cast((e -> 'foreignNotional')::VARCHAR AS DOUBLE) AS foreign_notional,
+       [x FOR x IN [try_cast((e -> 'homeNotional')::VARCHAR AS DOUBLE)] IF isfinite(x)][1] AS home_notional,
+       [x FOR x IN [try_cast((e -> 'foreignNotional')::VARCHAR AS DOUBLE)] IF isfinite(x)][1] AS foreign_notional,
        e ->> 'trdType' AS trade_type,
        try_cast((e -> 'bidSize')::VARCHAR AS BIGINT) AS bid_size,
-       try_cast((e -> 'bidPrice')::VARCHAR AS DOUBLE) AS bid_price,
-       try_cast((e -> 'askPrice')::VARCHAR AS DOUBLE) AS ask_price,
+       [x FOR x IN [try_cast((e -> 'bidPrice')::VARCHAR AS DOUBLE)] IF isfinite(x)][1] AS bid_price,
+       [x FOR x IN [try_cast((e -> 'askPrice')::VARCHAR AS DOUBLE)] IF isfinite(x)][1] AS ask_price,
        try_cast((e -> 'askSize')::VARCHAR AS BIGINT) AS ask_size
 FROM (
     SELECT feed, seq, received_at, doc ->> '$.table' AS channel, announces_trades, announces_quotes,

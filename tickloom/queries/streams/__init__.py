@@ -14,11 +14,12 @@ from tickloom.sources.store import PRICE_TABLE, ROLLUP_TABLE, TRADE_LOG, Table
 from tickloom.streaming.alerts import ALERT_TABLE, start_whale_alerts
 from tickloom.streaming.batches import CATCH_UP
 from tickloom.streaming.buffers import PANEL_TABLE, PriceBuffers, start_live_panel, start_price_buffers
+from tickloom.streaming.capture import start_quote_capture, start_trade_capture
 from tickloom.streaming.deliveries import DELIVERY_LOG, start_unique_trades
 from tickloom.streaming.leaderboard import LEADERBOARD, start_leaderboard
 from tickloom.streaming.matches import MATCH_TABLE, start_quote_matching
 from tickloom.streaming.prices import AUDIT_TABLE, start_price_updates, start_quote_audit
-from tickloom.streaming.relay import start_quote_capture, start_quote_relay, start_trade_capture, start_trade_relay
+from tickloom.streaming.relay import start_quote_relay, start_trade_relay
 from tickloom.streaming.rollups import start_hourly_rollups
 from tickloom.streaming.trade_log import start_trade_ingest
 

@@ -3,9 +3,10 @@ WITH trades AS (
     FROM {{feed_trades}}
     QUALIFY row_number() OVER (PARTITION BY trade_id ORDER BY seq, pos) = 1
 ), prices AS (
-    SELECT symbol, buyprice, sellprice
-    FROM {{feed_quotes}}
-    QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY currenttimestamp DESC, seq DESC, pos DESC) = 1
+    SELECT symbol, bid_price AS buyprice, ask_price AS sellprice
+    FROM {{elements}}
+    WHERE feed = 'quote' AND announces_quotes AND symbol IS NOT NULL AND event_time IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY event_time DESC, seq DESC, pos DESC) = 1
 )
 SELECT symbol, count(*) FILTER (in_six_hours) AS transactions_6h,
        coalesce(sum(trade_volume) FILTER (in_six_hours), 0) AS volume_6h,

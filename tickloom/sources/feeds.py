@@ -14,7 +14,7 @@ from tickloom.functions.times import EPOCH, MICROSECOND, moment
 from tickloom.sources.files import Location
 from tickloom.sources.schemas import MESSAGES
 
-_MOST_PARTITIONS = 4096
+SEQ_HEADER = "tickloom-seq"
 
 
 def kafka_topic(address: str) -> tuple[str, str] | None:
@@ -34,26 +34,33 @@ def kafka_read_options(brokers: str, topic: str) -> dict[str, str]:
         "subscribe": topic,
         "startingOffsets": "earliest",
         "failOnDataLoss": "false",
+        "includeHeaders": "true",
     }
 
 
-def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Turn Kafka records into messages.
+def from_kafka_records(records: DataFrame, partitions: int = 4096) -> DataFrame:
+    """Turn Kafka records into messages. Their keys play no part.
 
-    A relayed record has its original ``seq`` as its key. Any other is numbered by its offset, with the topic's
-    partitions interleaved.
+    A relayed record has its original ``seq`` in the header ``SEQ_HEADER``. Any other is numbered by its offset, with up
+    to ``partitions`` partitions interleaved. A topic with more is refused, since its numbers would not be unique.
     """
-    position = F.col("offset") * _MOST_PARTITIONS + F.col("partition")
+    header = F.get(F.filter("headers", lambda header: header["key"] == SEQ_HEADER), 0)["value"]
+    refusal = F.raise_error(f"the topic has over {partitions} partitions; add ?partitions=N to its address")
+    position = F.when(F.col("partition") < partitions, F.col("offset") * partitions + F.col("partition"))
     return records.select(
-        F.coalesce(F.col("key").cast("string").try_cast("bigint"), position).alias("seq"),
+        F.coalesce(header.cast("string").try_cast("bigint"), position.otherwise(refusal)).alias("seq"),
         (moment(EPOCH) + F.lit(MICROSECOND) * F.unix_micros("timestamp")).alias("received_at"),
         F.col("value").cast("string").alias("payload"),
     )
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
-    """Key each payload by its ``seq``, by which a reader can recognise a record that was sent twice."""
-    return messages.select(F.col("seq").cast("string").alias("key"), F.col("payload").alias("value"))
+    """Give each payload its ``seq`` as a header, by which a reader can order records and recognise one sent twice.
+
+    All have the same key, so that a feed stays in one partition and no batch overtakes another.
+    """
+    header = F.struct(F.lit(SEQ_HEADER).alias("key"), F.col("seq").cast("string").cast("binary").alias("value"))
+    return messages.select(F.lit("feed"), "payload", F.array(header)).toDF("key", "value", "headers")
 
 
 def _split_options(address: str) -> tuple[str, dict[str, str]]:
@@ -77,7 +84,9 @@ def message_stream(spark: SparkSession, address: str) -> DataFrame:
     topic = kafka_topic(place)
     if topic is None:
         return folder_stream(spark, address, MESSAGES)
-    return from_kafka_records(spark.readStream.format("kafka").options(**kafka_read_options(*topic) | options).load())
+    numbering = {"partitions": int(options.pop("partitions"))} if "partitions" in options else {}
+    records = spark.readStream.format("kafka").options(**kafka_read_options(*topic) | options).load()
+    return from_kafka_records(records, **numbering)
 
 
 def folder_sink(rows: DataFrame, path: str) -> DataStreamWriter:

@@ -1,6 +1,7 @@
 """From raw quote messages to the table of current prices, and an audit of what that stream is fed."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,11 +23,17 @@ AUDIT_TABLE = Layout(
 
 
 def start_price_updates(
-    spark: SparkSession, source: str, target: str, progress: str, interval: Interval = QUOTE_BATCH_INTERVAL
+    spark: SparkSession,
+    source: str,
+    target: str,
+    progress: str,
+    interval: Interval = QUOTE_BATCH_INTERVAL,
+    whole_millis: bool = True,
 ) -> StreamingQuery:
     """Keep each symbol's newest quote in the table at ``target``.
 
-    Quote time decides, not the order of writing, so batches can be replayed or reordered freely.
+    Quote time decides, not the order of writing, so batches can be replayed or reordered freely. With
+    ``whole_millis``, times are first cut to milliseconds, and within one the later arrival wins.
     """
     prices = Table(spark, target, PRICE_TABLE).create()
 
@@ -35,7 +42,8 @@ def start_price_updates(
             logger.info("batch %d, %d quotes, such as %s", batch.number, batch.row_count, batch.rows.take(SAMPLE_ROWS))
         prices.upsert(batch.rows, "symbol", latest_prices)
 
-    return start_feed_batches(message_stream(spark, source), normalize_quotes, store, progress, interval)
+    parse = partial(normalize_quotes, whole_millis=whole_millis)
+    return start_feed_batches(message_stream(spark, source), parse, store, progress, interval)
 
 
 def _add_counts(counts: DataFrame) -> DataFrame:

@@ -1,10 +1,10 @@
-"""Stateless streams that pass a raw feed on: its useful messages unchanged, or their elements as typed ticks."""
+"""Stateless streams that pass on the useful messages of a raw feed, unchanged."""
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.operators.feed import capture_quotes, capture_trades, quote_messages, trade_messages
-from tickloom.sources.feeds import folder_sink, message_sink, message_stream
+from tickloom.operators.feed import quote_messages, trade_messages
+from tickloom.sources.feeds import message_sink, message_stream
 from tickloom.streaming.batches import CONTINUOUSLY, Interval, start
 
 
@@ -20,17 +20,3 @@ def start_quote_relay(
 ) -> StreamingQuery:
     """Forward the messages that report quotes."""
     return start(message_sink(quote_messages(message_stream(spark, source)), target), progress, interval)
-
-
-def start_trade_capture(
-    spark: SparkSession, source: str, target: str, progress: str, interval: Interval = CONTINUOUSLY
-) -> StreamingQuery:
-    """Write a trade feed to a folder of ticks, which the tick streams and the market queries read."""
-    return start(folder_sink(capture_trades(message_stream(spark, source)), target), progress, interval)
-
-
-def start_quote_capture(
-    spark: SparkSession, source: str, target: str, progress: str, interval: Interval = CONTINUOUSLY
-) -> StreamingQuery:
-    """Write a quote feed to a folder of ticks, which the tick streams and the market queries read."""
-    return start(folder_sink(capture_quotes(message_stream(spark, source)), target), progress, interval)

@@ -1,12 +1,12 @@
 """Hourly rollups straight from a stream of ticks: written when an hour closes, and corrected for late trades."""
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.times import HOUR, MINUTE, Span, floor_clock, floor_time
+from tickloom.functions.times import HOUR, MINUTE, floor_time, step_index
 from tickloom.operators.rollups import add_rollups, summed_figures, trade_figures
 from tickloom.sources.schemas import ROLLUPS
 from tickloom.sources.store import ROLLUP_TABLE, Layout, Table
@@ -48,8 +48,8 @@ def start_hourly_rollups(
         folders = waiting.folders()
         pending = waiting.scan(folders).unionByName(batch.rows)
         # The newest trade so far is always in an open hour.
-        newest: datetime = pending.agg(F.max("newest")).first()[0]
-        closed = Span(None, floor_clock(newest - closing_delay, HOUR)).holds("hour_start")
+        first_open = pending.agg(step_index(F.max("newest") - F.lit(closing_delay), HOUR)).first()[0]
+        closed = step_index("hour_start", HOUR) < first_open
         # The open hours change last, so that a batch which is tried again finds them as it first did.
         batch.merge(rollups, pending.where(closed), add_rollups)
         still_open = pending.where(~closed).groupBy("symbol", "hour_start")
