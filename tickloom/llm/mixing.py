@@ -97,11 +97,14 @@ def _with_quotas(leaves: DataFrame, recipe: Recipe) -> DataFrame:
     budget = recipe.budget_tokens
     if budget is None:
         budget = round(recipe.budget_share * (leaves.agg(F.sum("n_tokens")).first()[0] or 0))
-    quotas = leaves.sparkSession.range(1).select(_node().alias("node"), F.lit(budget).cast("long").alias("quota"))
+    quotas = None
     for depth, weight in enumerate(weights):
         path = _node(*LEVELS[:depth]).alias("parent"), _node(*LEVELS[: depth + 1]).alias("node")
         children = wanted.groupBy(*path, weight.alias("weight")).agg(F.sum("capacity").alias("capacity"))
-        quotas = _share_out(children.join(quotas.toDF("parent", "budget"), "parent"))
+        if quotas is None:
+            quotas = _share_out(children.withColumn("budget", F.lit(budget)))
+        else:
+            quotas = _share_out(children.join(quotas.toDF("parent", "budget"), "parent"))
     placed = leaves.withColumn("node", _node(*LEVELS)).join(quotas, "node", "left")
     return placed.drop("node").withColumn("quota", F.zeroifnull("quota"))
 
