@@ -1,5 +1,7 @@
 """Each operator, with its production settings, over the whole corpus in a data folder."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from tickloom.llm.url_filter import judge_urls, page_lexicon
 from tickloom.plans.passes import at_full_width
 from tickloom.plans.scratch import new_folder
 
+logger = logging.getLogger(__name__)
+
 # The result of exact_duplicate_groups, stated for DuckDB.
 EXACT_DUPLICATE_GROUPS_SQL = r"""
 WITH hashed AS (
@@ -103,10 +107,11 @@ def quality_selection(spark: SparkSession, sf_dir: str) -> DataFrame:
     return resample_by_labels(_wide_documents(spark, sf_dir), read_corpus_table(spark, sf_dir, "labels")).decisions()
 
 
-def store_tokens(docs: DataFrame) -> DataFrame:
-    """Write a token store in the shared folder, and return each document's extent and checksum as read back."""
-    folder = new_folder(docs.sparkSession, "tokens")
+def store_tokens(docs: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write a token store, by default in the shared folder, and read back each document's extent and checksum."""
+    folder = folder or new_folder(docs.sparkSession, "tokens")
     stored = write_token_store(docs, folder, recipes.tokenizer_file(), recipes.END_ID).documents()
+    logger.info("wrote the token store %s", folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
