@@ -5,6 +5,8 @@ it finds ``labels`` and ``benchmark``. All but the last return rows of ``docs``
 each treats nulls, empty texts and repeated rows is stated by its operator; no rows give no rows throughout.
 """
 
+import argparse
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +19,9 @@ from tickloom.llm.queries import store_tokens
 from tickloom.llm.simhash import drop_near_duplicates
 from tickloom.llm.tables import read_corpus_table
 from tickloom.plans.scratch import outcome_of
+from tickloom.session import build_session
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,9 +58,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Stage]] = STAGES) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet in the shared folder, and read again."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = outcome_of(spark, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the pipeline from the command line, with the token store in a folder of the caller's choice."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the token store")
+    options = parser.parse_args(arguments)
+    stored = store_tokens(run(spark or build_session(), options.data_dir, STAGES[:-1]), options.output)
+    stored.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
