@@ -8,6 +8,7 @@ import corpus_pipeline
 from tests.llm.corpus import odd_documents, with_clashing_columns
 from tests.support import data_folder, frame
 from tickloom.llm.tables import SCHEMAS, read_corpus_table
+from tickloom.llm.token_store import TokenStore
 from tickloom.plans.scratch import materialize
 
 
@@ -34,3 +35,9 @@ def test_the_run_stores_each_surviving_document_once_and_without_gaps(spark):
     stored = corpus_pipeline.run(spark, data_folder("sf0.001")).orderBy("doc_id").collect()
     assert 100 < len({row.doc_id for row in stored}) == len(stored) < 170
     assert [row.start for row in stored] == [0, *(row.start + row.n_tokens for row in stored[:-1])]
+
+
+def test_the_command_writes_the_store_where_it_is_told(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    corpus_pipeline.main([data_folder("sf0.001"), str(tmp_path)], spark)
+    assert TokenStore(spark, str(tmp_path)).documents().count() == 200
