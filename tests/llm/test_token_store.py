@@ -54,7 +54,7 @@ def test_odd_rows_come_back_and_can_be_searched(spark, tmp_path):
     store = write_token_store(documents(spark, odd_documents()), str(tmp_path), tokenizer_file(), 1, shard_bytes=1500)
     expected = list(encode(odd_documents(), tokenizer_file()))
     assert_rows(store.documents(), expected)
-    assert len(list(tmp_path.glob("shards/*.parquet"))) == spark.read.parquet(f"{tmp_path}/offsets").count() > 8
+    assert len(list(tmp_path.glob("shards/*.parquet"))) == spark.read.parquet(f"{tmp_path}/shards").count() > 8
 
     tokens = [
         (start + place, doc_id, place, token)

@@ -4,7 +4,7 @@ A store is a folder with two tables, both written by Spark, so it can lie on any
 
 - ``shards`` has one Zstandard-compressed Parquet file, of one row, for each shard. It holds the bit planes and the
   alphabet of a :class:`WaveletMatrix`, and the ids and ends of the shard's documents. A file is usable by itself.
-- ``offsets`` tells how many tokens come before each shard.
+- ``offsets`` tells how many tokens come before each *part*, the consecutive shards that one task wrote.
 
 The same planes give back whole documents, single tokens by position, counts and occurrences. There is no other index.
 """
@@ -29,25 +29,28 @@ from tickloom.llm.texts import in_chunks
 from tickloom.llm.tokenizing import Encoder
 from tickloom.llm.wavelet import WaveletMatrix
 from tickloom.plans.ordered import Ordering, total
+from tickloom.plans.scratch import materialize, temporary_tables
 
 SHARD_BYTES = 8 << 20
 _TASK_BYTES = 256 << 20
 _SHARDS = (
-    "shard long, n_tokens long, doc_ids array<long>, bounds array<long>, alphabet array<long>, planes array<binary>"
+    "part long, offset_in_part long, n_tokens long, doc_ids array<long>, bounds array<long>, "
+    "alphabet array<long>, planes array<binary>"
 )
 
 
 def _build_shards(
     batches: Iterator[pa.RecordBatch], definition: Broadcast, end_id: int, shard_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    encoder = Encoder(definition.value)
-    for number, docs in enumerate(in_chunks(batches, shard_bytes)):
+    encoder, offset = Encoder(definition.value), 0
+    for docs in in_chunks(batches, shard_bytes):
         ids, bounds = encoder.encode(docs["text"])
         matrix = WaveletMatrix.of(np.insert(ids, bounds[1:], end_id))
         bounds += np.arange(len(bounds))
         yield pa.record_batch(
             {
-                "shard": [TaskContext.get().partitionId() << 32 | number],
+                "part": [TaskContext.get().partitionId()],
+                "offset_in_part": [offset],
                 "n_tokens": bounds[-1:],
                 "doc_ids": pa.array([docs["doc_id"].to_pylist()], pa.list_(pa.int64())),
                 "bounds": [bounds],
@@ -55,6 +58,7 @@ def _build_shards(
                 "planes": [[plane.words.tobytes() for plane in matrix.planes]],
             }
         )
+        offset += bounds[-1]
 
 
 class _Shard(NamedTuple):
@@ -90,8 +94,10 @@ class TokenStore:
     folder: str
 
     def _shards(self) -> DataFrame:
-        offsets = self.spark.read.schema("shard long, offset long").parquet(f"{self.folder}/offsets")
-        return attach(self.spark.read.schema(_SHARDS).parquet(f"{self.folder}/shards"), offsets, "shard", "shard")
+        offsets = self.spark.read.schema("part long, offset long").parquet(f"{self.folder}/offsets")
+        shards = self.spark.read.schema(_SHARDS).parquet(f"{self.folder}/shards")
+        placed = attach(shards, offsets, "part", "offset_in_part")
+        return placed.withColumn("offset", F.col("offset") + F.col("offset_in_part"))
 
     def documents(self) -> DataFrame:
         """Each ``doc_id``, the position of its ``start``, its ``n_tokens``, and its ``ids`` as little-endian uint32."""
@@ -159,7 +165,9 @@ def write_token_store(
     )
     shards.write.options(compression="zstd", maxRecordsPerFile=1).parquet(f"{folder}/shards")
 
-    sizes = spark.read.schema("shard long, n_tokens long").parquet(f"{folder}/shards")
-    offsets = Ordering(sizes, ["shard"]).running(offset=total("n_tokens").before())
-    offsets.select("shard", "offset").write.parquet(f"{folder}/offsets")
+    written = spark.read.schema(_SHARDS).parquet(f"{folder}/shards")
+    with temporary_tables():
+        sizes = materialize(written.groupBy("part").agg(F.sum("n_tokens").alias("n_tokens")))
+        offsets = Ordering(sizes, ["part"], size=tasks).running(offset=total("n_tokens").before())
+        offsets.select("part", "offset").write.parquet(f"{folder}/offsets")
     return TokenStore(spark, folder)
