@@ -2,15 +2,17 @@
 
 import math
 import os
+import re
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tickloom.sources.schemas import SCHEMAS, table_path
 
@@ -120,3 +122,17 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+@contextmanager
+def refusing_plans(pattern: str) -> Iterator[None]:
+    """For the length of a ``with`` block, fail every write of a table whose plan matches ``pattern``."""
+    write = DataFrameWriter.parquet
+
+    def check_then_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        found = re.search(pattern, physical_plan(writer._df))
+        assert not found, f"a step's plan has {found[0]}"
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", check_then_write):
+        yield

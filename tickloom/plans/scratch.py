@@ -72,19 +72,24 @@ def temporary_tables() -> Iterator[None]:
             table.discard()
 
 
-def outcome_of(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
-    """Materialize what ``steps`` returns, and leave nothing else on disk.
-
-    Each action in ``steps`` frees its shuffle files as it ends, and the tables materialized on the way go at the end.
-    """
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have each action free its shuffle files as it ends. Of blocks that overlap, the first restores the setting."""
+    was_on = spark.conf.get(_SHUFFLE_CLEANUP_SETTING) == "true"
+    if not was_on:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
-        with temporary_tables():
-            outcome = materialize(steps())
-            table = _scope.get().pop()
+        yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        if not was_on:
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "false")
+
+
+def outcome_of(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``steps`` returns. Its shuffle files, and the tables it materialized on the way, are deleted."""
+    with _freeing_shuffles(spark), temporary_tables():
+        outcome = materialize(steps())
+        table = _scope.get().pop()
     _discard_later(table)
     return outcome
 
