@@ -41,6 +41,16 @@ def test_copies_and_consistent_rewrites_are_caught_and_lookalikes_are_not(spark)
     assert found[0].overlap == 1 and [row.contaminated for row in found] == [bool(row.item_ids) for row in found]
 
 
+def test_a_stock_phrase_counts_beside_an_items_own_words_or_if_it_is_long_enough(spark):
+    short, long = "which of the following statements is true about the", prose(1, 14)
+    items = [(number, f"{short} {prose(100 + number, 20)}") for number in range(12)]
+    items += [(number, f"{long} {prose(100 + number, 20)}") for number in range(12, 24)]
+    own_words = " ".join(prose(105, 20).split()[-8:])
+    docs = documents(spark, [(1, short), (2, own_words), (3, f"{own_words} and {short}"), (4, long)])
+    found = find_contamination(docs, benchmark(spark, items)).select("doc_id", "item_ids")
+    assert_rows(found, [(1, []), (2, []), (3, [5]), (4, list(range(12, 24)))])
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, tables.MOST_BROADCAST_BYTES])
 def test_odd_rows_are_judged_by_their_own_text(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(tables, "MOST_BROADCAST_BYTES", broadcast_bytes)

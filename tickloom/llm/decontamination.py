@@ -10,6 +10,7 @@ A Bloom filter of fixed size keeps nearly all windows of the corpus from ever be
 """
 
 from collections.abc import Collection, Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -29,9 +30,37 @@ SHORTEST_ITEM = 4
 _FILTER_BITS = 24
 _PROBE_SHIFTS = (40, 16)
 _LEAST_WORD_SHARE = 3 / 8
+# A window that the benchmark has more often than this is a stock phrase.
+_STOCK_PHRASE = 8
 _WINDOWS = "key string, window long, width long, place long, first long, last long, n_tokens long, slots array<long>"
 
 
+@dataclass(frozen=True)
+class Evidence:
+    """What it takes for a document to hold an item.
+
+    Attributes:
+        window: How many consecutive symbols must agree.
+        min_tokens: Consistent windows must cover so many of the item's tokens,
+        min_share: or this share of them.
+        min_consistency: The least ratio of distinct slot values to distinct pairings of them. The default forgives one
+            coincidence among five.
+    """
+
+    window: int = 8
+    min_tokens: int = 13
+    min_share: float = 0.7
+    min_consistency: float = 0.8
+
+    def __post_init__(self):
+        if self.window < 1:
+            raise ValueError(f"a window needs at least one token, got {self.window}")
+
+    def suffices(self) -> Column:
+        """Whether ``matched`` of an item's ``n_tokens`` are enough."""
+        return F.col("matched") >= F.least(F.lit(self.min_tokens), self.min_share * F.col("n_tokens"))
+
+
 def _window_rows(keys: pa.Array, reading: Reading, width: int, hashes: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
     """The windows at these places, without those that cross the end of a text or are little else than slots."""
     owners = np.searchsorted(reading.bounds, at, side="right") - 1
@@ -95,45 +124,55 @@ def _consistency(pairs: Column) -> Column:
     return F.coalesce(F.try_divide(fewest, F.size(pairs)), F.lit(1.0))
 
 
-def _findings(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    window: int = 8,
-    min_tokens: int = 13,
-    min_share: float = 0.7,
-    min_consistency: float = 0.8,
-) -> DataFrame:
-    """A row for each ``doc_key`` that holds an item."""
-    if window < 1:
-        raise ValueError(f"a window needs at least one token, got {window}")
-    valid_text = F.make_valid_utf8(text_or_empty()).alias("text")
-    items = benchmark.select(F.col("item_id").alias("doc_id"), "text").select(doc_key().alias("key"), valid_text)
-    known = materialize(items.distinct().mapInArrow(partial(_item_windows, window=window), _WINDOWS))
+def _coverage(covered: Column) -> Column:
+    return F.size(F.array_distinct(F.flatten(F.collect_set(covered))))
+
+
+def _windows(docs: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
+    """The windows of the documents that pass the Bloom filter, and all windows of the items."""
+    keyed_text = doc_key().alias("key"), F.make_valid_utf8(text_or_empty()).alias("text")
+    items = benchmark.select(F.col("item_id").alias("doc_id"), "text").select(*keyed_text).distinct()
+    known = materialize(items.mapInArrow(partial(_item_windows, window=window), _WINDOWS))
     widths = {row.width for row in known.select("width").distinct().collect()}
     bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(known))
-    texts = docs.select(doc_key().alias("key"), valid_text)
-    seen = materialize(texts.mapInArrow(partial(_document_windows, widths=widths, bloom=bloom), _WINDOWS))
+    seen = docs.select(*keyed_text).mapInArrow(partial(_document_windows, widths=widths, bloom=bloom), _WINDOWS)
+    return (
+        materialize(seen.select(F.col("key").alias("doc_key"), "window", "place", "slots").distinct()),
+        known.withColumnsRenamed({"key": "item", "place": "item_place", "slots": "item_slots"}),
+    )
+
+
+def _hits(seen: DataFrame, known: DataFrame, evidence: Evidence) -> DataFrame:
+    """The pairs of equal windows that can matter.
+
+    A stock phrase would pair each of its many documents with each of its many items. Where an item's stock phrases
+    are not evidence enough, they are joined only to the documents that also have one of its other windows.
+    """
+    phrases = materialize(known.groupBy("window").count().where(F.col("count") > _STOCK_PHRASE).drop("count"))
+    stock = attach(known, phrases, "window", "item", "left_semi")
+    reach = stock.groupBy("item", "n_tokens").agg(_coverage(F.sequence("first", "last")).alias("matched"))
+    weak = materialize(stock.join(reach.where(~evidence.suffices()), "item", "left_semi"))
+    telling = attach(seen, materialize(known.join(weak, ["item", "window"], "left_anti")), "window", "doc_key")
+    suspected = attach(telling.select("doc_key", "item").distinct(), weak, "item", "doc_key")
+    return telling.unionByName(suspected.join(seen, ["doc_key", "window"]))
 
-    known = known.withColumnsRenamed({"key": "item", "place": "item_place", "slots": "item_slots"})
-    hits = attach(seen.select(F.col("key").alias("doc_key"), "window", "place", "slots"), known, "window", "doc_key")
+
+def _findings(docs: DataFrame, benchmark: DataFrame, evidence: Evidence) -> DataFrame:
+    """A row for each ``doc_key`` that holds an item."""
+    hits = _hits(*_windows(docs, benchmark, evidence.window), evidence)
     alignments = hits.groupBy("doc_key", "item", "n_tokens", F.col("place") - F.col("item_place"), F.size("slots") > 0)
     aligned = alignments.agg(
         F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last")))).alias("covered"),
-        F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("item_slots", "slots")))).alias("pairs"),
+        F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("pairs"),
     )
-    consistent = aligned.where(_consistency(F.col("pairs")) >= min_consistency)
-
-    def coverage(covered: Column) -> Column:
-        return F.size(F.array_distinct(F.flatten(F.collect_set(covered))))
-
+    consistent = aligned.where(_consistency(F.col("pairs")) >= evidence.min_consistency)
     matches = consistent.groupBy("doc_key", "item", "n_tokens").agg(
-        coverage(F.col("covered")).alias("matched"),
-        coverage(F.when(F.size("pairs") == 0, F.col("covered"))).alias("verbatim"),
+        _coverage(F.col("covered")).alias("matched"),
+        _coverage(F.when(F.size("pairs") == 0, F.col("covered"))).alias("verbatim"),
     )
-    enough = F.col("matched") >= F.least(F.lit(min_tokens), min_share * F.col("n_tokens"))
     item_id = F.regexp_extract("item", "^(.+):", 1).try_cast("long")
     return (
-        matches.where(enough)
+        matches.where(evidence.suffices())
         .groupBy("doc_key")
         .agg(
             F.sort_array(F.collect_set(item_id)).alias("item_ids"),
@@ -143,25 +182,18 @@ def _findings(
     )
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, **settings: float) -> DataFrame:
+def find_contamination(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
     """Tell for each document which items of ``benchmark`` (``item_id``, ``text``) it holds.
 
     A null or empty text is clean, and so is everything if the benchmark is empty. Items of fewer than ``SHORTEST_ITEM``
     tokens prove nothing and are ignored; one with a null id counts but is not listed. Document ids may be null or
     repeat, and every row is returned. No rows give no rows, and other columns are ignored.
 
-    Keyword Args:
-        window: How many consecutive symbols must agree; 8 by default.
-        min_tokens: A document holds an item if consistent windows cover so many of the item's tokens; 13 by default.
-        min_share: Or if they cover this share of them; 0.7 by default.
-        min_consistency: The least ratio of distinct slot values to distinct pairings; 0.8 by default, which forgives
-            one coincidence among five.
-
     Returns:
         For each row: ``doc_id``, ``contaminated``, ``item_ids``, ``overlap`` (the largest share of an item) and
         ``reparameterised`` (whether some slot was filled differently).
     """
-    findings = outcome_of(docs.sparkSession, lambda: _findings(docs, benchmark, **settings))
+    findings = outcome_of(docs.sparkSession, lambda: _findings(docs, benchmark, evidence))
     return attach(ids_and_texts(docs).select("doc_id", doc_key()), findings, "doc_key", "doc_key", "left").select(
         "doc_id",
         F.isnotnull("overlap").alias("contaminated"),
@@ -171,7 +203,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, **settings: float)
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: float) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
     """The rows, with all their columns, that :func:`find_contamination` finds clean."""
-    findings = outcome_of(docs.sparkSession, lambda: _findings(docs, benchmark, **settings).select("doc_key"))
+    findings = outcome_of(docs.sparkSession, lambda: _findings(docs, benchmark, evidence).select("doc_key"))
     return attach(boxed(docs), findings, "doc_key", "doc_key", "left_anti").select("row.*")
