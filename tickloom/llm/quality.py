@@ -12,7 +12,7 @@ would outweigh quality. Texts are never shuffled: the k-th key becomes a thresho
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from math import inf
+from math import ceil, inf
 
 import numpy as np
 import pyarrow as pa
@@ -155,15 +155,20 @@ def _number_worth_keeping(weighed: DataFrame, verdicts: DataFrame) -> int:
     return int(everything[best[len(best) // 2] :].sum())
 
 
-def resample_by_labels(docs: DataFrame, labels: DataFrame, *, buckets: int = BUCKETS, seed: int = 0) -> Resampling:
-    """Resample towards all documents that ``labels`` (``doc_id``, ``quality``) rates 1, and let the labels choose k.
+def resample_by_labels(
+    docs: DataFrame, labels: DataFrame, *, most_labels: int = 400_000, buckets: int = BUCKETS, seed: int = 0
+) -> Resampling:
+    """Resample towards the documents that ``labels`` (``doc_id``, ``quality``) rates 1, and let the labels choose k.
 
     k is the number of documents above the weight that best parts the labelled ones. Unless both good and bad ones are
     labelled, there is no such weight, and k is all. Labels with a null are ignored, and of several for one id the worst
-    counts.
+    counts. Of more than ``most_labels``, a sample of about that many, chosen by hash, is used, so that it can be
+    broadcast. The raw model, the weights and k always cover all documents.
     """
     rated = labels.select(F.col("doc_id").cast("long"), "quality").dropna()
-    verdicts = materialize(rated.groupBy("doc_id").agg(F.every(F.col("quality") == 1).alias("good")))
+    one_in = max(ceil(rated.count() / most_labels), 1)
+    sample = rated.where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0)
+    verdicts = materialize(sample.groupBy("doc_id").agg(F.every(F.col("quality") == 1).alias("good")))
     target = attach(ids_and_texts(docs), verdicts.where("good"), "doc_id", "text", "left_semi")
     log_ratios = fit_log_ratios(target, docs, buckets)
     weighed = _weigh(docs, log_ratios, seed)
