@@ -185,9 +185,9 @@ def _findings(docs: DataFrame, benchmark: DataFrame, evidence: Evidence) -> Data
 def find_contamination(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
     """Tell for each document which items of ``benchmark`` (``item_id``, ``text``) it holds.
 
-    A null or empty text is clean, and so is everything if the benchmark is empty. Items of fewer than ``SHORTEST_ITEM``
-    tokens prove nothing and are ignored; one with a null id counts but is not listed. Document ids may be null or
-    repeat, and every row is returned. No rows give no rows, and other columns are ignored.
+    Texts are searched whole. A null or empty one is clean, and so is everything if the benchmark is empty. Items of
+    fewer than ``SHORTEST_ITEM`` tokens prove nothing and are ignored; one with a null id counts but is not listed.
+    Document ids may be null or repeat, and every row is returned. No rows give no rows, and other columns are ignored.
 
     Returns:
         For each row: ``doc_id``, ``contaminated``, ``item_ids``, ``overlap`` (the largest share of an item) and

@@ -63,8 +63,8 @@ def exact_duplicates(docs: DataFrame, *, fan_in: int = 4, digest_bits: int = 64)
     """Group the documents whose texts are identical once ASCII white space is deleted, and pick one of each group.
 
     The one with the most code points in its original text stays, then the one with the smallest id. A null text is
-    empty, and a null id counts as the largest. Repeated rows are copies like any others: all are counted and returned,
-    and at most one is ``kept``. No rows give no rows, and other columns are ignored.
+    empty, a long one is hashed whole, and a null id counts as the largest. Repeated rows are copies like any others:
+    all are counted and returned, and at most one is ``kept``. No rows give no rows, and other columns are ignored.
 
     Args:
         fan_in: How many runs a holder merges in a round; a power of two. More means fewer rounds.

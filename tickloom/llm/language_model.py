@@ -184,8 +184,9 @@ def score_documents(
     """Learn a model from the documents for which ``held_out`` is not true, and score all of them.
 
     Tokens are the runs between ASCII white space, with A-Z in lower case, and one end mark. A null or empty text is
-    that mark alone. Ids are only passed on, so they may be null or repeat, and a repeated row counts each time.
-    With nothing to learn from, every score is 0. No rows give no rows, and other columns are ignored.
+    that mark alone, and a long one is scored whole. Ids are only passed on, so they may be null or repeat, and a
+    repeated row counts each time. With nothing to learn from, every score is 0. No rows give no rows, and other columns
+    are ignored.
 
     Args:
         order: The length of the longest n-grams.

@@ -116,8 +116,8 @@ def find_licenses(
     """Find every place where a document has the wording of a template.
 
     Words are the runs of ASCII letters and digits and non-ASCII characters, with A-Z in lower case. A null or empty
-    text has none. Each row is scanned by itself, so ids may be null and rows may repeat. No rows give no rows, and
-    other columns are ignored.
+    text has none, and a long one is scanned whole. Each row is scanned by itself, so ids may be null and rows may
+    repeat. No rows give no rows, and other columns are ignored.
 
     Args:
         k: The number of words in a gram.

@@ -170,8 +170,8 @@ def plan_mixture(docs: DataFrame, recipe: Recipe, n_tokens: Column | None = None
     ends at the document boundary nearest to its quota. The draw depends on the seed, not on the partitioning.
 
     A null language or source is a branch of its own, with weight 1. A null or empty text has no tokens, and is drawn
-    like any other. Ids may be null or repeat; rows that repeat both id and text all count, and are drawn together.
-    No rows give no rows. Other columns do not affect the plan.
+    like any other; a long one is drawn whole or not at all. Ids may be null or repeat; rows that repeat both id and
+    text all count, and are drawn together. No rows give no rows. Other columns do not affect the plan.
 
     Args:
         n_tokens: A document's size. By default, the number of its runs between ASCII white space.

@@ -104,8 +104,9 @@ def _gumbel_noise(seed: int) -> Column:
 class Resampling:
     """A finished draw: the documents whose key, log weight plus noise, is at least ``threshold``.
 
-    A null or empty text has no weight and is never drawn. The noise comes from id and text, so ids may be null or
-    repeat; rows that repeat both are drawn together. No rows give no rows. Other columns do not affect the draw.
+    A null or empty text has no weight and is never drawn, and a long one is weighed whole. The noise comes from id and
+    text, so ids may be null or repeat; rows that repeat both are drawn together. No rows give no rows. Other columns do
+    not affect the draw.
     """
 
     threshold: float

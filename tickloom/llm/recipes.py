@@ -17,9 +17,9 @@ URL_RULES = [
 
 # As many tokens as the corpus has, with the curated sources and the smaller languages seen up to three times.
 REPEATING_MIXTURE = Recipe(
-    domain_sources={"reference": ["src1", "src2", "src3"], "books": ["src4", "src5", "src6", "src7"]},
+    domain_sources={"wiki": ["src1", "src2", "src3"], "books": ["src4", "src5", "src6", "src7"]},
     default_domain="web",
-    domain_weights={"web": 5, "reference": 3, "books": 2},
+    domain_weights={"web": 5, "wiki": 3, "books": 2},
     language_weights={"en": 4, "de": 2, "es": 2, "fr": 2},
     budget_share=1.0,
     max_epochs=3,

@@ -183,9 +183,9 @@ def remove_repeats(
     """Remove every byte covered by a string of ``min_bytes`` that also starts earlier in the corpus.
 
     Earlier means in a document with a smaller id, or further up in the same one. Strings are judged on the input, may
-    overlap, and never cross documents. A null text is empty, and null ids come last. Documents that share an id are
-    ordered by a hash of their text, and of repeated rows one counts as the first. No rows give no rows, and other
-    columns are ignored.
+    overlap, and never cross documents. A null text is empty, a long one is searched whole, and null ids come last.
+    Documents that share an id are ordered by a hash of their text, and of repeated rows one counts as the first. No
+    rows give no rows, and other columns are ignored.
 
     Args:
         crowd: An anchor that occurs more often is refined to whole windows. It cannot change the result.

@@ -147,8 +147,9 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
 def near_duplicates(docs: DataFrame, *, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Group documents that are connected by :func:`fingerprint` distances of at most ``max_distance`` bits.
 
-    A null text is empty. All texts without words have the fingerprint 0, which links like any other. A null id counts
-    as the largest. Every row is returned, repeated ones too. No rows give no rows, and other columns are ignored.
+    A null text is empty, and every shingle of a long one counts. All texts without words have the fingerprint 0, which
+    links like any other. A null id counts as the largest. Every row is returned, repeated ones too. No rows give no
+    rows, and other columns are ignored.
 
     Returns:
         For each row: ``doc_id``, ``fingerprint`` (16 hexadecimal digits), ``component_id`` (the smallest id in its

@@ -144,9 +144,9 @@ def write_token_store(
 ) -> TokenStore:
     """Encode the documents, append ``end_id`` to each, and write them in ascending order of id to a new store.
 
-    A null or empty text is the end id alone. Null ids come last, and documents that share an id are ordered by a hash
-    of their text. A repeated row is written each time. No rows make an empty store, and other columns are ignored.
-    An existing store is never replaced.
+    A null or empty text is the end id alone, and a long one is never cut. Null ids come last, and documents that share
+    an id are ordered by a hash of their text. A repeated row is written each time. No rows make an empty store, and
+    other columns are ignored. An existing store is never replaced.
 
     Args:
         tokenizer_file: A JSON file of the tokenizers library. Only the calling machine needs to have it.

@@ -112,8 +112,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, lexicon: DataFrame, *, block_
     """Allow or block each of the ``pages`` (``page_id``, ``url``).
 
     The host runs from the first ``://`` to the next ``/``, ``?`` or ``#``, with A-Z in lower case, and the path from
-    there to the next ``?`` or ``#``. Both are empty for a null URL or one without ``://``. Each row is judged by
-    itself, so ids may be null and rows may repeat. No rows give no rows, and other columns are ignored.
+    there to the next ``?`` or ``#``. Both are empty for a null URL or one without ``://``. Each row is judged whole and
+    by itself, so ids may be null and rows may repeat. No rows give no rows, and other columns are ignored.
 
     Args:
         rules: ``host``, ``path`` and ``verdict`` (``allow`` or ``block``); those with a null are ignored. A rule fits
