@@ -1,8 +1,8 @@
 """From a raw corpus to token ids for training, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the data folder, in which
-it finds ``labels`` and ``benchmark``. All but the last return rows of ``docs`` unchanged, extra columns included. How
-each treats nulls, empty texts and repeated rows is stated by its operator; no rows give no rows throughout.
+it finds ``labels`` and ``benchmark``. All but the last return rows of ``docs`` unchanged, extra columns included. In
+every stage a null text is empty, a long one is read whole, ids may be null or repeat, and no rows give no rows.
 """
 
 import argparse
@@ -25,27 +25,39 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that resampling towards the well-labelled ones rejects, and those without any text."""
+    """Drop the documents that resampling towards the well-labelled ones rejects, and those without any text.
+
+    Repeated rows stay or go together.
+    """
     return resample_by_labels(docs, read_corpus_table(spark, sf_dir, "labels")).documents()
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, with the smallest id, of each group of near or exact copies."""
+    """Keep one document, with the smallest id, of each group of near or exact copies.
+
+    Repeated rows are such a group, and so are all empty texts. A null id counts as the largest.
+    """
     return drop_near_duplicates(docs, **recipes.SIMHASH)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the documents that hold a benchmark item. Each row is judged by its own text, and an empty one stays."""
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the domains, languages and sources that exceed their weights. No document is repeated."""
+    """Thin out the domains, languages and sources that exceed their weights. No document is drawn twice.
+
+    A null language or source is a branch of its own. Repeated rows stay or go together.
+    """
     return plan_mixture(docs, recipes.SINGLE_PASS_MIXTURE).documents()
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token store, and return each document's extent and checksum as read back from it."""
+    """Write the token store, and return each document's extent and checksum as read back from it.
+
+    An empty text is the end id alone, null ids come last, and a repeated row is written each time.
+    """
     return store_tokens(docs)
 
 
