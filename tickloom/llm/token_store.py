@@ -22,7 +22,6 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm.arrays import bounds_of
 from tickloom.llm.bits import BitVector
 from tickloom.llm.tables import attach, ids_and_texts
 from tickloom.llm.texts import in_chunks
