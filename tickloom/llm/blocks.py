@@ -12,7 +12,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import bounds_of, group_keys, run_bounds
@@ -23,6 +23,7 @@ BLOCK_BYTES = 8 << 20
 KEYS_PER_SHARD = 1_000_000
 # Beyond this, a task takes several blocks or shards, one after another.
 _MOST_TASKS = 200_000
+_COUNTER_BITS = 33
 _ADDRESS = "shard int, part int, block long"
 _VARINT_LIMITS = np.array([1 << bits for bits in range(7, 63, 7)])
 
@@ -106,13 +107,21 @@ def read_totals(answers: pa.Table, width: int) -> np.ndarray:
     return _from_varints(answers.sort_by("shard")["totals"], width)
 
 
+def _packer() -> Column:
+    """The task that packed a block. The low bits of the block's number count that task's blocks."""
+    return F.shiftright("block", _COUNTER_BITS).cast("int")
+
+
 class Blocks:
     """Rows with a non-null ``text``, stored in compressed blocks so that every pass sees the same ones."""
 
     def __init__(self, table: DataFrame):
         self._table = table
         self._cores = table.sparkSession.sparkContext.defaultParallelism
-        self.count, self.n_bytes = table.agg(F.count("*"), F.zeroifnull(F.sum("n_bytes"))).first()
+        by_packer = table.groupBy(_packer()).agg(F.count("*"), F.sum("n_bytes")).toArrow()
+        packers, counts, sizes = (column.to_numpy() for column in by_packer.columns)
+        self.count, self.n_bytes = int(counts.sum()), int(sizes.sum())
+        self._first_blocks = bounds_of(np.bincount(packers, counts)).tolist()
 
     @classmethod
     def of(cls, *parts: DataFrame, block_bytes: int = BLOCK_BYTES) -> "Blocks":
@@ -154,6 +163,11 @@ class Blocks:
         def open_block(stored: pa.Table, received: pa.Table) -> pa.Table:
             return use(stored["block"][0].as_py(), _unpack(stored["rows"][0]), received)
 
-        tasks = min(max(self.count, 1), _MOST_TASKS)
-        blocks = self._table.select("block", "rows").repartition(tasks, "block").groupBy("block")
-        return blocks.cogroup(mail.repartition(tasks, "block").groupBy("block")).applyInArrow(open_block, schema)
+        blocks = self._by_block(self._table.select("block", "rows"))
+        return blocks.cogroup(self._by_block(mail)).applyInArrow(open_block, schema)
+
+    def _by_block(self, rows: DataFrame) -> GroupedData:
+        """Give each block a task of its own, where hashing would leave some tasks several and others none."""
+        first = F.from_json(F.lit(str(self._first_blocks)), "array<int>")[_packer()]
+        placed = rows.withColumn("place", first + F.col("block").bitwiseAND((1 << _COUNTER_BITS) - 1).cast("int"))
+        return placed.repartitionById(min(max(self.count, 1), _MOST_TASKS), "place").groupBy("place")
