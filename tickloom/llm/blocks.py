@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import bounds_of, group_keys, run_bounds
-from tickloom.llm.texts import as_bytes, in_chunks
+from tickloom.llm.texts import as_bytes, in_chunks, use_small_batches
 from tickloom.plans.scratch import materialize
 
 BLOCK_BYTES = 8 << 20
@@ -126,6 +126,7 @@ class Blocks:
     @classmethod
     def of(cls, *parts: DataFrame, block_bytes: int = BLOCK_BYTES) -> "Blocks":
         """Pack each part into blocks of its own. A block passes ``block_bytes`` by at most its last row."""
+        use_small_batches(parts[0].sparkSession)
         pack = partial(_pack, block_bytes=block_bytes)
         packed = (
             rows.mapInArrow(pack, "n_bytes long, rows binary").withColumn("part", F.lit(number))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tickloom.llm.arrays import bounds_of
 from tickloom.llm.canonical import Reading, readings
 from tickloom.llm.tables import attach, boxed, doc_key, ids_and_texts, text_or_empty
-from tickloom.llm.texts import in_chunks
+from tickloom.llm.texts import in_chunks, use_small_batches
 from tickloom.plans.scratch import materialize, outcome_of
 
 SHORTEST_ITEM = 4
@@ -130,6 +130,7 @@ def _coverage(covered: Column) -> Column:
 
 def _windows(docs: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
     """The windows of the documents that pass the Bloom filter, and all windows of the items."""
+    use_small_batches(docs.sparkSession)
     keyed_text = doc_key().alias("key"), F.make_valid_utf8(text_or_empty()).alias("text")
     items = benchmark.select(F.col("item_id").alias("doc_id"), "text").select(*keyed_text).distinct()
     known = materialize(items.mapInArrow(partial(_item_windows, window=window), _WINDOWS))

@@ -21,7 +21,16 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import chain
 from tickloom.llm.tables import WHITE_SPACE, attach, doc_identity, ids_and_texts, text_or_empty
-from tickloom.llm.texts import as_bytes, end_to_end, find_tokens, hash_ranges, in_chunks, previous, sum_by_text
+from tickloom.llm.texts import (
+    as_bytes,
+    end_to_end,
+    find_tokens,
+    hash_ranges,
+    in_chunks,
+    previous,
+    sum_by_text,
+    use_small_batches,
+)
 from tickloom.plans.ordered import Ordering
 from tickloom.plans.scratch import materialize
 
@@ -75,6 +84,7 @@ def fit_log_ratios(target: DataFrame, raw: DataFrame, buckets: int = BUCKETS) ->
     The raw counts are scaled to the size of the target, and both are smoothed alike. Without target text, every ratio
     is therefore 1.
     """
+    use_small_batches(raw.sparkSession)
     raw_counts, target_counts = _bucket_counts(raw, buckets), _bucket_counts(target, buckets)
     expected = raw_counts * target_counts.sum() / max(raw_counts.sum(), 1)
     return np.log((target_counts + _PSEUDO_COUNT) / (expected + _PSEUDO_COUNT))

@@ -22,7 +22,7 @@ from xxhash import xxh64_intdigest
 from tickloom.llm.arrays import whole_groups
 from tickloom.llm.components import as_stars, connected_components
 from tickloom.llm.tables import attach, boxed, doc_key, ids_and_texts
-from tickloom.llm.texts import as_bytes
+from tickloom.llm.texts import as_bytes, use_small_batches
 from tickloom.plans.scratch import materialize, outcome_of
 
 HASH_SEED = 42
@@ -133,6 +133,7 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     """Each row's key, id and fingerprint, with the ``size`` of its component and the ``first`` of its members."""
     if shingle_words < 1:
         raise ValueError(f"a shingle needs at least one word, got {shingle_words}")
+    use_small_batches(docs.sparkSession)
     simhash = fingerprint(F.col("text"), shingle_words).alias("fingerprint")
     prints = materialize(ids_and_texts(docs).select("doc_id", doc_key(), simhash))
     roots = connected_components(close_links(prints, max_distance)).toDF("fingerprint", "root")

@@ -6,15 +6,26 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 from tickloom.llm.arrays import GOLDEN, bounds_of, mix, places_within, run_bounds
 
 CHUNK_BYTES = 1 << 19
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BYTES_PER_ROW = 32
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand rows to Python four megabytes at a time, unless it has a limit of its own.
+
+    Spark's default lets a batch of documents grow to 64 MB, of which the JVM and Python each hold several copies.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "4m")
+
+
 def in_chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.Table]:
     """The same rows in tables that end with the first row to bring their ``text`` to ``size`` bytes."""
     held, room = [], size

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.bits import BitVector
 from tickloom.llm.tables import attach, ids_and_texts
-from tickloom.llm.texts import in_chunks
+from tickloom.llm.texts import in_chunks, use_small_batches
 from tickloom.llm.tokenizing import Encoder
 from tickloom.llm.wavelet import WaveletMatrix
 from tickloom.plans.ordered import Ordering, total
@@ -38,26 +38,29 @@ _SHARDS = (
 )
 
 
+def _shard_columns(docs: pa.Table, encoder: Encoder, end_id: int) -> dict:
+    ids, bounds = encoder.encode(docs["text"])
+    ids = np.insert(ids, bounds[1:], end_id)
+    # Arrow's pool would otherwise sit on its freed memory while NumPy needs as much again.
+    pa.default_memory_pool().release_unused()
+    matrix = WaveletMatrix.of(ids)
+    return {
+        "n_tokens": [len(ids)],
+        "doc_ids": pa.array([docs["doc_id"].to_pylist()], pa.list_(pa.int64())),
+        "bounds": [bounds + np.arange(len(bounds))],
+        "alphabet": [matrix.alphabet],
+        "planes": [[plane.words.tobytes() for plane in matrix.planes]],
+    }
+
+
 def _build_shards(
     batches: Iterator[pa.RecordBatch], definition: Broadcast, end_id: int, shard_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     encoder, offset = Encoder(definition.value), 0
     for docs in in_chunks(batches, shard_bytes):
-        ids, bounds = encoder.encode(docs["text"])
-        matrix = WaveletMatrix.of(np.insert(ids, bounds[1:], end_id))
-        bounds += np.arange(len(bounds))
-        yield pa.record_batch(
-            {
-                "part": [TaskContext.get().partitionId()],
-                "offset_in_part": [offset],
-                "n_tokens": bounds[-1:],
-                "doc_ids": pa.array([docs["doc_id"].to_pylist()], pa.list_(pa.int64())),
-                "bounds": [bounds],
-                "alphabet": [matrix.alphabet],
-                "planes": [[plane.words.tobytes() for plane in matrix.planes]],
-            }
-        )
-        offset += bounds[-1]
+        shard = _shard_columns(docs, encoder, end_id)
+        yield pa.record_batch({"part": [TaskContext.get().partitionId()], "offset_in_part": [offset]} | shard)
+        offset += shard["n_tokens"][0]
 
 
 class _Shard(NamedTuple):
@@ -152,6 +155,7 @@ def write_token_store(
         shard_bytes: A shard ends with the document that brings its text to this size.
     """
     spark = docs.sparkSession
+    use_small_batches(spark)
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
     texts = ids_and_texts(docs, F.spark_partition_id().alias("origin"))
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0

@@ -9,13 +9,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tickloom.llm.arrays import bounds_of
+from tickloom.llm.arrays import bounds_of, sort_order
 from tickloom.llm.tables import WHITE_SPACE
 from tickloom.llm.texts import as_bytes
 
-MEMORY_BYTES = 200 << 20
+MEMORY_BYTES = 48 << 20
 
-_BYTES_PER_ENTRY = 130
 _SPACE, _LETTER, _MARK, _OTHER = range(4)
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
 _PROBE = "It's 12  3\n\nnew York,\tof the  (end).  a \u0301!! " + " ".join(f"a{mark}b" for mark in punctuation)
@@ -39,8 +38,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenize = self._tokenizer.model.tokenize
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._known = pa.schema({"piece": pa.string(), "ids": pa.large_binary()}).empty_table()
 
         in_added_tokens = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
         kinds = dict.fromkeys(WHITE_SPACE, _SPACE) | dict.fromkeys(ascii_letters, _LETTER)
@@ -68,28 +66,37 @@ class Encoder:
         encoded = [self._ids(text.decode()) for text in texts]
         return np.frombuffer(b"".join(encoded), "<u4"), bounds_of(np.array([len(ids) // 4 for ids in encoded]))
 
-    def _learn(self, piece: str) -> bytes:
+    def _ids_of_piece(self, piece: str) -> bytes:
         if self._letters.issuperset(piece):
-            ids = _packed([token.id for token in self._tokenize(piece.translate(self._spellings))])
-        else:
-            ids = self._ids(piece)
-        if self._known_bytes > MEMORY_BYTES:
-            self._known, self._known_bytes = {}, 0
-        self._known[piece] = ids
-        self._known_bytes += _BYTES_PER_ENTRY + len(piece) + len(ids)
-        return ids
-
-    def _by_piece(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+            return _packed([token.id for token in self._tokenize(piece.translate(self._spellings))])
+        return self._ids(piece)
+
+    def _recall(self, distinct: pa.Array) -> pa.Array:
+        """The packed ids of each piece. When memory is full, all pieces but these are forgotten."""
+        asked = pc.index_in(self._known["piece"], distinct)
+        familiar, places = self._known.filter(asked.is_valid()), asked.drop_null().to_numpy()
+        new_places = np.delete(np.arange(len(distinct)), places)
+        pieces = distinct.take(new_places)
+        ids = [self._ids_of_piece(piece) for piece in pieces.to_numpy(zero_copy_only=False)]
+        new = pa.table([pieces, ids], schema=self._known.schema)
+        these = pa.concat_tables([familiar, new]).combine_chunks()
+        self._known = these if self._known.nbytes > MEMORY_BYTES else pa.concat_tables([self._known, new])
+        return these["ids"].combine_chunks().take(sort_order(np.concatenate([places, new_places])))
+
+    def _pieces(self, texts: Sequence[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The pieces of the texts, and the bounds of each text's share."""
         kinds = np.frombuffer(b"\n".join([b"", *texts]).translate(self._kinds), np.uint8)
         before, own = kinds[:-1], kinds[1:]
         starts = np.flatnonzero(((before == _SPACE) | (before == _LETTER) & (own == _MARK))[own != _SPACE])
         bare = [text.translate(None, WHITE_SPACE.encode()) for text in texts]
         text_bounds = bounds_of(np.array([len(text) for text in bare]))
-        buffers = pa.py_buffer(np.append(starts, text_bounds[-1])), pa.py_buffer(b"".join(bare))
-        pieces = pa.LargeStringArray.from_buffers(len(starts), *buffers).dictionary_encode()
-
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
-        encoded = pa.array([self._known.get(piece) or self._learn(piece) for piece in distinct], pa.large_binary())
-        ids = encoded.take(pieces.indices)
-        bounds = bounds_of(pc.binary_length(ids).to_numpy())[np.searchsorted(starts, text_bounds)] // 4
-        return np.frombuffer(ids.buffers()[2] or b"", "<u4", bounds[-1]), bounds
+        offsets = np.concatenate([starts, text_bounds[-1:]], dtype=np.int32)
+        pieces = pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(b"".join(bare)))
+        return pieces.dictionary_encode(), np.searchsorted(starts, text_bounds)
+
+    def _by_piece(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        pieces, shares = self._pieces(texts)
+        ids = self._recall(pieces.dictionary).take(pieces.indices)
+        _, offsets, data = ids.buffers()
+        bounds = np.frombuffer(offsets, np.int64, len(ids) + 1)[shares] // 4
+        return np.frombuffer(data or b"", "<u4", bounds[-1]), bounds
