@@ -6,7 +6,7 @@ repeats a value the document must too, and different values must stay different.
 caught, while a text that merely has the same phrasing is not. Windows are also joined word for word, which catches
 copies whose case was changed.
 
-A Bloom filter of fixed size keeps nearly all windows of the corpus from ever becoming rows.
+A Bloom filter of at most 32 MB keeps nearly all windows of the corpus from ever becoming rows.
 """
 
 from collections.abc import Collection, Iterator
@@ -27,8 +27,9 @@ from tickloom.plans.scratch import materialize, outcome_of
 
 SHORTEST_ITEM = 4
 
-_FILTER_BITS = 24
-_PROBE_SHIFTS = (40, 16)
+_FILTER_BITS_PER_WINDOW = 64
+_MOST_FILTER_BITS = 1 << 28
+_PROBE_SHIFTS = (36, 24, 12, 0)
 _LEAST_WORD_SHARE = 3 / 8
 # A window that the benchmark has more often than this is a stock phrase.
 _STOCK_PHRASE = 8
@@ -97,23 +98,25 @@ def _document_windows(
     batches: Iterator[pa.RecordBatch], widths: Collection[int], bloom: Broadcast
 ) -> Iterator[pa.RecordBatch]:
     def passes(hashes: np.ndarray, shift: int) -> np.ndarray:
-        bit = (hashes >> shift & (1 << _FILTER_BITS) - 1).view(np.int64)
+        bit = (hashes >> shift & 8 * len(bloom.value) - 1).view(np.int64)
         return bloom.value[bit >> 3] >> (bit & 7) & 1 > 0
 
     for docs in in_chunks(batches):
         for reading in readings(docs["text"]):
             for width, hashes in reading.windows(widths):
                 at = np.flatnonzero(passes(hashes, _PROBE_SHIFTS[0]))
-                at = at[passes(hashes[at], _PROBE_SHIFTS[1])]
+                for shift in _PROBE_SHIFTS[1:]:
+                    at = at[passes(hashes[at], shift)]
                 yield _window_rows(docs["key"].combine_chunks(), reading, width, hashes, at)
 
 
 def _bloom_filter(windows: DataFrame) -> np.ndarray:
     """The filter's bytes. Executors set the bits, and at most its own words are collected."""
-    probes = (F.shiftrightunsigned("window", shift).bitwiseAND((1 << _FILTER_BITS) - 1) for shift in _PROBE_SHIFTS)
+    size = min(_FILTER_BITS_PER_WINDOW << windows.count().bit_length(), _MOST_FILTER_BITS)
+    probes = (F.shiftrightunsigned("window", shift).bitwiseAND(size - 1) for shift in _PROBE_SHIFTS)
     bits = windows.select(F.explode(F.array(*probes)).alias("bit"))
     used = bits.groupBy(F.shiftright("bit", 6)).agg(F.expr("bit_or(shiftleft(1L, int(bit & 63)))")).toArrow()
-    words = np.zeros(1 << _FILTER_BITS - 6, "<i8")
+    words = np.zeros(size // 64, "<i8")
     words[used[0].to_numpy()] = used[1].to_numpy()
     return words.view(np.uint8)
 
