@@ -25,8 +25,11 @@ def normal_volume_range(trades: DataFrame, deviations: float = 3.0, passes: int
     volumes = trades.select("symbol", volume, row_identity(trades).alias("identity"))
     summary = {"count": F.count, "least": F.min, "mean": F.avg, "most": F.max}
     figures = [aggregate(volume).alias(name) for name, aggregate in summary.items()]
-    square = (volume - F.col("mean")) * (volume - F.col("mean"))
-    stays = square * (F.col("count") - 1) <= deviations**2 * (1 + _ROUNDING) * F.col("squares")
+    offset = volume - F.col("mean")
+    # The offsets' own mean is the rounding error in the first mean, which grows with the number of trades.
+    moments = F.avg(offset).alias("drift"), (F.sum(offset**2) - F.sum(offset) * F.avg(offset)).alias("squares")
+    limit = deviations**2 * (1 + _ROUNDING) * F.col("squares")
+    stays = (F.col("least") == F.col("most")) | ((offset - F.col("drift")) ** 2 * (F.col("count") - 1) <= limit)
 
     def within(ranges: DataFrame) -> DataFrame:
         return lookup_join(volumes, ranges, ["symbol"], "identity").where(volume.between(F.col("least"), F.col("most")))
@@ -34,7 +37,7 @@ def normal_volume_range(trades: DataFrame, deviations: float = 3.0, passes: int
     changing = materialize(trades.groupBy("symbol").agg(F.count("*").alias("trades"), *figures))
     settled = []
     for number in range(1, passes + 1):
-        spreads = materialize(within(changing).groupBy(*changing.columns).agg(F.sum(square).alias("squares")))
+        spreads = materialize(within(changing).groupBy(*changing.columns).agg(*moments))
         rounds = F.when(F.count("*") < F.max("count"), number).otherwise(number - 1).alias("rounds")
         ranges = materialize(within(spreads).where(stays).groupBy("symbol", "trades").agg(rounds, *figures))
         settled.append(ranges.where(F.col("rounds") < number))
