@@ -15,11 +15,19 @@ DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# On a local disk, Spark's usual way to save a stream's progress starts several shell processes for every file.
+LOCAL_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Without ``master``, the one given to ``spark-submit`` applies.
 
     No result of the library depends on these settings, so any other session serves as well.
     """
-    builder = SparkSession.builder.appName("tickloom").config(map={**DEFAULTS, **(settings or {})})
+    defaults = DEFAULTS | LOCAL_DEFAULTS if master and master.startswith("local") else DEFAULTS
+    builder = SparkSession.builder.appName("tickloom").config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
