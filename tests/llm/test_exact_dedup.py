@@ -9,7 +9,8 @@ import pytest
 from tests.llm.corpus import documents, odd_documents
 from tests.support import assert_rows, data_folder
 from tickloom.llm import tables
-from tickloom.llm.exact_dedup import exact_duplicates
+from tickloom.llm.__main__ import main
+from tickloom.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from tickloom.llm.queries import EXACT_DUPLICATE_GROUPS_SQL, exact_duplicate_groups
 from tickloom.sources.schemas import table_path
 
@@ -33,6 +34,17 @@ def test_a_mass_of_copies_among_more_groups_than_can_be_broadcast(spark, monkeyp
     assert_rows(exact_duplicates(documents(spark, rows)), brute_force(rows))
 
 
+def test_dropping_leaves_one_whole_row_of_each_group(spark):
+    rows = [(3, "a b"), (2, "ab"), (1, "a  b"), (1, "a  b"), (None, "c"), (None, "c"), (5, None), (4, ""), (1, "d")]
+    kept = drop_exact_duplicates(documents(spark, rows))
+    assert_rows(kept, documents(spark, [(1, "a  b"), (None, "c"), (4, ""), (1, "d")]))
+
+
+def test_the_command_writes_a_querys_result(spark, tmp_path):
+    main(["exact_duplicate_groups", data_folder("sf0.001"), str(tmp_path / "out")], spark)
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 200
+
+
 def test_no_rows_give_no_rows(spark):
     assert exact_duplicates(documents(spark, [])).count() == 0
 

@@ -10,19 +10,19 @@ Texts are read once and never shuffled. A mass of copies shrinks to one entry pe
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.tables import WHITE_SPACE, attach_counted, ids_and_texts
+from tickloom.llm.tables import WHITE_SPACE, attach_counted, doc_key, ids_and_texts, keep_winners
 from tickloom.plans.scratch import materialize
 
 # Runs are ordered by the short digest. Entries are merged only once length and SHA-256 have verified it.
 _SAME_TEXT = ["digest", "n_bytes", "sha256"]
 
 
-def _digests(docs: DataFrame, digest_bits: int) -> DataFrame:
+def _digests(docs: DataFrame, digest_bits: int, **more: Column) -> DataFrame:
     bare = reduce(lambda text, space: F.replace(text, F.lit(space)), WHITE_SPACE, F.col("text"))
-    texts = ids_and_texts(docs).select("doc_id", F.length("text").alias("n_chars"), bare.alias("bare"))
+    texts = ids_and_texts(docs).withColumns({"n_chars": F.length("text"), "bare": bare, **more})
     return texts.select(
         F.spark_partition_id().alias("holder"),
         F.monotonically_increasing_id().alias("row"),
@@ -31,6 +31,7 @@ def _digests(docs: DataFrame, digest_bits: int) -> DataFrame:
         F.shiftrightunsigned(F.xxhash64("bare"), 64 - digest_bits).alias("digest"),
         F.octet_length("bare").alias("n_bytes"),
         F.unhex(F.sha2("bare", 256)).alias("sha256"),
+        *more,
     )
 
 
@@ -59,6 +60,15 @@ def _tree_merge(digests: DataFrame, fan_in: int) -> DataFrame:
     return runs
 
 
+def _members(docs: DataFrame, fan_in: int, digest_bits: int, **more: Column) -> DataFrame:
+    """Each row's digests and ``more``. One that has copies also gets its group's ``best`` row and ``group_size``."""
+    if fan_in < 2 or fan_in.bit_count() != 1:
+        raise ValueError(f"fan_in must be a power of two above 1, got {fan_in}")
+    digests = materialize(_digests(docs, digest_bits, **more))
+    groups = materialize(_tree_merge(digests, fan_in).where("group_size > 1").drop("holder"))
+    return attach_counted(digests, groups, _SAME_TEXT, "group_size", "left")
+
+
 def exact_duplicates(docs: DataFrame, *, fan_in: int = 4, digest_bits: int = 64) -> DataFrame:
     """Group the documents whose texts are identical once ASCII white space is deleted, and pick one of each group.
 
@@ -74,15 +84,21 @@ def exact_duplicates(docs: DataFrame, *, fan_in: int = 4, digest_bits: int = 64)
         For each row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``, the hash of the text
         without its white space.
     """
-    if fan_in < 2 or fan_in.bit_count() != 1:
-        raise ValueError(f"fan_in must be a power of two above 1, got {fan_in}")
-    digests = materialize(_digests(docs, digest_bits))
-    groups = materialize(_tree_merge(digests, fan_in).where("group_size > 1").drop("holder"))
     alone = F.isnull("group_size")
-    return attach_counted(digests, groups, _SAME_TEXT, "group_size", "left").select(
+    return _members(docs, fan_in, digest_bits).select(
         "doc_id",
         F.when(alone, F.col("doc_id")).otherwise(F.col("best.doc_id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
         (alone | (F.col("best.row") == F.col("row"))).alias("kept"),
         F.lower(F.hex("sha256")).alias("text_sha256"),
     )
+
+
+def drop_exact_duplicates(docs: DataFrame, *, fan_in: int = 4) -> DataFrame:
+    """The rows, with all their columns, that :func:`exact_duplicates` keeps."""
+    stays = F.col("best.row") == F.col("row")
+
+    def contest() -> DataFrame:
+        return _members(docs, fan_in, 64, doc_key=doc_key()).where("group_size > 1").withColumn("stays", stays)
+
+    return keep_winners(docs, contest)

@@ -21,7 +21,7 @@ from xxhash import xxh64_intdigest
 
 from tickloom.llm.arrays import whole_groups
 from tickloom.llm.components import as_stars, connected_components
-from tickloom.llm.tables import attach, boxed, doc_key, ids_and_texts
+from tickloom.llm.tables import attach, doc_key, ids_and_texts, keep_winners
 from tickloom.llm.texts import as_bytes, use_small_batches
 from tickloom.plans.scratch import materialize, outcome_of
 
@@ -166,16 +166,9 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = 3, max_distance: in
 
 def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Exactly one row, with all its columns, of each group of :func:`near_duplicates`: one with the smallest id."""
+    stays = F.col("doc_key") == F.col("first.doc_key")
 
-    def contested() -> DataFrame:
-        members = _members(docs, shingle_words, max_distance).where("size > 1")
-        keys = members.groupBy("doc_key", (F.col("doc_key") == F.col("first.doc_key")).alias("stays")).count()
-        return keys.where("NOT stays OR count > 1").drop("count")
-
-    rows, keys = boxed(docs), outcome_of(docs.sparkSession, contested)
-    kept, repeated = attach(rows, keys, "doc_key", "doc_key", "left_anti"), keys.where("stays")
-    if not repeated.isEmpty():
-        # Rows that repeat both the id and the text of a winner are narrowed down to one.
-        rivals = attach(rows, repeated, "doc_key", "doc_key", "left_semi")
-        kept = kept.unionByName(rivals.groupBy("doc_key").agg(F.min_by("row", F.to_json("row")).alias("row")))
-    return kept.select("row.*")
+    def contest() -> DataFrame:
+        return _members(docs, shingle_words, max_distance).where("size > 1").withColumn("stays", stays)
+
+    return keep_winners(docs, contest)

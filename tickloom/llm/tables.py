@@ -1,6 +1,6 @@
 """The tables of a corpus, and joins that bring findings back to its documents."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.columns import ColumnOrName
 from tickloom.plans.joins import lookup_join
+from tickloom.plans.scratch import outcome_of
 from tickloom.sources.schemas import table_path
 
 SCHEMAS = {
@@ -76,3 +77,22 @@ def attach_counted(rows: DataFrame, facts: DataFrame, keys: Sequence[str], size:
     heavy = F.broadcast(facts.where(is_heavy))
     light = rows.join(heavy, list(keys), "left_anti").join(facts.where(~is_heavy), list(keys), how)
     return rows.join(heavy, list(keys)).unionByName(light)
+
+
+def keep_winners(docs: DataFrame, contest: Callable[[], DataFrame]) -> DataFrame:
+    """The rows, with all their columns, that are left when one of each group of copies stays.
+
+    ``contest`` gives a row for each member of such a group: its ``doc_key``, and whether a row with that key ``stays``.
+    """
+
+    def keys_to_thin() -> DataFrame:
+        keys = contest().groupBy("doc_key").agg(F.bool_or("stays").alias("stays"), F.count("*").alias("rows"))
+        return keys.where("NOT stays OR rows > 1").drop("rows")
+
+    rows, keys = boxed(docs), outcome_of(docs.sparkSession, keys_to_thin)
+    kept, repeated = attach(rows, keys, "doc_key", "doc_key", "left_anti"), keys.where("stays")
+    if not repeated.isEmpty():
+        # Rows that repeat both the id and the text of a winner are narrowed down to one.
+        rivals = attach(rows, repeated, "doc_key", "doc_key", "left_semi")
+        kept = kept.unionByName(rivals.groupBy("doc_key").agg(F.min_by("row", F.to_json("row")).alias("row")))
+    return kept.select("row.*")
