@@ -110,7 +110,7 @@ def trailing_leaders(calls: DataFrame, trades: DataFrame) -> DataFrame:
     depth = F.least(F.pow(2, F.ceil(F.log2("top_n"))), F.lit(2**31 - 1)).cast("int")
     calls = calls.select("request_id", "top_n", F.col("requested_at").alias("time"), depth.alias("depth"))
     earliest, latest, deepest = calls.agg(F.min("time"), F.max("time"), F.max("depth")).first()
-    seen = Span(earliest - HOUR, latest + MICROSECOND) if deepest else Span(EPOCH, EPOCH)
+    seen = Span(earliest, latest + MICROSECOND).reaching_back(HOUR) if deepest else Span(EPOCH, EPOCH)
     trades = trades.where(seen.holds("currenttimestamp"))
 
     clocks = calls.select("time", "depth", step_index("time", CELL).alias("cell"))
