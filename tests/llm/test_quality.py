@@ -2,12 +2,17 @@
 
 from math import exp
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, given_rows, odd_documents, prose
 from tests.support import assert_rows, data_folder, frame
 from tickloom.llm.quality import resample, resample_by_labels
-from tickloom.llm.tables import read_corpus_table
+from tickloom.llm.quality_features import bucket_of, hashed_tokens
+from tickloom.llm.quality_veto import VETO_LOG_ODDS, VETO_TOKENS, WORD_BUCKETS, Veto, fit_veto
+from tickloom.llm.tables import SCHEMAS, read_corpus_table
 
 LABELS = "doc_id bigint, quality bigint"
 
@@ -48,3 +53,47 @@ def test_empty_tables(spark):
     assert resample_by_labels(documents(spark, []), frame(spark, LABELS, [(1, 1)])).documents().count() == 0
     unlabelled = resample_by_labels(documents(spark, [(1, "text"), (2, None)]), frame(spark, LABELS, []))
     assert_rows(unlabelled.decisions().select("doc_id", "kept", "log_weight"), [(1, True, 0.0), (2, False, None)])
+
+
+def test_toxic_documents_whose_labels_were_withheld_go_and_clean_ones_stay(spark):
+    docs, labels = (read_corpus_table(spark, data_folder("sf0.1"), name) for name in ("documents", "labels"))
+    draw = resample_by_labels(docs, labels.where("doc_id % 3 > 0"), veto_toxic=True)
+    kept = dict(draw.decisions().select("doc_id", "kept").collect())
+    withheld = [row for row in given_rows("labels", "doc_id", "quality", "toxic", scale="sf0.1") if row[0] % 3 == 0]
+    for label, stays, least in (((1, 0), True, 0.99), ((1, 1), False, 0.97), ((0, 0), False, 0.9)):
+        right = [kept[row[0]] == stays for row in withheld if row[1:] == label]
+        assert sum(right) >= least * len(right) > 0, label
+
+
+def test_one_sure_word_vetoes_a_long_text_and_copies_mark_none_of_their_other_words(spark):
+    # "zork" is a made-up insult. One toxic text has many exact and near copies, and rare words that clean texts share.
+    rare = [f"rarity{number}" for number in range(100)]
+    toxic = [(1000 + number, f"{prose(1000 + number, 80)} Zork!") for number in range(60)] + [(1099, None)]
+    toxic += [(1100 + number, f"{prose(1100, 80)} zork {' '.join(rare)} {number}") for number in range(60)] * 2
+    harmless = odd_documents() + [(700 + number, prose(700 + number, 80)) for number in range(150)]
+    unlabelled = [(2000 + number, f"{prose(2000 + number, 8)} {word}") for number, word in enumerate(rare)]
+    spoilt = [(3000, f"{prose(3000, 30_000)} zork"), (None, "zork and ZORK")]
+    labels = [(doc_id, None, 1) for doc_id, _ in toxic] + [(doc_id, 1, 0) for doc_id, _ in harmless]
+    labels += [(1000, 1, 0), (2000, 1, None)]
+    docs = documents(spark, toxic + harmless + unlabelled + spoilt)
+    docs = docs.withColumns({"toxic": F.lit("mine"), "weight": F.lit("mine")})
+    draw = resample_by_labels(docs, frame(spark, SCHEMAS["labels"], labels), veto_toxic=True)
+    vetoed = {row.doc_id for row in draw.decisions().collect() if row.veto_log_odds >= VETO_LOG_ODDS}
+    assert vetoed == {doc_id for doc_id, text in toxic + spoilt if text}
+    kept = {(row.doc_id, row.text) for row in draw.documents().collect()}
+    assert kept.isdisjoint(toxic + spoilt) and kept >= {row for row in harmless if (row[1] or "").strip()}
+
+
+def test_only_different_marked_words_in_one_passage_of_one_text_add_up():
+    # "zork" and "grue" are made-up insults.
+    words = np.sort(bucket_of(hashed_tokens(pa.array(["zork grue"]))[0], WORD_BUCKETS))
+    between = " ".join(f"w{number}" for number in range(VETO_TOKENS - 2))
+    texts = {"": -1, "zork": 2, "grue": 2, "zork, a zork": 2, f"zork {between} grue": 5, f"zork {between} a grue": 2}
+    found = Veto(words, np.array([3.0, 3.0]), -1.0).log_odds(*hashed_tokens(pa.array(list(texts))))
+    assert found.tolist() == list(texts.values())
+
+
+@pytest.mark.parametrize(("rows", "toxic"), [(0, 1), (30, 0), (30, 1), (30, None)])
+def test_no_word_is_marked_without_both_toxic_and_harmless_texts(spark, rows, toxic):
+    docs = documents(spark, [(number, "the same words" if number % 10 else None) for number in range(rows)])
+    assert len(fit_veto(docs.withColumn("toxic", F.lit(toxic).cast("boolean"))).words) == 0

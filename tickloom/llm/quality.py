@@ -7,6 +7,8 @@ replacement.
 
 The method compares passages of equal length. Here a whole text is weighed as its average passage, or else length
 would outweigh quality. Texts are never shuffled: the k-th key becomes a threshold, which each row meets or not.
+
+A text with a toxic passage can be kept out of the draw: see :mod:`tickloom.llm.quality_veto`.
 """
 
 from collections.abc import Iterator
@@ -19,18 +21,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.arrays import chain
-from tickloom.llm.tables import WHITE_SPACE, attach, doc_identity, ids_and_texts, text_or_empty
-from tickloom.llm.texts import (
-    as_bytes,
-    end_to_end,
-    find_tokens,
-    hash_ranges,
-    in_chunks,
-    previous,
-    sum_by_text,
-    use_small_batches,
-)
+from tickloom.llm.quality_features import gram_buckets, hashed_tokens
+from tickloom.llm.quality_veto import NO_VETO, VETO_LOG_ODDS, Veto, fit_veto
+from tickloom.llm.tables import attach, doc_identity, ids_and_texts, text_or_empty
+from tickloom.llm.texts import in_chunks, sum_by_text, use_small_batches
 from tickloom.plans.ordered import Ordering
 from tickloom.plans.scratch import materialize
 
@@ -43,31 +37,12 @@ _NEUTRAL_TOKENS = 8
 _PSEUDO_COUNT = 16
 # In choosing k, losing a good document is so many times worse than keeping a bad one.
 _COST_OF_LOSS = 3
-_START, _ECHO = 1, 2
-_WORDS_AND_MARKS = bytes(
-    0 if chr(byte) in WHITE_SPACE else 1 if byte > 127 or chr(byte).isalnum() else 2 for byte in range(256)
-)
-
-
-def _features(texts: pa.ChunkedArray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets of each token's unigram and bigram, as two rows, and the bounds of each text's tokens.
-
-    A token that ends the same bigram as the one two before it becomes an echo mark, so that the models can tell
-    stuttering from prose whichever word is repeated.
-    """
-    joined, text_bounds = end_to_end(as_bytes(texts))
-    starts, ends, bounds = find_tokens(joined, text_bounds, _WORDS_AND_MARKS)
-    tokens = hash_ranges(joined.lower(), starts, ends)
-    again = tokens == previous(previous(tokens, bounds, _START), bounds, _START)
-    tokens[again & previous(again, bounds, False)] = _ECHO
-    grams = np.stack([tokens, chain(previous(tokens, bounds, _START), tokens)])
-    return ((grams >> 32) * buckets >> 32).view(np.int64), bounds
 
 
 def _count(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(buckets, np.int64)
     for chunk in in_chunks(batches):
-        counts += np.bincount(_features(chunk["text"], buckets)[0].ravel(), minlength=buckets)
+        counts += np.bincount(gram_buckets(*hashed_tokens(chunk["text"]), buckets).ravel(), minlength=buckets)
     yield pa.record_batch({"bucket": np.flatnonzero(counts), "count": counts[counts > 0]})
 
 
@@ -90,33 +65,36 @@ def fit_log_ratios(target: DataFrame, raw: DataFrame, buckets: int = BUCKETS) ->
     return np.log((target_counts + _PSEUDO_COUNT) / (expected + _PSEUDO_COUNT))
 
 
-def log_weight(log_ratios: np.ndarray) -> Column:
-    """The log importance weight of a document's average passage; null if its ``text`` has no tokens."""
+def importance(log_ratios: np.ndarray, veto: Veto = NO_VETO) -> Column:
+    """The ``log_weight`` of a text's average passage, null without tokens, and the ``veto_log_odds`` of its worst."""
 
-    @F.arrow_udf("double")
+    @F.arrow_udf("log_weight double, veto_log_odds double")
     def weigh(texts: pa.Array) -> pa.Array:
-        weights = [pa.array([], pa.float64())]
+        weights, odds = [pa.array([], pa.float64())], [np.empty(0)]
         for chunk in in_chunks([pa.record_batch({"text": texts})]):
-            features, bounds = _features(chunk["text"], len(log_ratios))
+            tokens, bounds = hashed_tokens(chunk["text"])
+            features = gram_buckets(tokens, bounds, len(log_ratios))
             sums, sizes = sum_by_text(log_ratios[features].sum(axis=0), bounds), np.diff(bounds)
             weights.append(pa.array(sums * PASSAGE_TOKENS / (sizes + _NEUTRAL_TOKENS), mask=sizes == 0))
-        return pa.concat_arrays(weights)
+            odds.append(veto.log_odds(tokens, bounds))
+        columns = [pa.concat_arrays(weights), pa.array(np.concatenate(odds))]
+        return pa.StructArray.from_arrays(columns, ["log_weight", "veto_log_odds"])
 
     return weigh(text_or_empty())
 
 
-def _gumbel_noise(seed: int) -> Column:
+def _gumbel_key(weight: Column, seed: int) -> Column:
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_identity()), 12) + 0.5) / 2**52
-    return -F.log(-F.log(uniform))
+    return F.when(weight.veto_log_odds < VETO_LOG_ODDS, weight.log_weight - F.log(-F.log(uniform)))
 
 
 @dataclass(frozen=True)
 class Resampling:
     """A finished draw: the documents whose key, log weight plus noise, is at least ``threshold``.
 
-    A null or empty text has no weight and is never drawn, and a long one is weighed whole. The noise comes from id and
-    text, so ids may be null or repeat; rows that repeat both are drawn together. No rows give no rows. Other columns do
-    not affect the draw.
+    A null, empty or vetoed text has no key and is never drawn, and a long one is weighed whole. The noise comes from id
+    and text, so ids may be null or repeat; rows that repeat both are drawn together. No rows give no rows. Other
+    columns do not affect the draw.
     """
 
     threshold: float
@@ -125,35 +103,35 @@ class Resampling:
     _weighed: DataFrame
 
     def decisions(self) -> DataFrame:
-        """For each row: ``doc_id``, whether it is ``kept``, its ``log_weight`` and its ``gumbel_key``."""
+        """For each row: ``doc_id``, whether it is ``kept``, its ``log_weight``, ``gumbel_key``, ``veto_log_odds``."""
         kept = F.coalesce(F.col("gumbel_key") >= self.threshold, F.lit(False))
-        return self._weighed.select("doc_id", kept.alias("kept"), "log_weight", "gumbel_key")
+        return self._weighed.select("doc_id", kept.alias("kept"), "log_weight", "gumbel_key", "veto_log_odds")
 
     def documents(self) -> DataFrame:
         """The rows that were drawn, with all their columns."""
         return self._docs.where(self._key >= self.threshold)
 
 
-def _weigh(docs: DataFrame, log_ratios: np.ndarray, seed: int) -> DataFrame:
-    weighed = ids_and_texts(docs).withColumn("log_weight", log_weight(log_ratios))
-    return materialize(weighed.withColumn("gumbel_key", F.col("log_weight") + _gumbel_noise(seed)).drop("text"))
+def _weigh(docs: DataFrame, weight: Column, seed: int) -> DataFrame:
+    weighed = ids_and_texts(docs).withColumn("weight", weight)
+    return materialize(weighed.select("doc_id", "weight.*", _gumbel_key(F.col("weight"), seed).alias("gumbel_key")))
 
 
-def _top_k(docs: DataFrame, weighed: DataFrame, log_ratios: np.ndarray, k: int, seed: int) -> Resampling:
+def _top_k(docs: DataFrame, weighed: DataFrame, weight: Column, k: int, seed: int) -> Resampling:
     keys = weighed.where(F.isnotnull("gumbel_key")).select((-F.col("gumbel_key")).alias("descending"))
     last = Ordering(keys, ["descending"]).at_places(lambda n: F.array(F.least(n, F.lit(k)))).first()
-    return Resampling(-last.descending if last else inf, docs, log_weight(log_ratios) + _gumbel_noise(seed), weighed)
+    return Resampling(-last.descending if last else inf, docs, _gumbel_key(weight, seed), weighed)
 
 
 def resample(docs: DataFrame, target: DataFrame, k: int, *, buckets: int = BUCKETS, seed: int = 0) -> Resampling:
     """Draw ``k`` documents, or all if there are fewer, so that they resemble the texts of ``target``."""
-    log_ratios = fit_log_ratios(target, docs, buckets)
-    return _top_k(docs, _weigh(docs, log_ratios, seed), log_ratios, k, seed)
+    weight = importance(fit_log_ratios(target, docs, buckets))
+    return _top_k(docs, _weigh(docs, weight, seed), weight, k, seed)
 
 
 def _number_worth_keeping(weighed: DataFrame, verdicts: DataFrame) -> int:
     """How many documents lie above the log weight that best parts the good labelled ones from the bad."""
-    judged = attach(weighed.where(F.isnotnull("log_weight")), verdicts, "doc_id", "gumbel_key", "left")
+    judged = attach(weighed.where(F.isnotnull("gumbel_key")), verdicts, "doc_id", "gumbel_key", "left")
     counts = F.count("*").alias("all"), F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")
     # A log ratio of counts is at most a few dozen, so there are some thousands of these bins at most.
     bins = judged.groupBy(F.floor("log_weight").alias("bin")).agg(*counts).toArrow()
@@ -166,8 +144,23 @@ def _number_worth_keeping(weighed: DataFrame, verdicts: DataFrame) -> int:
     return int(everything[best[len(best) // 2] :].sum())
 
 
+def _verdicts(labels: DataFrame, toxic: Column, most_labels: int) -> DataFrame:
+    """Whether each labelled ``doc_id`` is ``good`` and whether it is ``toxic``; null where no label says."""
+    rated = labels.select(F.col("doc_id").cast("long"), (F.col("quality") == 1).alias("good"), toxic.alias("toxic"))
+    rated = rated.where("doc_id IS NOT NULL AND coalesce(good, toxic) IS NOT NULL")
+    one_in = max(ceil(rated.count() / most_labels), 1)
+    sample = rated.where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0)
+    return materialize(sample.groupBy("doc_id").agg(F.every("good").alias("good"), F.some("toxic").alias("toxic")))
+
+
 def resample_by_labels(
-    docs: DataFrame, labels: DataFrame, *, most_labels: int = 400_000, buckets: int = BUCKETS, seed: int = 0
+    docs: DataFrame,
+    labels: DataFrame,
+    *,
+    veto_toxic: bool = False,
+    most_labels: int = 400_000,
+    buckets: int = BUCKETS,
+    seed: int = 0,
 ) -> Resampling:
     """Resample towards the documents that ``labels`` (``doc_id``, ``quality``) rates 1, and let the labels choose k.
 
@@ -175,12 +168,14 @@ def resample_by_labels(
     labelled, there is no such weight, and k is all. Labels with a null are ignored, and of several for one id the worst
     counts. Of more than ``most_labels``, a sample of about that many, chosen by hash, is used, so that it can be
     broadcast. The raw model, the weights and k always cover all documents.
+
+    Args:
+        veto_toxic: Also read the label ``toxic``, and never draw a text with a passage like those for which it is 1.
     """
-    rated = labels.select(F.col("doc_id").cast("long"), "quality").dropna()
-    one_in = max(ceil(rated.count() / most_labels), 1)
-    sample = rated.where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0)
-    verdicts = materialize(sample.groupBy("doc_id").agg(F.every(F.col("quality") == 1).alias("good")))
-    target = attach(ids_and_texts(docs), verdicts.where("good"), "doc_id", "text", "left_semi")
-    log_ratios = fit_log_ratios(target, docs, buckets)
-    weighed = _weigh(docs, log_ratios, seed)
-    return _top_k(docs, weighed, log_ratios, _number_worth_keeping(weighed, verdicts), seed)
+    verdicts = _verdicts(labels, F.col("toxic") == 1 if veto_toxic else F.lit(None).cast("boolean"), most_labels)
+    texts, ratings = ids_and_texts(docs), verdicts.drop("toxic")
+    veto = fit_veto(attach(texts, verdicts.drop("good"), "doc_id", "text")) if veto_toxic else NO_VETO
+    target = attach(texts, ratings.where("good"), "doc_id", "text", "left_semi")
+    weight = importance(fit_log_ratios(target, docs, buckets), veto)
+    weighed = _weigh(docs, weight, seed)
+    return _top_k(docs, weighed, weight, _number_worth_keeping(weighed, ratings), seed)

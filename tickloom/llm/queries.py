@@ -103,8 +103,9 @@ def repeated_text_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def quality_selection(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's importance weight, and whether resampling towards the well-labelled ones keeps it."""
-    return resample_by_labels(_wide_documents(spark, sf_dir), read_corpus_table(spark, sf_dir, "labels")).decisions()
+    """Every document's importance weight, and whether resampling towards good, harmless text keeps it."""
+    labels = read_corpus_table(spark, sf_dir, "labels")
+    return resample_by_labels(_wide_documents(spark, sf_dir), labels, **recipes.QUALITY).decisions()
 
 
 def store_tokens(docs: DataFrame, folder: str | None = None) -> DataFrame:

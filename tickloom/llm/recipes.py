@@ -5,6 +5,8 @@ from dataclasses import replace
 
 from tickloom.llm.mixing import Recipe
 
+QUALITY = {"veto_toxic": True}
+
 SIMHASH = {"shingle_words": 3, "max_distance": 3}
 
 URL_RULES = [
