@@ -25,11 +25,11 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that resampling towards the well-labelled ones rejects, and those without any text.
+    """Drop the documents that resampling towards the well-labelled ones rejects: junk, toxic and empty texts.
 
     Repeated rows stay or go together.
     """
-    return resample_by_labels(docs, read_corpus_table(spark, sf_dir, "labels")).documents()
+    return resample_by_labels(docs, read_corpus_table(spark, sf_dir, "labels"), **recipes.QUALITY).documents()
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
