@@ -7,7 +7,7 @@ from math import log
 import pytest
 
 from tests.llm.corpus import given_rows, with_clashing_columns
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, data_folder, frame
 from tickloom.llm.queries import url_verdicts
 from tickloom.llm.recipes import URL_RULES
 from tickloom.llm.url_filter import best_split, judge_urls, page_lexicon
@@ -23,11 +23,11 @@ def by_rules(page_id, url):
     return page_id, host, path, *max(fitting, key=lambda rule: len(rule[0]), default=(None, None))
 
 
-def judge(spark, urls, rules, words):
+def judge(spark, urls, rules, words, seeds=()):
     pages = with_clashing_columns(frame(spark, "page_id bigint, url string", enumerate(urls)))
     lexicon = frame(spark, "word string, count bigint", [(word, 10) for word in words.split()])
     listed = frame(spark, "host string, path string, verdict string", rules)
-    return judge_urls(pages, listed, lexicon, block_above=0.75).orderBy("page_id").collect()
+    return judge_urls(pages, listed, lexicon, seeds=seeds, block_above=0.75).orderBy("page_id").collect()
 
 
 def test_the_longest_fitting_rule_decides(spark, tmp_path):
@@ -67,6 +67,23 @@ def test_unlisted_hosts_are_judged_by_the_words_in_their_names(spark):
     assert (news.rule, news.verdict, news.block_probability) == (None, "allow", pytest.approx(1 / 5))
 
 
+def test_a_seed_teaches_the_words_beside_it_but_overrules_no_rule(spark):
+    # Made-up addresses. The lexicon lacks the seed.
+    urls = ["http://luckycasinobonus.test"] * 10 + ["http://citynews.test"] * 10
+    urls += [None, "http://luckybonus.test", "http://newscity.test", "http://casino.test"]
+    judged = judge(spark, urls, [("casino.test", "", "allow")], "lucky bonus city news test", seeds=["casino"])
+    assert judged[0].tokens == ["host:lucky", "host:casino", "host:bonus", "host:test"]
+    assert [row.verdict for row in judged] == ["block"] * 10 + ["allow"] * 11 + ["block", "allow", "allow"]
+    assert judge(spark, [], [], "", seeds=["casino"]) == []
+
+
+def test_of_the_given_pages_without_a_rule_the_spam_goes_and_the_rest_stays(spark):
+    unruled = url_verdicts(spark, data_folder("sf0.1")).where("rule IS NULL").collect()
+    spam = [row.verdict for row in unruled if re.search("casino|bets|pills", row.host)]
+    plain = [row.verdict for row in unruled if "-" not in row.host]
+    assert set(spam) == {"block"} and plain.count("allow") >= 0.99 * len(plain) > 0
+
+
 def test_the_lexicon_counts_only_visible_words(spark):
     html = '<p class="x">Big cats&amp;big <b>dogs</b></p><script>var a="</p>";</script><STYLE>p{}</STYLE>'
     lexicon = page_lexicon(frame(spark, PAGES, [(1, "", html), (2, "", None)]))

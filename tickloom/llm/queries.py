@@ -80,10 +80,11 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Whether to allow or block each page, by the rules or else by a classifier that has learnt from them."""
+    """Whether to allow or block each page, by the rules or else by a classifier that knows the words of spam sites."""
     pages = read_corpus_table(spark, sf_dir, "pages")
     rules = spark.createDataFrame(recipes.URL_RULES, "host string, path string, verdict string")
-    return judge_urls(pages, rules, page_lexicon(pages)).withColumn("tokens", F.array_join("tokens", " "))
+    judged = judge_urls(pages, rules, page_lexicon(pages), seeds=recipes.URL_SEEDS)
+    return judged.withColumn("tokens", F.array_join("tokens", " "))
 
 
 def simhash_components(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -17,6 +17,12 @@ URL_RULES = [
     ("com", "/de/", "block"),
 ]
 
+# Words in the addresses of gambling, drug, adult, loan, piracy and advertising sites.
+URL_SEEDS = """
+    bets betting casino casinos gambling jackpot poker roulette cialis pills viagra adult escorts porn xxx payday
+    keygen warez ads adserver spam
+""".split()
+
 # As many tokens as the corpus has, with the curated sources and the smaller languages seen up to three times.
 REPEATING_MIXTURE = Recipe(
     domain_sources={"wiki": ["src1", "src2", "src3"], "books": ["src4", "src5", "src6", "src7"]},

@@ -2,11 +2,12 @@
 
 Names in URLs run words together. Each distinct name is split into its most probable words under a unigram model, by the
 Viterbi algorithm. Multinomial naive Bayes then scores a URL's host words and path words. It learns from the URLs that
-the rules decide, and so carries a curated list over to sites that are not on it.
+the rules decide and those that have a seed word, and so carries curated lists over to sites that are not on them.
 
 Rules, lexicon and classifier are all tables that are joined, so none of them has to fit on one machine.
 """
 
+from collections.abc import Collection
 from math import inf, log
 
 from pyspark.sql import DataFrame
@@ -80,19 +81,27 @@ def _with_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
 
 def _tokens(urls: DataFrame, lexicon: DataFrame) -> DataFrame:
     """A row for each word of each URL. The same word is another ``token`` in the host than in the path."""
-    parts = urls.unpivot(["row", "ruling"], ["host", "path"], "part", "text")
+    parts = urls.unpivot(["row", "example"], ["host", "path"], "part", "text")
     found = F.posexplode(F.regexp_extract_all(F.lower("text"), F.lit(_NAME), 0)).alias("name_place", "name")
-    names = parts.select("row", "ruling", "part", found)
+    names = parts.select("row", "example", "part", found)
     words = attach(names, materialize(segment_names(names, lexicon)), "name", "row")
     words = words.select("*", F.posexplode("words").alias("word_place", "word"))
     place = F.struct("part", "name_place", "word_place")
-    return words.select("row", "ruling", place.alias("place"), F.concat_ws(":", "part", "word").alias("token"))
+    return words.select("row", "example", place.alias("place"), F.concat_ws(":", "part", "word").alias("token"))
+
+
+def _with_seeds(urls: DataFrame, tokens: DataFrame, seeds: Collection[str]) -> tuple[DataFrame, DataFrame]:
+    """Make an ``example`` of every URL: to block if it has one of the ``seeds``, else as ruled, else to allow."""
+    seeded = tokens.where(F.substring_index("token", ":", -1).isin(*seeds)).select("row", F.lit("block").alias("seed"))
+    seeded, example = materialize(seeded.distinct()), F.coalesce("seed", "example", F.lit("allow"))
+    urls, tokens = (rows.join(seeded, "row", "left").withColumn("example", example) for rows in (urls, tokens))
+    return urls, tokens
 
 
 def _log_odds(urls: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Fit naive Bayes with add-one smoothing on the ruled URLs, and add every URL's ``tokens`` and ``log_odds``."""
-    by_class = [F.count_if(F.col("ruling") == verdict).alias(verdict) for verdict in ("block", "allow")]
-    counts = materialize(tokens.where(F.isnotnull("ruling")).groupBy("token").agg(*by_class))
+    """Fit naive Bayes with add-one smoothing on the examples, and add every URL's ``tokens`` and ``log_odds``."""
+    by_class = [F.count_if(F.col("example") == verdict).alias(verdict) for verdict in ("block", "allow")]
+    counts = materialize(tokens.where(F.isnotnull("example")).groupBy("token").agg(*by_class))
     blocked, allowed = (size or 1 for size in counts.agg(F.sum(F.col("block") + 1), F.sum(F.col("allow") + 1)).first())
     evidence = F.log((F.col("block") + 1) / blocked) - F.log((F.col("allow") + 1) / allowed)
     weighed = attach(tokens, counts.select("token", evidence.alias("evidence")), "token", "row", "left")
@@ -108,7 +117,9 @@ def _log_odds(urls: DataFrame, tokens: DataFrame) -> DataFrame:
     return urls.join(scored, "row", "left").withColumns(filled)
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, lexicon: DataFrame, *, block_above: float = 0.9) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: DataFrame, lexicon: DataFrame, *, seeds: Collection[str] = (), block_above: float = 0.9
+) -> DataFrame:
     """Allow or block each of the ``pages`` (``page_id``, ``url``).
 
     The host runs from the first ``://`` to the next ``/``, ``?`` or ``#``, with A-Z in lower case, and the path from
@@ -120,8 +131,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, lexicon: DataFrame, *, block_
             its host and all subdomains, if the URL's path starts with its own. The longest wins, then the one with the
             longer host, then ``block``.
         lexicon: ``word`` and ``count``, such as from :func:`page_lexicon`.
+        seeds: Lower-case words of unwanted sites. Given any, the classifier takes each URL with one for an example to
+            block, and each other that no rule fits for one to allow. A rule's verdict stands all the same.
         block_above: Where no rule fits, a URL is blocked if the classifier finds that more probable than this. Unless
-            the rules give it examples of both verdicts, it is undecided, at one half.
+            it has examples of both verdicts, it is undecided, at one half.
 
     Returns:
         For each row: ``page_id``, ``host``, ``path``, ``rule`` (host and path; null if none fits), ``verdict``,
@@ -132,8 +145,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, lexicon: DataFrame, *, block_
         host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, group) for group in (1, 2))
         row = F.monotonically_increasing_id().alias("row")
         urls = materialize(pages.select(row, "page_id", lower_ascii(host).alias("host"), path.alias("path")))
-        urls = materialize(_with_rules(urls, rules))
-        return _log_odds(urls, materialize(_tokens(urls, lexicon)))
+        urls = materialize(_with_rules(urls, rules)).withColumn("example", F.col("ruling"))
+        if not seeds:
+            return _log_odds(urls, materialize(_tokens(urls, lexicon)))
+        listed = pages.sparkSession.range(1).select(F.explode(F.lit(list(seeds))), F.lit(1))
+        tokens = materialize(_tokens(urls, lexicon.select("word", "count").union(listed)))
+        return _log_odds(*_with_seeds(urls, tokens, seeds))
 
     probability = 1 / (1 + F.exp(-F.col("log_odds")))
     verdict = F.coalesce("ruling", F.when(probability > block_above, "block").otherwise("allow"))
