@@ -12,6 +12,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tickloom.sources.schemas import SCHEMAS, table_path
@@ -111,6 +112,12 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def scans(rows: DataFrame, kind: str) -> list[JavaObject]:
+    """The plan's sources of one kind: ``LogicalRelation`` for files, ``InMemoryRelation`` for cached rows."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == kind]
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a ``with`` block."""

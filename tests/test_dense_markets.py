@@ -4,10 +4,11 @@ from collections import Counter
 from datetime import timedelta
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, at, frame
+from tests.support import assert_rows, at, frame, scans, settings
 from tickloom.functions.times import HOUR, MICROSECOND, SECOND, moment
 from tickloom.operators.matching import PATIENCE, WINDOW, match_quotes, with_news
 from tickloom.operators.thinning import newest_spaced_points
@@ -16,6 +17,10 @@ from tickloom.sources.schemas import TRADES
 
 START, STEP = at("09:58:00"), 10 * SECOND
 POINTS = "seq bigint, symbol string, quote_time timestamp_ntz, buyprice double, sellprice double"
+TRADED = "trade_id string, symbol string, trade_time timestamp_ntz, received_at timestamp_ntz"
+QUOTED = (
+    "seq bigint, symbol string, quote_time timestamp_ntz, received_at timestamp_ntz, bid_price double, ask_price double"
+)
 
 
 def test_the_gap_is_measured_from_the_last_accepted_point(spark):
@@ -102,6 +107,41 @@ def test_matching_equals_trying_every_pair(spark, delays):
     assert_rows(found, expected)
 
 
+def test_matching_joins_the_quotes_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda seq: reads.add(1) or True, "boolean").asNondeterministic()
+    quotes = [(seq, "AAA", START - SECOND * seq, START, 1.0, 2.0) for seq in range(10)]
+    trades = frame(spark, TRADED, [("a", "AAA", START, START)])
+    found = match_quotes(trades, frame(spark, QUOTED, quotes).where(counted("seq")))
+    assert_rows(found.select("quote_count"), [(10,)])
+    assert reads.value == len(quotes)
+
+
+def test_a_delayed_quote_does_not_make_matching_reread_the_settled_trades(spark):
+    trades = [(f"t{number}", "AAA", START + STEP * number, START + STEP * number) for number in range(200)]
+    delayed = [(1, "AAA", START, START + 15 * SECOND, 1.0, 2.0)]
+    found = match_quotes(frame(spark, TRADED, trades), frame(spark, QUOTED, delayed))
+    assert_rows(found.where("quote_count > 0").select("trade_id"), [("t1",)])
+    files = [file for scan in scans(found, "LogicalRelation") for file in scan.relation().inputFiles()]
+    assert sum(pq.read_metadata(file).num_rows for file in files) < 2 * len(trades)
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"], ids=["broadcast", "salted"])
+def test_matching_keeps_trades_with_missing_values_or_without_quotes(spark, threshold):
+    trades = [("a", "AAA", START, START), ("b", None, START, START), ("c", "AAA", None, START), ("d", "B", START, None)]
+    quotes = [(1, "AAA", START, START), (2, None, START, START), (3, "AAA", START, None), (4, "B", START, START)]
+
+    def counts(trades, quotes):
+        priced = [(*quote, 1.0, 2.0) for quote in quotes]
+        found = match_quotes(frame(spark, TRADED, trades), frame(spark, QUOTED, priced))
+        return found.select("trade_id", "quote_count")
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        assert_rows(counts(trades, quotes), [("a", 1), ("b", 0), ("c", 0), ("d", 0)])
+        assert_rows(counts(trades[:1] * 2, []), [("a", 0), ("a", 0)])
+        assert_rows(counts([], quotes), [])
+
+
 @pytest.mark.parametrize(("symbols", "deepest"), [(40, 50), (300, 100)])
 def test_trailing_leaders_equal_ranking_every_symbol_at_every_clock(spark, symbols, deepest):
     random = Random(4)

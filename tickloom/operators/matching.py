@@ -9,7 +9,7 @@ both conditions checked. Those of a window are a range of consecutive numbers, w
 1, 2, 4, ... quotes cover. Within a block, a running count in order of arrival answers the second condition.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import quotient
@@ -28,19 +28,30 @@ QUOTE_COLUMNS = ("seq", "symbol", "quote_time", "received_at", "bid_price", "ask
 _QUOTED, _TRADED, _EXPIRED = range(3)
 
 
-def _timeline(trades: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Each trade, and each quote twice: when it is made and when it expires.
+def _materialize_with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, int]]:
+    """Materialize ``rows``, and take the aggregates while they are written. One without a value is 0."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *(total.alias(name) for name, total in totals.items())))
+    return stored, {name: value or 0 for name, value in observation.get.items()}
+
 
-    A quote is ``prompt`` if it would be in time even for the quickest of its symbol's trades that look back on its
-    minute, were that made at the same instant. A quote that no trade looks back on is left out.
+def _relevant_quotes(trades: DataFrame, quotes: DataFrame) -> DataFrame:
+    """The quotes of the minutes that some trade of their symbol looks back on.
+
+    A quote is ``prompt`` if it would be in time even for the quickest of those trades, were that made at the same
+    instant.
     """
     time = F.col("trade_time")
     minutes = F.explode(F.sequence(step_index(time - F.lit(WINDOW), MINUTE), step_index(time, MINUTE)))
     looking = trades.withColumn("minute", minutes).groupBy("symbol", "minute")
     delays = materialize(looking.agg(F.min(F.col("received_at") - time).alias("least_delay")))
     placed = quotes.withColumn("minute", step_index("quote_time", MINUTE))
-    quotes = lookup_join(placed, delays, ["symbol", "minute"], "seq")
     prompt = F.col("received_at") <= F.col("quote_time") + F.lit(PATIENCE) + F.col("least_delay")
+    return lookup_join(placed, delays, ["symbol", "minute"], "seq").select(*QUOTE_COLUMNS, prompt.alias("prompt"))
+
+
+def _timeline(trades: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Each trade, and each of the relevant quotes twice: when it is made and when it expires."""
     life = F.create_map(F.lit(_QUOTED), F.col("quote_time"), F.lit(_EXPIRED), F.col("quote_time") + F.lit(WINDOW))
     quote = F.struct("quote_time", "seq", "received_at", "bid_price", "ask_price")
     events = quotes.select("*", F.explode(life).alias("event", "time")).select(
@@ -48,21 +59,21 @@ def _timeline(trades: DataFrame, quotes: DataFrame) -> DataFrame:
         "time",
         "event",
         "seq",
-        prompt.alias("prompt"),
+        "prompt",
         F.when(F.col("event") == _QUOTED, quote).alias("quote"),
     )
     traded = trades.select(*TRADE_COLUMNS, F.col("trade_time").alias("time"), F.lit(_TRADED).alias("event"))
     return traded.unionByName(events, allowMissingColumns=True)
 
 
-def _sweep(timeline: DataFrame) -> DataFrame:
-    """The trades and the delayed quotes.
+def _sweep(timeline: DataFrame, size: int) -> DataFrame:
+    """The trades and the delayed quotes of a timeline of ``size`` events.
 
     A trade gets ``found`` and ``best`` for its prompt matches, and the delayed quotes of its window as the numbers
     from ``start`` up to ``stop``. A delayed quote's own number is its ``stop - 1``.
     """
     event, prompt = F.col("event"), F.col("prompt")
-    counted = Ordering(timeline, ["time", "event", "seq"], by=["symbol"], spread=["trade_id"]).running(
+    counted = Ordering(timeline, ["time", "event", "seq"], by=["symbol"], spread=["trade_id"], size=size).running(
         made=count_where(prompt & (event == _QUOTED)),
         expired=count_where(prompt & (event == _EXPIRED)),
         latest=greatest(F.when(prompt, F.col("quote"))),
@@ -90,12 +101,11 @@ def _covering_blocks(ranges: DataFrame) -> DataFrame:
     )
 
 
-def _delayed_matches(trades: DataFrame, delayed: DataFrame) -> DataFrame:
-    """``found`` and ``best`` for each trade and each block of the delayed quotes in its window."""
+def _delayed_matches(trades: DataFrame, delayed: DataFrame, longest: int) -> DataFrame:
+    """``found`` and ``best`` for each trade and each block of the at most ``longest`` delayed quotes in its window."""
     block_key = ["symbol", "size", "block"]
     deadline = F.col("received_at") + F.lit(PATIENCE)
     questions = _covering_blocks(trades).select(*TRADE_COLUMNS, deadline.alias("arrival"), "size", "block")
-    longest = trades.agg(F.max(F.col("stop") - F.col("start"))).first()[0] or 0
     sizes = F.lit([1 << level for level in range(longest.bit_length())]).cast("array<bigint>")
     members = (
         delayed.withColumn("size", F.explode(sizes))
@@ -126,12 +136,17 @@ def with_news(trades: DataFrame, quotes: DataFrame) -> DataFrame:
 
 def match_quotes(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     """Give each trade its ``quote_count`` and the newest matching quote. Neither trades nor quotes may repeat."""
-    swept = materialize(_sweep(_timeline(trades, quotes)))
+    # An ordering reads its rows several times, so each of the two gets a table of just the rows that it needs.
+    relevant, counts = _materialize_with_totals(_relevant_quotes(trades, quotes), quotes=F.count("*"))
+    swept = materialize(_sweep(_timeline(trades, relevant), trades.count() + 2 * counts["quotes"]))
     is_trade, has_delayed = F.col("trade_id").isNotNull(), F.col("start") < F.col("stop")
-    settled, unsettled = swept.where(is_trade & ~has_delayed), swept.where(is_trade & has_delayed)
+    pending, ranges = _materialize_with_totals(
+        swept.where(~is_trade | has_delayed), longest=F.max(F.when(is_trade, F.col("stop") - F.col("start")))
+    )
+    settled, unsettled = swept.where(is_trade & ~has_delayed), pending.where(is_trade)
     result = [*TRADE_COLUMNS, "found", "best"]
     completed = (
-        _delayed_matches(unsettled, swept.where(~is_trade))
+        _delayed_matches(unsettled, pending.where(~is_trade), ranges["longest"])
         .union(unsettled.select(*result))
         .groupBy(*TRADE_COLUMNS)
         .agg(F.sum("found"), F.max("best"))
