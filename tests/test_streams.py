@@ -16,7 +16,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from tests.support import arrow_table, assert_matches_sql, assert_rows, at, frame
+from tests.support import arrow_table, assert_matches_sql, assert_rows, at, frame, scans
 from tickloom.functions.times import HOUR, SECOND, Span
 from tickloom.jobs.system import MarketSystem
 from tickloom.queries.catalog import sql_definitions
@@ -273,6 +273,37 @@ def test_the_ingest_parses_each_payload_once(rig):
     assert query._jsq.explainInternal(False).count("StructField(action,VariantType") == 1
 
 
+def test_the_ingest_takes_new_trades_from_one_pass_over_a_flat_batch(rig, monkeypatch):
+    commit, passes = Table.commit, []
+
+    def count_then_commit(table, rows, *arguments, **options):
+        if table.root.path == rig.target:
+            passes.extend(list(scan.schema().fieldNames()) for scan in scans(rows, "InMemoryRelation"))
+        commit(table, rows, *arguments, **options)
+
+    monkeypatch.setattr(Table, "commit", count_then_commit)
+    rig.deliver(message(1, trade("a")))
+    rig.run(start_trade_ingest)
+    assert len(passes) == 1 and "message" not in passes[0]
+
+
+def test_the_ingest_logs_the_complete_trades_of_a_message_and_quarantines_it_once(rig):
+    mixed = message(1, trade(None), trade("a", 1.0), trade("b") | {"symbol": None}, trade("a", 2.0))
+    tailed = message(2, trade("b", 3.0), None)
+    # The damaged payloads are made up for the test.
+    damaged = arrow_table(MESSAGES, [(3, at("10:00"), None), (4, None, '{"action": "ins')])
+    ignored = [message(5), message(6, trade("c"), {}, action="partial"), message(None, trade("d"))]
+    rig.deliver(pa.concat_tables([mixed, tailed, damaged, *ignored]))
+    rig.run(start_trade_ingest)
+    assert_rows(rig.stored(TRADE_LOG).read().select("trade_id", "trade_volume"), [("a", 1.0), ("b", 3.0)])
+    rejects = [[(0, "trdMatchID"), (2, "symbol")], [(1, "trdMatchID")], [(-1, "malformed")], [(-1, "malformed")]]
+    quarantined = zip(pa.concat_tables([mixed, tailed, damaged]).to_pylist(), rejects, strict=True)
+    assert_rows(
+        Table(rig.spark, f"{rig.target}_quarantine", QUARANTINE).read(),
+        [(*row.values(), reasons) for row, reasons in quarantined],
+    )
+
+
 def on_trade_channel(seq: int, *elements: dict) -> pa.Table:
     payload = json.dumps({"table": "trade", "action": "insert", "data": elements})
     return arrow_table(MESSAGES, [(seq, at("10:00"), payload)])

Unpack each trade message once in the trade ingest

Symptom: feeds_to_dashboard scanned 316 MB, nearly all of it cached batches, for 28 MB of feeds.
Evidence: The ingest cached nested messages (73 MB), unpacked them once for the id index and again for the log, and took trades and id markers from two separate scans of that cache.
Fix: Unpack messages into typed trades right after parsing, with a message's rejects in its first row, so the index and the log use the same flat rows and the log needs one scan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 992 -> 996 s, shuffle 1.16 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 2.00 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 2190 -> 2225 s, shuffle 6.79 -> 6.68 GB, spill 0.00 -> 0.00 GB, read 21.01 -> 11.98 GB, longest task 37 -> 48 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 1077 -> 1042 s, shuffle 1.16 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 2.00 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -6,6 +6,8 @@ an envelope, ``{"table": <channel>, "action": ..., "data": [<element>, ...]}``,
 
 from collections.abc import Iterable, Sequence
 from datetime import timedelta
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -139,19 +141,36 @@ def subscribed_elements(messages: DataFrame, channel: str, symbols: Iterable[str
     return wanted.select(F.lit(channel).alias("channel"), "*")
 
 
-def loggable_trades(parsed: DataFrame) -> DataFrame:
+def _trades_carrying(parsed: DataFrame, names: Sequence[str]) -> DataFrame:
+    """A row per new trade, or an empty one for a message that has none. A message's first row has the named columns."""
+    has_trades = announces_trades() & (F.array_size("message.data") > 0)
+    data = F.when(has_trades, F.col("message.data")).otherwise(F.array(F.lit(None)))
+    trades = elements(parsed.withColumn("message", F.struct(data.alias("data"))), LOGGED_FIELDS, *names)
+    complete = reduce(and_, (F.isnotnull(field.name) for field in LOGGED_FIELDS), F.isnotnull("seq"))
+    carried = {name: F.when(F.col("pos") == 0, F.col(name)) for name in names}
+    return trades.withColumns({"trade_id": F.when(complete, F.col("trade_id")), **carried})
+
+
+def loggable_trades(parsed: DataFrame, carrying: Sequence[str] = ()) -> DataFrame:
     """The complete new trades of messages parsed with ``LOGGED_FIELDS``, in the form of the trade log.
 
     A trade's volume is its value in the quote currency, not its number of contracts.
+
+    ``carrying`` names columns that every message passes on in its first row, so that they need no pass of their own.
+    The result then also has rows that are no such trade, and their ``trade_id`` is null.
     """
-    complete = elements(parsed.where(announces_trades()), LOGGED_FIELDS).dropna()
-    return complete.select(
+    if carrying:
+        trades = _trades_carrying(parsed, carrying)
+    else:
+        trades = elements(parsed.where(announces_trades()), LOGGED_FIELDS).dropna()
+    return trades.select(
         "seq",
         "pos",
         "trade_id",
         "symbol",
         F.col("foreign_notional").alias("trade_volume"),
         to_stored_time("trade_time").alias("currenttimestamp"),
+        *carrying,
     )
 
 
