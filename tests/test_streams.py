@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 
 from tests.support import arrow_table, assert_matches_sql, assert_rows, at, frame, scans
 from tickloom.functions.times import HOUR, SECOND, Span
+from tickloom.jobs.maintenance import compact
 from tickloom.jobs.system import MarketSystem
 from tickloom.queries.catalog import sql_definitions
 from tickloom.queries.defaults import CLOCK
@@ -266,6 +267,62 @@ def test_only_the_first_batch_reads_the_log(rig):
     assert_rows(log.read(Span(at("00:00"))).select("trade_id", "trade_volume"), [("c", 3.0), ("d", 6.0)])
 
 
+def log_of_two_writes(rig: Rig) -> Table:
+    old = [("a", "AAA", 1.0, at("2023-06-01 00:00")), ("a", "AAA", 1.0, at("09:00")), (None, "AAA", 1.0, at("09:00"))]
+    log = rig.stored(TRADE_LOG).create(frame(rig.spark, TRADES, old))
+    log.commit(frame(rig.spark, TRADES, [("b", "AAA", 1.0, None)]))
+    return log
+
+
+def test_a_catch_up_indexes_the_live_folders_of_the_log_without_copying_them(rig):
+    log = log_of_two_writes(rig)
+    log.commit(frame(rig.spark, TRADES, [("c", "AAA", 1.0, at("09:00"))]))
+    log.commit(None, replacing=log.folders()[-1:])
+    rig.deliver(message(1, trade("a", 2.0), trade("c", 3.0)))
+    rig.run(start_trade_ingest)
+    rig.deliver(message(2, trade("b", 4.0), trade("d", 5.0)))
+    rig.run(start_trade_ingest)
+    assert_rows(log.read().where("trade_volume > 1").select("trade_id"), [("c",), ("d",)])
+    assert log.read().count() == 6
+    assert not list(Path(rig.progress).rglob("*.parquet"))
+
+
+@pytest.mark.parametrize("rewritten", [False, True])
+def test_the_log_is_indexed_even_if_the_first_batch_fails(rig, monkeypatch, rewritten):
+    def fail(*_, **__):
+        raise OSError("disk full")
+
+    log = log_of_two_writes(rig)
+    rig.deliver(message(1, trade("a", 2.0), trade("c", 3.0)))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="disk full"):
+        patch.setattr(Table, "commit", fail)
+        rig.run(start_trade_ingest)
+    if rewritten:
+        files = list(Path(rig.target).rglob("*.parquet"))
+        compact(log, tolerated=0)
+        for file in files:
+            file.unlink()
+    rig.run(start_trade_ingest)
+    rig.deliver(message(2, trade("b", 4.0), trade("c", 5.0), trade("d", 6.0)))
+    rig.run(start_trade_ingest)
+    assert_rows(log.read().where("trade_volume > 1").select("trade_id", "trade_volume"), [("c", 3.0), ("d", 6.0)])
+
+
+@pytest.mark.parametrize("caught_up", [False, True])
+def test_a_live_ingest_has_the_log_indexed_without_watching_its_folders(rig, caught_up):
+    log = log_of_two_writes(rig)
+    if caught_up:
+        rig.run(start_trade_ingest)
+    rig.deliver(message(1, trade("b", 2.0), trade("c", 3.0)))
+    query = start_trade_ingest(rig.spark, rig.source, rig.target, rig.progress, SECOND / 10)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert not any(rig.target in source.description for source in query.lastProgress.sources)
+    assert_rows(log.read().where("trade_volume > 1").select("trade_id"), [("c",)])
+
+
 def test_the_ingest_parses_each_payload_once(rig):
     rig.deliver(message(1, trade("a")))
     query = start_trade_ingest(rig.spark, rig.source, rig.target, rig.progress, CATCH_UP)
